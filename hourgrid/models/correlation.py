@@ -30,8 +30,8 @@ _BLOCK_CELLS = 8_000_000
 _BLOCK_SYMBOLS = 2048
 _MIN_BLOCKS = 3
 
-# Rounding in a matrix product depends on a row's position. Cutting it off lets equal series tie exactly.
-_DECIMALS = 12
+# Rounding in a matrix product depends on a row's position. Ranking ignores it, so that equal series tie.
+_RANKED_DECIMALS = 12
 # A variance this much smaller than its sum of squares has lost too many digits and is computed again.
 _CANCELLATION = 1e-3
 
@@ -59,7 +59,8 @@ def correlated_neighbours(panel: DataFrame, neighbours: int = 5, min_hours: int
         partial(_best_partners, count=neighbours),
         "symbol STRING, neighbour STRING, correlation DOUBLE, common_hours BIGINT",
     )
-    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "neighbour"))
+    strength = F.rint(F.col("correlation") * 10.0**_RANKED_DECIMALS)
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(strength.desc(), "neighbour"))
     placed = candidates.select("symbol", place.alias("place"), "neighbour", "correlation", "common_hours")
     return placed.where(F.col("place") <= neighbours)
 
@@ -123,7 +124,7 @@ def _correlate(first: pa.Table, second: pa.Table, hours: range, min_hours: int)
         pair = np.stack([x[i, shared], y[j, shared]])
         correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
     names = (np.array(side["symbol"].to_pylist(), dtype=object) for side in (first, second))
-    return _Tile(*names, correlation.round(_DECIMALS), common.astype(np.int64))
+    return _Tile(*names, correlation, common.astype(np.int64))
 
 
 def _correlate_within(block: pa.Table, hours: range, min_hours: int) -> _Tile:
@@ -136,7 +137,7 @@ def _correlate_within(block: pa.Table, hours: range, min_hours: int) -> _Tile:
 
 def _best_partners(sides: list[_Tile], count: int) -> pa.Table:
     def best(tile: _Tile) -> pa.Table:
-        order = np.argsort(-tile.correlation, axis=1, kind="stable")[:, :count]
+        order = np.argsort(-tile.correlation.round(_RANKED_DECIMALS), axis=1, kind="stable")[:, :count]
         rows, places = np.nonzero(~np.isnan(np.take_along_axis(tile.correlation, order, axis=1)))
         columns = order[rows, places]
         return pa.table(

@@ -13,7 +13,7 @@ from hourgrid.functions.numeric import snap_to_zero, varies
 from hourgrid.functions.time import HOURS_PER_YEAR, month_label, utc_month
 from hourgrid.functions.windows import cross_section_rank, earlier, so_far, timeline
 from hourgrid.operators.panel import forward_fill, next_funding_rate
-from hourgrid.operators.selection import drop_missing, with_blank_row
+from hourgrid.operators.selection import drop_missing, hourly_by_setting, with_blank_row
 from hourgrid.operators.trend import trend_signal
 
 # The cost of trading one unit of position: the average of the maker and the taker fee.
@@ -58,8 +58,8 @@ def quantile_position(rank: ColumnOrName, low: float = LONG_BELOW, high: float =
 
 def take_positions(ranked: DataFrame, rank: str, low: float = LONG_BELOW, high: float = SHORT_ABOVE) -> DataFrame:
     """Add ``position`` and ``held``, the position of an hour earlier, which is unknown in the first hour."""
-    held = F.when(~F.col("is_first_hour"), quantile_position(f"{rank}_before", low, high))
-    return ranked.withColumns({"position": quantile_position(rank, low, high), "held": held})
+    position, held = _positions(rank, low, high)
+    return ranked.withColumns({"position": position, "held": held})
 
 
 def gross_return(book: DataFrame) -> DataFrame:
@@ -201,27 +201,16 @@ def cost_sweep(
     Each signal is ranked once. Returns are linear in the fee, so fees are applied to the hourly means.
     """
     ranked = rank_signals(panel, {f"{signal}_rank": Signal(signal) for signal in signals})
-    books = [
-        F.struct(
-            F.lit(signal).alias("signal"),
-            F.lit(tail).alias("tail_pct"),
-            quantile_position(f"{signal}_rank", tail / 100, (100 - tail) / 100).alias("position"),
-            quantile_position(f"{signal}_rank_before", tail / 100, (100 - tail) / 100).alias("held"),
-        )
-        for signal, tail in product(signals, tail_percents)
-    ]
-    positions = with_blank_row(ranked.where("NOT is_first_hour")).select(
-        "timestamp", "ret_1h", "funding_rate", F.inline(F.array(*books))
-    )
-    hourly = (
-        _settle(positions, rate=0.0)
-        .groupBy("timestamp", "signal", "tail_pct")
-        .agg(
-            F.avg("net_ret").alias("before_fees"),
-            F.expr("avg(abs(position - held)) FILTER (WHERE net_ret IS NOT NULL)").alias("mean_trade"),
-            F.expr("sum(abs(position - held))").alias("turnover"),
+    figures = {}
+    for signal, tail in product(signals, tail_percents):
+        position, held = _positions(f"{signal}_rank", tail / 100, (100 - tail) / 100)
+        traded, before_fees = F.abs(position - held), held * F.col("ret_1h") - position * F.col("funding_rate")
+        figures[signal, tail] = F.struct(
+            F.avg(before_fees).alias("before_fees"),
+            F.avg(F.when(before_fees.isNotNull(), traded)).alias("mean_trade"),
+            F.sum(traded).alias("turnover"),
         )
-    )
+    hourly = hourly_by_setting(ranked, ("signal", "tail_pct"), figures).select("*", "figure.*")
     charged = hourly.withColumn("fee_bps", F.explode(F.lit(list(fees_bps))))
     charged = charged.withColumn("net_ret", F.expr("before_fees - fee_bps / 10000 * mean_trade"))
     return charged.groupBy("signal", "tail_pct", "fee_bps").agg(
@@ -232,6 +221,11 @@ def cost_sweep(
     )
 
 
+def _positions(rank: str, low: float, high: float) -> tuple[Column, Column]:
+    held = F.when(~F.col("is_first_hour"), quantile_position(f"{rank}_before", low, high))
+    return quantile_position(rank, low, high), held
+
+
 def _settle(positions: DataFrame, rate: float) -> DataFrame:
     return net_return(funding_cost(transaction_cost(gross_return(positions), rate)))
 

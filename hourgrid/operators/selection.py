@@ -1,9 +1,9 @@
 """Slicing, combining and previewing panels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid.grid import Instant, as_instant
@@ -49,6 +49,19 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return union_all(rows, rows.sparkSession.range(1, numPartitions=1).select())
 
 
+def hourly_by_setting(rows: DataFrame, labels: Sequence[str], figures: Mapping[tuple, Column]) -> DataFrame:
+    """Evaluate one aggregate per setting for every hour, as rows of ``timestamp``, the ``labels`` and ``figure``.
+
+    The settings are computed side by side, so the rows are not multiplied, and each appears even without any rows.
+    """
+    hourly = rows.groupBy("timestamp").agg(F.array(*figures.values()).alias("figures"))
+    settings = (
+        F.struct(*(F.lit(value).alias(label) for label, value in zip(labels, setting)), F.get("figures", n).alias("figure"))
+        for n, setting in enumerate(figures)
+    )
+    return with_blank_row(hourly).select("timestamp", F.inline(F.array(*settings)))
+
+
 def sort_panel(rows: DataFrame, by: Sequence[str] = tuple(KEY)) -> DataFrame:
     """Order by symbol, in code-point order, and time."""
     return rows.orderBy(*by)

@@ -10,7 +10,7 @@ from hourgrid.functions.numeric import positive, relative_change, snap_to_zero
 from hourgrid.functions.time import HOURS_PER_YEAR, hour_number, month_label, utc_day, utc_month
 from hourgrid.functions.windows import earlier, history, later, mean_place, so_far, throughout, timeline
 from hourgrid.operators.factors import momentum
-from hourgrid.operators.selection import active_only, drop_missing, with_blank_row
+from hourgrid.operators.selection import active_only, drop_missing, hourly_by_setting
 from hourgrid.schemas import KEY
 
 
@@ -158,19 +158,16 @@ def factor_rank_correlation(
     """
     outcomes = {f"_return_{hours}h": relative_change(later("close", hours), "close") for hours in horizons}
     rows = active_only(panel.withColumns(outcomes))
-    places, scores = {}, []
+    places, scores = {}, {}
     for pair, (factor, hours) in enumerate(product(factors, horizons)):
         x, y, outcome = f"_x{pair}", f"_y{pair}", f"_return_{hours}h"
         places[x] = mean_place(factor, among=F.col(outcome).isNotNull())
         places[y] = mean_place(outcome, among=F.col(factor).isNotNull())
         scorable = f"count({x}) >= {min_symbols} AND min({x}) < max({x}) AND min({y}) < max({y})"
-        score = f"IF({scorable}, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})), NULL)"
-        scores.append(
-            F.struct(F.lit(factor).alias("factor"), F.lit(hours).alias("horizon_hours"), F.expr(score).alias("score"))
-        )
-    hourly = with_blank_row(rows.withColumns(places)).groupBy("timestamp").agg(F.array(*scores).alias("scores"))
+        scores[factor, hours] = F.expr(f"IF({scorable}, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})), NULL)")
+    labels = ("factor", "horizon_hours")
     return (
-        hourly.select(F.inline("scores"))
-        .groupBy("factor", "horizon_hours")
-        .agg(F.count("score").alias("hours"), F.avg("score").alias("mean_ic"), F.stddev_samp("score").alias("std_ic"))
+        hourly_by_setting(rows.withColumns(places), labels, scores)
+        .groupBy(*labels)
+        .agg(F.count("figure").alias("hours"), F.avg("figure").alias("mean_ic"), F.std("figure").alias("std_ic"))
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourgrid.feeds import CANDLES
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.scratch import scratch_folder
 from hourgrid.streaming.archives import ArchiveIngest
@@ -13,38 +12,34 @@ from hourgrid.streaming.side_feeds import MarkBasis, OpenInterestBars
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest zipped feed files into four hourly tables, and summarise them per feed and symbol."""
-    return ArchiveIngest(MarketData(spark, folder).stream_archives(), scratch_folder(spark, "stream")).drain()
+    return ArchiveIngest(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()
 
 
 def stream_candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated, flagged candle table kept from a stream with repeats, corrections and late lines."""
-    stream = MarketData(spark, folder).stream_readings(*CANDLES.columns)
-    return CandleUpsert(stream, scratch_folder(spark, "stream")).drain()
+    return CandleUpsert(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()
 
 
 def stream_candle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's stretches of candles, split by outages of more than four hours."""
-    return CandleSessions(MarketData(spark, folder).stream_readings("close"), scratch_folder(spark, "stream")).drain()
+    return CandleSessions(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()
 
 
 def stream_trend_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Every symbol's latest moving averages and target position."""
-    return TrendSignal(MarketData(spark, folder).stream_readings("close"), scratch_folder(spark, "stream")).drain()
+    return TrendSignal(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()
 
 
 def stream_open_interest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly bars of the open-interest samples, by event time."""
-    stream = MarketData(spark, folder).stream_readings("open_interest")
-    return OpenInterestBars(stream, scratch_folder(spark, "stream")).drain()
+    return OpenInterestBars(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()
 
 
 def stream_mark_basis(spark: SparkSession, folder: str) -> DataFrame:
     """Traded against mark price per symbol and hour, with an alert where they are more than 1 % apart."""
-    stream = MarketData(spark, folder).stream_readings("close", "mark_price")
-    return MarkBasis(stream, scratch_folder(spark, "stream")).drain()
+    return MarkBasis(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()
 
 
 def stream_panel_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """The full hourly panel, kept current from the four feed streams."""
-    data = MarketData(spark, folder)
-    return PanelUpkeep(data.stream_readings(), scratch_folder(spark, "stream"), data.universe()).drain()
+    return PanelUpkeep(MarketData(spark, folder), scratch_folder(spark, "stream")).drain()

@@ -41,34 +41,34 @@ _DAMAGE = (
 )
 
 
-def _texts(content: bytes, block_bytes: int) -> Iterator[str]:
-    """The text of the first member, in pieces that end at line ends."""
+def _texts(content: bytes, block_bytes: int) -> Iterator[tuple[int, str]]:
+    """The text of the first member in pieces that end at line ends, each with the number of its first line."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if not archive.infolist():
             raise zipfile.BadZipFile("the archive has no member")
         with archive.open(archive.infolist()[0]) as member:
+            line_no = 1
             while piece := member.read(block_bytes) + member.readline():
-                yield piece.decode("utf-8").replace("\r\n", "\n")
+                yield line_no, piece.decode("utf-8").replace("\r\n", "\n")
+                line_no += piece.count(b"\n")
 
 
 def _file_blocks(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
-    """At least one row for the file: its text in blocks, each with the first non-empty line, or why it is unreadable."""
+    """At least one row for the file: blocks of its text, each with the first non-empty line, or why it is unreadable."""
     # The checksum comes last, so a file is read through before any of it is passed on. A file of several blocks
     # is then read again instead of being held in memory.
-    pieces, text = 0, ""
+    line_no, text, header, header_line_no = 1, "", "", 1
     try:
-        for text in _texts(content, block_bytes):
-            pieces += 1
+        for line_no, text in _texts(content, block_bytes):
+            if not header:
+                from_header = text.lstrip("\n")
+                header, header_line_no = from_header.partition("\n")[0], line_no + len(text) - len(from_header)
     except _DAMAGE as error:
         yield {"path": path, "first_line_no": 1, "text": "", "failure": f"{type(error).__name__}: {error}"}
         return
-    line_no, header, header_line_no = 1, "", 1
-    for text in _texts(content, block_bytes) if pieces > 1 else [text]:
-        if not header:
-            from_header = text.lstrip("\n")
-            header, header_line_no = from_header.partition("\n")[0], line_no + len(text) - len(from_header)
-        yield {"path": path, "first_line_no": line_no, "header": header, "header_line_no": header_line_no, "text": text}
-        line_no += text.count("\n")
+    file = {"path": path, "header": header, "header_line_no": header_line_no}
+    for first_line_no, block in _texts(content, block_bytes) if line_no > 1 else [(1, text)]:
+        yield file | {"first_line_no": first_line_no, "text": block}
 
 
 def unzip_batches(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from hourgrid.operators.selection import union_all
 from hourgrid.schemas import KEY
 from hourgrid.session import concurrently
 from hourgrid.sources.archives import accepted_readings, decode_archives, file_outcomes
+from hourgrid.sources.market_data import MarketData
 from hourgrid.streaming.job import StreamJob, cached, merge_winners
 
 
@@ -20,8 +21,8 @@ class ArchiveIngest(StreamJob):
     Stored rows remember their file and line, so a daily file that arrives late never displaces its monthly file.
     """
 
-    def __init__(self, stream: DataFrame, folder: str):
-        super().__init__(stream, folder)
+    def __init__(self, source: MarketData, folder: str):
+        super().__init__(source.stream_archives(), folder)
         self.files = self.table("files", ["path"])
         self.hourly = {feed: self.table(feed.table, KEY) for feed in FEEDS}
 

@@ -12,14 +12,15 @@ from hourgrid.operators.trend import FAST_HOURS, SLOW_HOURS, crossover_position
 from hourgrid.operators.universe import distinct_symbols
 from hourgrid.schemas import KEY
 from hourgrid.session import concurrently
+from hourgrid.sources.market_data import MarketData
 from hourgrid.streaming.job import StreamJob, merge_winners
 
 
 class CandleUpsert(StreamJob):
     """Keeps one flagged candle per symbol and hour, and sets aside the lines that have no usable time."""
 
-    def __init__(self, stream: DataFrame, folder: str):
-        super().__init__(stream, folder)
+    def __init__(self, source: MarketData, folder: str):
+        super().__init__(source.stream_readings(*CANDLES.columns), folder)
         self.candles = self.table("candles", KEY)
         self.unusable_lines = self.table("unusable_lines", LINE_ORDER)
 
@@ -39,8 +40,8 @@ class CandleSessions(StreamJob):
     hour counts once, and a late line that closes a hole merges its neighbours.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, max_gap_hours: int = 4):
-        super().__init__(stream, folder)
+    def __init__(self, source: MarketData, folder: str, max_gap_hours: int = 4):
+        super().__init__(source.stream_readings("close"), folder)
         self.max_gap_hours = max_gap_hours
         self.sessions = self.table("sessions", ["symbol"])
 
@@ -82,8 +83,8 @@ class TrendSignal(StreamJob):
     A symbol's latest hour never moves back, so the winning lines of its last ``slow`` hours are all the state needed.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, fast: int = FAST_HOURS, slow: int = SLOW_HOURS):
-        super().__init__(stream, folder)
+    def __init__(self, source: MarketData, folder: str, fast: int = FAST_HOURS, slow: int = SLOW_HOURS):
+        super().__init__(source.stream_readings("close"), folder)
         self.fast, self.slow = fast, slow
         self.signals = self.table("signals", ["symbol"])
 

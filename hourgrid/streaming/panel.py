@@ -15,6 +15,7 @@ from hourgrid.operators.selection import union_all
 from hourgrid.operators.symbols import activity
 from hourgrid.operators.universe import distinct_symbols
 from hourgrid.schemas import KEY, PANEL, conform
+from hourgrid.sources.market_data import MarketData
 from hourgrid.streaming.job import LINE_KEY, StreamJob, cached, merge_winners
 
 
@@ -26,9 +27,9 @@ class PanelUpkeep(StreamJob):
     grid reached. A batch is planned from the spans, so one that is replayed before they are committed plans the same.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, universe: DataFrame):
-        super().__init__(stream, folder)
-        self.universe = universe
+    def __init__(self, source: MarketData, folder: str):
+        super().__init__(source.stream_readings(), folder)
+        self.universe = source.universe()
         self.lines = self.table("lines", LINE_KEY)
         self.panel = self.table("panel", KEY)
         self.spans = self.table("spans", ["symbol"])

@@ -7,6 +7,7 @@ from hourgrid.functions.numeric import positive, relative_change
 from hourgrid.operators.hourly import LINE_ORDER, usable, winning_lines
 from hourgrid.operators.selection import drop_missing
 from hourgrid.schemas import KEY
+from hourgrid.sources.market_data import MarketData
 from hourgrid.streaming.job import LINE_KEY, StreamJob, merge_winners
 
 
@@ -17,8 +18,8 @@ class OpenInterestBars(StreamJob):
     the bars of the hours that it touches; the work is spread by hour, so a densely sampled symbol is no bottleneck.
     """
 
-    def __init__(self, stream: DataFrame, folder: str):
-        super().__init__(stream, folder)
+    def __init__(self, source: MarketData, folder: str):
+        super().__init__(source.stream_readings("open_interest"), folder)
         self.samples = self.table("samples", [*KEY, *LINE_ORDER])
         self.bars = self.table("bars", KEY)
 
@@ -50,8 +51,8 @@ class MarkBasis(StreamJob):
     both positive is stored with a null ``basis``, which withdraws an earlier match.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, alert_above: float = 0.01):
-        super().__init__(stream, folder)
+    def __init__(self, source: MarketData, folder: str, alert_above: float = 0.01):
+        super().__init__(source.stream_readings("close", "mark_price"), folder)
         self.alert_above = alert_above
         self.lines = self.table("lines", LINE_KEY)
         self.matches = self.table("matches", KEY)

@@ -1,12 +1,14 @@
 """Helpers for comparing results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hourgrid.queries.definitions import sql_definition
 
@@ -22,6 +24,16 @@ def millis(hour: float) -> int:
     return round(at(hour).timestamp() * 1000)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def to_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows with all timestamps labelled UTC, whichever engine made them."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
