@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from hourgrid.feeds import SIDE_COLUMNS
@@ -48,7 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0 if options.run(spark, options) else 1
     except FileNotFoundError as error:
         log.error("%s", error)
-        return 1
+    except (Py4JJavaError, PySparkException) as error:
+        log.error("The job failed, and what it had not yet committed stays as it was: %s", error)
+    return 1
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:

@@ -24,7 +24,8 @@ def usable_time(millis: Column) -> Column:
 
 def parse_text_time(text: Column) -> Column:
     """Epoch milliseconds of a real UTC time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(_TEXT_TIME), F.unix_millis(F.concat(text, F.lit("Z")).try_cast("timestamp")))
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.when(text.rlike(_TEXT_TIME), since_epoch.cast("long") * 1000)
 
 
 def hour_number(time: ColumnOrName = "timestamp") -> Column:

@@ -46,6 +46,11 @@ class Grid:
     include_last_hour: bool = False
     carried: tuple[str, ...] = SIDE_COLUMNS
 
+    @classmethod
+    def empty(cls, start_date: date = HISTORY_START, **options) -> Grid:
+        """A grid without any hour."""
+        return cls(start_date - timedelta(days=1), start_date, **options)
+
     @property
     def first_hour(self) -> datetime:
         return as_instant(self.start_date)

@@ -68,15 +68,15 @@ def risk_factors(panel: DataFrame) -> DataFrame:
 def with_hourly_figures(panel: DataFrame, **figures: Column) -> DataFrame:
     """Add aggregates over each hour's active symbols to all rows of that hour.
 
-    The aggregates have one row per hour, which the calendar bounds, so they are broadcast. The panel itself is not
-    shuffled and keeps its partitioning by symbol.
+    The aggregates have one row per hour, which the calendar bounds, so they are broadcast. The panel is read twice, but
+    it is not shuffled and keeps its partitioning by symbol.
     """
     hours = active_only(panel).groupBy("timestamp").agg(*(figure.alias(name) for name, figure in figures.items()))
     return panel.join(F.broadcast(hours), "timestamp", "left")
 
 
 def positioning_factors(panel: DataFrame) -> DataFrame:
-    """The active rows with crowding factors: daily changes of open interest and price, basis, share and ``regime``."""
+    """The active rows with crowding factors: daily changes of open interest and price, ``basis`` and ``regime``."""
     interest, price = positive("open_interest"), positive("close")
     changes = panel.withColumns(
         {
@@ -91,8 +91,13 @@ def positioning_factors(panel: DataFrame) -> DataFrame:
                 WHEN oi_change_24h > 0 THEN IF(price_change_24h > 0, 'new_longs', 'new_shorts')
                 ELSE IF(price_change_24h > 0, 'shorts_closing', 'longs_closing') END"""
     )
-    shared = active_only(with_hourly_figures(changes, _market_interest=F.sum(interest)))
-    return shared.withColumns({"oi_share": interest / F.col("_market_interest"), "regime": regime}).drop("_market_interest")
+    return active_only(changes).withColumn("regime", regime)
+
+
+def open_interest_share(panel: DataFrame) -> DataFrame:
+    """Add ``oi_share``: a positive open interest as a share of that of all the hour's active symbols."""
+    totals = with_hourly_figures(panel, _market=F.sum(positive("open_interest")))
+    return totals.withColumn("oi_share", positive("open_interest") / F.col("_market")).drop("_market")
 
 
 def factor_zscores(panel: DataFrame, limit: float = 3.0) -> DataFrame:

@@ -9,8 +9,9 @@ from hourgrid.functions.windows import earlier, history, so_far, throughout
 from hourgrid.grid import Grid
 from hourgrid.operators.hourly import LINE_ORDER, VIOLATION, hourly_last, usable
 from hourgrid.operators.panel import candle_readings
-from hourgrid.operators.selection import drop_missing, filter_time, union_all
+from hourgrid.operators.selection import drop_missing, filter_time, prefilter, union_all
 from hourgrid.schemas import KEY, OHLCV, PRICES
+from hourgrid.storage.scratch import materialize
 
 REGULAR_FUNDING_HOURS = (1, 4, 8)
 
@@ -101,11 +102,12 @@ def approx_feed_coverage(readings: DataFrame, sketch_bits: int = 14) -> DataFram
 def overlap_conflicts(candles: DataFrame) -> DataFrame:
     """The hours for which candle readings give different values. Mere copies are no conflict."""
     lines = usable(candles).select(*KEY, *LINE_ORDER, *OHLCV)
-    # Nearly all hours have one version. A cheap aggregate finds the others, and only they are counted out.
+    # Nearly all hours have one version. A cheap aggregate finds the others, which spares the rest three distinct counts.
     version = F.struct(*OHLCV)
-    disputed = lines.groupBy(*KEY).agg((F.min(version) != F.max(version)).alias("differs")).where("differs")
-    return (
-        lines.join(disputed, KEY, "left_semi")
+    hours = lines.groupBy(*KEY).agg((F.min(version) != F.max(version)).alias("differs"))
+    disputed = materialize(hours.where("differs").select(*KEY), "disputed")
+    counted = (
+        prefilter(lines, disputed, disputed.count())
         .groupBy(*KEY)
         .agg(
             F.count_distinct(*LINE_ORDER).alias("line_count"),
@@ -116,6 +118,7 @@ def overlap_conflicts(candles: DataFrame) -> DataFrame:
             F.max("close").alias("max_close"),
         )
     )
+    return counted.where("version_count > 1")
 
 
 def repair_candles(candles: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import FEEDS
+from hourgrid.functions.paths import is_feed_file, path_symbol
 from hourgrid.functions.time import month_label
-from hourgrid.sources.archives import is_feed_file, with_feed_and_symbol
 
 # A path up to its month, and the day that follows in the name of a daily file.
 _DATED_PATH = r"(?s)\A(.*-\d{4}-\d\d)(-\d\d|)\.zip\z"
@@ -67,8 +67,8 @@ def cache_rebuild_plan(
     """
     entry = F.struct("written_at", "entry_id", "code_version", "cutoff", "row_count", "null_open_count")
     latest = entries.groupBy("symbol").agg(F.max(entry).alias("entry")).select("symbol", "entry.*")
-    files = with_feed_and_symbol(listing.where(is_feed_file() & (F.col("size_bytes") > 0)))
-    deliveries = files.groupBy("symbol").agg(F.max("modified_at").alias("last_delivery"))
+    files = listing.where(is_feed_file() & (F.col("size_bytes") > 0))
+    deliveries = files.groupBy(path_symbol().alias("symbol")).agg(F.max("modified_at").alias("last_delivery"))
     reason = (
         F.when(F.col("entry_id").isNull(), "missing")
         .when(~F.col("code_version").eqNullSafe(version), "version")

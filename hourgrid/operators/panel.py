@@ -6,7 +6,7 @@ aggregate reuses that partitioning.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from hourgrid.feeds import CANDLES
 from hourgrid.functions.numeric import relative_change
 from hourgrid.functions.time import hour_number, hour_start, utc_day
 from hourgrid.functions.windows import earlier, history, last_known, later, throughout
-from hourgrid.grid import HISTORY_START, Grid, as_date
+from hourgrid.grid import Grid, as_date
 from hourgrid.operators.hourly import align_feeds, usable
 from hourgrid.schemas import KEY
 
@@ -25,6 +25,11 @@ def candle_readings(readings: DataFrame) -> DataFrame:
     return usable(readings.where(F.col("feed") == CANDLES.name))
 
 
+def panel_symbols(readings: DataFrame, universe: DataFrame) -> DataFrame:
+    """The symbols that a panel would hold: those of the universe that have any candle."""
+    return candle_readings(readings).select("symbol").distinct().join(universe, "symbol", "left_semi")
+
+
 def latest_candle_day(readings: DataFrame) -> date | None:
     """The UTC day of the latest candle of any symbol. This scans a single column."""
     return candle_readings(readings).agg(utc_day(F.max("timestamp"))).first()[0]
@@ -33,7 +38,7 @@ def latest_candle_day(readings: DataFrame) -> date | None:
 def grid_for(readings: DataFrame, end_date: str | date | None = None, **options) -> Grid:
     """The grid through ``end_date``, by default the day of the latest candle; without any candle it is empty."""
     end = latest_candle_day(readings) if end_date is None else as_date(end_date)
-    return Grid(end or options.get("start_date", HISTORY_START) - timedelta(days=1), **options)
+    return Grid(end, **options) if end else Grid.empty(**options)
 
 
 def symbols_with_candles(observed: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hourgrid.feeds import FUNDING, MARK_PRICE, OPEN_INTEREST
 from hourgrid.functions.hashing import row_hash
-from hourgrid.functions.time import hours_between, month_label, plus_hours, utc_month
+from hourgrid.functions.time import floor_hour, hours_between, month_label, plus_hours, utc_month
 from hourgrid.functions.windows import earlier, last_known
+from hourgrid.grid import Grid
 from hourgrid.operators.hourly import high_fault, low_fault
 from hourgrid.operators.selection import active_only, active_returns, drop_missing
 from hourgrid.schemas import KEY, PANEL
@@ -26,6 +27,30 @@ def validate_ohlc(panel: DataFrame) -> DataFrame:
     return faults.selectExpr("*", "high_faults = 0 AS high_ok", "low_faults = 0 AS low_ok")
 
 
+def panel_integrity(panel: DataFrame, grid: Grid) -> DataFrame:
+    """Per symbol, the breaches of what a stored panel promises, and its impossible negative amounts.
+
+    ``is_sound`` says that every grid hour has exactly one row, that there are no others and that the active hours are
+    one unbroken span. Negative amounts come from the feeds and are kept on purpose, so they do not count against it.
+    """
+    rows = panel.withColumns(
+        {
+            "on_grid": F.col("timestamp").between(grid.first_hour, grid.last_hour)
+            & (F.col("timestamp") == floor_hour("timestamp")),
+            "repeats": F.col("timestamp").eqNullSafe(earlier("timestamp")),
+            "was_active": earlier("is_active"),
+        }
+    )
+    counts = rows.groupBy("symbol").agg(
+        (grid.hours - F.expr("count_if(on_grid AND NOT repeats)")).alias("missing_hours"),
+        F.expr("count_if(on_grid IS NOT TRUE OR repeats)").alias("extra_rows"),
+        F.expr("count_if(is_active AND was_active IS NOT TRUE)").alias("active_spans"),
+        F.expr("count_if(volume < 0)").alias("negative_volumes"),
+        F.expr("count_if(open_interest < 0)").alias("negative_open_interest"),
+    )
+    return counts.withColumn("is_sound", F.expr("missing_hours = 0 AND extra_rows = 0 AND active_spans <= 1"))
+
+
 def empty_series(panel: DataFrame) -> DataFrame:
     """Per symbol, its rows, those without an open price, and whether that is all of them: ``is_empty``."""
     counts = panel.groupBy("symbol").agg(

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from hourgrid.grid import Instant, as_instant
 from hourgrid.schemas import KEY
 
+# Two million 8-byte hashes make a broadcast table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def filter_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     """Keep the named symbols. ``None`` and an empty list both keep all."""
@@ -24,6 +27,19 @@ def filter_time(rows: DataFrame, start: Instant | None = None, end: Instant | No
     return rows
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Before any shuffle, drop rows that match none of the ``keys``, of which there are at most ``key_count``.
+
+    This only saves work, and the caller must still select exactly: keys are compared by hash, and if they are too many
+    to broadcast all rows are kept, since shuffling raw rows by a hot key would be worse.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        return rows
+    key = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(key.alias("_key")))
+    return rows.withColumn("_key", key).join(wanted, "_key", "left_semi").drop("_key")
+
+
 def active_only(panel: DataFrame) -> DataFrame:
     """Keep the hours from each symbol's first trade through its last."""
     return panel.where("is_active")

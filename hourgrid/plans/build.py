@@ -7,8 +7,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hourgrid.grid import Grid, as_date
-from hourgrid.operators.panel import build_panel, candle_readings, grid_for
+from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
 from hourgrid.operators.panel_checks import validate_ohlc
+from hourgrid.operators.selection import prefilter
 from hourgrid.operators.symbols import build_symbol_metadata
 from hourgrid.operators.universe import first_symbols
 from hourgrid.session import concurrently
@@ -36,7 +37,8 @@ def build_from_tables(
         grid_options: further fields of :class:`~hourgrid.grid.Grid`.
     """
     universe = first_symbols(source.universe(), max_symbols)
-    return build_snapshot(source.readings(), universe, output, end_date, **grid_options)
+    readings = source.readings() if max_symbols is None else prefilter(source.readings(), universe, max_symbols)
+    return build_snapshot(readings, universe, output, end_date, **grid_options)
 
 
 def build_from_archives(
@@ -48,12 +50,9 @@ def build_from_archives(
     """
     end_date = None if end_date is None else as_date(end_date)
     universe = first_symbols(source.universe(), max_symbols)
-    decoded = materialize(decode_archives(source.archives()), "decoded")
-    snapshot, _ = concurrently(
-        source.spark,
-        lambda: build_snapshot(accepted_readings(decoded).drop("quote_volume"), universe, output, end_date, **grid_options),
-        lambda: record_failed_files(decoded, output),
-    )
+    decoded = materialize(decode_archives(source.archives()).drop("quote_volume"), "decoded")
+    readings = accepted_readings(decoded, record_failed_files(decoded, output))
+    snapshot = build_snapshot(readings, universe, output, end_date, **grid_options)
     if snapshot:
         try_symbol_table(source, output, universe)
     return snapshot
@@ -72,7 +71,7 @@ def build_snapshot(
     grid, no_candles = concurrently(
         readings.sparkSession,
         lambda: grid_for(readings, end_date, **grid_options),
-        lambda: candle_readings(readings).select("symbol").distinct().join(universe, "symbol", "left_semi").isEmpty(),
+        lambda: panel_symbols(readings, universe).isEmpty(),
     )
     if no_candles or not grid.hours:
         log.error("No requested symbol has candles, or the panel would end before it starts; nothing was published")

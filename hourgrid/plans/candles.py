@@ -32,14 +32,9 @@ def merge_delivery(archives: DataFrame, output: str) -> DataFrame:
     """
     table = candle_table(archives.sparkSession, output)
     decoded = materialize(decode_archives(archives, [CANDLES]), "decoded")
-
-    def upsert() -> DataFrame:
-        delivery = clean_candles(accepted_readings(decoded))
-        decided = materialize(classify_changes(delivery, table.matching(decoded.select(*KEY).distinct())), "delivery")
-        table.upsert(decided.where("change != 'unchanged'").drop("change"))
-        return decided
-
-    decided, _ = concurrently(table.spark, upsert, lambda: record_failed_files(decoded, output))
+    delivery = clean_candles(accepted_readings(decoded, record_failed_files(decoded, output)))
+    decided = materialize(classify_changes(delivery, table.matching(decoded.select(*KEY).distinct())), "delivery")
+    table.upsert(decided.where("change != 'unchanged'").drop("change"))
     merged = table.read().join(decided.select(*KEY, F.col("change").alias("action")), KEY, "left")
     return merged.fillna({"action": "kept"})
 

@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import UTC, date, datetime
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from hourgrid.feeds import CANDLES
 from hourgrid.functions.hashing import row_hash
 from hourgrid.operators.hourly import LINE_ORDER, usable
 from hourgrid.operators.panel import build_panel, grid_for
+from hourgrid.operators.selection import prefilter
 from hourgrid.operators.universe import first_symbols
 from hourgrid.plans.build import publish_checked
 from hourgrid.sources.market_data import MarketData
@@ -53,11 +55,13 @@ class ResumableBuild:
         self.universe = first_symbols(source.universe(), max_symbols)
         self.grid = grid_for(self.readings, end_date, **grid_options)
 
-        self.plan = materialize(self._plan(waves), "build-plan")
+        self._wave = F.pmod(F.xxhash64("symbol"), F.lit(waves))
+        self.plan = materialize(self._plan(), "build-plan")
         counts = dict(self.plan.groupBy("wave").count().collect())
         self.symbol_count = sum(counts.values())
         self.reused_count = counts.pop(None, 0)
         self.pending_waves = sorted(counts)
+        self._wave_sizes = counts
         self._new_folders: list[str] = []
 
     def run(self) -> Snapshot | None:
@@ -78,17 +82,18 @@ class ResumableBuild:
 
     def store_next_wave(self) -> str:
         """Build one pending wave, commit it to the cache and return its folder."""
-        symbols = self.plan.where(F.col("wave") == self.pending_waves[0]).select("symbol", "signature")
-        folder = self.cache.new_folder()
-        rows = build_panel(self.readings, symbols, self.grid).join(symbols, "symbol")
-        rows = rows.withColumns({"checksum": row_hash(schemas.PANEL.names), "write_id": F.lit(folder.rpartition("/")[2])})
+        wave, folder = self.pending_waves[0], self.cache.new_folder()
+        symbols = self.plan.where(F.col("wave") == wave).select("symbol", "signature")
+        readings = prefilter(self.readings.where(self._wave == wave), symbols.select("symbol"), self._wave_sizes[wave])
+        rows = build_panel(readings, symbols, self.grid).join(symbols, "symbol")
+        rows = rows.withColumns({"checksum": row_hash(schemas.PANEL.names), "write_id": F.lit(basename(folder))})
         write_parquet(schemas.conform(rows, _CACHED), folder)
         self.cache.commit([*self._folders(), folder], _CACHED, {"version": self.version})
         self._new_folders.append(folder)
         del self.pending_waves[0]
         return folder
 
-    def _plan(self, waves: int) -> DataFrame:
+    def _plan(self) -> DataFrame:
         """Per panel symbol, either the ``write_id`` of the result to reuse or the ``wave`` that will build it."""
         intact = (
             self._read(self._folders())
@@ -99,7 +104,7 @@ class ResumableBuild:
             .groupBy("symbol", "signature")
             .agg(F.max("write_id").alias("write_id"))
         )
-        wave = F.when(F.col("write_id").isNull(), F.pmod(F.xxhash64("symbol"), F.lit(waves)))
+        wave = F.when(F.col("write_id").isNull(), self._wave)
         return self._signatures().join(intact, ["symbol", "signature"], "left").withColumn("wave", wave)
 
     def _signatures(self) -> DataFrame:

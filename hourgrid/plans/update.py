@@ -1,24 +1,24 @@
 """Bringing a published panel up to date. Both jobs publish what a full build would, and leave the old snapshot."""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourgrid import schemas
 from hourgrid.feeds import PANEL_INPUTS
-from hourgrid.grid import HOUR, Instant, as_date, as_instant
+from hourgrid.grid import HOUR, Grid, Instant, as_date, as_instant
 from hourgrid.operators.hourly import LINE_ORDER, align_feeds
-from hourgrid.operators.panel import build_panel, candle_readings, grid_for
+from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
 from hourgrid.operators.restatement import apply_changes, classify_changes, restate, restatement_plan
-from hourgrid.operators.selection import filter_time, union_all
+from hourgrid.operators.selection import filter_time, prefilter, union_all
 from hourgrid.operators.symbols import activity
 from hourgrid.operators.universe import distinct_symbols
 from hourgrid.plans.build import publish_checked
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.scratch import materialize
-from hourgrid.storage.snapshots import find_snapshot
+from hourgrid.storage.snapshots import BUILD_VERSION, Snapshot, find_snapshot
 
 _EPOCH = as_instant("1970-01-01")
 
@@ -26,8 +26,8 @@ _EPOCH = as_instant("1970-01-01")
 def extend_panel(source: MarketData, output: str, end_date: str | date | None = None) -> DataFrame:
     """Move the latest snapshot to a later end date, by default that of the latest candle.
 
-    Only lines after the old last hour are read, and the whole history only of symbols that the snapshot lacks. Lines
-    that arrived late for earlier hours are left to :func:`refresh_panel`.
+    Only lines after the old last hour are aligned, and the whole history only of symbols that the snapshot lacks.
+    Lines that arrived late for earlier hours are left to :func:`refresh_panel`.
 
     Returns:
         The rows that were ``inserted`` or ``updated``, as told by ``change``. Old rows change too: the former last
@@ -35,32 +35,26 @@ def extend_panel(source: MarketData, output: str, end_date: str | date | None =
         such rows, nothing is published.
     """
     universe, readings = source.universe(), source.readings()
-    snapshot = find_snapshot(source.spark, output)
-    grid = grid_for(readings, end_date)
-    if snapshot:
-        old, old_grid, grid = snapshot.read(), snapshot.grid, replace(snapshot.grid, end_date=grid.end_date)
-        if grid.end_date < old_grid.end_date:
-            raise ValueError(f"The panel already ends on {old_grid.end_date}, after {grid.end_date}")
-    else:
-        old = schemas.empty(source.spark, schemas.PANEL)
-        old_grid = replace(grid, end_date=grid.start_date - timedelta(days=1))
-
-    newcomers = materialize(_symbols_to_build(readings, universe).join(distinct_symbols(old), "symbol", "left_anti"), "newcomers")
-    news = align_feeds(source.readings(since=old_grid.last_hour + HOUR))
-    if not newcomers.isEmpty():
-        past = align_feeds(filter_time(readings, end=old_grid.last_hour))
-        news = news.unionByName(past.join(newcomers, "symbol", "left_semi"))
-    news = materialize(news, "news")
-
-    symbols = union_all(activity(old), newcomers.withColumn("is_new", F.lit(True)))
+    snapshot = _snapshot_to_update(source.spark, output)
+    old = snapshot.read() if snapshot else schemas.empty(source.spark, schemas.PANEL)
+    old_grid = snapshot.grid if snapshot else Grid.empty()
+    grid = replace(old_grid, end_date=grid_for(readings, end_date).end_date)
+    if grid.hours < old_grid.hours:
+        raise ValueError(f"The panel already ends on {old_grid.end_date}, after {grid.end_date}")
+
+    stored = activity(old).withColumn("is_new", F.lit(False))
+    symbols = stored.join(panel_symbols(readings, universe), "symbol", "full").fillna({"is_new": True})
+    symbols = materialize(symbols, "symbols")
+    unseen = source.readings(since=old_grid.last_hour + HOUR)
+    news = materialize(_news(unseen, filter_time(readings, end=old_grid.last_hour), symbols.where("is_new")), "news")
     plan = materialize(restatement_plan(symbols, news, old_grid, grid), "restatement")
+
     # The hours that the snapshot covers have no news, so its own rows serve as their observations.
-    observed = union_all(news, old.select(*schemas.KEY, *PANEL_INPUTS, "data_quality"))
-    replaced = old.join(plan.select("symbol", "restate_from"), "symbol").where("timestamp >= restate_from")
-    changes = classify_changes(restate(plan, old, observed, grid), replaced).where("change != 'unchanged'")
-    changes = materialize(changes, "changes")
+    tail = _affected_tail(old, old_grid, plan)
+    restated = restate(plan, tail, union_all(news, tail.select(*schemas.KEY, *PANEL_INPUTS, "data_quality")), grid)
+    changes = materialize(classify_changes(restated, tail).where("change != 'unchanged'"), "changes")
     if not changes.isEmpty():
-        fetched_before = snapshot and snapshot.fetched_before
+        fetched_before = snapshot.fetched_before if snapshot else None
         publish_checked(apply_changes(old, changes), output, universe, grid, fetched_before=fetched_before)
     return changes
 
@@ -79,33 +73,51 @@ def refresh_panel(
         ``late_lines``, its ``row_count`` and its ``changed_rows``. If all are reused, nothing is published.
     """
     universe, readings = source.universe(), source.readings()
-    snapshot = find_snapshot(source.spark, output)
+    snapshot = _snapshot_to_update(source.spark, output)
     grid = snapshot.grid if snapshot else grid_for(readings, end_date)
     if end_date and as_date(end_date) != grid.end_date:
         raise ValueError(f"The panel ends on {grid.end_date}; extend it to change that")
     old = snapshot.read() if snapshot else schemas.empty(source.spark, schemas.PANEL)
     late_from = as_instant(late_from or (snapshot.fetched_before if snapshot else _EPOCH))
 
-    wanted = _symbols_to_build(readings, universe).where(F.lit(grid.hours > 0))
+    wanted = panel_symbols(readings, universe).where(F.lit(grid.hours > 0))
     plan = materialize(_refresh_plan(wanted, old, readings.where(F.col("fetched_at") >= late_from)), "refresh-plan")
     outdated, last_fetch = plan.selectExpr("count_if(action != 'reused')", "unix_micros(max(last_fetch))").first()
-    stale = plan.where("action IN ('added', 'rebuilt')")
+    stale = plan.where("action IN ('added', 'rebuilt')").select("symbol")
     refreshed = old
     if outdated:
-        rebuilt = materialize(schemas.conform(build_panel(readings, stale, grid), schemas.PANEL), "rebuilt")
+        rebuilt = materialize(build_panel(prefilter(readings, stale, outdated), stale, grid), "rebuilt")
         reused = old.join(plan.where("action = 'reused'"), "symbol", "left_semi")
-        seen = _just_after(last_fetch) if last_fetch is not None else late_from
+        seen = late_from if last_fetch is None else _EPOCH + timedelta(microseconds=last_fetch + 1)
         refreshed = publish_checked(reused.unionByName(rebuilt), output, universe, grid, fetched_before=seen).read()
 
-    changes = classify_changes(*(rows.join(stale, "symbol", "left_semi") for rows in (refreshed, old)))
+    changes = classify_changes(prefilter(refreshed, stale, outdated), prefilter(old, stale, outdated))
     changed = changes.where("change != 'unchanged'").groupBy("symbol").agg(F.count("*").alias("changed_rows"))
     sizes = refreshed.groupBy("symbol").agg(F.count("*").alias("row_count"))
     report = sizes.join(plan, "symbol").join(changed, "symbol", "left")
     return report.select("symbol", "action", "late_lines", "row_count", "changed_rows").fillna(0)
 
 
-def _symbols_to_build(readings: DataFrame, universe: DataFrame) -> DataFrame:
-    return distinct_symbols(candle_readings(readings)).join(universe, "symbol", "left_semi")
+def _snapshot_to_update(spark: SparkSession, output: str) -> Snapshot | None:
+    snapshot = find_snapshot(spark, output)
+    if snapshot and snapshot.build_version != BUILD_VERSION:
+        raise ValueError(f"Rows built by version {snapshot.build_version} cannot be reused; run a full build")
+    return snapshot
+
+
+def _news(unseen: DataFrame, past: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The aligned unseen readings of all symbols, and the past ones of newcomers. Without any, the past is not read."""
+    news, newcomers = align_feeds(unseen), newcomers.select("symbol")
+    if count := newcomers.count():
+        news = news.unionByName(align_feeds(prefilter(past, newcomers, count)).join(newcomers, "symbol", "left_semi"))
+    return news
+
+
+def _affected_tail(old: DataFrame, old_grid: Grid, plan: DataFrame) -> DataFrame:
+    """The old rows that an extension starts from or can change: the last two hours, and more of revived symbols."""
+    revived = plan.where(~F.col("is_new") & (F.col("restate_from") < old_grid.last_hour)).select("symbol")
+    earlier = prefilter(filter_time(old, end=old_grid.last_hour - 2 * HOUR), revived, revived.count())
+    return filter_time(old, start=old_grid.last_hour - HOUR).unionByName(earlier)
 
 
 def _refresh_plan(wanted: DataFrame, old: DataFrame, late: DataFrame) -> DataFrame:
@@ -113,13 +125,12 @@ def _refresh_plan(wanted: DataFrame, old: DataFrame, late: DataFrame) -> DataFra
     arrivals = late.groupBy("symbol").agg(
         F.count_distinct("feed", *LINE_ORDER).alias("late_lines"), F.max("fetched_at").alias("last_fetch")
     )
-    symbols = wanted.withColumn("is_wanted", F.lit(True)).join(
-        distinct_symbols(old).withColumn("is_stored", F.lit(True)), "symbol", "full"
+    stored = distinct_symbols(old).withColumn("is_stored", F.lit(True))
+    symbols = wanted.withColumn("is_wanted", F.lit(True)).join(stored, "symbol", "full")
+    action = (
+        F.when(F.col("is_wanted").isNull(), "dropped")
+        .when(F.col("is_stored").isNull(), "added")
+        .when(F.col("late_lines") > 0, "rebuilt")
+        .otherwise("reused")
     )
-    action = """CASE WHEN is_wanted IS NULL THEN 'dropped' WHEN is_stored IS NULL THEN 'added'
-                     WHEN late_lines > 0 THEN 'rebuilt' ELSE 'reused' END"""
-    return symbols.join(arrivals, "symbol", "left").selectExpr("symbol", f"{action} AS action", "late_lines", "last_fetch")
-
-
-def _just_after(micros: int) -> datetime:
-    return _EPOCH + timedelta(microseconds=micros + 1)
+    return symbols.join(arrivals, "symbol", "left").select("symbol", action.alias("action"), "late_lines", "last_fetch")

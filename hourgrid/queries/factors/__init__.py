@@ -40,7 +40,9 @@ def rolling_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
 def positioning_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Crowding factors from open interest, mark price and price for every active symbol and hour."""
     rows = factors.positioning_factors(MarketData(spark, folder).panel("mark_price", "open_interest"))
-    return rows.select(*KEY, "oi_change_24h", "price_change_24h", "basis", "oi_share", "regime")
+    own = ["oi_change_24h", "price_change_24h", "basis"]
+    stored = materialize(rows.select(*KEY, *own, "regime", "open_interest", "is_active"), "positioning")
+    return factors.open_interest_share(stored).select(*KEY, *own, "oi_share", "regime")
 
 
 def factor_zscores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hourgrid.feeds import PANEL_INPUTS, SIDE_COLUMNS
 from hourgrid.grid import as_instant
 from hourgrid.operators import variants
 from hourgrid.operators.panel import grid_for, hourly_return
-from hourgrid.operators.selection import preview
+from hourgrid.operators.selection import filter_symbols, filter_time, preview
 from hourgrid.plans.build import build_from_archives, build_from_tables, build_snapshot, rebuild_symbol_table
 from hourgrid.plans.update import extend_panel, refresh_panel
 from hourgrid.schemas import KEY, OHLCV, PANEL
@@ -96,10 +96,16 @@ def panel_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
     return ends.select("side", "place", *PANEL.names, "status", "listing_time")
 
 
-def export_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the whole panel as CSV and return the rows read back, which equal the panel's."""
-    export = scratch_folder(spark, "panel-csv")
-    export_csv(schemas.conform(MarketData(spark, folder).panel(*PANEL_INPUTS), PANEL), export)
+def export_panel_csv(
+    spark: SparkSession,
+    folder: str,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    symbols: tuple[str, ...] = (),
+) -> DataFrame:
+    """Export the panel, or a slice of it, as CSV and return the rows read back, which equal those exported."""
+    panel, export = MarketData(spark, folder).panel(*PANEL_INPUTS), scratch_folder(spark, "panel-csv")
+    export_csv(schemas.conform(filter_symbols(filter_time(panel, start_date, end_date), symbols), PANEL), export)
     return read_csv_export(spark, export)
 
 

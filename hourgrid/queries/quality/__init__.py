@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourgrid.feeds import PANEL_INPUTS, SIDE_COLUMNS
+from hourgrid.grid import Grid
 from hourgrid.operators import distributions, feed_checks, inventory, panel_checks
 from hourgrid.operators.hourly import clean_candles, hourly_last
 from hourgrid.operators.panel import grid_for, latest_candle_day
@@ -66,6 +67,13 @@ def validate_ohlc(spark: SparkSession, folder: str) -> DataFrame:
     return panel_checks.validate_ohlc(MarketData(spark, folder).panel(*OHLCV))
 
 
+def panel_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the panel and audit its files per symbol: grid hours, active span and negative amounts."""
+    snapshot = build_from_tables(MarketData(spark, folder), scratch_folder(spark, "panel"))
+    panel, grid = (snapshot.read(), snapshot.grid) if snapshot else (empty(spark, PANEL), Grid.empty())
+    return panel_checks.panel_integrity(panel, grid)
+
+
 def empty_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per panel symbol, how many rows lack an open price, and whether all do."""
     return panel_checks.empty_series(MarketData(spark, folder).panel("open"))

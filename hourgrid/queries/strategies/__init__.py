@@ -20,6 +20,11 @@ def funding_long_short_returns(spark: SparkSession, folder: str) -> DataFrame:
     return long_short.long_short_returns(MarketData(spark, folder).panel("funding_rate"))
 
 
+def active_long_short_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The same strategy among active symbols only, which shows what ranking unlisted and dead ones does to it."""
+    return long_short.long_short_returns(MarketData(spark, folder).panel("funding_rate"), active_only=True)
+
+
 def realistic_long_short_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The same strategy with active symbols only, no look-ahead, and funding charged only when it is paid."""
     return long_short.realistic_long_short_returns(MarketData(spark, folder).panel("funding_rate", carried=()))

@@ -26,7 +26,10 @@ _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.ui.explainMode": "simple",
+    # With Spark's defaults, data small enough for one machine would leave most of its cores idle.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourgrid.feeds import FEEDS, Feed
 from hourgrid.functions.numeric import parse_decimal, parse_integer
+from hourgrid.functions.paths import is_feed_file, path_feed, path_symbol
 from hourgrid.functions.time import floor_hour, parse_text_time, usable_time
 from hourgrid.sources import unzip
 from hourgrid.storage.scratch import materialize
@@ -22,23 +23,13 @@ from hourgrid.storage.scratch import materialize
 _CANDLE_LAYOUT = ["open_time", "open", "high", "low", "close", "volume", "close_time", "quote_volume"]
 
 
-def is_feed_file(feeds: Sequence[Feed] = FEEDS) -> Column:
-    """Whether ``path`` names a zip file of one of the feeds, as opposed to a stray file."""
-    return F.col("path").rlike(rf"\A(?:{'|'.join(feed.name for feed in feeds)})/[^/]*/[^/]*\.zip\z")
-
-
-def with_feed_and_symbol(files: DataFrame) -> DataFrame:
-    segments = F.split("path", "/")
-    return files.withColumns({"feed": F.get(segments, 0), "symbol": F.get(segments, 1)})
-
-
 def _blocks(archives: DataFrame, feeds: Sequence[Feed], block_bytes: int) -> DataFrame:
     files = archives.where(is_feed_file(feeds) & (F.length("content") > 0)).select("path", "content")
     if len(feeds) == 1:
         # Parquet can evaluate a prefix, unlike the pattern, and skip the other feeds' bytes.
         files = files.where(F.col("path").startswith(f"{feeds[0].name}/"))
     blocks = files.mapInArrow(partial(unzip.unzip_batches, block_bytes=block_bytes), from_arrow_schema(unzip.BLOCKS))
-    return with_feed_and_symbol(blocks)
+    return blocks.withColumns({"feed": path_feed(), "symbol": path_symbol()})
 
 
 def _lines(blocks: DataFrame, *kept: str) -> DataFrame:
@@ -101,9 +92,12 @@ def failed_files(decoded: DataFrame) -> DataFrame:
     return file_outcomes(decoded.where(F.col("error").isNotNull()))
 
 
-def accepted_readings(decoded: DataFrame) -> DataFrame:
-    """The readings of all files that did not fail. This reads ``decoded`` twice, so materialize it first."""
-    return decoded.join(failed_files(decoded), "path", "left_anti").drop("error", "detail")
+def accepted_readings(decoded: DataFrame, failed: DataFrame) -> DataFrame:
+    """The readings of all files but the :func:`failed_files`.
+
+    Pass that list as a stored table: Spark then knows its size, and shuffles no line as long as the list is small.
+    """
+    return decoded.join(failed, "path", "left_anti").drop("error", "detail")
 
 
 def archive_readings(archives: DataFrame, feed: Feed) -> DataFrame:
@@ -111,7 +105,8 @@ def archive_readings(archives: DataFrame, feed: Feed) -> DataFrame:
     decoded = decode_archives(archives, [feed])
     if not feed.has_header:
         return decoded.where(F.col("error").isNull()).drop("error", "detail")
-    return accepted_readings(materialize(decoded, "decoded"))
+    decoded = materialize(decoded, "decoded")
+    return accepted_readings(decoded, materialize(failed_files(decoded), "failed"))
 
 
 def _needed_fields(feed: Feed) -> list[str]:

@@ -49,12 +49,14 @@ class Snapshot:
         folder: where its Parquet files lie.
         grid: the hours that it covers.
         fetched_before: it reflects all feed lines that arrived before this time.
+        build_version: the version of the rules that built it.
     """
 
     spark: SparkSession
     folder: str
     grid: Grid
     fetched_before: datetime
+    build_version: str
 
     def read(
         self, start: Instant | None = None, end: Instant | None = None, symbols: Sequence[str] | None = None
@@ -106,7 +108,7 @@ def publish_panel(
     spark = panel.sparkSession
     now = as_instant(now or datetime.now(UTC))
     table = Table(spark, f"{root}/panel_{now:%Y%m%d}")
-    snapshot = Snapshot(spark, table.new_folder(), grid, fetched_before or now)
+    snapshot = Snapshot(spark, table.new_folder(), grid, fetched_before or now, BUILD_VERSION)
 
     def write() -> int:
         rows = schemas.conform(panel if in_symbol_ranges else panel.repartitionByRange("symbol"), schemas.PANEL)
@@ -130,7 +132,7 @@ def publish_panel(
         "loader_version": LOADER_VERSION,
     }
     Location(spark, snapshot.manifest_path).create_json({_manifest_key(name): value for name, value in manifest.items()})
-    notes = {"grid": grid.to_json(), "fetched_before": snapshot.fetched_before.isoformat()}
+    notes = {"grid": grid.to_json(), "fetched_before": snapshot.fetched_before.isoformat(), "version": BUILD_VERSION}
     table.commit([snapshot.folder], schemas.PANEL, notes)
     log.info("Published %d rows (%s MB) at %s", row_count, manifest["size_mb"], snapshot.folder)
     return snapshot
@@ -143,7 +145,7 @@ def find_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
         if _SNAPSHOT_NAME.fullmatch(name) and table.exists():
             version = table.current()
             grid, fetched_before = Grid.from_json(version.notes["grid"]), as_instant(version.notes["fetched_before"])
-            return Snapshot(spark, version.folders[0], grid, fetched_before)
+            return Snapshot(spark, version.folders[0], grid, fetched_before, version.notes["version"])
     return None
 
 
@@ -151,6 +153,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> Snapshot:
     snapshot = find_snapshot(spark, root)
     if snapshot is None:
         raise FileNotFoundError(f"No panel snapshot has been published in {root}; run a build first")
+    if snapshot.build_version != BUILD_VERSION:
+        log.warning("The latest snapshot was built by version %s, not %s", snapshot.build_version, BUILD_VERSION)
     return snapshot
 
 

@@ -17,12 +17,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourgrid.functions.time import utc_month
+from hourgrid.functions.time import utc_day, utc_month
 from hourgrid.storage.files import Location, write_parquet
 
 
@@ -71,8 +72,7 @@ class Table:
 
     def commit(self, folders: Sequence[str], schema: StructType, notes: dict | None = None) -> None:
         """Make completely written folders the next version."""
-        names = [folder.rpartition("/")[2] for folder in folders]
-        record = {"folders": names, "schema": schema.jsonValue(), "notes": notes or {}}
+        record = {"folders": list(map(basename, folders)), "schema": schema.jsonValue(), "notes": notes or {}}
         self._record(self._latest_number() + 1).create_json(record)
 
     def unused_folders(self) -> list[str]:
@@ -151,9 +151,9 @@ class KeyedTable(Table):
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
         if self._by_time:
-            # Unlike repartitioning, rebalancing splits a large month over as many tasks as it needs.
-            by_month = rows.withColumn("_month", utc_month()).hint("rebalance", "_month")
-            write_parquet(by_month.sortWithinPartitions("_month", "timestamp"), folder, "_month")
+            # Unlike repartitioning, rebalancing splits a large day over as many tasks as it needs.
+            by_day = rows.withColumns({"_day": utc_day(), "_month": utc_month()}).hint("rebalance", "_day")
+            write_parquet(by_day.drop("_day").sortWithinPartitions("_month", "timestamp"), folder, "_month")
         else:
             write_parquet(rows, folder)
         return folder

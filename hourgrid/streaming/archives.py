@@ -28,8 +28,8 @@ class ArchiveIngest(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         with cached(decode_archives(batch)) as decoded:
-            self.files.upsert(file_outcomes(decoded))
-            readings = accepted_readings(decoded)
+            outcomes = self.files.upsert(file_outcomes(decoded))
+            readings = accepted_readings(decoded, outcomes.where("error IS NOT NULL"))
             concurrently(self.spark, *(partial(self._merge, readings, feed) for feed in FEEDS))
 
     def result(self) -> DataFrame:

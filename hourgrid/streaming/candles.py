@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import CANDLES
-from hourgrid.functions.time import hour_number, hour_start, hours_between
+from hourgrid.functions.time import hour_number, hour_start, hours_between, usable_time
 from hourgrid.functions.windows import history, so_far, throughout
 from hourgrid.operators.hourly import LINE_ORDER, flag_ohlc, usable, winning_lines
 from hourgrid.operators.selection import union_all
@@ -12,6 +12,7 @@ from hourgrid.operators.trend import FAST_HOURS, SLOW_HOURS, crossover_position
 from hourgrid.operators.universe import distinct_symbols
 from hourgrid.schemas import KEY
 from hourgrid.session import concurrently
+from hourgrid.sources.lines import to_readings
 from hourgrid.sources.market_data import MarketData
 from hourgrid.streaming.job import StreamJob, merge_winners
 
@@ -20,14 +21,18 @@ class CandleUpsert(StreamJob):
     """Keeps one flagged candle per symbol and hour, and sets aside the lines that have no usable time."""
 
     def __init__(self, source: MarketData, folder: str):
-        super().__init__(source.stream_readings(*CANDLES.columns), folder)
+        super().__init__(source.stream_lines(CANDLES), folder)
         self.candles = self.table("candles", KEY)
         self.unusable_lines = self.table("unusable_lines", LINE_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
-        winners = flag_ohlc(winning_lines(batch)).select(*KEY, *CANDLES.columns, "data_quality", *LINE_ORDER)
-        unusable = batch.where("timestamp IS NULL").drop("feed", "time", "timestamp").distinct()
-        concurrently(self.spark, lambda: merge_winners(self.candles, winners), lambda: self.unusable_lines.upsert(unusable))
+        winners = flag_ohlc(winning_lines(to_readings(batch, CANDLES)))
+        unusable = batch.where(usable_time(F.col(CANDLES.time_field)).isNull())
+        concurrently(
+            self.spark,
+            lambda: merge_winners(self.candles, winners.select(*KEY, *CANDLES.columns, "data_quality", *LINE_ORDER)),
+            lambda: self.unusable_lines.upsert(unusable.distinct()),
+        )
 
     def result(self) -> DataFrame:
         return self.candles.read()

@@ -39,12 +39,13 @@ class StreamJob(ABC):
 
     def drain(self) -> DataFrame:
         """Apply all that has arrived, and return the :meth:`result`."""
-        query = self.start()
-        query.awaitTermination()
-        if not any(progress.numInputRows for progress in query.recentProgress):
-            # Without any input Spark runs no batch, but the tables should exist all the same.
+        self.start().awaitTermination()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # No file has arrived yet, so Spark has run no batch. An empty one creates the tables.
             self.apply(schemas.empty(self.spark, self.stream.schema))
-        return self.result()
+            return self.result()
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)

@@ -1,19 +1,17 @@
 """Keeping the whole panel current from the four feed streams."""
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.functions.time import utc_day
-from hourgrid.grid import HISTORY_START, Grid, as_instant
+from hourgrid.grid import Grid, as_instant
 from hourgrid.operators.hourly import align_feeds, winning_lines
-from hourgrid.operators.panel import build_panel, candle_readings, latest_candle_day
+from hourgrid.operators.panel import build_panel, latest_candle_day, panel_symbols
 from hourgrid.operators.restatement import restate, restatement_plan, seed_keys
 from hourgrid.operators.selection import union_all
 from hourgrid.operators.symbols import activity
-from hourgrid.operators.universe import distinct_symbols
 from hourgrid.schemas import KEY, PANEL, conform
 from hourgrid.sources.market_data import MarketData
 from hourgrid.streaming.job import LINE_KEY, StreamJob, cached, merge_winners
@@ -36,9 +34,9 @@ class PanelUpkeep(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         merge_winners(self.lines, winning_lines(batch))
-        stored_grid = self._stored_grid()
+        stored_grid = Grid.from_json(self.spans.current().notes["grid"]) if self.spans.exists() else Grid.empty()
         grid = replace(stored_grid, end_date=max(filter(None, [stored_grid.end_date, latest_candle_day(batch)])))
-        arrivals = distinct_symbols(candle_readings(batch)).join(self.universe, "symbol", "left_semi")
+        arrivals = panel_symbols(batch, self.universe)
         if self.spans.exists():
             self._restate(batch, arrivals, stored_grid, grid)
         else:
@@ -48,11 +46,6 @@ class PanelUpkeep(StreamJob):
     def result(self) -> DataFrame:
         return self.panel.read()
 
-    def _stored_grid(self) -> Grid:
-        if self.spans.exists():
-            return Grid.from_json(self.spans.current().notes["grid"])
-        return Grid(HISTORY_START - timedelta(days=1))
-
     def _restate(self, batch: DataFrame, arrivals: DataFrame, stored_grid: Grid, grid: Grid) -> None:
         known = self.spans.read()
         symbols = union_all(known, arrivals.join(known, "symbol", "left_anti").withColumn("is_new", F.lit(True)))

@@ -171,6 +171,18 @@ def test_refreshing_equals_building_and_is_idempotent(spark, market, output):
     assert latest_snapshot(spark, output) == refreshed
 
 
+def test_a_snapshot_of_other_rules_is_loaded_with_a_warning_but_never_updated(market, output, monkeypatch, caplog):
+    source = market("A", klines=[candle("A", 0)])
+    with monkeypatch.context() as patch:
+        patch.setattr("hourgrid.storage.snapshots.BUILD_VERSION", "0.9")
+        build_from_tables(source, output)
+    assert load_panel(source.spark, output).count() == 23
+    assert "built by version 0.9" in caplog.text
+    for update in (extend_panel, refresh_panel):
+        with pytest.raises(ValueError, match="run a full build"):
+            update(source, output)
+
+
 def test_a_stopped_or_repeated_merge_changes_no_candle(spark, market, output, monkeypatch):
     lines = "\n".join(f"{millis(hour)},{price},{price},{price},{price},1" for hour, price in [(1, 100), (2, 5), (3, 5)])
     # The second file is made up and damaged on purpose.

@@ -7,12 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hourgrid import MarketData
+from hourgrid import Grid, MarketData
 from hourgrid.feeds import PANEL_INPUTS
 from hourgrid.operators.distributions import describe, exact_quantiles
 from hourgrid.operators.feed_checks import approx_feed_coverage, integrity_report, repair_candles
 from hourgrid.operators.hourly import clean_candles, flag_ohlc
-from hourgrid.operators.panel_checks import fingerprint_differences, fingerprints
+from hourgrid.operators.panel_checks import fingerprint_differences, fingerprints, panel_integrity
 from hourgrid.queries import quality
 from hourgrid.schemas import OHLCV
 from hourgrid.storage.scratch import materialize
@@ -81,6 +81,22 @@ def test_repaired_candles_need_no_second_repair(spark, odd_data):
     assert repair_candles(flag_ohlc(decided.where("action != 'quarantined'"))).where("action != 'kept'").isEmpty()
 
 
+def test_the_audit_finds_lost_doubled_and_stray_rows_and_broken_spans(spark):
+    day = [(hour, True) for hour in range(23)]
+    symbols = {"doubled": day + day[:1], "lost": day[1:], "sound": day, "split": [*day[:5], (5, False), *day[6:]]}
+    symbols["stray"] = [*day, (0.5, True), (23, True)]
+    rows = [(symbol, at(hour), active, 1.0, -1.0) for symbol, hours in symbols.items() for hour, active in hours]
+    panel = spark.createDataFrame(rows, ["symbol", "timestamp", "is_active", "volume", "open_interest"])
+    audit = panel_integrity(panel, Grid(at(0).date()))
+    assert sorted(audit.select("symbol", "missing_hours", "extra_rows", "active_spans", "is_sound").collect()) == [
+        ("doubled", 0, 1, 1, False),
+        ("lost", 1, 0, 1, False),
+        ("sound", 0, 0, 1, True),
+        ("split", 0, 0, 2, False),
+        ("stray", 0, 2, 1, False),
+    ]
+
+
 def test_fingerprint_counts_match_the_panel(spark, tiny_data):
     panel = to_pandas(run_sql("build_hourly_panel", tiny_data))
     expected = [
