@@ -83,7 +83,9 @@ def correlation_clusters(panel: DataFrame, threshold: float = 0.7, min_hours: in
     )
 
 
-def _reduce_tiles(panel: DataFrame, min_hours: int, reduce: Callable[[list[_Tile]], pa.Table], schema: str) -> DataFrame:
+def _reduce_tiles(
+    panel: DataFrame, min_hours: int, reduce: Callable[[list[_Tile]], pa.Table], schema: str
+) -> DataFrame:
     """Correlate every two blocks, and every block with itself, once. ``reduce`` sees the result from each side."""
     vectors = materialize(return_vectors(panel), "vectors")
     symbols, hours = vector_extent(vectors)
@@ -157,13 +159,13 @@ def _local_clusters(sides: list[_Tile], threshold: float) -> pa.Table:
     names = np.sort(np.concatenate([tile.symbols for tile in sides]))
     linked = np.zeros((len(names), len(names)), dtype=bool)
     for tile in sides:
-        linked[np.ix_(names.searchsorted(tile.symbols), names.searchsorted(tile.partners))] = tile.correlation >= threshold
+        cells = np.ix_(names.searchsorted(tile.symbols), names.searchsorted(tile.partners))
+        linked[cells] = tile.correlation >= threshold
     roots = np.full(len(names), -1)
     for start in range(len(names)):
         frontier = np.array([start] if roots[start] < 0 else [], dtype=int)
         while frontier.size:
             roots[frontier] = start
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return pa.table(
-        {"symbol": pa.array(names, pa.string()), "root": pa.array(names[roots], pa.string()), "links": linked.sum(axis=1)}
-    )
+    symbols = pa.array(names, pa.string())
+    return pa.table({"symbol": symbols, "root": symbols.take(roots), "links": linked.sum(axis=1)})

@@ -20,13 +20,15 @@ _MAX_PASSES = 2000
 
 def symbol_behaviour(panel: DataFrame, min_returns: int = 100) -> DataFrame:
     """The three features over each symbol's active hours, for the symbols with enough returns to have all three."""
+    # Averaging a constant rate can round it, and standardising would blow that noise up into a feature.
+    mean_funding = F.when(varies("funding_rate"), F.avg("funding_rate")).otherwise(F.min("funding_rate"))
     features = (
         active_only(panel)
         .groupBy("symbol")
         .agg(
             F.when(F.count("ret_1h") >= min_returns, F.stddev_samp("ret_1h")).alias("volatility"),
             F.log(positive(F.avg("dollar_volume"))).alias("log_volume"),
-            F.when(varies("funding_rate"), F.avg("funding_rate")).otherwise(F.min("funding_rate")).alias("mean_funding"),
+            mean_funding.alias("mean_funding"),
         )
     )
     return drop_missing(features, *BEHAVIOUR)
@@ -66,7 +68,8 @@ def k_means(symbols: DataFrame, features: Sequence[str], clusters: int) -> DataF
 
 def _standardised(symbols: DataFrame, features: Sequence[str]) -> dict[str, Column]:
     """Expressions for the features in standard deviations from their mean; a constant feature becomes 0."""
-    scales = symbols.agg(*(F.array(F.avg(name), F.when(varies(name), F.stddev_samp(name))) for name in features)).first()
+    spreads = (F.array(F.avg(name), F.when(varies(name), F.stddev_samp(name))) for name in features)
+    scales = symbols.agg(*spreads).first()
     return {
         f"_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(features, scales)
@@ -74,8 +77,8 @@ def _standardised(symbols: DataFrame, features: Sequence[str]) -> dict[str, Colu
 
 
 def _squared_distances(coordinates: Sequence[str], centres: Sequence[Point]) -> Column:
-    distances = (" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(coordinates, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(distances)})")
+    squares = ([f"pow({name} - ({at!r}D), 2)" for name, at in zip(coordinates, centre)] for centre in centres)
+    return F.array(*(F.expr(" + ".join(terms)) for terms in squares))
 
 
 def _next_seed(points: DataFrame, coordinates: Sequence[str], centres: Sequence[Point]) -> Point | None:

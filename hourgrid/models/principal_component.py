@@ -46,7 +46,10 @@ def market_principal_component(panel: DataFrame, min_hours: int = 100, tolerance
         "IF(sum(exposure) < 0, -1, 1) / sqrt(sum(exposure * exposure))", "sum(exposure * exposure) / sum(hours - 1)"
     ).first()
     return exposures.select(
-        "symbol", "hours", (F.col("exposure") * scale).alias("loading"), F.lit(share).cast("double").alias("explained_share")
+        "symbol",
+        "hours",
+        (F.col("exposure") * scale).alias("loading"),
+        F.lit(share).cast("double").alias("explained_share"),
     )
 
 

@@ -20,7 +20,8 @@ FORECAST_FEATURES = ["ret_1h", "mom_24h", "funding_rate"]
 
 def model_samples(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     """The active rows that have the coming hour's return and all features; ``mom_24h`` is added to the panel's."""
-    return drop_missing(active_only(momentum(panel)), *features, TARGET).select("symbol", "timestamp", *features, TARGET)
+    samples = drop_missing(active_only(momentum(panel)), *features, TARGET)
+    return samples.select("symbol", "timestamp", *features, TARGET)
 
 
 def hourly_factor_premia(panel: DataFrame, min_symbols: int = 5) -> DataFrame:
@@ -52,7 +53,8 @@ def walk_forward_return_model(panel: DataFrame, min_train_rows: int = 100) -> Da
     first_use = F.date_add(utc_day(plus_hours("timestamp", 1)), 1)
     roles = F.stack(F.lit(2), F.lit(False), first_use, F.lit(True), utc_day()).alias("is_test", "day")
     moments = _moments(columns)
-    days = model_samples(panel, FORECAST_FEATURES).select(*columns, roles).groupBy("is_test", "day").agg(*_named(moments))
+    samples = model_samples(panel, FORECAST_FEATURES).select(*columns, roles)
+    days = samples.groupBy("is_test", "day").agg(*_named(moments))
 
     # Two rows per day from here on: each test row keeps its own moments and gains those of all training rows so far.
     separated = days.withColumn("test", F.struct(*moments)).withColumns(
@@ -103,7 +105,9 @@ def _pool_so_far(groups: DataFrame, columns: Sequence[str], order: str) -> DataF
     offset = {name: f"(mean_{name} - origin_{name})" for name in columns}
     pairs = list(combinations_with_replacement(columns, 2))
 
-    totals = {"n": "sum(n)"} | {_comoment(a, b): f"sum({_comoment(a, b)} + n * {offset[a]} * {offset[b]})" for a, b in pairs}
+    totals = {"n": "sum(n)"}
+    for a, b in pairs:
+        totals[_comoment(a, b)] = f"sum({_comoment(a, b)} + n * {offset[a]} * {offset[b]})"
     for name in columns:
         totals |= {
             f"min_{name}": f"min(min_{name})",
@@ -133,9 +137,9 @@ def _solve(moments: DataFrame, features: Sequence[str], min_independence: float)
     conditions = [f"min_{name} < max_{name}" for name in features]
     conditions.append(f"{determinant()} >= {min_independence}D * {variances}")
     solved = moments.withColumn("determinant", F.expr(f"IF({' AND '.join(conditions)}, {determinant()}, NULL)"))
-    solved = solved.withColumns({f"slope_{name}": F.expr(f"try_divide({determinant(name)}, determinant)") for name in features})
+    slopes = {f"slope_{name}": F.expr(f"try_divide({determinant(name)}, determinant)") for name in features}
     fitted_mean = " + ".join(f"slope_{name} * mean_{name}" for name in features)
-    return solved.withColumn("intercept", F.expr(f"mean_{TARGET} - ({fitted_mean})"))
+    return solved.withColumns(slopes).withColumn("intercept", F.expr(f"mean_{TARGET} - ({fitted_mean})"))
 
 
 def _determinant(matrix: list[list[str]]) -> str:

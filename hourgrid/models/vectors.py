@@ -21,7 +21,8 @@ def return_vectors(panel: DataFrame) -> DataFrame:
 
 def vector_extent(vectors: DataFrame) -> tuple[int, range]:
     """The number of symbols, and the hour numbers that they span."""
-    symbols, first, last = vectors.selectExpr("count(*)", "min(hour_numbers[0])", "max(element_at(hour_numbers, -1))").first()
+    extent = vectors.selectExpr("count(*)", "min(hour_numbers[0])", "max(element_at(hour_numbers, -1))")
+    symbols, first, last = extent.first()
     return symbols, range(first, last + 1) if symbols else range(0)
 
 

@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 
 _FIT_FIGURES = ["mean_ret", "omega", "alpha", "beta", "log_likelihood", "long_run_vol", "next_hour_vol", "next_day_vol"]
 _FITS = pa.schema(
-    [("symbol", pa.string()), ("as_of", pa.int64()), ("hours", pa.int64())] + [(name, pa.float64()) for name in _FIT_FIGURES]
+    {"symbol": pa.string(), "as_of": pa.int64(), "hours": pa.int64()} | dict.fromkeys(_FIT_FIGURES, pa.float64())
 )
 
 # The search runs over log(1 - beta), and over the log-odds of alpha's share of 1 - beta. Every point of this box is

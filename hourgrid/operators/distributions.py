@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourgrid.functions.time import month_label, utc_month
 from hourgrid.functions.windows import so_far, throughout
-from hourgrid.operators.selection import drop_missing, with_blank_row
+from hourgrid.operators.selection import drop_missing
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -134,7 +134,8 @@ def approx_monthly_quantiles(
         for name in columns
     ]
     groups = rows.withColumn("month", utc_month()).rollup("month").agg(F.array(*summaries).alias("summaries"))
-    estimates = groups.select("month", F.inline("summaries")).select("*", F.posexplode("estimates").alias("n", "estimate"))
+    by_column = groups.select("month", F.inline("summaries"))
+    estimates = by_column.select("*", F.posexplode("estimates").alias("n", "estimate"))
     return estimates.select(
         "column_name",
         F.coalesce(month_label("month"), F.lit("*")).alias("month"),

@@ -102,7 +102,7 @@ def approx_feed_coverage(readings: DataFrame, sketch_bits: int = 14) -> DataFram
 def overlap_conflicts(candles: DataFrame) -> DataFrame:
     """The hours for which candle readings give different values. Mere copies are no conflict."""
     lines = usable(candles).select(*KEY, *LINE_ORDER, *OHLCV)
-    # Nearly all hours have one version. A cheap aggregate finds the others, which spares the rest three distinct counts.
+    # Nearly all hours have one version. A cheap aggregate finds the others, so that few need the distinct counts.
     version = F.struct(*OHLCV)
     hours = lines.groupBy(*KEY).agg((F.min(version) != F.max(version)).alias("differs"))
     disputed = materialize(hours.where("differs").select(*KEY), "disputed")

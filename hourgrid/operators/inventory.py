@@ -24,14 +24,11 @@ def archive_coverage(listing: DataFrame, universe: DataFrame, start: date, end:
         .groupBy(F.regexp_extract("path", _DATED_PATH, 1).alias("stem"))
         .agg(F.collect_set(F.regexp_extract("path", _DATED_PATH, 2)).alias("suffixes"))
     )
-    feeds = [
-        F.struct(F.lit(feed.name).alias("feed"), F.lit(feed.tag).alias("tag"), F.lit(feed.has_monthly_files).alias("monthly"))
-        for feed in FEEDS
-    ]
+    feeds = [F.struct(F.lit(feed.name), F.lit(feed.tag), F.lit(feed.has_monthly_files)) for feed in FEEDS]
     first_month = start.replace(day=1)
     months = F.sequence(F.lit(first_month), F.lit(max(first_month, end)), F.expr("INTERVAL 1 MONTH"))
-    wanted = universe.select("symbol", F.inline(F.array(*feeds))).withColumn("month", F.explode(months))
-    wanted = wanted.withColumns(
+    wanted = universe.select("symbol", F.inline(F.array(*feeds)).alias("feed", "tag", "monthly"))
+    wanted = wanted.withColumn("month", F.explode(months)).withColumns(
         {
             "stem": F.format_string("%s/%s/%s-%s-%s", "feed", "symbol", "symbol", "tag", month_label("month")),
             "first_day": F.unix_date(F.greatest("month", F.lit(start))),

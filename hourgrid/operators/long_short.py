@@ -32,7 +32,8 @@ class Signal(NamedTuple):
 
 
 def rank_signals(panel: DataFrame, signals: Mapping[str, Signal]) -> DataFrame:
-    """Add ``<name>``, each signal's rank in its hour; ``<name>_before``, that of an hour earlier; and ``is_first_hour``.
+    """Add each signal's rank in its hour as ``<name>``, that of the hour before as ``<name>_before``, and a flag
+    ``is_first_hour``.
 
     All hours of a dense panel hold the same symbols, so last hour's rank is this hour's rank of last hour's value.
     Looking back *before* ranking therefore saves shuffling the panel back by symbol, and then by hour again.
@@ -94,7 +95,7 @@ def long_short_book(
     The default signal looks one hour ahead, and inactive symbols are ranked too. With ``active_only`` they stay flat,
     and ranks are shares of the symbols actually ranked. See also :func:`realistic_long_short_returns`.
     """
-    ranking = Signal(F.when(F.col("is_active"), as_column(signal)), count_nulls=False) if active_only else Signal(signal)
+    ranking = _among_active(signal) if active_only else Signal(signal)
     positions = take_positions(rank_signals(panel, {"rank": ranking}), "rank", low, high)
     return _settle(positions, rate).drop("rank_before", "is_first_hour")
 
@@ -120,7 +121,7 @@ def realistic_long_short_returns(sparse_panel: DataFrame, rate: float = FEE_RATE
     Only active symbols are ranked, by the last rate already paid. Funding is charged only when it is paid, and the
     return is the mean over the symbols held or traded.
     """
-    ranked = rank_signals(_with_payments(sparse_panel), {"rank": _tradable_signal()})
+    ranked = rank_signals(_with_payments(sparse_panel), {"rank": _among_active("funding_rate")})
     hourly = (
         _settle_realistically(ranked, "rank", rate)
         .groupBy("timestamp")
@@ -159,7 +160,7 @@ def performance(hourly: DataFrame) -> DataFrame:
 
 def strategy_returns(sparse_panel: DataFrame) -> DataFrame:
     """The hourly returns of both funding strategies and of trend following, from one pass over the panel."""
-    signals = {"rank": Signal("next_funding_rate"), "tradable_rank": _tradable_signal()}
+    signals = {"rank": Signal("next_funding_rate"), "tradable_rank": _among_active("funding_rate")}
     ranked = rank_signals(trend_signal(next_funding_rate(_with_payments(sparse_panel))), signals)
     books = _settle_realistically(_settle(take_positions(ranked, "rank"), FEE_RATE), "tradable_rank", FEE_RATE)
     return books.groupBy("timestamp").agg(
@@ -235,8 +236,8 @@ def _with_payments(sparse_panel: DataFrame) -> DataFrame:
     return forward_fill(sparse_panel.withColumn("paid", F.col("funding_rate")), ["funding_rate"])
 
 
-def _tradable_signal() -> Signal:
-    return Signal(F.expr("IF(is_active, funding_rate, NULL)"), count_nulls=False)
+def _among_active(signal: ColumnOrName) -> Signal:
+    return Signal(F.when(F.col("is_active"), as_column(signal)), count_nulls=False)
 
 
 def _settle_realistically(ranked: DataFrame, rank: str, rate: float) -> DataFrame:

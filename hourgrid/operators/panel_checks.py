@@ -60,7 +60,7 @@ def empty_series(panel: DataFrame) -> DataFrame:
 
 
 def gap_report(panel: DataFrame, min_hours: int = 4, warning_hours: int = 6) -> DataFrame:
-    """Runs of more than ``min_hours`` missing candles in the active span; beyond ``warning_hours`` they are warnings."""
+    """Runs of more than ``min_hours`` missing candles in the active span; past ``warning_hours`` they are warnings."""
     # An active span begins and ends with a candle, so every gap lies between two of them.
     candles = drop_missing(active_only(panel), "data_quality").withColumn("previous", earlier("timestamp"))
     gaps = candles.select(
@@ -95,7 +95,8 @@ def fill_staleness(unfilled_panel: DataFrame) -> DataFrame:
 def price_spikes(panel: DataFrame, threshold: float = 15.0) -> DataFrame:
     """Active hours whose return lies more than ``threshold`` median absolute deviations from the symbol's median."""
     symbol = Window.partitionBy("symbol")
-    centred = active_returns(panel).select(*KEY, "ret_1h", "data_quality", F.median("ret_1h").over(symbol).alias("median_ret"))
+    returns = active_returns(panel).select(*KEY, "ret_1h", "data_quality")
+    centred = returns.withColumn("median_ret", F.median("ret_1h").over(symbol))
     distance = F.col("ret_1h") - F.col("median_ret")
     scaled = centred.withColumn("mad", F.median(F.abs(distance)).over(symbol))
     return scaled.withColumn("score", F.try_divide(distance, "mad")).where(F.abs("score") > threshold)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.functions import ColumnOrName
-from hourgrid.functions.windows import last_hours
+from hourgrid.functions.windows import history, last_hours
 
 
 class Piece(NamedTuple):
@@ -46,10 +46,8 @@ def trailing(
     }
     used = sorted({piece for layout in layouts.values() for piece in layout})
     summaries = {f"_last_{hours}": summarise(hours) for hours in sorted({hours for hours, _ in used})}
-    pieces = {
-        f"_last_{hours}_before_{lag}": F.expr(f"lag(_last_{hours}, {lag}) OVER (PARTITION BY symbol ORDER BY timestamp)")
-        for hours, lag in used
-    }
+    window = history()
+    pieces = {f"_last_{hours}_before_{lag}": F.lag(f"_last_{hours}", lag).over(window) for hours, lag in used}
     combined = {
         name: F.expr(combine([Piece(f"_last_{hours}_before_{lag}", hours) for hours, lag in layout]))
         for name, layout in layouts.items()

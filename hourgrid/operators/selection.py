@@ -71,11 +71,8 @@ def hourly_by_setting(rows: DataFrame, labels: Sequence[str], figures: Mapping[t
     The settings are computed side by side, so the rows are not multiplied, and each appears even without any rows.
     """
     hourly = rows.groupBy("timestamp").agg(F.array(*figures.values()).alias("figures"))
-    settings = (
-        F.struct(*(F.lit(value).alias(label) for label, value in zip(labels, setting)), F.get("figures", n).alias("figure"))
-        for n, setting in enumerate(figures)
-    )
-    return with_blank_row(hourly).select("timestamp", F.inline(F.array(*settings)))
+    settings = (F.struct(*map(F.lit, setting), F.get("figures", n)) for n, setting in enumerate(figures))
+    return with_blank_row(hourly).select("timestamp", F.inline(F.array(*settings)).alias(*labels, "figure"))
 
 
 def sort_panel(rows: DataFrame, by: Sequence[str] = tuple(KEY)) -> DataFrame:

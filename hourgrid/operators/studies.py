@@ -88,10 +88,11 @@ def max_drawdowns(panel: DataFrame) -> DataFrame:
         "worst.depth AS max_drawdown",
         "IF(worst.depth > 0, worst.peak.timestamp, NULL) AS peak_time",
         "IF(worst.depth > 0, worst.timestamp, NULL) AS trough_time",
-        "IF(worst.depth > 0 AND timestamp > worst.timestamp AND close >= worst.peak.close, timestamp, NULL) AS recovered",
+        "timestamp",
+        "close >= worst.peak.close AS at_peak",
     )
     return worst.groupBy("symbol", "max_drawdown", "peak_time", "trough_time").agg(
-        F.min("recovered").alias("recovery_time")
+        F.expr("min(timestamp) FILTER (WHERE at_peak AND timestamp > trough_time)").alias("recovery_time")
     )
 
 

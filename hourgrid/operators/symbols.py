@@ -51,8 +51,9 @@ def infer_delisted(symbols: DataFrame) -> DataFrame:
         "listing_time": F.col("first_trade_time"),
         "delivery_time": F.col("last_trade_time"),
     }
-    specified = F.col("has_spec")
-    return symbols.withColumns({name: F.when(specified, F.col(name)).otherwise(guess) for name, guess in inferred.items()})
+    return symbols.withColumns(
+        {name: F.when(F.col("has_spec"), F.col(name)).otherwise(guess) for name, guess in inferred.items()}
+    )
 
 
 def build_symbol_metadata(
@@ -81,7 +82,7 @@ def spec_history(observations: DataFrame) -> DataFrame:
     reduced to runs of equal terms, and one summary row per day then numbers the runs and joins them across midnight.
     """
     in_day = Window.partitionBy("symbol", "day").orderBy("fetched_at")
-    observed = observations.select("symbol", "fetched_at", utc_day("fetched_at").alias("day"), F.struct(*TRADING_TERMS).alias("terms"))
+    observed = observations.withColumns({"day": utc_day("fetched_at"), "terms": F.struct(*TRADING_TERMS)})
     observed = observed.withColumns(
         {"changed": F.col("terms") != F.lag("terms").over(in_day), "next_fetch": F.lead("fetched_at").over(in_day)}
     )

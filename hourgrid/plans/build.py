@@ -67,7 +67,7 @@ def build_snapshot(
     **grid_options,
 ) -> Snapshot | None:
     """Build the panel from readings, publish it and warn about inconsistent candles."""
-    started = datetime.now(UTC)
+    fetched_before = fetched_before or datetime.now(UTC)
     grid, no_candles = concurrently(
         readings.sparkSession,
         lambda: grid_for(readings, end_date, **grid_options),
@@ -77,7 +77,7 @@ def build_snapshot(
         log.error("No requested symbol has candles, or the panel would end before it starts; nothing was published")
         return None
     panel = build_panel(readings, universe, grid, in_symbol_ranges=True)
-    return publish_checked(panel, output, universe, grid, fetched_before=fetched_before or started, in_symbol_ranges=True)
+    return publish_checked(panel, output, universe, grid, fetched_before=fetched_before, in_symbol_ranges=True)
 
 
 def publish_checked(panel: DataFrame, output: str, universe: DataFrame, grid: Grid, **options) -> Snapshot:

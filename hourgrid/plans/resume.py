@@ -130,4 +130,5 @@ class ResumableBuild:
         """Whatever can still be read. Symbols that have lost rows are recognised by their row count."""
         if not folders:
             return schemas.empty(self.spark, _CACHED)
-        return self.spark.read.schema(_CACHED).options(ignoreCorruptFiles=True, ignoreMissingFiles=True).parquet(*folders)
+        reader = self.spark.read.schema(_CACHED).options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        return reader.parquet(*folders)

@@ -5,7 +5,8 @@ WITH clipped AS (
                 THEN greatest(-3, least(3, (momentum - avg(momentum) OVER peers) / stddev_samp(momentum) OVER peers))
            END AS m,
            CASE WHEN funding_rate IS NOT NULL AND count(DISTINCT funding_rate) OVER peers > 1
-                THEN greatest(-3, least(3, (funding_rate - avg(funding_rate) OVER peers) / stddev_samp(funding_rate) OVER peers))
+                THEN greatest(-3, least(3, (funding_rate - avg(funding_rate) OVER peers)
+                                           / stddev_samp(funding_rate) OVER peers))
            END AS f
     FROM research_panel
     WHERE is_active

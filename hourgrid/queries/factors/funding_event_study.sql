@@ -7,6 +7,7 @@ WITH payments AS (
 )
 SELECT band, offset_hours, count(*) AS observations, avg(ret_1h) AS mean_ret, stddev_samp(ret_1h) AS std_ret
 FROM payments
-JOIN research_panel AS panel ON panel.symbol = payments.symbol AND panel.timestamp = payments.timestamp + to_hours(offset_hours)
+JOIN research_panel AS panel
+    ON panel.symbol = payments.symbol AND panel.timestamp = payments.timestamp + to_hours(offset_hours)
 WHERE is_active AND ret_1h IS NOT NULL
 GROUP BY ALL

@@ -1,8 +1,12 @@
 -- uses: build_hourly_panel, latest_candle_day
 WITH active_days AS (
-    SELECT symbol, timestamp::DATE AS day, product(1 + ret_1h) - 1 AS ret FROM build_hourly_panel WHERE is_active GROUP BY ALL
+    SELECT symbol, timestamp::DATE AS day, product(1 + ret_1h) - 1 AS ret
+    FROM build_hourly_panel
+    WHERE is_active
+    GROUP BY ALL
 ), lives AS (
-    SELECT symbol, min(day) AS first_day, max(day) AS last_day, max(day) = (SELECT end_date FROM latest_candle_day) AS survives
+    SELECT symbol, min(day) AS first_day, max(day) AS last_day,
+           max(day) = (SELECT end_date FROM latest_candle_day) AS survives
     FROM active_days
     GROUP BY symbol
 )

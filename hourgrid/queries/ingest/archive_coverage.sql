@@ -9,8 +9,9 @@ WITH wanted AS (
     SELECT path FROM archive_listing WHERE size_bytes > 0
 )
 SELECT symbol, feed, day,
-       CASE WHEN monthly.path IS NOT NULL THEN 'monthly' WHEN daily.path IS NOT NULL THEN 'daily' ELSE 'missing' END AS source,
+       CASE WHEN monthly.path IS NOT NULL THEN 'monthly' WHEN daily.path IS NOT NULL THEN 'daily' ELSE 'missing' END
+           AS source,
        coalesce(monthly.path, daily.path) AS path
 FROM wanted
-LEFT JOIN present AS monthly ON monthly.path = CASE WHEN feed <> 'openInterest' THEN stem || strftime(day, '%Y-%m.zip') END
+LEFT JOIN present AS monthly ON monthly.path = if(feed <> 'openInterest', stem || strftime(day, '%Y-%m.zip'), NULL)
 LEFT JOIN present AS daily ON daily.path = stem || strftime(day, '%Y-%m-%d.zip')

@@ -14,6 +14,6 @@ WITH hours AS (
            (my * ff - fy * mf) / determinant AS momentum_premium, (fy * mm - my * mf) / determinant AS funding_premium
     FROM hours
 )
-SELECT timestamp, symbols, y - momentum_premium * m - funding_premium * f AS intercept, momentum_premium, funding_premium,
-       (momentum_premium * my + funding_premium * fy) / yy AS r_squared
+SELECT timestamp, symbols, y - momentum_premium * m - funding_premium * f AS intercept,
+       momentum_premium, funding_premium, (momentum_premium * my + funding_premium * fy) / yy AS r_squared
 FROM slopes

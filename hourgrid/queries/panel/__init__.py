@@ -122,7 +122,8 @@ def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_and_bridged_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each hour's simple return beside its logarithmic return and its return bridged across missing candles."""
-    panel = hourly_return(variants.log_return(MarketData(spark, folder).panel()), bridge_gaps=True, name="bridged_ret_1h")
+    panel = variants.log_return(MarketData(spark, folder).panel())
+    panel = hourly_return(panel, bridge_gaps=True, name="bridged_ret_1h")
     return panel.select(*KEY, "ret_1h", "log_ret_1h", "bridged_ret_1h")
 
 

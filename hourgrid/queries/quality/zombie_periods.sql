@@ -1,7 +1,7 @@
 -- uses: clean_candles
 WITH idle AS (
     SELECT symbol, timestamp,
-           timestamp - INTERVAL 1 HOUR IS DISTINCT FROM lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS opens
+           timestamp - INTERVAL 1 HOUR > lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS opens
     FROM clean_candles
     WHERE volume = 0
 ), runs AS (
@@ -9,10 +9,12 @@ WITH idle AS (
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY timestamp) AS run FROM idle)
     GROUP BY symbol, run
     HAVING idle_hours >= 12
+), trades AS (
+    FROM clean_candles WHERE volume > 0
 ), placed AS (
     SELECT *,
-           EXISTS (FROM clean_candles AS c WHERE c.symbol = runs.symbol AND volume > 0 AND timestamp < run_start) AS follows_trade,
-           EXISTS (FROM clean_candles AS c WHERE c.symbol = runs.symbol AND volume > 0 AND timestamp > run_end) AS precedes_trade
+           EXISTS (FROM trades WHERE trades.symbol = runs.symbol AND timestamp < run_start) AS follows_trade,
+           EXISTS (FROM trades WHERE trades.symbol = runs.symbol AND timestamp > run_end) AS precedes_trade
     FROM runs
 )
 SELECT symbol, run_start, run_end, idle_hours,

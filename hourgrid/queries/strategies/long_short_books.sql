@@ -1,7 +1,8 @@
 -- The long-short book under every setting of signal, tail and fee.
 -- uses: build_hourly_panel
 WITH signals AS (
-    SELECT symbol, timestamp, ret_1h, funding_rate, signal, if(signal = 'funding_rate', funding_rate, next_funding_rate) AS value
+    SELECT symbol, timestamp, ret_1h, funding_rate, signal,
+           if(signal = 'funding_rate', funding_rate, next_funding_rate) AS value
     FROM build_hourly_panel, (VALUES ('next_funding_rate'), ('funding_rate')) AS names(signal)
 ), ranked AS (
     SELECT *, CASE WHEN value IS NOT NULL THEN (rank() OVER by_value + count(*) OVER by_value) / 2 END

@@ -5,7 +5,9 @@ WITH series AS (
     UNION ALL SELECT 'sma_crossover', timestamp, avg(strat_return) FROM sma_crossover_returns GROUP BY timestamp
 ), falls AS (
     SELECT *, greatest(0, max(equity) OVER (PARTITION BY strategy ORDER BY timestamp)) - equity AS fall
-    FROM (SELECT *, sum(ret) OVER (PARTITION BY strategy ORDER BY timestamp) AS equity FROM series WHERE ret IS NOT NULL)
+    FROM (
+        SELECT *, sum(ret) OVER (PARTITION BY strategy ORDER BY timestamp) AS equity FROM series WHERE ret IS NOT NULL
+    )
 )
 SELECT strategy, count(ret) AS hours, avg(ret) AS mean_ret, stddev_samp(ret) AS std_ret, sum(ret) AS total_ret,
        mean_ret / nullif(std_ret, 0) * sqrt(8760) AS sharpe, max(fall) AS max_drawdown

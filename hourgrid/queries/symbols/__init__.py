@@ -63,7 +63,8 @@ def listed_before_panel(spark: SparkSession, folder: str, cutoff: Instant = "202
     data = MarketData(spark, folder)
     panel = materialize(conform(data.panel(*PANEL_INPUTS), PANEL), "panel")
     symbol_table = materialize(symbols.build_symbol_metadata(panel, data.specs(), data.universe()), "symbols")
-    log.info("Selected %d symbols listed before %s", symbols.symbols_listed_before(symbol_table, cutoff).count(), cutoff)
+    selected = symbols.symbols_listed_before(symbol_table, cutoff).count()
+    log.info("Selected %d symbols listed before %s", selected, cutoff)
     return symbols.listed_before(panel, symbol_table, cutoff)
 
 

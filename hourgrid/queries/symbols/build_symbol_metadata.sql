@@ -6,5 +6,6 @@ WITH symbols AS (
 SELECT * FROM contract_specs JOIN symbols USING (symbol)
 UNION ALL BY NAME
 SELECT *, replace(symbol, 'USDT', '') AS base_asset, 'USDT' AS quote_asset, 'USDT' AS margin_asset,
-       'PERPETUAL' AS contract_type, first_trade_time AS listing_time, last_trade_time AS delivery_time, 'DELISTED' AS status
+       'PERPETUAL' AS contract_type, first_trade_time AS listing_time, last_trade_time AS delivery_time,
+       'DELISTED' AS status
 FROM symbols ANTI JOIN contract_specs USING (symbol)

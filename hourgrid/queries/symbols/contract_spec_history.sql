@@ -8,7 +8,8 @@ WITH observed AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY seen) AS version
     FROM (SELECT *, terms IS DISTINCT FROM lag(terms) OVER (PARTITION BY symbol ORDER BY seen) AS opens FROM observed)
 )
-SELECT symbol, version, min(seen) AS valid_from, lead(min(seen)) OVER (PARTITION BY symbol ORDER BY version) AS valid_to,
+SELECT symbol, version, min(seen) AS valid_from,
+       lead(min(seen)) OVER (PARTITION BY symbol ORDER BY version) AS valid_to,
        status, tick_size, lot_size, min_qty, min_notional, count(*) AS observations
 FROM numbered
 GROUP BY symbol, version, status, tick_size, lot_size, min_qty, min_notional

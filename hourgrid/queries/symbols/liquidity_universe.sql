@@ -15,5 +15,5 @@ WITH daily AS (
     FROM sums
     QUALIFY place <= 100
 )
-SELECT *, NOT EXISTS (FROM chosen AS earlier WHERE earlier.symbol = chosen.symbol AND earlier.day = chosen.day - 1) AS is_new
+SELECT *, NOT EXISTS (FROM chosen AS eve WHERE eve.symbol = chosen.symbol AND eve.day = chosen.day - 1) AS is_new
 FROM chosen

@@ -80,7 +80,9 @@ class MarketData:
             return self._table("exchange_info", schemas.EXCHANGE_INFO)
         if self._has("exchange_info.json"):
             saved = self.spark.read.text(f"{self.folder}/exchange_info.json", wholetext=True)
-            return saved.selectExpr("0L AS payload_id", "_metadata.file_modification_time AS fetched_at", "value AS body")
+            return saved.selectExpr(
+                "0L AS payload_id", "_metadata.file_modification_time AS fetched_at", "value AS body"
+            )
         return schemas.empty(self.spark, schemas.EXCHANGE_INFO)
 
     def specs(self) -> DataFrame:

@@ -54,7 +54,7 @@ def _texts(content: bytes, block_bytes: int) -> Iterator[tuple[int, str]]:
 
 
 def _file_blocks(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
-    """At least one row for the file: blocks of its text, each with the first non-empty line, or why it is unreadable."""
+    """At least one row: blocks of the file's text, each with its first non-empty line, or why it is unreadable."""
     # The checksum comes last, so a file is read through before any of it is passed on. A file of several blocks
     # is then read again instead of being held in memory.
     line_no, text, header, header_line_no = 1, "", "", 1

@@ -131,7 +131,8 @@ def publish_panel(
         "fields": schemas.PANEL.names,
         "loader_version": LOADER_VERSION,
     }
-    Location(spark, snapshot.manifest_path).create_json({_manifest_key(name): value for name, value in manifest.items()})
+    spelled = {_manifest_key(name): value for name, value in manifest.items()}
+    Location(spark, snapshot.manifest_path).create_json(spelled)
     notes = {"grid": grid.to_json(), "fetched_before": snapshot.fetched_before.isoformat(), "version": BUILD_VERSION}
     table.commit([snapshot.folder], schemas.PANEL, notes)
     log.info("Published %d rows (%s MB) at %s", row_count, manifest["size_mb"], snapshot.folder)

@@ -34,7 +34,8 @@ class ArchiveIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Per feed and symbol, its files and failed files, the hours stored and the value of the last."""
-        files = self.files.read().groupBy("feed", "symbol").agg(F.count("*").alias("files"), F.count("error").alias("failed_files"))
+        outcomes = self.files.read().groupBy("feed", "symbol")
+        files = outcomes.agg(F.count("*").alias("files"), F.count("error").alias("failed_files"))
         values = union_all(
             *(
                 table.read().select(F.lit(feed.name).alias("feed"), *KEY, F.col(_main_column(feed)).alias("value"))

@@ -71,7 +71,9 @@ class CandleSessions(StreamJob):
                 "session": F.count_if(F.col("hole") > self.max_gap_hours).over(so_far(order)),
             }
         )
-        runs = numbered.groupBy("symbol", "session", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        runs = numbered.groupBy("symbol", "session", "run").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
         sessions = runs.groupBy("symbol", "session").agg(
             hour_start(F.min("first")).alias("session_start"),
             hour_start(F.max("last")).alias("session_end"),

@@ -60,7 +60,7 @@ class PanelUpkeep(StreamJob):
             restated = self.panel.upsert(restate(plan, self.panel.matching(seed_keys(plan)), align_feeds(lines), grid))
 
             # Trades before the restated hours stand; all later ones are among the restated rows.
-            kept = plan.selectExpr("symbol", "restate_from", "explode(array(first_trade_time, last_trade_time)) AS timestamp")
+            kept = plan.withColumn("timestamp", F.explode(F.array("first_trade_time", "last_trade_time")))
             kept = kept.selectExpr("symbol", "timestamp", "timestamp < restate_from AS is_active")
             self._commit_spans(activity(union_all(kept, restated)), grid)
 

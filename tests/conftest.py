@@ -9,7 +9,8 @@ from tests.market import write_market
 @pytest.fixture(scope="session")
 def spark():
     # A zone with a half-hour offset and summer time, so that any dependence on the session's zone shows.
-    session = get_session(os.cpu_count(), {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "8"})
+    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "8"}
+    session = get_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -81,7 +81,7 @@ def market_tables(days: int, seed: int) -> dict[str, list[dict]]:
         "ZORVAQUSDT": (always, always),
         'É"USDT': (always, always),
         "\U0001d504USDT": (always, always),
-        "ＡUSDT": (always, always),
+        "\uff21USDT": (always, always),
         "LATEUSDT": (range(end // 3, end), range(end // 3 + 20, end)),
         "GONEUSDT": (range(end // 2), always),
         "DEADUSDT": (always, range(end // 4)),
@@ -102,13 +102,17 @@ def market_tables(days: int, seed: int) -> dict[str, list[dict]]:
     tables = {feed.table: _soil(chance, feed, lines[feed], end) for feed in FEEDS}
     tables["klines"] += [candle("TARDYUSDT", hour, fetched_at=at(end + 72)) for hour in range(5, 9)]
     wanted = [symbol for symbol in lives if symbol != "UNLISTEDUSDT"] + ["NOCANDLEUSDT", "NOTIMEUSDT", "TARDYUSDT"]
-    bodies = [",".join(wanted[:6]), " 　\r\n".join(wanted[4:]), "# watch #UNLISTEDUSDT a/b", "", None]
+    bodies = [",".join(wanted[:6]), "\u00a0\u3000\r\n".join(wanted[4:]), "# watch #UNLISTEDUSDT a/b", "", None]
     paths = sorted({row["path"] for rows in tables.values() for row in rows})
     return tables | {
         "symbol_lists": [{"list_id": number, "body": body} for number, body in enumerate(bodies)],
         "feed_archives": _archives(chance, tables),
         "archive_listing": [
-            {"path": path + chance.choice([""] * 9 + [".tmp"]), "size_bytes": chance.choice([0, 9, 9]), "modified_at": at(n / 9)}
+            {
+                "path": path + chance.choice([""] * 9 + [".tmp"]),
+                "size_bytes": chance.choice([0, 9, 9]),
+                "modified_at": at(n / 9),
+            }
             for n, path in enumerate(paths)
         ],
         "exchange_info": _spec_answers(chance, wanted[:8] + ["DATEDUSDT_220325"]),
@@ -132,7 +136,7 @@ def _history(chance: random.Random, symbol: str, hours: range, trading, market:
         yield CANDLES, candle(symbol, hour, close, volume, quote_volume=volume * (previous + close) / 2, **extremes)
         yield MARK_PRICE, line(MARK_PRICE, symbol, hour, close=price * (1 + chance.gauss(0, 0.005)))
         if hour % (8 if hour < 100 else 4) == 0:
-            rate = chance.choice([0.0001, 0.0001, 0.0, round(chance.gauss(0, 0.0005), 6), round(chance.gauss(0, 0.0005), 6)])
+            rate = chance.choice([0.0001, 0.0001, 0.0, *(round(chance.gauss(0, 0.0005), 6) for _ in range(2))])
             yield FUNDING, line(FUNDING, symbol, hour + chance.choice([0, 1e-6]), last_funding_rate=rate)
         for minute in (0, 35) if symbol != "BUSDT" else ():
             interest = round(interest * (1 + chance.gauss(0, 0.01)), 2)
@@ -141,14 +145,14 @@ def _history(chance: random.Random, symbol: str, hours: range, trading, market:
 
 def _soil(chance: random.Random, feed: Feed, rows: list[dict], end: int) -> list[dict]:
     """Spoil some values and times, and add copies, corrections and monthly re-issues, some of them very late."""
-    bad_times = ["2022-02-30 01:00:00", "2022-01-03T01:00:00Z", "2022-1-3 1:00:00", "2022-01-03 24:00:00", "2019-01-03 01:00:00"]
+    bad_times = [None, *(BAD_TEXT_TIMES if feed.has_text_time else [1641000000, 2**63 - 1, -1])]
     extra = []
     for row in rows:
         field = chance.choice(list(feed.fields.values()))
         if chance.random() < 0.004:
             row[field] = chance.choice([*NOT_FINITE, 0.0, -1.0])
         if chance.random() < 0.0005:
-            row[feed.time_field] = chance.choice([None, *(bad_times if feed.has_text_time else [1641000000, 2**63 - 1, -1])])
+            row[feed.time_field] = chance.choice(bad_times)
         if chance.random() < 0.02:
             extra.append(row)
         if chance.random() < 0.01:
@@ -173,7 +177,8 @@ def _archives(chance: random.Random, tables: dict[str, list[dict]]) -> list[dict
             header = [",".join(fields)] if feed.has_header or chance.random() < 0.3 else []
             rows.insert(chance.randrange(len(rows)), chance.choice(["", "", "", "", "", "", ",", "n/a", " 1,1"]))
             content = zipped(chance.choice(["\n", "\r\n"]).join(header + rows))
-            files.append({"path": path, "fetched_at": at(0), "content": content[:-30] if chance.random() < 0.05 else content})
+            is_cut_off = chance.random() < 0.05
+            files.append({"path": path, "fetched_at": at(0), "content": content[:-30] if is_cut_off else content})
     return files
 
 

@@ -28,14 +28,16 @@ class Unpacked:
     hours: dict[str, dict] = field(default_factory=lambda: defaultdict(dict))
 
     def hourly(self, feed: str) -> list[dict]:
-        return [{"symbol": symbol, "timestamp": hour, **row} for (symbol, hour), row in sorted(self.hours[feed].items())]
+        hours = sorted(self.hours[feed].items())
+        return [{"symbol": symbol, "timestamp": hour, **row} for (symbol, hour), row in hours]
 
 
 def unpack(folder: str) -> Unpacked:
     result = Unpacked()
     for file in pq.read_table(f"{folder}/feed_archives.parquet").sort_by("path").to_pylist():
         path, segments = file["path"], file["path"].split("/")
-        if len(segments) != 3 or segments[0] not in POSITIONS | HEADERS or not path.endswith(".zip") or not file["content"]:
+        is_feed_file = len(segments) == 3 and segments[0] in POSITIONS | HEADERS and path.endswith(".zip")
+        if not is_feed_file or not file["content"]:
             continue
         feed, symbol, _ = segments
         result.files.append(path)

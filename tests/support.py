@@ -57,10 +57,14 @@ def values(rows: DataFrame, column: str, *order: str) -> list:
 
 def run_sql(name: str, folder: str) -> pa.Table:
     """Evaluate a SQL definition with DuckDB on the tables in a folder."""
+    return run_statement(sql_definition(name), folder)
+
+
+def run_statement(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        return connection.sql(sql_definition(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 0.0) -> None:

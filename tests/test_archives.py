@@ -26,7 +26,10 @@ FAULTY_FILES = {
     "klines/A/memberless.zip": (zipped(), "unreadable"),
     "klines/A/latin.zip": (zipped(b"caf\xe9"), "unreadable"),
     "klines/A/checksum.zip": (zipped(f"{T},1111", method=zipfile.ZIP_STORED).replace(b",1111", b",2222"), "unreadable"),
-    "klines/A/A-1h-2022-01-01.zip": (zipped(f"open_time,open\r\n{T},1,2,1,2,3\r\n\r\n{millis(2)},1e2,+.5,1d,NaN,-1\r"), None),
+    "klines/A/A-1h-2022-01-01.zip": (
+        zipped(f"open_time,open\r\n{T},1,2,1,2,3\r\n\r\n{millis(2)},1e2,+.5,1d,NaN,-1\r"),
+        None,
+    ),
     "klines/A/A-1h-2022-01.zip": (zipped(f"{T + 5},5,5,5,5,5,0,1e999\n{T},4,4, 4,0x4\n", f"{T},9,9,9,9,9"), None),
     "klines/A/times.zip": (zipped(f"{T // 1000},1\n{T * 1000},1\n{T}.0,1\n {T},1\n{10**30},1"), None),
     "klines/A/blank.zip": (zipped(""), None),
@@ -123,7 +126,7 @@ def test_build_from_a_folder_tree_of_plain_files(spark, faulty_data, tmp_path):
 
     assert_same_rows(snapshot.read(), panel.build_panel_from_archives(spark, faulty_data))
     assert_same_rows(Table(spark, f"{output}/failed_files").read(), ingest.archive_errors(spark, faulty_data))
-    assert {row.symbol: row.status for row in load_metadata(spark, output).collect()} == {"A": "DELISTED", "B": "TRADING"}
+    assert dict(load_metadata(spark, output).select("symbol", "status").collect()) == {"A": "DELISTED", "B": "TRADING"}
     assert tree.listing().where("path = 'klines/A/text.zip'").first().size_bytes == len(b"no zip at all")
 
 

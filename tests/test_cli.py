@@ -14,7 +14,8 @@ from tests.support import values
 @pytest.fixture
 def raw(tmp_path):
     candles = [candle(symbol, hour) for symbol in "AB" for hour in range(40)]
-    return write_tables(tmp_path / "raw", "A B C", klines=candles, funding_rates=[line(FUNDING, "A", 1, last_funding_rate=0.1)])
+    rates = [line(FUNDING, "A", 1, last_funding_rate=0.1)]
+    return write_tables(tmp_path / "raw", "A B C", klines=candles, funding_rates=rates)
 
 
 def test_build_update_verify_and_export(spark, raw, tmp_path, capsys):

@@ -119,7 +119,8 @@ class TestResume:
 
     def test_what_makes_a_stored_symbol_stale(self, market, output):
         def to_build(source, **options):
-            return "".join(values(resume.ResumableBuild(source, output, **options).plan.where("wave IS NOT NULL"), "symbol"))
+            plan = resume.ResumableBuild(source, output, **options).plan
+            return "".join(values(plan.where("wave IS NOT NULL"), "symbol"))
 
         candles = [*self.CANDLES, candle("Z", 0, open=None)]
         source = market("A B Z", klines=candles)
@@ -128,7 +129,8 @@ class TestResume:
 
         assert to_build(source) == "Z"
         assert to_build(market("A B C", klines=candles)) == "C"
-        assert to_build(market("A B", klines=candles, funding_rates=[line(FUNDING, "B", 0, last_funding_rate=0.1)])) == "B"
+        new_line = line(FUNDING, "B", 0, last_funding_rate=0.1)
+        assert to_build(market("A B", klines=candles, funding_rates=[new_line])) == "B"
         assert to_build(source, end_date="2022-01-01") == "ABZ"
         assert to_build(source, version="2.0") == "ABZ"
 
@@ -138,11 +140,18 @@ class TestResume:
 
 @pytest.mark.parametrize("carried", [("funding_rate",), ()])
 def test_extending_equals_building_and_is_idempotent(spark, market, output, tmp_path, carried):
-    candles = [candle("IDLE_THEN_TRADING", 3), candle("IDLE_THEN_TRADING", 23), candle("DEAD", 2), candle("DEAD", 30, volume=0.0)]
-    candles += [candle("STEADY", hour, 1.0 + hour) for hour in range(60)] + [candle("NEW", 40)]
-    rates = [line(FUNDING, symbol, hour, last_funding_rate=hour / 1e4) for symbol in ("STEADY", "NEW") for hour in (1, 22, 23)]
-    old = build_from_tables(market("IDLE_THEN_TRADING DEAD STEADY NEW", klines=candles[:-1], funding_rates=rates), output, "2022-01-01", carried=carried)
-    source = market("IDLE_THEN_TRADING DEAD STEADY NEW", klines=candles, funding_rates=rates)
+    symbols = "IDLE_THEN_TRADING DEAD STEADY NEW"
+    candles = [candle("IDLE_THEN_TRADING", 3), candle("IDLE_THEN_TRADING", 23)]
+    candles += [candle("DEAD", 2), candle("DEAD", 30, volume=0.0)]
+    candles += [candle("STEADY", hour, 1.0 + hour) for hour in range(60)]
+    rates = [
+        line(FUNDING, symbol, hour, last_funding_rate=hour / 1e4)
+        for symbol in ("STEADY", "NEW")
+        for hour in (1, 22, 23)
+    ]
+    before = market(symbols, klines=candles, funding_rates=rates)
+    old = build_from_tables(before, output, "2022-01-01", carried=carried)
+    source = market(symbols, klines=[*candles, candle("NEW", 40)], funding_rates=rates)
 
     changes = extend_panel(source, output)
 

@@ -74,7 +74,8 @@ def test_neighbours_tie_by_name_and_constant_or_short_overlaps_do_not_count(spar
 def test_clusters_follow_chains(spark):
     factors = np.random.default_rng(3).normal(size=(35, 600))
     # Neighbours in the chain share five of their six factors, and the next but one only four.
-    returns = {f"S{7 * step % 30:02d}": factors[step : step + 6].sum(axis=0) for step in range(30)} | {"ALONE": -factors[0]}
+    chain = {f"S{7 * step % 30:02d}": factors[step : step + 6].sum(axis=0) for step in range(30)}
+    returns = chain | {"ALONE": -factors[0]}
     found = to_pandas(correlation.correlation_clusters(panel_of(spark, returns), threshold=0.75))
     assert found.groupby(["cluster", "cluster_size"]).links.sum().to_dict() == {("ALONE", 1): 0, ("S00", 30): 58}
 
@@ -139,7 +140,8 @@ def test_classifier_without_a_unique_finite_fit(spark, samples):
 
 def test_peer_groups_are_a_settled_k_means_split(spark, any_data):
     symbols = to_pandas(run_sql("build_hourly_panel", any_data)).query("is_active").groupby("symbol")
-    features = pd.concat([symbols.ret_1h.std(), np.log(symbols.dollar_volume.mean()), symbols.funding_rate.mean()], axis=1)
+    columns = [symbols.ret_1h.std(), np.log(symbols.dollar_volume.mean()), symbols.funding_rate.mean()]
+    features = pd.concat(columns, axis=1)
     features = features[symbols.ret_1h.count() >= 100].dropna()
     found = to_pandas(models.symbol_behaviour_clusters(spark, any_data).orderBy("symbol"))
     assert list(found.symbol) == list(features.index)
@@ -154,7 +156,8 @@ def test_peer_groups_are_a_settled_k_means_split(spark, any_data):
 
 def test_k_means_ignores_partitioning_and_needs_distinct_points(spark):
     points = np.random.default_rng(6).normal(size=(40, 2)).tolist()
-    rows = spark.createDataFrame([(f"S{n:02d}", x, y, 0.1, n % 2 * 0.1) for n, (x, y) in enumerate(points)], ["symbol", *"xycd"])
+    cells = [(f"S{n:02d}", x, y, 0.1, n % 2 * 0.1) for n, (x, y) in enumerate(points)]
+    rows = spark.createDataFrame(cells, ["symbol", *"xycd"])
     one, many = (materialize(rows.repartition(count), "points") for count in (1, 5))
     assert_same_rows(peer_groups.k_means(one, "xyc", 4), peer_groups.k_means(many, "xyc", 4))
     assert values(peer_groups.k_means(many, "cd", 4), "cluster") == [1, 2] * 20
@@ -211,7 +214,8 @@ def test_garch_recovers_a_simulated_model_and_beats_a_constant_variance_on_later
 
     variances = garch_variances(shocks, fit["omega"], fit["alpha"], fit["beta"])
     assert fit["log_likelihood"] == approx(log_likelihood(shocks[:8000], variances[:8000]))
-    assert log_likelihood(shocks[8000:], variances[8000:-1]) > log_likelihood(shocks[8000:], fit["long_run_vol"] ** 2) + 20
+    later = shocks[8000:]
+    assert log_likelihood(later, variances[8000:-1]) > log_likelihood(later, fit["long_run_vol"] ** 2) + 20
 
     ahead = [variances[8000]]
     while len(ahead) < 24:

@@ -26,8 +26,12 @@ def six_hours(spark, tmp_path_factory):
             candle("A", 4, 99.0, 5.0, open=110.0, high=105.0),
             candle("A", 5, 99.0, 0.0),
         ],
-        funding_rates=[line(FUNDING, "A", hour, last_funding_rate=rate) for hour, rate in [(1e-6, 1e-4), (4 + 1e-6, -2e-4)]],
-        mark_klines=[line(MARK_PRICE, "A", hour, close=price) for hour, price in [(-1, 7.0), (1, 100.1), (2, 110.1), (4, 99.1)]],
+        funding_rates=[
+            line(FUNDING, "A", hour, last_funding_rate=rate) for hour, rate in [(1e-6, 1e-4), (4 + 1e-6, -2e-4)]
+        ],
+        mark_klines=[
+            line(MARK_PRICE, "A", hour, close=price) for hour, price in [(-1, 7.0), (1, 100.1), (2, 110.1), (4, 99.1)]
+        ],
         oi_metrics=[
             line(OPEN_INTEREST, "A", hour, sum_open_interest_value=value)
             for hour, value in [(1, 1000.0), (1.9, 1100.0), (4.1, 900.0)]
@@ -128,7 +132,8 @@ def test_the_panel_ignores_partitioning_repeats_and_other_symbols(spark, odd_dat
     data = MarketData(spark, odd_data)
     readings, grid = data.readings(), grid_for(data.readings())
     whole = build_panel(readings, data.universe(), grid)
-    shuffled = build_panel(readings.unionByName(readings).repartition(5), data.universe().where("symbol > 'C'"), grid, True)
+    doubled = readings.unionByName(readings).repartition(5)
+    shuffled = build_panel(doubled, data.universe().where("symbol > 'C'"), grid, in_symbol_ranges=True)
     assert_same_rows(shuffled, whole.where("symbol > 'C'"))
 
 

@@ -55,7 +55,10 @@ WITH_HOURLY_TOTALS = {"funding_long_short_returns", "realistic_long_short_return
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows) -> str:
-        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.maxMetadataStringLength", "999"):
+        with (
+            setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+            setting(spark, "spark.sql.maxMetadataStringLength", "999"),
+        ):
             rows.explain()
         return capsys.readouterr().out
 

@@ -40,7 +40,7 @@ def test_quantiles_are_exact_however_many_passes_they_take(spark, max_sorted):
     expected = []
     for name, cells in columns.items():
         ordered = sorted(cell for cell in cells if cell is not None)
-        expected += [(name, fraction, ordered[math.floor((len(ordered) - 1) * fraction + 0.5)]) for fraction in fractions]
+        expected += [(name, q, ordered[math.floor((len(ordered) - 1) * q + 0.5)]) for q in fractions]
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
@@ -58,7 +58,7 @@ def test_estimated_quantiles_are_values_near_the_right_place(spark, any_data):
 
 
 def test_estimated_coverage_is_close_to_the_true_counts(spark, any_data):
-    exact = run_sql("exact_feed_coverage", any_data).sort_by([("feed", "ascending"), ("month", "ascending")]).to_pylist()
+    exact = sorted(run_sql("exact_feed_coverage", any_data).to_pylist(), key=lambda row: (row["feed"], row["month"]))
     for row, truth in zip(records(quality.approx_feed_coverage(spark, any_data), "feed", "month"), exact, strict=True):
         assert (row["feed"], row["month"], row["row_count"]) == (truth["feed"], truth["month"], truth["row_count"])
         assert row["approx_symbols"] == truth["symbols"]
@@ -67,7 +67,8 @@ def test_estimated_coverage_is_close_to_the_true_counts(spark, any_data):
 
 def test_repeating_rows_changes_no_coverage_estimate(spark, odd_data):
     readings = MarketData(spark, odd_data).readings()
-    once, twice = (approx_feed_coverage(rows, sketch_bits=8) for rows in (readings, readings.union(readings).repartition(7)))
+    doubled = readings.union(readings).repartition(7)
+    once, twice = (approx_feed_coverage(rows, sketch_bits=8) for rows in (readings, doubled))
     assert_same_rows(twice, once.withColumn("row_count", 2 * F.col("row_count")))
 
 
@@ -127,4 +128,5 @@ def test_fingerprints_locate_every_kind_of_difference_and_nothing_else(spark, od
     rebuilt = rebuilt.where(~row("GONEUSDT")).union(panel.where(row("DEADUSDT"))).repartition(3)
     with setting(spark, "spark.sql.session.timeZone", "Asia/Tokyo"):
         found = fingerprint_differences(stored, fingerprints(rebuilt)).select("symbol", "month", "difference").collect()
-    assert sorted(found) == [(name, "2022-01", "changed") for name in ("AUSDT", "BUSDT", "DEADUSDT", "GONEUSDT", "OLDUSDT")]
+    altered = ["AUSDT", "BUSDT", "DEADUSDT", "GONEUSDT", "OLDUSDT"]
+    assert sorted(found) == [(symbol, "2022-01", "changed") for symbol in altered]

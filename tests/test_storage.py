@@ -31,7 +31,8 @@ def failing(rows, column):
 @pytest.fixture(scope="module")
 def publish(spark, tmp_path_factory):
     symbols = "ABCDEFGH"
-    data = MarketData(spark, write_tables(tmp_path_factory.mktemp("raw"), " ".join(symbols), klines=[candle(s, 1) for s in symbols]))
+    candles = [candle(symbol, 1) for symbol in symbols]
+    data = MarketData(spark, write_tables(tmp_path_factory.mktemp("raw"), " ".join(symbols), klines=candles))
     panel = build_panel(data.readings(), data.universe(), GRID)
 
     def run(root, day, change=lambda rows: rows):
@@ -70,7 +71,8 @@ def test_a_record_is_never_replaced(spark, tmp_path):
 
 def test_upserts_replace_their_keys_and_leave_the_bulk_untouched(spark, tmp_path):
     def rows_of(cells):
-        return spark.createDataFrame([("A", at(hour), value) for hour, value in cells.items()], ["symbol", "timestamp", "value"])
+        rows = [("A", at(hour), value) for hour, value in cells.items()]
+        return spark.createDataFrame(rows, ["symbol", "timestamp", "value"])
 
     table = KeyedTable(spark, str(tmp_path), schemas.KEY, max_folders=3)
     expected = {hour: hour**0.5 for hour in range(6000)}
@@ -99,7 +101,8 @@ def test_the_latest_finished_snapshot_is_loaded(spark, tmp_path, publish):
     with pytest.raises(Exception, match="stopped on purpose"):
         publish(tmp_path, 3, lambda rows: failing(rows, "close"))
 
-    found = [set(values(rows, "symbol")) for rows in (replaced.read(), load_panel(spark, str(tmp_path)), earlier.read())]
+    panels = (replaced.read(), load_panel(spark, str(tmp_path)), earlier.read())
+    found = [set(values(panel, "symbol")) for panel in panels]
     assert found == [{"A"}, {"B"}, {"C"}]
     assert latest_snapshot(spark, str(tmp_path)).grid == GRID
 
@@ -124,7 +127,8 @@ def test_snapshot_files_are_compressed_ordered_and_described(spark, tmp_path, pu
 
 
 def test_csv_keeps_every_value_and_a_rerun_replaces_the_export(spark, tmp_path):
-    texts = ["", None, " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "é\U0001d504", "back\\slash", "#hash", "text", '""']
+    texts = ["", None, " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf"]
+    texts += ["é\U0001d504", "back\\slash", "#hash", "text", '""']
     numbers = [0.1 + 0.2, 1e-300, None, -1.7976931348623157e308]
     times = [at(1e-6).replace(microsecond=7000), None, datetime(2100, 12, 25, 8, tzinfo=UTC)]
     cells = [(text, numbers[n % 4], times[n % 3], n % 2 == 0) for n, text in enumerate(texts)] + [(None,) * 4]
@@ -141,8 +145,10 @@ def test_csv_keeps_every_value_and_a_rerun_replaces_the_export(spark, tmp_path):
 
 def test_scratch_space_on_a_cluster_must_be_shared():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/hourgrid/x-")
+    folder = scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x")
+    assert folder.startswith("hdfs:///shared/hourgrid/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")

@@ -18,13 +18,15 @@ from tests.support import at, records, values
 
 def series(spark, **columns):
     """One symbol with a row per hour."""
-    rows = [("A", at(hour), *(cell if cell is None else float(cell) for cell in row)) for hour, row in enumerate(zip(*columns.values()))]
-    return spark.createDataFrame(rows, ", ".join(["symbol STRING", "timestamp TIMESTAMP", *(f"{name} DOUBLE" for name in columns)]))
+    numbers = ([cell if cell is None else float(cell) for cell in cells] for cells in columns.values())
+    schema = "symbol STRING, timestamp TIMESTAMP, " + ", ".join(f"{name} DOUBLE" for name in columns)
+    return spark.createDataFrame([("A", at(hour), *row) for hour, row in enumerate(zip(*numbers))], schema)
 
 
 def test_ties_share_their_rank_and_nulls_count_in_the_divisor(spark):
     hour = series(spark, signal=[1, 2, 2, 3, 4, 5, 6, 7, 8, None]).withColumn("timestamp", F.lit(at(0)))
-    ranked = hour.withColumn("rank", cross_section_rank("signal")).withColumn("position", long_short.quantile_position("rank"))
+    ranked = hour.withColumn("rank", cross_section_rank("signal"))
+    ranked = ranked.withColumn("position", long_short.quantile_position("rank"))
     assert values(ranked, "rank", "signal") == [None, 0.1, 0.25, 0.25, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
     assert values(ranked, "position", "signal") == [0, 1, 0, 0, 0, 0, 0, 0, 0, -1]
 

@@ -109,7 +109,8 @@ def test_archive_ingest_that_crashes_in_every_batch_matches_plain_python(spark,
 
 def test_archive_summary_matches_plain_python(spark, any_data):
     unpacked, expected = unpack(any_data), []
-    files, failed = (Counter(tuple(path.split("/")[:2]) for path in paths) for paths in (unpacked.files, unpacked.errors))
+    files = Counter(tuple(path.split("/")[:2]) for path in unpacked.files)
+    failed = Counter(tuple(path.split("/")[:2]) for path in unpacked.errors)
     for feed, symbol in sorted(files):
         rows = [row for row in unpacked.hourly(feed) if row["symbol"] == symbol]
         ends = [None] * 3

@@ -35,7 +35,10 @@ def answer(*entries):
         ([(1, "AUSDT", False, 0.1), (2, "BUSDT", None, 0.2)], {}),
         (ONE_INACTIVE, {"AUSDT": [at(1), at(1), at(1)]}),
         ([(2, "AUSDT", True, None), (5, "AUSDT", False, None)], {"AUSDT": [at(2), at(2), None]}),
-        ([(1, "AUSDT", False, 0.1), (3, "AUSDT", True, 0.1), (4, "AUSDT", True, None)], {"AUSDT": [at(3), at(4), at(1)]}),
+        (
+            [(1, "AUSDT", False, 0.1), (3, "AUSDT", True, 0.1), (4, "AUSDT", True, None)],
+            {"AUSDT": [at(3), at(4), at(1)]},
+        ),
     ],
 )
 def test_without_universe_and_specs_the_ever_active_symbols_are_delisted(spark, rows, expected):
@@ -51,7 +54,8 @@ def test_without_universe_and_specs_the_ever_active_symbols_are_delisted(spark,
 def test_the_universe_decides_the_rows_and_a_specification_is_never_patched(spark):
     universe = spark.createDataFrame([("AUSDT",), ("BUSDT",), ("USDTxUSDT",)], "symbol STRING")
     specs = contract_specs(answers_of(spark, answer({"symbol": "AUSDT", "onboardDate": 0}, {"symbol": "OTHER"})))
-    specified, inactive, unknown = records(build_symbol_metadata(panel_of(spark, ONE_INACTIVE), specs, universe), "symbol")
+    table = build_symbol_metadata(panel_of(spark, ONE_INACTIVE), specs, universe)
+    specified, inactive, unknown = records(table, "symbol")
     assert (specified["status"], specified["listing_time"], specified["first_trade_time"]) == (None, None, at(1))
     assert [inactive[name] for name in TIMES] == [None, None, None]
     assert unknown["base_asset"] == "x"
@@ -77,7 +81,8 @@ def test_bad_bodies_and_entries_give_no_rows(spark):
     good = answer({"symbol": "BAD"})
     # Made-up answers, damaged on purpose.
     bodies = [None, "", "null", '{"code": 0, "msg": "no"}', good[:-1], good + "}", good + good, good.replace('"', "'")]
-    bodies += [f"[{good}]", '{"symbols": {"symbol": "BAD"}}', answer(7, None, {}, [{"symbol": "BAD"}], {"symbol": "GOOD"})]
+    bodies += [f"[{good}]", '{"symbols": {"symbol": "BAD"}}']
+    bodies.append(answer(7, None, {}, [{"symbol": "BAD"}], {"symbol": "GOOD"}))
     assert values(contract_specs(answers_of(spark, *bodies)), "symbol") == ["GOOD"]
 
 
@@ -92,7 +97,8 @@ def test_versions_run_across_days_and_can_return(spark):
     seen = {0: "A", 1: "A", 30: "A", 31: None, 50: None, 80: "A", 81: "B"}
     bodies = [answer({"symbol": "X", "status": status}) for status in seen.values()]
     history = spec_history(last_entries(spec_entries(answers_of(spark, *bodies, hours=seen)), "fetched_at"))
-    assert [tuple(row.values()) for row in records(history.select("version", "status", "valid_to", "observations"), "version")] == [
+    versions = records(history.select("version", "status", "valid_to", "observations"), "version")
+    assert [tuple(row.values()) for row in versions] == [
         (1, "A", at(31), 3),
         (2, None, at(80), 2),
         (3, "A", at(81), 1),

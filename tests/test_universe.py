@@ -17,7 +17,7 @@ def universe_of(spark, *bodies):
     [
         (["BUSDT, AUSDT\n#OLDUSDT AUSDT"], ["AUSDT", "BUSDT"]),
         (["# watch", None, ""], ["watch"]),
-        (["a A é\u0085b#\t,,"], ["A", "a", "b#", "é"]),
+        (["a\u00a0A\u2003é\u0085b#\t,,"], ["A", "a", "b#", "é"]),
     ],
 )
 def test_tokens(spark, bodies, symbols):
@@ -34,7 +34,7 @@ def test_a_cap_takes_the_first_symbols_by_code_point(spark):
 
 def test_places_and_hash_run_across_partitions(spark):
     # The last two sort differently in UTF-16.
-    symbols = sorted([f"S{number}" for number in range(3000)] + ["Ａ", "\U0001d504"])
+    symbols = sorted([f"S{number}" for number in range(3000)] + ["\uff21", "\U0001d504"])
     universe = universe_of(spark, *symbols[::-1])
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert values(number_symbols(universe), "place") == list(range(1, len(symbols) + 1))
