@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 
 from hourgrid.functions import ColumnOrName, as_column
 
-# A cast alone would also accept padding, "NaN", hexadecimal numbers and suffixes such as "1d".
-_INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-
-
-def finite(value: ColumnOrName) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    value = as_column(value)
-    return F.when(F.abs(value) < float("inf"), value)
-
 
 def positive(value: ColumnOrName) -> Column:
     """The value, or null unless it is above zero."""
@@ -45,13 +35,3 @@ def add_up(terms: Iterable[Column]) -> Column:
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether a group holds two different values. Exact, unlike a test of the variance."""
     return F.min(value) < F.max(value)
-
-
-def parse_integer(text: Column) -> Column:
-    """A signed 64-bit integer written in plain digits, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
-
-
-def parse_decimal(text: Column) -> Column:
-    """A finite decimal number with optional sign and exponent, else null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

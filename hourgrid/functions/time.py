@@ -1,65 +1,49 @@
-"""UTC calendar expressions. They use epoch arithmetic, so the session's time zone never matters."""
+"""UTC calendar expressions. They use epoch arithmetic, so the session's time zone never matters.
+
+A ``time`` argument is the name of a timestamp column, or any SQL expression that gives a timestamp.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hourgrid.functions import ColumnOrName
 
-HOUR_SECONDS = 3600
-DAY_SECONDS = 24 * HOUR_SECONDS
 HOURS_PER_YEAR = 8760
 
-# Feed times count only within the years 2020 to 2029. This rejects epochs written in seconds or microseconds,
-# and it bounds every hourly series, and anything keyed by the hour alone, at 87,672 rows.
-_FIRST_USABLE_MILLI = 1_577_836_800_000
-_LAST_USABLE_MILLI = 1_893_455_999_999
-
-_TEXT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def usable_time(millis: Column) -> Column:
-    """The timestamp for epoch milliseconds within the years 2020 to 2029, else null."""
-    return F.when(millis.between(_FIRST_USABLE_MILLI, _LAST_USABLE_MILLI), F.timestamp_millis(millis))
-
 
-def parse_text_time(text: Column) -> Column:
-    """Epoch milliseconds of a real UTC time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.when(text.rlike(_TEXT_TIME), since_epoch.cast("long") * 1000)
-
-
-def hour_number(time: ColumnOrName = "timestamp") -> Column:
+def hour_number(time: str = "timestamp") -> Column:
     """Whole hours since the epoch."""
-    return F.floor(F.unix_seconds(time) / HOUR_SECONDS)
+    return F.expr(_hour_number(time))
 
 
-def hour_start(number: Column) -> Column:
+def hour_start(number: str) -> Column:
     """The first instant of the hour with that :func:`hour_number`."""
-    return F.timestamp_seconds(number * HOUR_SECONDS)
+    return F.expr(f"timestamp_seconds(3600L * ({number}))")
 
 
-def floor_hour(time: ColumnOrName) -> Column:
-    return hour_start(hour_number(time))
+def floor_hour(time: str) -> Column:
+    return hour_start(_hour_number(time))
 
 
-def ceil_hour(time: ColumnOrName) -> Column:
+def ceil_hour(time: str) -> Column:
     """The first full hour at or after a time given to the millisecond."""
-    return hour_start(F.ceil(F.unix_millis(time) / (1000 * HOUR_SECONDS)))
+    return hour_start(f"ceil(unix_millis({time}) / 3600000)")
 
 
-def plus_hours(time: ColumnOrName, hours: int) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(time) + hours * HOUR_SECONDS)
+def plus_hours(time: str, hours: int) -> Column:
+    """The start of the hour that lies so many hours after the time's own."""
+    return hour_start(f"{_hour_number(time)} + {hours}")
 
 
-def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    return hour_number(later) - hour_number(earlier)
+def hours_between(earlier: str, later: str) -> Column:
+    return F.expr(f"{_hour_number(later)} - {_hour_number(earlier)}")
 
 
-def utc_day(time: ColumnOrName = "timestamp") -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
+def utc_day(time: str = "timestamp") -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))")
 
 
-def utc_month(time: ColumnOrName = "timestamp") -> Column:
+def utc_month(time: str = "timestamp") -> Column:
     """The first day of the month. Group by this and apply :func:`month_label` to the few rows that result."""
     return F.trunc(utc_day(time), "month")
 
@@ -67,3 +51,7 @@ def utc_month(time: ColumnOrName = "timestamp") -> Column:
 def month_label(day: ColumnOrName) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")
+
+
+def _hour_number(time: str) -> str:
+    return f"floor(unix_seconds({time}) / 3600)"

@@ -50,22 +50,17 @@ def last_known(value: ColumnOrName) -> Column:
     return F.last(value, ignorenulls=True).over(so_far(history()))
 
 
-def mean_place(value: ColumnOrName, among: Column | None = None) -> Column:
-    """The place of a value within its hour, ascending from 1, with ties sharing their mean place.
-
-    Only non-null values on rows that satisfy ``among`` take part; the others get null. Places of one value among
-    several subsets share a single sort.
-    """
-    value = as_column(value)
-    takes_part = value.isNotNull() if among is None else value.isNotNull() & among
-    ordered = Window.partitionBy("timestamp").orderBy(value)
-    counted = F.count(F.when(takes_part, 1))
-    not_greater = counted.over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    tied = counted.over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    return F.when(takes_part, not_greater - (tied - 1) / 2)
+def cross_section(value: ColumnOrName) -> WindowSpec:
+    """One hour's symbols by ascending value, nulls last. Without a frame, aggregates reach through the last tie."""
+    return Window.partitionBy("timestamp").orderBy(F.asc_nulls_last(value))
 
 
 def cross_section_rank(value: ColumnOrName, count_nulls: bool = True) -> Column:
-    """:func:`mean_place` as a share of the hour's symbols; without ``count_nulls``, of those having a value."""
-    hour = throughout(Window.partitionBy("timestamp").orderBy(value))
-    return F.try_divide(mean_place(value), F.count(F.lit(1) if count_nulls else value).over(hour))
+    """A value's place in its hour, from 1 and with ties sharing their mean place, as a share of the hour's symbols.
+
+    A null value has no rank. Without ``count_nulls`` it does not count among the hour's symbols either.
+    """
+    hour = cross_section(value)
+    place = (F.rank().over(hour) + F.count(value).over(hour)) / 2
+    symbols = F.count("*" if count_nulls else value).over(throughout(hour))
+    return F.when(as_column(value).isNotNull(), place / symbols)

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from hourgrid.feeds import SIDE_COLUMNS
 
 HISTORY_START = date(2022, 1, 1)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR = timedelta(hours=1)
 
 Instant = str | date | datetime
@@ -59,10 +60,15 @@ class Grid:
     def last_hour(self) -> datetime:
         return as_instant(self.end_date) + (23 if self.include_last_hour else 22) * HOUR
 
+    @property
+    def hour_numbers(self) -> range:
+        """The grid's hours, counted from the epoch."""
+        return range((self.first_hour - EPOCH) // HOUR, (self.last_hour - EPOCH) // HOUR + 1)
+
     @property
     def hours(self) -> int:
         """The number of rows that every symbol has."""
-        return max(0, (self.last_hour - self.first_hour) // HOUR + 1)
+        return len(self.hour_numbers)
 
     def to_json(self) -> dict:
         return {

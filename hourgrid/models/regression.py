@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourgrid.functions.time import plus_hours, utc_day
+from hourgrid.functions.time import utc_day
 from hourgrid.operators.factors import momentum
 from hourgrid.operators.selection import active_only, drop_missing
 
@@ -50,7 +50,7 @@ def walk_forward_return_model(panel: DataFrame, min_train_rows: int = 100) -> Da
     the training set a day later than the rest. Without a unique fit, the coefficients and ``test_mse`` are null.
     """
     columns = [*FORECAST_FEATURES, TARGET]
-    first_use = F.date_add(utc_day(plus_hours("timestamp", 1)), 1)
+    first_use = F.date_add(utc_day("timestamp + INTERVAL 1 HOUR"), 1)
     roles = F.stack(F.lit(2), F.lit(False), first_use, F.lit(True), utc_day()).alias("is_test", "day")
     moments = _moments(columns)
     samples = model_samples(panel, FORECAST_FEATURES).select(*columns, roles)

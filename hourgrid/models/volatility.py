@@ -48,7 +48,7 @@ def ewma_volatility(panel: DataFrame, decay: float = 0.94) -> DataFrame:
     )
     return vectors.select("*", F.posexplode("vols").alias("n", "ewma_vol")).select(
         "symbol",
-        hour_start(F.expr("bigint(hour_numbers[n])")).alias("timestamp"),
+        hour_start("hour_numbers[n]").alias("timestamp"),
         "ewma_vol",
         F.expr("try_divide(returns[n], get(vols, n - 1))").alias("scaled_ret"),
     )
@@ -63,7 +63,7 @@ def garch_fits(panel: DataFrame, min_hours: int = 100) -> DataFrame:
     """
     eligible = (F.size("returns") >= min_hours) & (F.array_min("returns") < F.array_max("returns"))
     fits = return_vectors(panel).where(eligible).mapInArrow(_fit_batches, from_arrow_schema(_FITS))
-    return fits.withColumn("as_of", hour_start(F.col("as_of")))
+    return fits.withColumn("as_of", hour_start("as_of"))
 
 
 def _smooth(values: np.ndarray, decay: float) -> np.ndarray:

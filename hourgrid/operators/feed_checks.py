@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import CANDLES, FUNDING, MARK_PRICE, OPEN_INTEREST, SIDE_COLUMNS
-from hourgrid.functions.time import hour_number, hours_between, month_label, utc_month
-from hourgrid.functions.windows import earlier, history, so_far, throughout
+from hourgrid.functions.time import hour_number, month_label, utc_month
+from hourgrid.functions.windows import earlier, history, so_far
 from hourgrid.grid import Grid
 from hourgrid.operators.hourly import LINE_ORDER, VIOLATION, hourly_last, usable
-from hourgrid.operators.panel import candle_readings
+from hourgrid.operators.panel import candle_readings, trade_bounds
 from hourgrid.operators.selection import drop_missing, filter_time, prefilter, union_all
 from hourgrid.schemas import KEY, OHLCV, PRICES
 from hourgrid.storage.scratch import materialize
@@ -145,9 +145,8 @@ def repair_candles(candles: DataFrame) -> DataFrame:
 
 def zombie_periods(candles: DataFrame, min_hours: int = 12) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive candles with zero volume, by where they lie among the trades."""
-    traded = F.when(F.col("volume") > 0, F.col("timestamp"))
-    whole = throughout(history())
-    bounded = candles.withColumns({"first_trade": F.min(traded).over(whole), "last_trade": F.max(traded).over(whole)})
+    first_trade, last_trade = trade_bounds()
+    bounded = candles.withColumns({"first_trade": first_trade, "last_trade": last_trade})
     # Hour and row number advance together exactly as long as a run is unbroken.
     idle = bounded.where("volume = 0").withColumn("run", hour_number() - F.row_number().over(history()))
     runs = idle.groupBy("symbol", "run", "first_trade", "last_trade").agg(
@@ -166,7 +165,7 @@ def zombie_periods(candles: DataFrame, min_hours: int = 12) -> DataFrame:
 def funding_schedule_runs(funding: DataFrame) -> DataFrame:
     """Runs of consecutive payments that came the same number of hours after their predecessor."""
     payments = usable(funding).select(*KEY).distinct()
-    spaced = payments.withColumn("interval_hours", hours_between(earlier("timestamp"), "timestamp"))
+    spaced = payments.withColumn("interval_hours", hour_number() - earlier(hour_number()))
     spaced = spaced.withColumn("changed", F.col("interval_hours") != earlier("interval_hours"))
     numbered = drop_missing(spaced, "interval_hours").withColumn("run", F.count_if("changed").over(so_far(history())))
     runs = numbered.groupBy("symbol", "run").agg(

@@ -18,12 +18,12 @@ VIOLATION = "ohlc_violation"
 
 def high_fault() -> Column:
     """The high is below another price of the candle. Null prices do not count."""
-    return F.col("high") < F.greatest("open", "low", "close")
+    return F.expr("high < greatest(open, low, close)")
 
 
 def low_fault() -> Column:
     """The low is above another price of the candle. Null prices do not count."""
-    return F.col("low") > F.least("open", "high", "close")
+    return F.expr("low > least(open, high, close)")
 
 
 def data_quality() -> Column:
@@ -83,12 +83,12 @@ def align_feeds(readings: DataFrame) -> DataFrame:
     """
     held = feed_columns(readings)
     winners = [
-        F.max(F.when(F.col("feed") == feed, F.struct(*LINE_ORDER, *columns))).alias(feed)
+        F.expr(f"max(IF(feed = '{feed}', struct({', '.join(LINE_ORDER + columns)}), NULL)) AS {feed}")
         for feed, columns in held.items()
     ]
     values = [f"{feed}.{name}" for feed, columns in held.items() for name in columns]
-    has_candle = F.col(CANDLES.name).isNotNull().alias("has_candle")
-    aligned = usable(readings).groupBy(*KEY).agg(*winners).select(*KEY, has_candle, *values)
+    hours = usable(readings).groupBy(*KEY).agg(*winners)
+    aligned = hours.selectExpr(*KEY, f"{CANDLES.name} IS NOT NULL AS has_candle", *values)
     if set(OHLCV) <= set(held[CANDLES.name]):
         aligned = aligned.withColumn("data_quality", F.when(F.col("has_candle"), data_quality()))
     return aligned

@@ -8,7 +8,7 @@ aggregate reuses that partitioning.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import CANDLES
@@ -32,7 +32,7 @@ def panel_symbols(readings: DataFrame, universe: DataFrame) -> DataFrame:
 
 def latest_candle_day(readings: DataFrame) -> date | None:
     """The UTC day of the latest candle of any symbol. This scans a single column."""
-    return candle_readings(readings).agg(utc_day(F.max("timestamp"))).first()[0]
+    return candle_readings(readings).agg(utc_day("max(timestamp)")).first()[0]
 
 
 def grid_for(readings: DataFrame, end_date: str | date | None = None, **options) -> Grid:
@@ -54,14 +54,13 @@ def hourly_grid(observed: DataFrame, grid: Grid, from_first_row: bool = False) -
     ``from_first_row`` a symbol begins at its first row instead of at the start of the grid.
     """
     values = [name for name in observed.columns if name not in KEY]
-    hour = hour_number()
-    grid_start, grid_end = hour_number(F.lit(grid.first_hour)), hour_number(F.lit(grid.last_hour))
+    hour, numbers = hour_number(), grid.hour_numbers
     start = hour if from_first_row else F.when(F.row_number().over(history()) > 1, hour)
-    spans = observed.withColumns({"_start": F.greatest(start, grid_start), "_end": F.least(later(hour) - 1, grid_end)})
-    hours = spans.where("_start <= _end").withColumn("_hour", F.explode(F.sequence("_start", "_end")))
-    return hours.withColumns({"_observed": F.col("_hour") == hour, "timestamp": hour_start(F.col("_hour"))}).selectExpr(
-        *KEY, *(f"IF(_observed, `{name}`, NULL) AS `{name}`" for name in values)
-    )
+    start, stop = F.greatest(start, F.lit(numbers.start)), F.least(later(hour), F.lit(numbers.stop))
+    spans = observed.withColumns({"_own": hour, "_start": start, "_stop": stop})
+    hours = spans.where("_start < _stop").selectExpr("*", "explode(sequence(_start, _stop - 1)) AS _hour")
+    cells = (F.expr(f"IF(_hour = _own, `{name}`, NULL) AS `{name}`") for name in values)
+    return hours.select("symbol", hour_start("_hour").alias("timestamp"), *cells)
 
 
 def forward_fill(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,12 +68,15 @@ def forward_fill(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return panel.withColumns({name: last_known(name) for name in columns})
 
 
+def trade_bounds() -> tuple[Column, Column]:
+    """On each of a symbol's rows, its first and its last hour with positive volume."""
+    traded, whole = F.expr("IF(volume > 0, timestamp, NULL)"), throughout(history())
+    return F.min(traded).over(whole), F.max(traded).over(whole)
+
+
 def mark_active(panel: DataFrame) -> DataFrame:
     """Add ``is_active``: true from the first through the last hour with positive volume, gaps included."""
-    traded = F.when(F.col("volume") > 0, F.col("timestamp"))
-    whole = throughout(history())
-    within = F.col("timestamp").between(F.min(traded).over(whole), F.max(traded).over(whole))
-    return panel.withColumn("is_active", F.coalesce(within, F.lit(False)))
+    return panel.withColumn("is_active", F.coalesce(F.col("timestamp").between(*trade_bounds()), F.lit(False)))
 
 
 def dollar_volume(panel: DataFrame) -> DataFrame:

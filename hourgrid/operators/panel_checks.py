@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourgrid.feeds import FUNDING, MARK_PRICE, OPEN_INTEREST
 from hourgrid.functions.hashing import row_hash
-from hourgrid.functions.time import floor_hour, hours_between, month_label, plus_hours, utc_month
+from hourgrid.functions.time import floor_hour, hour_number, hours_between, month_label, plus_hours, utc_month
 from hourgrid.functions.windows import earlier, last_known
 from hourgrid.grid import Grid
 from hourgrid.operators.hourly import high_fault, low_fault
@@ -80,8 +80,8 @@ def fill_staleness(unfilled_panel: DataFrame) -> DataFrame:
     """
     ages = []
     for feed in (FUNDING, MARK_PRICE, OPEN_INTEREST):
-        source_hour = last_known(F.when(F.col(feed.columns[0]).isNotNull(), F.col("timestamp")))
-        ages.append(F.struct(F.lit(feed.name).alias("feed"), hours_between(source_hour, "timestamp").alias("age")))
+        source_hour = last_known(F.when(F.col(feed.columns[0]).isNotNull(), hour_number()))
+        ages.append(F.struct(F.lit(feed.name).alias("feed"), (hour_number() - source_hour).alias("age")))
     aged = active_only(unfilled_panel.withColumn("ages", F.array(*ages))).select("symbol", F.inline("ages"))
     return aged.groupBy("symbol", "feed").agg(
         F.expr("count_if(age = 0)").alias("observed_hours"),

@@ -1,6 +1,6 @@
 """Research tables about the market as a whole, its funding and the worth of factors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourgrid.functions.numeric import positive, relative_change, snap_to_zero
 from hourgrid.functions.time import HOURS_PER_YEAR, hour_number, month_label, utc_day, utc_month
-from hourgrid.functions.windows import earlier, history, later, mean_place, so_far, throughout, timeline
+from hourgrid.functions.windows import cross_section, earlier, history, later, so_far, throughout, timeline
 from hourgrid.operators.factors import momentum
 from hourgrid.operators.selection import active_only, drop_missing, hourly_by_setting
 from hourgrid.schemas import KEY
@@ -159,16 +159,38 @@ def factor_rank_correlation(
     """
     outcomes = {f"_return_{hours}h": relative_change(later("close", hours), "close") for hours in horizons}
     rows = active_only(panel.withColumns(outcomes))
-    places, scores = {}, {}
-    for pair, (factor, hours) in enumerate(product(factors, horizons)):
-        x, y, outcome = f"_x{pair}", f"_y{pair}", f"_return_{hours}h"
-        places[x] = mean_place(factor, among=F.col(outcome).isNotNull())
-        places[y] = mean_place(outcome, among=F.col(factor).isNotNull())
+    for values, partners in ((factors, outcomes), (outcomes, factors)):
+        for value in values:
+            rows = _mean_places(rows, value, partners)
+
+    scores = {}
+    for factor, (hours, outcome) in product(factors, zip(horizons, outcomes)):
+        x, y = f"{factor}_with_{outcome}", f"{outcome}_with_{factor}"
         scorable = f"count({x}) >= {min_symbols} AND min({x}) < max({x}) AND min({y}) < max({y})"
-        scores[factor, hours] = F.expr(f"IF({scorable}, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})), NULL)")
+        correlation = f"covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y}))"
+        scores[factor, hours] = F.expr(f"IF({scorable}, {correlation}, NULL)")
     labels = ("factor", "horizon_hours")
     return (
-        hourly_by_setting(rows.withColumns(places), labels, scores)
+        hourly_by_setting(rows, labels, scores)
         .groupBy(*labels)
         .agg(F.count("figure").alias("hours"), F.avg("figure").alias("mean_ic"), F.std("figure").alias("std_ic"))
     )
+
+
+def _mean_places(rows: DataFrame, value: str, partners: Iterable[str]) -> DataFrame:
+    """Add ``<value>_with_<partner>``: the value's mean place among the hour's rows in which both are present.
+
+    A frame over a row's ties would hold them all in memory, and most of an hour can tie. So only growing frames are
+    used, and the count before the first of the ties is carried along them.
+    """
+    hour = cross_section(value)
+    present = {f"{value}_with_{partner}": F.expr(f"IF({partner} IS NULL, NULL, {value})") for partner in partners}
+    first_tie = ~F.col(value).eqNullSafe(F.lag(value).over(hour))
+    before = hour.rowsBetween(Window.unboundedPreceding, -1)
+    counted = rows.withColumns({name: F.when(first_tie, F.count(both).over(before)) for name, both in present.items()})
+    return counted.withColumns(
+        {
+            name: F.when(both.isNotNull(), (F.max(name).over(hour) + 1 + F.count(both).over(hour)) / 2)
+            for name, both in present.items()
+        }
+    )

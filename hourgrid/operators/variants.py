@@ -48,16 +48,11 @@ def next_payment_time(sparse_panel: DataFrame) -> DataFrame:
 
 def resample_bars(panel: DataFrame, periods: Mapping[str, int] = BAR_HOURS) -> DataFrame:
     """Aggregate active candles into UTC bars of each named length in hours. Weeks start on Monday."""
-    hour = hour_number()
-    bars = [
-        F.struct(
-            F.lit(period).alias("period"),
-            hour_start(hour - F.pmod(hour - _FIRST_MONDAY_HOUR, F.lit(hours))).alias("bar_start"),
-        )
-        for period, hours in periods.items()
-    ]
-    candles = drop_missing(active_only(panel), "data_quality").select("*", F.inline(F.array(*bars)))
-    return candles.groupBy("period", "symbol", "bar_start").agg(
+    lengths = F.array(*(F.struct(F.lit(period), F.lit(hours)) for period, hours in periods.items()))
+    candles = drop_missing(active_only(panel), "data_quality").withColumn("_hour", hour_number())
+    candles = candles.select("*", F.inline(lengths).alias("period", "_length"))
+    bar_start = hour_start(f"_hour - pmod(_hour - {_FIRST_MONDAY_HOUR}, _length)")
+    return candles.groupBy("period", "symbol", bar_start.alias("bar_start")).agg(
         F.expr("min_by(open, timestamp) FILTER (WHERE open IS NOT NULL)").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourgrid import schemas
 from hourgrid.feeds import PANEL_INPUTS
-from hourgrid.grid import HOUR, Grid, Instant, as_date, as_instant
+from hourgrid.grid import EPOCH, HOUR, Grid, Instant, as_date, as_instant
 from hourgrid.operators.hourly import LINE_ORDER, align_feeds
 from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
 from hourgrid.operators.restatement import apply_changes, classify_changes, restate, restatement_plan
@@ -20,8 +20,6 @@ from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.scratch import materialize
 from hourgrid.storage.snapshots import BUILD_VERSION, Snapshot, find_snapshot
 
-_EPOCH = as_instant("1970-01-01")
-
 
 def extend_panel(source: MarketData, output: str, end_date: str | date | None = None) -> DataFrame:
     """Move the latest snapshot to a later end date, by default that of the latest candle.
@@ -78,7 +76,7 @@ def refresh_panel(
     if end_date and as_date(end_date) != grid.end_date:
         raise ValueError(f"The panel ends on {grid.end_date}; extend it to change that")
     old = snapshot.read() if snapshot else schemas.empty(source.spark, schemas.PANEL)
-    late_from = as_instant(late_from or (snapshot.fetched_before if snapshot else _EPOCH))
+    late_from = as_instant(late_from or (snapshot.fetched_before if snapshot else EPOCH))
 
     wanted = panel_symbols(readings, universe).where(F.lit(grid.hours > 0))
     plan = materialize(_refresh_plan(wanted, old, readings.where(F.col("fetched_at") >= late_from)), "refresh-plan")
@@ -88,7 +86,7 @@ def refresh_panel(
     if outdated:
         rebuilt = materialize(build_panel(prefilter(readings, stale, outdated), stale, grid), "rebuilt")
         reused = old.join(plan.where("action = 'reused'"), "symbol", "left_semi")
-        seen = late_from if last_fetch is None else _EPOCH + timedelta(microseconds=last_fetch + 1)
+        seen = late_from if last_fetch is None else EPOCH + timedelta(microseconds=last_fetch + 1)
         refreshed = publish_checked(reused.unionByName(rebuilt), output, universe, grid, fetched_before=seen).read()
 
     changes = classify_changes(prefilter(refreshed, stale, outdated), prefilter(old, stale, outdated))

@@ -5,17 +5,18 @@ open-interest files are read *strictly*, by header name: one bad cell rejects th
 job; it contributes nothing and is listed with its reason.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourgrid.feeds import FEEDS, Feed
-from hourgrid.functions.numeric import parse_decimal, parse_integer
+from hourgrid.functions.parsing import parse_decimal, parse_integer, parse_text_time, usable_time
 from hourgrid.functions.paths import is_feed_file, path_feed, path_symbol
-from hourgrid.functions.time import floor_hour, parse_text_time, usable_time
+from hourgrid.functions.time import floor_hour
 from hourgrid.sources import unzip
 from hourgrid.storage.scratch import materialize
 
@@ -23,21 +24,6 @@ from hourgrid.storage.scratch import materialize
 _CANDLE_LAYOUT = ["open_time", "open", "high", "low", "close", "volume", "close_time", "quote_volume"]
 
 
-def _blocks(archives: DataFrame, feeds: Sequence[Feed], block_bytes: int) -> DataFrame:
-    files = archives.where(is_feed_file(feeds) & (F.length("content") > 0)).select("path", "content")
-    if len(feeds) == 1:
-        # Parquet can evaluate a prefix, unlike the pattern, and skip the other feeds' bytes.
-        files = files.where(F.col("path").startswith(f"{feeds[0].name}/"))
-    blocks = files.mapInArrow(partial(unzip.unzip_batches, block_bytes=block_bytes), from_arrow_schema(unzip.BLOCKS))
-    return blocks.withColumns({"feed": path_feed(), "symbol": path_symbol()})
-
-
-def _lines(blocks: DataFrame, *kept: str) -> DataFrame:
-    origin = ["feed", "symbol", "path"]
-    lines = blocks.select(*origin, *kept, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
-    return lines.select(*origin, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line", *kept)
-
-
 def scan_archives(archives: DataFrame, block_bytes: int = unzip.BLOCK_BYTES) -> DataFrame:
     """The non-empty lines of each readable file's first member: ``feed, symbol, path, line_no, line``."""
     return _lines(_blocks(archives, FEEDS, block_bytes)).where(F.col("line") != "")
@@ -53,31 +39,21 @@ def decode_archives(
     """
     strict = [feed for feed in feeds if feed.has_header]
     positions = {
-        f"{field}_position": _of_feed(feed, F.array_position(F.split("header", ","), field).cast("int") - 1)
+        f"{field}_position": F.expr(_of_feed(feed, f"int(array_position(split(header, ','), '{field}')) - 1"))
         for feed in strict
         for field in _needed_fields(feed)
     }
     blocks = _blocks(archives, feeds, block_bytes).withColumns(positions)
     lines = _lines(blocks, "failure", "header_line_no", *positions)
 
-    values = {"millis": F.coalesce(*(_of_feed(feed, _millis(feed)) for feed in feeds))}
-    for feed in feeds:
-        values |= {name: parse_decimal(_of_feed(feed, _cell(feed, field))) for name, field in feed.fields.items()}
-    parsed = lines.withColumn("cells", F.split("line", ",")).withColumns(values)
-
-    faults = [_fault(F.col("failure").isNotNull(), "unreadable", F.col("failure"))]
-    faults += [fault for feed in strict for fault in _strict_faults(feed)]
-    time = usable_time(F.col("millis"))
-    return parsed.withColumn("fault", F.coalesce(*faults)).select(
-        "feed",
-        "symbol",
-        "path",
-        "line_no",
-        time.alias("time"),
-        floor_hour(time).alias("timestamp"),
-        *(name for feed in feeds for name in feed.columns),
-        "fault.*",
-    )
+    values = {name: parse_decimal(_cell(feed, field)) for feed in feeds for name, field in feed.fields.items()}
+    millis = F.coalesce(*map(_millis, feeds))
+    parsed = lines.withColumn("cells", F.split("line", ",")).withColumns(values | {"millis": millis})
+
+    faults = [_fault("failure IS NOT NULL", "unreadable", "failure"), *chain(*map(_strict_faults, strict))]
+    judged = parsed.withColumns({"fault": F.coalesce(*faults), "time": usable_time("millis")})
+    hour = floor_hour("time").alias("timestamp")
+    return judged.select("feed", "symbol", "path", "line_no", "time", hour, *values, "fault.*")
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:
@@ -109,16 +85,33 @@ def archive_readings(archives: DataFrame, feed: Feed) -> DataFrame:
     return accepted_readings(decoded, materialize(failed_files(decoded), "failed"))
 
 
+def _blocks(archives: DataFrame, feeds: Sequence[Feed], block_bytes: int) -> DataFrame:
+    files = archives.where(is_feed_file(feeds) & (F.length("content") > 0)).select("path", "content")
+    if len(feeds) == 1:
+        # Parquet can evaluate a prefix, unlike the pattern, and skip the other feeds' bytes.
+        files = files.where(F.col("path").startswith(f"{feeds[0].name}/"))
+    blocks = files.mapInArrow(partial(unzip.unzip_batches, block_bytes=block_bytes), from_arrow_schema(unzip.BLOCKS))
+    return blocks.withColumns({"feed": path_feed(), "symbol": path_symbol()})
+
+
+def _lines(blocks: DataFrame, *kept: str) -> DataFrame:
+    origin = ["feed", "symbol", "path"]
+    lines = blocks.select(*origin, *kept, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+    return lines.select(*origin, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line", *kept)
+
+
 def _needed_fields(feed: Feed) -> list[str]:
     return [feed.time_field, *feed.fields.values()]
 
 
-def _of_feed(feed: Feed, value: Column) -> Column:
-    return F.when(F.col("feed") == feed.name, value)
+def _of_feed(feed: Feed, value: str) -> str:
+    return f"IF(feed = '{feed.name}', {value}, NULL)"
 
 
-def _cell(feed: Feed, field: str) -> Column:
-    return F.get("cells", F.col(f"{field}_position") if feed.has_header else _CANDLE_LAYOUT.index(field))
+def _cell(feed: Feed, field: str) -> str:
+    """SQL for a field's text; null on a line that is too short or belongs to another feed."""
+    position = f"{field}_position" if feed.has_header else _of_feed(feed, str(_CANDLE_LAYOUT.index(field)))
+    return f"get(cells, {position})"
 
 
 def _millis(feed: Feed) -> Column:
@@ -126,23 +119,16 @@ def _millis(feed: Feed) -> Column:
     return parse(_cell(feed, feed.time_field))
 
 
-def _fault(condition: Column, error: str, detail: Column) -> Column:
-    return F.when(condition, F.struct(F.lit(error).alias("error"), detail.alias("detail")))
+def _fault(condition: str, error: str, detail: str) -> Column:
+    return F.expr(f"IF({condition}, struct('{error}' AS error, {detail} AS detail), NULL)")
 
 
-def _strict_faults(feed: Feed) -> list[Column]:
+def _strict_faults(feed: Feed) -> Iterator[Column]:
     """The reasons for which a line rejects its file, the gravest first."""
     fields = _needed_fields(feed)
-    missing = [
-        _fault(F.col(f"{field}_position") < 0, "missing_column", F.lit(f"the header has no column {field}"))
-        for field in fields
-    ]
-    malformed = [
-        _fault(
-            F.col(parsed).isNull() & (_cell(feed, field) != "") & F.expr("line_no > header_line_no"),
-            "bad_value",
-            F.format_string(f"line %d: cannot read {field} from '%s'", "line_no", _cell(feed, field)),
-        )
-        for field, parsed in zip(fields, ["millis", *feed.columns])
-    ]
-    return missing + malformed
+    for field in fields:
+        yield _fault(f"{field}_position < 0", "missing_column", f"'the header has no column {field}'")
+    for field, parsed in zip(fields, ["millis", *feed.columns]):
+        cell = _cell(feed, field)
+        detail = f"concat('line ', line_no, ': cannot read {field} from ', {cell})"
+        yield _fault(f"line_no > header_line_no AND {cell} != '' AND {parsed} IS NULL", "bad_value", detail)

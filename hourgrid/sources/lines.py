@@ -11,28 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import Feed
-from hourgrid.functions.numeric import finite
-from hourgrid.functions.time import floor_hour, parse_text_time, usable_time
+from hourgrid.functions.parsing import finite, parse_text_time, usable_time
+from hourgrid.functions.time import floor_hour
 
 
 def to_readings(lines: DataFrame, feed: Feed, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn a feed's table, or stream, into readings of the given columns. No line is dropped."""
-    millis = F.col(feed.time_field)
+    millis = feed.time_field
     if feed.has_text_time:
         # Filters do not pass through a generator, so the text is parsed once and not again in each of them.
-        lines = lines.withColumn("millis", F.explode(F.array(parse_text_time(millis))))
-        millis = F.col("millis")
-    time = usable_time(millis)
-    return lines.select(
+        lines, millis = lines.withColumn("millis", F.explode(F.array(parse_text_time(feed.time_field)))), "millis"
+    readings = lines.select(
         F.lit(feed.name).alias("feed"),
         "symbol",
         "path",
         "line_no",
         "fetched_at",
-        time.alias("time"),
-        floor_hour(time).alias("timestamp"),
+        usable_time(millis).alias("time"),
         *(finite(field).alias(name) for name, field in feed.fields.items() if columns is None or name in columns),
     )
+    return readings.withColumn("timestamp", floor_hour("time"))
 
 
 def lines_since(lines: DataFrame, feed: Feed, since: datetime) -> DataFrame:

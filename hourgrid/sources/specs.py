@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid import schemas
-from hourgrid.functions.numeric import parse_decimal, parse_integer
+from hourgrid.functions.parsing import parse_decimal, parse_integer
 
 # Entries and filters are first taken as raw text, so that an odd one spoils nothing around it.
 _ANSWER = "answer STRUCT<symbols: ARRAY<STRING>>, complete BOOLEAN"
@@ -38,25 +38,24 @@ def last_entries(entries: DataFrame, *per: str) -> DataFrame:
     """The typed specification in the last entry of each symbol, or of each symbol and further columns."""
     last = F.max_by("entry", F.struct("fetched_at", "payload_id", "position"))
     chosen = entries.groupBy("symbol", *per).agg(last.alias("entry"))
-    filters = F.transform("entry.filters", lambda text: F.from_json(text, _FILTER))
-    limits = chosen.withColumn("filters", filters).withColumns(
+    limits = chosen.withColumn("filters", F.expr(f"transform(entry.filters, text -> from_json(text, '{_FILTER}'))"))
+    limits = limits.withColumns(
         {"price": _last_filter("PRICE_FILTER"), "lot": _last_filter("LOT_SIZE"), "floor": _last_filter("MIN_NOTIONAL")}
     )
-    notional = F.when(~F.map_contains_key("floor", "notional"), "0").otherwise(F.col("floor.notional"))
     return limits.select(
         "symbol",
         *per,
-        F.col("entry.baseAsset").alias("base_asset"),
-        F.col("entry.quoteAsset").alias("quote_asset"),
-        F.col("entry.marginAsset").alias("margin_asset"),
-        F.col("entry.contractType").alias("contract_type"),
+        F.expr("entry.baseAsset AS base_asset"),
+        F.expr("entry.quoteAsset AS quote_asset"),
+        F.expr("entry.marginAsset AS margin_asset"),
+        F.expr("entry.contractType AS contract_type"),
         _date("entry.onboardDate").alias("listing_time"),
         _date("entry.deliveryDate").alias("delivery_time"),
         "entry.status",
-        parse_decimal(F.col("price.tickSize")).alias("tick_size"),
-        parse_decimal(F.col("lot.stepSize")).alias("lot_size"),
-        parse_decimal(F.col("lot.minQty")).alias("min_qty"),
-        parse_decimal(notional).alias("min_notional"),
+        parse_decimal("price.tickSize").alias("tick_size"),
+        parse_decimal("lot.stepSize").alias("lot_size"),
+        parse_decimal("lot.minQty").alias("min_qty"),
+        parse_decimal("IF(NOT map_contains_key(floor, 'notional'), '0', floor.notional)").alias("min_notional"),
     )
 
 
@@ -66,10 +65,10 @@ def contract_specs(answers: DataFrame) -> DataFrame:
 
 
 def _last_filter(kind: str) -> Column:
-    return F.try_element_at(F.filter("filters", lambda entry: entry["filterType"] == kind), F.lit(-1))
+    return F.expr(f"try_element_at(filter(filters, item -> item.filterType = '{kind}'), -1)")
 
 
 def _date(field: str) -> Column:
     """A date in epoch milliseconds, where 0 stands for none."""
-    millis = parse_integer(F.col(field))
+    millis = parse_integer(field)
     return F.when(millis.between(*_CALENDAR_MILLIS) & (millis != 0), F.timestamp_millis(millis))

@@ -1,7 +1,11 @@
 """File access that works on every file system that Spark can reach."""
 
 import json
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,10 @@ _PARQUET_OPTIONS = {
     "parquet.block.row.count.limit": "750000",
 }
 
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
+_SETTINGS_BEFORE_WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_WRITES_LOCK = threading.Lock()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -61,7 +69,21 @@ class Location:
 
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str, options: dict[str, str] | None = None) -> None:
     """Write rows to a folder that must not exist yet."""
-    # The default, INT96, has no min/max statistics, so time filters could not skip anything.
-    # Spark reads this setting from the session only, not from the writer's options.
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.options(**(options or _PARQUET_OPTIONS)).partitionBy(*partition_by).parquet(folder)
+    with _indexable_timestamps(rows.sparkSession):
+        rows.write.options(**(options or _PARQUET_OPTIONS)).partitionBy(*partition_by).parquet(folder)
+
+
+@contextmanager
+def _indexable_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write times as integers. Spark's default, INT96, has no statistics, so time filters could not skip anything.
+
+    This is a setting of the session and not of the writer. The last of concurrent writes puts the old value back.
+    """
+    with _WRITES_LOCK:
+        _SETTINGS_BEFORE_WRITES.setdefault(spark, []).append(spark.conf.get(_TIMESTAMP_SETTING))
+        spark.conf.set(_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        with _WRITES_LOCK:
+            spark.conf.set(_TIMESTAMP_SETTING, _SETTINGS_BEFORE_WRITES[spark].pop())

@@ -77,9 +77,10 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention job to remove while no job is writing."""
-        used = self.current().folders if self.exists() else []
+        used = tuple(map(basename, self.current().folders)) if self.exists() else ()
         names = Location(self.spark, self.path).names()
-        return [folder for name in names if name.startswith("data-") and (folder := f"{self.path}/{name}") not in used]
+        # What describes a folder, such as a snapshot's manifest, is named after it and is in use as long as it is.
+        return [f"{self.path}/{name}" for name in names if name.startswith("data-") and not name.startswith(used)]
 
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:08d}.json")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import CANDLES
-from hourgrid.functions.time import hour_number, hour_start, hours_between, usable_time
+from hourgrid.functions.parsing import usable_time
+from hourgrid.functions.time import hour_number, hour_start
 from hourgrid.functions.windows import history, so_far, throughout
 from hourgrid.operators.hourly import LINE_ORDER, flag_ohlc, usable, winning_lines
 from hourgrid.operators.selection import union_all
@@ -27,7 +28,7 @@ class CandleUpsert(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         winners = flag_ohlc(winning_lines(to_readings(batch, CANDLES)))
-        unusable = batch.where(usable_time(F.col(CANDLES.time_field)).isNull())
+        unusable = batch.where(usable_time(CANDLES.time_field).isNull())
         concurrently(
             self.spark,
             lambda: merge_winners(self.candles, winners.select(*KEY, *CANDLES.columns, "data_quality", *LINE_ORDER)),
@@ -75,8 +76,8 @@ class CandleSessions(StreamJob):
             F.min("first").alias("first"), F.max("last").alias("last")
         )
         sessions = runs.groupBy("symbol", "session").agg(
-            hour_start(F.min("first")).alias("session_start"),
-            hour_start(F.max("last")).alias("session_end"),
+            hour_start("min(first)").alias("session_start"),
+            hour_start("max(last)").alias("session_end"),
             F.expr("sum(last - first + 1)").alias("covered_hours"),
             F.expr("max(last) - min(first) + 1 - sum(last - first + 1)").alias("missing_hours"),
             F.collect_list(F.struct("first", "last")).alias("runs"),
@@ -100,7 +101,7 @@ class TrendSignal(StreamJob):
         if self.signals.exists():
             stored = self.signals.matching(distinct_symbols(usable(batch)))
             lines = union_all(batch, stored.select("symbol", F.inline("recent_lines")))
-        age = hours_between("timestamp", F.max("timestamp").over(throughout(history())))
+        age = F.max(hour_number()).over(throughout(history())) - hour_number()
         recent = winning_lines(lines).withColumn("age", age).where(F.col("age") < max(self.fast, self.slow))
         averages = recent.groupBy("symbol").agg(
             F.max("timestamp").alias("timestamp"),

@@ -55,7 +55,7 @@ class PanelUpkeep(StreamJob):
             news = union_all(batch, self.lines.matching(known.select("symbol"), since=stored_grid.last_hour))
 
         with cached(restatement_plan(symbols, align_feeds(news), stored_grid, grid)) as plan:
-            first_day = plan.agg(utc_day(F.min("restate_from"))).first()[0] or grid.end_date
+            first_day = plan.agg(utc_day("min(restate_from)")).first()[0] or grid.end_date
             lines = self.lines.matching(plan.select("symbol"), since=as_instant(first_day))
             restated = self.panel.upsert(restate(plan, self.panel.matching(seed_keys(plan)), align_feeds(lines), grid))
 

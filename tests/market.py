@@ -26,6 +26,13 @@ SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
     "cache_entries": schemas.CACHE_ENTRIES,
 }
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
+BAD_TEXT_TIMES = [
+    "2022-02-30 01:00:00",
+    "2022-01-03T01:00:00Z",
+    "2022-1-3 1:00:00",
+    "2022-01-03 24:00:00",
+    "2019-01-03 01:00:00",
+]
 
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from hourgrid import Grid, MarketData, load_metadata, load_panel, schemas
 from hourgrid.operators.panel import build_panel
+from hourgrid.session import concurrently
 from hourgrid.storage.csv_export import export_csv, read_csv_export
-from hourgrid.storage.files import Location
+from hourgrid.storage.files import Location, write_parquet
 from hourgrid.storage.scratch import scratch_folder
 from hourgrid.storage.snapshots import latest_snapshot, publish_panel
 from hourgrid.storage.table import KeyedTable, Table
@@ -54,6 +56,13 @@ def test_a_table_changes_only_when_a_write_completes(spark, tmp_path):
     assert first.inputFiles()[0].startswith(tuple(f"file://{folder}" for folder in table.unused_folders()))
 
 
+def test_concurrent_writes_leave_the_session_as_it_was(spark, tmp_path):
+    rows = spark.range(1).selectExpr("timestamp_seconds(id) AS timestamp")
+    concurrently(spark, *(partial(write_parquet, rows, str(tmp_path / name)) for name in "abc"))
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    assert {pq.read_metadata(file).schema.column(0).physical_type for file in tmp_path.rglob("*.parquet")} == {"INT64"}
+
+
 def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for number in range(1, 20):
@@ -105,6 +114,7 @@ def test_the_latest_finished_snapshot_is_loaded(spark, tmp_path, publish):
     found = [set(values(panel, "symbol")) for panel in panels]
     assert found == [{"A"}, {"B"}, {"C"}]
     assert latest_snapshot(spark, str(tmp_path)).grid == GRID
+    assert Table(spark, str(tmp_path / "panel_20240502")).unused_folders() == [replaced.folder, replaced.manifest_path]
 
 
 def test_snapshot_files_are_compressed_ordered_and_described(spark, tmp_path, publish):

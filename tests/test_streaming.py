@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the order, the batches, the repeats and the crashes on the way."""
 
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -8,16 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourgrid import MarketData
-from hourgrid.feeds import CANDLES, FEEDS, FUNDING
+from hourgrid.feeds import CANDLES, FEEDS, FUNDING, MARK_PRICE
 from hourgrid.queries import streams
 from hourgrid.storage.table import Table
 from hourgrid.streaming.archives import ArchiveIngest
 from hourgrid.streaming.candles import CandleSessions, CandleUpsert, TrendSignal
 from hourgrid.streaming.panel import PanelUpkeep
 from hourgrid.streaming.side_feeds import MarkBasis, OpenInterestBars
-from tests.market import candle, line, market_tables, write_rows
+from tests.market import candle, line, market_tables, write_rows, zipped
 from tests.plain_archives import unpack
-from tests.support import assert_same_rows, at, records, run_sql, values
+from tests.support import assert_same_rows, at, millis, records, run_sql, values
 
 JOBS = {
     "stream_candle_upsert": CandleUpsert,
@@ -121,6 +122,19 @@ def test_archive_summary_matches_plain_python(spark, any_data):
     assert [list(row.values()) for row in found] == expected
 
 
+def test_zip_files_are_ingested_from_a_folder_tree_however_old_they_are(spark, tmp_path):
+    folder = tmp_path / "raw" / "markPrice" / "A"
+    folder.mkdir(parents=True)
+    job = ArchiveIngest(MarketData(spark, tmp_path / "raw"), str(tmp_path / "out"))
+    assert job.drain().isEmpty()
+    (folder / "A-1h-2022-01.zip").write_bytes(zipped(f"{millis(0)},0,0,0,7"))
+    job.drain()
+    (folder / "A-1h-2022-01-01.zip").write_bytes(zipped(f"{millis(0)},0,0,0,8\n{millis(1)},0,0,0,9"))
+    os.utime(folder / "A-1h-2022-01-01.zip", (1e9, 1e9))
+    assert values(job.drain(), "files") == [2]
+    assert values(job.hourly[MARK_PRICE].read(), "mark_price") == [7, 9]
+
+
 def test_the_panel_is_right_after_every_kind_of_late_news(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, [{"list_id": 1, "body": "A B C OLD"}])
     story = {
