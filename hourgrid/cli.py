@@ -8,10 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from hourgrid.feeds import SIDE_COLUMNS
+from hourgrid.feeds import CANDLES, SIDE_COLUMNS
 from hourgrid.grid import as_date, as_instant
-from hourgrid.operators.universe import first_symbols
+from hourgrid.operators.hourly import clean_candles
 from hourgrid.plans.build import build_from_archives, build_from_tables, rebuild_symbol_table, try_symbol_table
+from hourgrid.plans.candles import candle_table, merge_delivery, repair_and_quarantine
 from hourgrid.plans.resume import ResumableBuild
 from hourgrid.plans.update import extend_panel, refresh_panel
 from hourgrid.plans.verify import verify_snapshot
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or get_session(options.local)
     try:
         return 0 if options.run(spark, options) else 1
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
     except (Py4JJavaError, PySparkException) as error:
         log.error("The job failed, and what it had not yet committed stays as it was: %s", error)
@@ -72,7 +73,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     else:
         snapshot = build_from_tables(source, options.data, **settings)
     if snapshot:
-        try_symbol_table(source, options.data, first_symbols(source.universe(), options.max_symbols))
+        try_symbol_table(source, options.data, options.max_symbols)
     return snapshot is not None
 
 
@@ -101,6 +102,22 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> bool:
     return differences.isEmpty()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Upsert zipped candle files into the candle table, which first starts from the unpacked candles."""
+    source, table = MarketData(spark, options.input), candle_table(spark, options.data)
+    if not table.exists():
+        table.replace(clean_candles(source.readings(*CANDLES.columns)))
+    merge_delivery(source.archives(), options.data).groupBy("action").count().show()
+    return True
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Split the candle table into repaired and quarantined candles."""
+    candles = candle_table(spark, options.data).read()
+    repair_and_quarantine(candles, options.data).groupBy("action", "reason").count().show()
+    return True
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Export the panel, a slice of it or the symbol table as CSV, and print the folder of the files."""
     if options.symbol_table:
@@ -159,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_extend, "input", "data").add_argument("--end-date", **end_date)
     command(_refresh, "input", "data")
     command(_verify, "input", "data")
+    command(_merge, "input", "data")
+    command(_repair, "data")
     command(_symbols, "data").add_argument("--specs", help="the raw folder that holds the contract specifications")
 
     export = command(_export, "data", "target")

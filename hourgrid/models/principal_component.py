@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.models.vectors import return_vectors, to_matrix, vector_extent
+from hourgrid.models.vectors import to_matrix, varying_vectors, vector_extent
 from hourgrid.session import ship_with_tasks
-from hourgrid.storage.scratch import materialize
+from hourgrid.storage.scratch import materialize, staged
 
 ship_with_tasks(__name__)
 
@@ -32,15 +32,11 @@ def market_principal_component(panel: DataFrame, min_hours: int = 100, tolerance
     Returns are standardised per symbol, and count as 0 in hours without one. Symbols need ``min_hours`` active returns
     that are not all equal. Loadings have unit length and a non-negative sum, and are right to about ``tolerance``.
     """
-    eligible = (F.size("returns") >= min_hours) & (F.array_min("returns") < F.array_max("returns"))
-    vectors = materialize(return_vectors(panel).where(eligible), "vectors")
-    symbols, hours = vector_extent(vectors)
-    factor = _top_eigenvector(partial(_multiply, vectors, hours), len(hours), tolerance) if symbols else np.empty(0)
-
-    exposures = vectors.mapInArrow(
-        partial(_exposures, hours=hours, factor=factor), "symbol STRING, hours BIGINT, exposure DOUBLE"
-    )
-    exposures = materialize(exposures, "exposures")
+    with staged(varying_vectors(panel, min_hours), "vectors") as vectors:
+        symbols, hours = vector_extent(vectors)
+        factor = _top_eigenvector(partial(_multiply, vectors, hours), len(hours), tolerance) if symbols else np.empty(0)
+        project = partial(_exposures, hours=hours, factor=factor)
+        exposures = materialize(vectors.mapInArrow(project, "symbol STRING, hours LONG, exposure DOUBLE"), "exposures")
     # The exposures' squared length is the eigenvalue, and n standardised returns have n - 1 as their sum of squares.
     scale, share = exposures.selectExpr(
         "IF(sum(exposure) < 0, -1, 1) / sqrt(sum(exposure * exposure))", "sum(exposure * exposure) / sum(hours - 1)"

@@ -19,6 +19,11 @@ def return_vectors(panel: DataFrame) -> DataFrame:
     return series.selectExpr("symbol", "points.hour AS hour_numbers", "points.ret_1h AS returns")
 
 
+def varying_vectors(panel: DataFrame, min_hours: int) -> DataFrame:
+    """The :func:`return_vectors` that have at least ``min_hours`` returns, not all of them equal."""
+    return return_vectors(panel).where(f"size(returns) >= {min_hours} AND array_min(returns) < array_max(returns)")
+
+
 def vector_extent(vectors: DataFrame) -> tuple[int, range]:
     """The number of symbols, and the hour numbers that they span."""
     extent = vectors.selectExpr("count(*)", "min(hour_numbers[0])", "max(element_at(hour_numbers, -1))")

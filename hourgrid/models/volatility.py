@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourgrid.functions.time import hour_start
-from hourgrid.models.vectors import return_vectors
+from hourgrid.models.vectors import return_vectors, varying_vectors
 from hourgrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _FIT_FIGURES = ["mean_ret", "omega", "alpha", "beta", "log_likelihood", "long_run_vol", "next_hour_vol", "next_day_vol"]
 _FITS = pa.schema(
-    {"symbol": pa.string(), "as_of": pa.int64(), "hours": pa.int64()} | dict.fromkeys(_FIT_FIGURES, pa.float64())
+    {"symbol": pa.string()}
+    | dict.fromkeys(["as_of", "hours", "limited_hours"], pa.int64())
+    | dict.fromkeys(_FIT_FIGURES, pa.float64())
 )
 
 # The search runs over log(1 - beta), and over the log-odds of alpha's share of 1 - beta. Every point of this box is
 # a stationary model, and the likelihood has no narrow ridge in these coordinates.
 _SEARCH_BOX = np.array([[-8.0, -10.0], [0.0, 10.0]])
-_SEARCH_POINTS = 7
+_FIRST_POINTS = 25
+_ZOOM_POINTS = 7
 _SEARCH_PRECISION = 1e-3
 
 
@@ -54,15 +57,18 @@ def ewma_volatility(panel: DataFrame, decay: float = 0.94) -> DataFrame:
     )
 
 
-def garch_fits(panel: DataFrame, min_hours: int = 100) -> DataFrame:
+def garch_fits(panel: DataFrame, min_hours: int = 100, spike_limit: float = 15.0) -> DataFrame:
     """Fit GARCH(1, 1) to each symbol with at least ``min_hours`` active returns that are not all equal.
 
     With ``e`` a return less ``mean_ret``, the next variance is ``omega + alpha * e**2 + beta * variance``. The fit
     maximises the Gaussian likelihood, with the long-run variance fixed at the sample's. ``next_hour_vol`` and
     ``next_day_vol`` forecast the standard deviation of the return over the 1 and 24 hours after ``as_of``.
+
+    A single bad print would decide the whole fit, so returns are first limited to ``spike_limit`` times the median
+    size of the symbol's non-zero returns. ``limited_hours`` counts those that were beyond it.
     """
-    eligible = (F.size("returns") >= min_hours) & (F.array_min("returns") < F.array_max("returns"))
-    fits = return_vectors(panel).where(eligible).mapInArrow(_fit_batches, from_arrow_schema(_FITS))
+    fit = partial(_fit_batches, spike_limit=spike_limit)
+    fits = varying_vectors(panel, min_hours).mapInArrow(fit, from_arrow_schema(_FITS))
     return fits.withColumn("as_of", hour_start("as_of"))
 
 
@@ -71,46 +77,54 @@ def _smooth(values: np.ndarray, decay: float) -> np.ndarray:
     return pd.Series(values).ewm(alpha=1 - decay, adjust=False).mean().to_numpy()
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_batches(batches: Iterator[pa.RecordBatch], spike_limit: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            {"symbol": symbol.as_py(), "as_of": numbers[-1].as_py(), **_fit(returns.values.to_numpy())}
+            {"symbol": symbol.as_py(), "as_of": numbers[-1].as_py(), **_fit(returns.values.to_numpy(), spike_limit)}
             for symbol, numbers, returns in zip(batch["symbol"], batch["hour_numbers"], batch["returns"])
         ]
         yield pa.RecordBatch.from_pylist(rows, _FITS)
 
 
-def _fit(returns: np.ndarray) -> dict[str, float]:
+def _fit(observed: np.ndarray, spike_limit: float) -> dict[str, float]:
+    limit = spike_limit * np.median(np.abs(observed[observed != 0]))
+    returns = observed.clip(-limit, limit)
     variance = returns.var()
     shocks = (returns - returns.mean()) ** 2 / variance
-
-    # Evaluate a grid, then a finer one around its best point. A grid is not caught by the local maxima that price
-    # spikes cause.
-    low, high = _SEARCH_BOX
-    while (high - low).max() > _SEARCH_PRECISION:
-        points, spacing = np.linspace(low, high, _SEARCH_POINTS, retstep=True)
-        betas, shares = 1 - np.exp(points[:, 0]), 1 / (1 + np.exp(-points[:, 1]))
-        misfits = np.array(list(map(partial(_misfit, shocks, shares), betas)))
-        best = np.unravel_index(misfits.argmin(), misfits.shape)
-        centre = points[best, (0, 1)]
-        low, high = np.clip([centre - 1.5 * spacing, centre + 1.5 * spacing], *_SEARCH_BOX)
-
-    beta, share = betas[best[0]], shares[best[1]]
+    beta, share, misfit = _search(shocks)
     alpha = share * (1 - beta)
     forecasts = variance * (1 + share * _excess(shocks, beta)[-1] * (alpha + beta) ** np.arange(24))
     return {
         "hours": len(returns),
+        "limited_hours": np.count_nonzero(returns != observed),
         "mean_ret": returns.mean(),
         "omega": variance * (1 - alpha - beta),
         "alpha": alpha,
         "beta": beta,
-        "log_likelihood": -(misfits[best] + len(returns) * np.log(2 * np.pi * variance)) / 2,
+        "log_likelihood": -(misfit + len(returns) * np.log(2 * np.pi * variance)) / 2,
         "long_run_vol": np.sqrt(variance),
         "next_hour_vol": np.sqrt(forecasts[0]),
         "next_day_vol": np.sqrt(forecasts.sum()),
     }
 
 
+def _search(shocks: np.ndarray) -> tuple[float, float, float]:
+    """The best beta and share with their misfit, from one grid over the whole box and ever smaller ones.
+
+    Price spikes give the likelihood several maxima and wide plateaus, on which a local method would stop.
+    """
+    (low, high), count = _SEARCH_BOX, _FIRST_POINTS
+    while True:
+        points, spacing = np.linspace(low, high, count, retstep=True)
+        betas, shares = 1 - np.exp(points[:, 0]), 1 / (1 + np.exp(-points[:, 1]))
+        misfits = np.array([_misfit(shocks, shares, beta) for beta in betas])
+        best = np.unravel_index(misfits.argmin(), misfits.shape)
+        if spacing.max() <= _SEARCH_PRECISION:
+            return betas[best[0]], shares[best[1]], misfits[best]
+        centre = points[best, (0, 1)]
+        (low, high), count = np.clip([centre - 1.5 * spacing, centre + 1.5 * spacing], *_SEARCH_BOX), _ZOOM_POINTS
+
+
 def _excess(shocks: np.ndarray, beta: float) -> np.ndarray:
     """Before each hour, and after the last, the smoothed excess of the relative squared shocks over 1."""
     return _smooth(np.concatenate([[0.0], shocks - 1]), beta)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from hourgrid.functions.numeric import positive, relative_change, snap_to_zero, varies
 from hourgrid.functions.windows import earlier, last_hours
+from hourgrid.operators.panel import past_return
 from hourgrid.operators.rolling import Piece, complete, moving_deviations, trailing
 from hourgrid.operators.selection import active_only, active_returns
 
 
-def momentum(panel: DataFrame, hours: int = 24) -> DataFrame:
+def momentum(panel: DataFrame, hours: int = 24, bridge_gaps: bool = False) -> DataFrame:
     """Add ``mom_<hours>h``, the simple return over that many hours. Gaps between the two closes do not matter."""
-    return panel.withColumn(f"mom_{hours}h", relative_change("close", earlier("close", hours)))
+    return past_return(panel, hours, f"mom_{hours}h", bridge_gaps)
 
 
 def average_funding(panel: DataFrame, hours: int = 3, name: str = "avg_funding_8h") -> DataFrame:

@@ -88,14 +88,21 @@ def next_funding_rate(panel: DataFrame) -> DataFrame:
     return panel.withColumn("next_funding_rate", later("funding_rate"))
 
 
-def hourly_return(panel: DataFrame, bridge_gaps: bool = False, name: str = "ret_1h") -> DataFrame:
-    """Add the simple return over the past hour.
+def past_return(panel: DataFrame, hours: int, name: str, bridge_gaps: bool = False) -> DataFrame:
+    """Add the simple return over the past hours.
 
-    It is null next to a missing close. With ``bridge_gaps`` it is instead 0 inside a gap, and the whole move shows in
-    the hour that ends the gap.
+    It is null if either close is missing. With ``bridge_gaps`` the last known close stands in for a missing one, so
+    that an hourly return is 0 inside a gap and the whole move shows in the hour that ends it.
     """
-    known = panel.withColumn("_close", last_known("close") if bridge_gaps else F.col("close"))
-    return known.withColumn(name, relative_change("_close", earlier("_close"))).drop("_close")
+    if not bridge_gaps:
+        return panel.withColumn(name, relative_change("close", earlier("close", hours)))
+    known = panel.withColumn("_close", last_known("close"))
+    return known.withColumn(name, relative_change("_close", earlier("_close", hours))).drop("_close")
+
+
+def hourly_return(panel: DataFrame, bridge_gaps: bool = False, name: str = "ret_1h") -> DataFrame:
+    """Add the :func:`past_return` over one hour."""
+    return past_return(panel, 1, name, bridge_gaps)
 
 
 def forward_return(panel: DataFrame) -> DataFrame:

@@ -80,8 +80,3 @@ def classify_changes(new: DataFrame, old: DataFrame, keys: Sequence[str] = tuple
     same = " AND ".join(f"`{name}` <=> _old.`{name}`" for name in values)
     change = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
     return paired.select(*new.columns, F.expr(change).alias("change"))
-
-
-def apply_changes(old: DataFrame, changed: DataFrame) -> DataFrame:
-    """Upsert by symbol and hour."""
-    return old.join(changed, KEY, "left_anti").unionByName(changed.select(*old.columns)).select(*old.columns)

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from hourgrid.grid import Grid, as_date
+from hourgrid.grid import as_date
 from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
 from hourgrid.operators.panel_checks import validate_ohlc
 from hourgrid.operators.selection import prefilter
@@ -15,12 +16,14 @@ from hourgrid.operators.universe import first_symbols
 from hourgrid.session import concurrently
 from hourgrid.sources.archives import accepted_readings, decode_archives, failed_files
 from hourgrid.sources.market_data import MarketData
-from hourgrid.storage.scratch import materialize
-from hourgrid.storage.snapshots import Snapshot, load_panel, publish_panel, write_metadata
+from hourgrid.storage.scratch import staged
+from hourgrid.storage.snapshots import Recipe, Snapshot, load_panel, publish_panel, write_metadata
 from hourgrid.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+NOTHING_TO_PUBLISH = "No requested symbol has candles, or the panel would end before it starts; nothing was published"
+
 # Findings are stored in full; the log names only so many of them.
 _LOGGED_FINDINGS = 200
 
@@ -36,9 +39,7 @@ def build_from_tables(
         max_symbols: build only the first so many symbols of the universe. One without candles is not replaced.
         grid_options: further fields of :class:`~hourgrid.grid.Grid`.
     """
-    universe = first_symbols(source.universe(), max_symbols)
-    readings = source.readings() if max_symbols is None else prefilter(source.readings(), universe, max_symbols)
-    return build_snapshot(readings, universe, output, end_date, **grid_options)
+    return build_snapshot(source.readings(), source.universe(), output, end_date, max_symbols, **grid_options)
 
 
 def build_from_archives(
@@ -49,12 +50,11 @@ def build_from_archives(
     The arguments are those of :func:`build_from_tables`. Every file is unzipped once.
     """
     end_date = None if end_date is None else as_date(end_date)
-    universe = first_symbols(source.universe(), max_symbols)
-    decoded = materialize(decode_archives(source.archives()).drop("quote_volume"), "decoded")
-    readings = accepted_readings(decoded, record_failed_files(decoded, output))
-    snapshot = build_snapshot(readings, universe, output, end_date, **grid_options)
+    with staged(decode_archives(source.archives()).drop("quote_volume"), "decoded") as decoded:
+        readings = accepted_readings(decoded, record_failed_files(decoded, output))
+        snapshot = build_snapshot(readings, source.universe(), output, end_date, max_symbols, **grid_options)
     if snapshot:
-        try_symbol_table(source, output, universe)
+        try_symbol_table(source, output, max_symbols)
     return snapshot
 
 
@@ -63,26 +63,31 @@ def build_snapshot(
     universe: DataFrame,
     output: str,
     end_date: str | date | None = None,
+    max_symbols: int | None = None,
     fetched_before: datetime | None = None,
     **grid_options,
 ) -> Snapshot | None:
-    """Build the panel from readings, publish it and warn about inconsistent candles."""
-    fetched_before = fetched_before or datetime.now(UTC)
-    grid, no_candles = concurrently(
+    """Build and publish the panel from readings; with ``fetched_before``, from those that had arrived by then."""
+    started, universe = datetime.now(UTC), first_symbols(universe, max_symbols)
+    if fetched_before:
+        readings = readings.where(F.col("fetched_at") < fetched_before)
+    grid, no_symbols = concurrently(
         readings.sparkSession,
         lambda: grid_for(readings, end_date, **grid_options),
         lambda: panel_symbols(readings, universe).isEmpty(),
     )
-    if no_candles or not grid.hours:
-        log.error("No requested symbol has candles, or the panel would end before it starts; nothing was published")
+    if no_symbols or not grid.hours:
+        log.error(NOTHING_TO_PUBLISH)
         return None
-    panel = build_panel(readings, universe, grid, in_symbol_ranges=True)
-    return publish_checked(panel, output, universe, grid, fetched_before=fetched_before, in_symbol_ranges=True)
+    needed = readings if max_symbols is None else prefilter(readings, universe, max_symbols)
+    panel = build_panel(needed, universe, grid, in_symbol_ranges=True)
+    recipe = Recipe(grid, fetched_before or started, max_symbols)
+    return publish_checked(panel, output, universe, recipe, in_symbol_ranges=True)
 
 
-def publish_checked(panel: DataFrame, output: str, universe: DataFrame, grid: Grid, **options) -> Snapshot:
+def publish_checked(panel: DataFrame, output: str, universe: DataFrame, recipe: Recipe, **options) -> Snapshot:
     """Publish a panel, then store and log the symbols with impossible highs or lows. No row is rejected."""
-    snapshot = publish_panel(panel, output, universe, grid, **options)
+    snapshot = publish_panel(panel, output, universe, recipe, **options)
     _record(
         snapshot.companion("ohlc_warnings"),
         validate_ohlc(snapshot.read()).where("NOT (high_ok AND low_ok)"),
@@ -111,10 +116,10 @@ def rebuild_symbol_table(
     return write_metadata(build_symbol_metadata(load_panel(spark, root), specs, universe), root)
 
 
-def try_symbol_table(source: MarketData, output: str, universe: DataFrame) -> None:
+def try_symbol_table(source: MarketData, output: str, max_symbols: int | None = None) -> None:
     """The last step of a build. The panel is already published, so a failure here is logged and not raised."""
     try:
-        rebuild_symbol_table(source.spark, output, source.specs(), universe)
+        rebuild_symbol_table(source.spark, output, source.specs(), first_symbols(source.universe(), max_symbols))
     except Exception:
         log.exception("The symbol table could not be built; the previous one, if any, stays")
 

@@ -11,7 +11,7 @@ from hourgrid.plans.build import record_failed_files
 from hourgrid.schemas import KEY
 from hourgrid.session import concurrently
 from hourgrid.sources.archives import accepted_readings, decode_archives
-from hourgrid.storage.scratch import materialize
+from hourgrid.storage.scratch import materialize, staged
 from hourgrid.storage.table import KeyedTable, Table
 
 
@@ -31,9 +31,9 @@ def merge_delivery(archives: DataFrame, output: str) -> DataFrame:
         delivery does not have it.
     """
     table = candle_table(archives.sparkSession, output)
-    decoded = materialize(decode_archives(archives, [CANDLES]), "decoded")
-    delivery = clean_candles(accepted_readings(decoded, record_failed_files(decoded, output)))
-    decided = materialize(classify_changes(delivery, table.matching(decoded.select(*KEY).distinct())), "delivery")
+    with staged(decode_archives(archives, [CANDLES]), "decoded") as decoded:
+        delivery = clean_candles(accepted_readings(decoded, record_failed_files(decoded, output)))
+        decided = materialize(classify_changes(delivery, table.matching(decoded.select(*KEY).distinct())), "delivery")
     table.upsert(decided.where("change != 'unchanged'").drop("change"))
     merged = table.read().join(decided.select(*KEY, F.col("change").alias("action")), KEY, "left")
     return merged.fillna({"action": "kept"})
@@ -41,11 +41,11 @@ def merge_delivery(archives: DataFrame, output: str) -> DataFrame:
 
 def repair_and_quarantine(candles: DataFrame, output: str) -> DataFrame:
     """Store sound and repaired candles in one table and quarantined ones in another; return the rows of both."""
-    decided = materialize(repair_candles(candles), "repairs")
-    quarantined = F.col("action") == "quarantined"
-    usable, set_aside = concurrently(
-        candles.sparkSession,
-        lambda: Table(candles.sparkSession, f"{output}/repaired_candles").replace(decided.where(~quarantined)),
-        lambda: Table(candles.sparkSession, f"{output}/quarantined_candles").replace(decided.where(quarantined)),
-    )
+    spark, quarantined = candles.sparkSession, F.col("action") == "quarantined"
+    with staged(repair_candles(candles), "repairs") as decided:
+        usable, set_aside = concurrently(
+            spark,
+            lambda: Table(spark, f"{output}/repaired_candles").replace(decided.where(~quarantined)),
+            lambda: Table(spark, f"{output}/quarantined_candles").replace(decided.where(quarantined)),
+        )
     return usable.unionByName(set_aside)

@@ -16,11 +16,11 @@ from hourgrid.operators.hourly import LINE_ORDER, usable
 from hourgrid.operators.panel import build_panel, grid_for
 from hourgrid.operators.selection import prefilter
 from hourgrid.operators.universe import first_symbols
-from hourgrid.plans.build import publish_checked
+from hourgrid.plans.build import NOTHING_TO_PUBLISH, publish_checked
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.files import Location, write_parquet
 from hourgrid.storage.scratch import materialize
-from hourgrid.storage.snapshots import BUILD_VERSION, Snapshot
+from hourgrid.storage.snapshots import BUILD_VERSION, Recipe, Snapshot
 from hourgrid.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,8 @@ class ResumableBuild:
     A stored symbol is reused if this code version wrote it, from the same lines and for the same grid, if all its
     rows can be read and match their checksums, and if it has any open price. All other symbols are built again.
     Each wave scans the input but shuffles only its own symbols, so more waves lose less work and read more.
+
+    Creating the object checks the cache and fixes the ``plan``; :meth:`run` carries it out.
     """
 
     def __init__(
@@ -46,14 +48,16 @@ class ResumableBuild:
         version: str = BUILD_VERSION,
         **grid_options,
     ):
+        if waves < 1:
+            raise ValueError(f"A build needs at least one wave, got {waves}")
+        started = datetime.now(UTC)
         self.spark = source.spark
         self.output = output
-        self.version = version
         self.cache = Table(self.spark, f"{output}/cache")
-        self.started = datetime.now(UTC)
         self.readings = source.readings()
         self.universe = first_symbols(source.universe(), max_symbols)
         self.grid = grid_for(self.readings, end_date, **grid_options)
+        self.recipe = Recipe(self.grid, started, max_symbols, version)
 
         self._wave = F.pmod(F.xxhash64("symbol"), F.lit(waves))
         self.plan = materialize(self._plan(), "build-plan")
@@ -67,7 +71,7 @@ class ResumableBuild:
     def run(self) -> Snapshot | None:
         """Store all pending waves, then publish. Nothing is written if no symbol has candles."""
         if not self.symbol_count or not self.grid.hours:
-            log.error("No requested symbol has candles, or the panel would end before it starts; nothing was published")
+            log.error(NOTHING_TO_PUBLISH)
             return None
         log.info("Reusing %d of %d symbols", self.reused_count, self.symbol_count)
         while self.pending_waves:
@@ -76,9 +80,7 @@ class ResumableBuild:
         earlier = [folder for folder in self._folders() if folder not in self._new_folders]
         panel = self._read(earlier).join(reused, reused.columns, "left_semi").unionByName(self._read(self._new_folders))
         expected = self.symbol_count * self.grid.hours
-        return publish_checked(
-            panel, self.output, self.universe, self.grid, fetched_before=self.started, expected_rows=expected
-        )
+        return publish_checked(panel, self.output, self.universe, self.recipe, expected_rows=expected)
 
     def store_next_wave(self) -> str:
         """Build one pending wave, commit it to the cache and return its folder."""
@@ -88,7 +90,7 @@ class ResumableBuild:
         rows = build_panel(readings, symbols, self.grid).join(symbols, "symbol")
         rows = rows.withColumns({"checksum": row_hash(schemas.PANEL.names), "write_id": F.lit(basename(folder))})
         write_parquet(schemas.conform(rows, _CACHED), folder)
-        self.cache.commit([*self._folders(), folder], _CACHED, {"version": self.version})
+        self.cache.commit([*self._folders(), folder], _CACHED, {"version": self.recipe.build_version})
         self._new_folders.append(folder)
         del self.pending_waves[0]
         return folder
@@ -122,7 +124,7 @@ class ResumableBuild:
 
     def _folders(self) -> list[str]:
         """The stored waves. Those of another code version are left out, and the next commit discards them."""
-        if not self.cache.exists() or (stored := self.cache.current()).notes["version"] != self.version:
+        if not self.cache.exists() or (stored := self.cache.current()).notes["version"] != self.recipe.build_version:
             return []
         return [folder for folder in stored.folders if Location(self.spark, folder).exists()]
 

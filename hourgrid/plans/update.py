@@ -1,4 +1,4 @@
-"""Bringing a published panel up to date. Both jobs publish what a full build would, and leave the old snapshot."""
+"""Bringing a published panel up to date. Both jobs keep its options and symbol cap, and leave it readable."""
 
 from dataclasses import replace
 from datetime import date, timedelta
@@ -6,54 +6,57 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourgrid import schemas
 from hourgrid.feeds import PANEL_INPUTS
 from hourgrid.grid import EPOCH, HOUR, Grid, Instant, as_date, as_instant
 from hourgrid.operators.hourly import LINE_ORDER, align_feeds
 from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
-from hourgrid.operators.restatement import apply_changes, classify_changes, restate, restatement_plan
+from hourgrid.operators.restatement import classify_changes, restate, restatement_plan
 from hourgrid.operators.selection import filter_time, prefilter, union_all
 from hourgrid.operators.symbols import activity
-from hourgrid.operators.universe import distinct_symbols
+from hourgrid.operators.universe import distinct_symbols, first_symbols
 from hourgrid.plans.build import publish_checked
+from hourgrid.schemas import KEY, PANEL, empty
 from hourgrid.sources.market_data import MarketData
-from hourgrid.storage.scratch import materialize
-from hourgrid.storage.snapshots import BUILD_VERSION, Snapshot, find_snapshot
+from hourgrid.storage.scratch import materialize, staged
+from hourgrid.storage.snapshots import BUILD_VERSION, Recipe, find_snapshot
 
 
 def extend_panel(source: MarketData, output: str, end_date: str | date | None = None) -> DataFrame:
     """Move the latest snapshot to a later end date, by default that of the latest candle.
 
     Only lines after the old last hour are aligned, and the whole history only of symbols that the snapshot lacks.
-    Lines that arrived late for earlier hours are left to :func:`refresh_panel`.
+    Late lines for earlier hours, and symbols that have left the universe, are left to :func:`refresh_panel`.
 
     Returns:
         The rows that were ``inserted`` or ``updated``, as told by ``change``. Old rows change too: the former last
         hour gains its look-ahead columns, and a new trade makes the idle hours before it active. If there are no
         such rows, nothing is published.
     """
-    universe, readings = source.universe(), source.readings()
-    snapshot = _snapshot_to_update(source.spark, output)
-    old = snapshot.read() if snapshot else schemas.empty(source.spark, schemas.PANEL)
-    old_grid = snapshot.grid if snapshot else Grid.empty()
+    old, old_recipe = _published(source.spark, output)
+    universe, readings = first_symbols(source.universe(), old_recipe.max_symbols), source.readings()
+    old_grid = old_recipe.grid
     grid = replace(old_grid, end_date=grid_for(readings, end_date).end_date)
     if grid.hours < old_grid.hours:
         raise ValueError(f"The panel already ends on {old_grid.end_date}, after {grid.end_date}")
 
     stored = activity(old).withColumn("is_new", F.lit(False))
     symbols = stored.join(panel_symbols(readings, universe), "symbol", "full").fillna({"is_new": True})
-    symbols = materialize(symbols, "symbols")
-    unseen = source.readings(since=old_grid.last_hour + HOUR)
-    news = materialize(_news(unseen, filter_time(readings, end=old_grid.last_hour), symbols.where("is_new")), "news")
-    plan = materialize(restatement_plan(symbols, news, old_grid, grid), "restatement")
-
-    # The hours that the snapshot covers have no news, so its own rows serve as their observations.
-    tail = _affected_tail(old, old_grid, plan)
-    restated = restate(plan, tail, union_all(news, tail.select(*schemas.KEY, *PANEL_INPUTS, "data_quality")), grid)
-    changes = materialize(classify_changes(restated, tail).where("change != 'unchanged'"), "changes")
+    unseen, past = source.readings(since=old_grid.last_hour + HOUR), filter_time(readings, end=old_grid.last_hour)
+    with (
+        staged(symbols, "symbols") as symbols,
+        staged(_news(unseen, past, symbols.where("is_new")), "news") as news,
+        staged(restatement_plan(symbols, news, old_grid, grid), "restatement") as plan,
+    ):
+        # The hours that the snapshot covers have no news, so its own rows serve as their observations.
+        tail = _affected_tail(old, old_grid, plan)
+        restated = restate(plan, tail, union_all(news, tail.select(*KEY, *PANEL_INPUTS, "data_quality")), grid)
+        changes = materialize(classify_changes(restated, tail).where("change != 'unchanged'"), "changes")
+
     if not changes.isEmpty():
-        fetched_before = snapshot.fetched_before if snapshot else None
-        publish_checked(apply_changes(old, changes), output, universe, grid, fetched_before=fetched_before)
+        # Few rows are replaced. Stored apart, their keys can be removed without shuffling the old panel.
+        with staged(changes.where("change = 'updated'").select(*KEY), "replaced") as replaced:
+            extended = old.join(replaced, KEY, "left_anti").unionByName(changes.drop("change"))
+            publish_checked(extended, output, universe, replace(old_recipe, grid=grid))
     return changes
 
 
@@ -70,13 +73,12 @@ def refresh_panel(
         Per symbol of the refreshed panel, its ``action`` (``added``, ``rebuilt`` or ``reused``), its distinct
         ``late_lines``, its ``row_count`` and its ``changed_rows``. If all are reused, nothing is published.
     """
-    universe, readings = source.universe(), source.readings()
-    snapshot = _snapshot_to_update(source.spark, output)
-    grid = snapshot.grid if snapshot else grid_for(readings, end_date)
+    old, recipe = _published(source.spark, output)
+    universe, readings = first_symbols(source.universe(), recipe.max_symbols), source.readings()
+    grid = recipe.grid if recipe.grid.hours else grid_for(readings, end_date)
     if end_date and as_date(end_date) != grid.end_date:
         raise ValueError(f"The panel ends on {grid.end_date}; extend it to change that")
-    old = snapshot.read() if snapshot else schemas.empty(source.spark, schemas.PANEL)
-    late_from = as_instant(late_from or (snapshot.fetched_before if snapshot else EPOCH))
+    late_from = as_instant(late_from or recipe.fetched_before)
 
     wanted = panel_symbols(readings, universe).where(F.lit(grid.hours > 0))
     plan = materialize(_refresh_plan(wanted, old, readings.where(F.col("fetched_at") >= late_from)), "refresh-plan")
@@ -84,10 +86,11 @@ def refresh_panel(
     stale = plan.where("action IN ('added', 'rebuilt')").select("symbol")
     refreshed = old
     if outdated:
-        rebuilt = materialize(build_panel(prefilter(readings, stale, outdated), stale, grid), "rebuilt")
-        reused = old.join(plan.where("action = 'reused'"), "symbol", "left_semi")
         seen = late_from if last_fetch is None else EPOCH + timedelta(microseconds=last_fetch + 1)
-        refreshed = publish_checked(reused.unionByName(rebuilt), output, universe, grid, fetched_before=seen).read()
+        recipe = replace(recipe, grid=grid, fetched_before=seen)
+        reused = old.join(plan.where("action = 'reused'"), "symbol", "left_semi")
+        with staged(build_panel(prefilter(readings, stale, outdated), stale, grid), "rebuilt") as rebuilt:
+            refreshed = publish_checked(reused.unionByName(rebuilt), output, universe, recipe).read()
 
     changes = classify_changes(prefilter(refreshed, stale, outdated), prefilter(old, stale, outdated))
     changed = changes.where("change != 'unchanged'").groupBy("symbol").agg(F.count("*").alias("changed_rows"))
@@ -96,11 +99,14 @@ def refresh_panel(
     return report.select("symbol", "action", "late_lines", "row_count", "changed_rows").fillna(0)
 
 
-def _snapshot_to_update(spark: SparkSession, output: str) -> Snapshot | None:
+def _published(spark: SparkSession, output: str) -> tuple[DataFrame, Recipe]:
+    """The rows and the recipe of the latest snapshot; without one, an empty panel that has seen no line."""
     snapshot = find_snapshot(spark, output)
-    if snapshot and snapshot.build_version != BUILD_VERSION:
-        raise ValueError(f"Rows built by version {snapshot.build_version} cannot be reused; run a full build")
-    return snapshot
+    if snapshot is None:
+        return empty(spark, PANEL), Recipe(Grid.empty(), fetched_before=EPOCH)
+    if snapshot.recipe.build_version != BUILD_VERSION:
+        raise ValueError(f"Rows built by version {snapshot.recipe.build_version} cannot be reused; run a full build")
+    return snapshot.read(), snapshot.recipe
 
 
 def _news(unseen: DataFrame, past: DataFrame, newcomers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hourgrid.operators.panel import build_panel
 from hourgrid.operators.panel_checks import fingerprint_differences, fingerprints
+from hourgrid.operators.universe import first_symbols
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.snapshots import Snapshot
 
@@ -20,7 +21,8 @@ def stored_fingerprints(snapshot: Snapshot) -> DataFrame:
 
 def verify_snapshot(snapshot: Snapshot, source: MarketData) -> DataFrame:
     """Rebuild the panel without writing it; store and return the symbols and months in which it differs."""
-    rebuilt = fingerprints(build_panel(source.readings(), source.universe(), snapshot.grid))
+    universe = first_symbols(source.universe(), snapshot.recipe.max_symbols)
+    rebuilt = fingerprints(build_panel(source.readings(), universe, snapshot.recipe.grid))
     differences = fingerprint_differences(stored_fingerprints(snapshot), rebuilt)
     differences = snapshot.companion("differences").replace(differences)
     if count := differences.count():

@@ -63,7 +63,7 @@ def refresh_late_files(spark: SparkSession, folder: str, days: int = 2) -> DataF
     readings = data.readings()
     end_date = grid_for(readings).end_date
     late_from = as_instant(end_date + timedelta(days=days))
-    build_snapshot(readings.where(F.col("fetched_at") < late_from), data.universe(), output, end_date, late_from)
+    build_snapshot(readings, data.universe(), output, end_date, fetched_before=late_from)
     return refresh_panel(data, output, late_from, end_date)
 
 

@@ -70,7 +70,7 @@ def validate_ohlc(spark: SparkSession, folder: str) -> DataFrame:
 def panel_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the panel and audit its files per symbol: grid hours, active span and negative amounts."""
     snapshot = build_from_tables(MarketData(spark, folder), scratch_folder(spark, "panel"))
-    panel, grid = (snapshot.read(), snapshot.grid) if snapshot else (empty(spark, PANEL), Grid.empty())
+    panel, grid = (snapshot.read(), snapshot.recipe.grid) if snapshot else (empty(spark, PANEL), Grid.empty())
     return panel_checks.panel_integrity(panel, grid)
 
 

@@ -1,5 +1,5 @@
 """Where results are kept: versioned Parquet tables, dated panel snapshots, CSV exports and scratch space.
 
 Every write goes to a fresh folder and becomes visible through one small commit record, so a reader never sees half
-of a write and a lost executor or stopped job never damages what was there. Nothing in this package deletes files.
+of a write and a lost executor or stopped job never damages what was there. Stored results are never deleted.
 """

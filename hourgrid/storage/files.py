@@ -48,6 +48,9 @@ class Location:
         """Bytes stored in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def read_json(self) -> dict:
         stream = self._system.open(self._path)
         try:

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourgrid.storage.files import write_parquet
+from hourgrid.storage.files import Location, write_parquet
 
 
 @cache
@@ -34,6 +36,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table survives the loss of executors, as a checkpoint does. Beyond that, each pass reads only the
     columns it needs, and Spark knows the true size when it chooses how to join.
     """
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` rows for the length of a block, then remove the folder that was made for them."""
     folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, folder)
+    finally:
+        Location(rows.sparkSession, folder).remove()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     write_parquet(rows, folder, options={"compression": "snappy"})
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

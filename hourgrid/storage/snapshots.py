@@ -42,21 +42,37 @@ _UPPER_CASE_KEYS = ("build_version", "snapshot_date_time", "data_range")
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One published panel. It stays readable when newer ones are published.
+class Recipe:
+    """How a snapshot was built. It is stored with the snapshot, so that updates and checks follow the same rules.
 
     Attributes:
-        folder: where its Parquet files lie.
         grid: the hours that it covers.
         fetched_before: it reflects all feed lines that arrived before this time.
-        build_version: the version of the rules that built it.
+        max_symbols: the cap on its universe.
+        build_version: the version of the code that built it.
     """
 
-    spark: SparkSession
-    folder: str
     grid: Grid
     fetched_before: datetime
-    build_version: str
+    max_symbols: int | None = None
+    build_version: str = BUILD_VERSION
+
+    def to_json(self) -> dict:
+        return vars(self) | {"grid": self.grid.to_json(), "fetched_before": self.fetched_before.isoformat()}
+
+    @classmethod
+    def from_json(cls, stored: dict) -> Recipe:
+        parsed = {"grid": Grid.from_json(stored["grid"]), "fetched_before": as_instant(stored["fetched_before"])}
+        return cls(**stored | parsed)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One published panel, whose Parquet files lie in ``folder``. It stays readable when newer ones are published."""
+
+    spark: SparkSession
+    folder: str
+    recipe: Recipe
 
     def read(
         self, start: Instant | None = None, end: Instant | None = None, symbols: Sequence[str] | None = None
@@ -87,55 +103,33 @@ def publish_panel(
     panel: DataFrame,
     root: str,
     universe: DataFrame,
-    grid: Grid,
+    recipe: Recipe,
     *,
     now: datetime | None = None,
-    fetched_before: datetime | None = None,
     in_symbol_ranges: bool = False,
     expected_rows: int | None = None,
 ) -> Snapshot:
     """Write a snapshot named after the run's UTC date, then its manifest, and only then make it visible.
 
-    Within each year the files, and the rows in them, are ordered by symbol and time.
-
     Args:
         universe: the symbols asked for, which the manifest counts and hashes even if some have no rows.
         now: the time of the run.
-        fetched_before: the arrival time from which on feed lines may be missing; by default the time of the run.
         in_symbol_ranges: the panel is already range-partitioned by symbol, which saves a shuffle.
         expected_rows: refuse to publish any other number of rows.
     """
     spark = panel.sparkSession
     now = as_instant(now or datetime.now(UTC))
     table = Table(spark, f"{root}/panel_{now:%Y%m%d}")
-    snapshot = Snapshot(spark, table.new_folder(), grid, fetched_before or now, BUILD_VERSION)
-
-    def write() -> int:
-        rows = schemas.conform(panel if in_symbol_ranges else panel.repartitionByRange("symbol"), schemas.PANEL)
-        rows = rows.withColumn("year", F.year(utc_day())).sortWithinPartitions("year", *schemas.KEY)
-        write_parquet(rows, snapshot.folder, "year")
-        return snapshot.read().count()
-
-    row_count, (symbol_count, universe_hash) = concurrently(spark, write, lambda: universe_identity(universe))
-    if expected_rows not in (None, row_count):
-        raise RuntimeError(f"Wrote {row_count} panel rows instead of {expected_rows}; nothing was published")
-    manifest = {
-        "build_version": BUILD_VERSION,
-        "snapshot_date_time": now.isoformat(),
-        "data_range": f"{grid.start_date} → {grid.end_date}",
-        "cutoff": grid.end_date.isoformat(),
-        "symbols": symbol_count,
-        "universe_hash": universe_hash,
-        "rows": row_count,
-        "size_mb": round(Location(spark, snapshot.folder).size() / 2**20, 1),
-        "fields": schemas.PANEL.names,
-        "loader_version": LOADER_VERSION,
-    }
-    spelled = {_manifest_key(name): value for name, value in manifest.items()}
-    Location(spark, snapshot.manifest_path).create_json(spelled)
-    notes = {"grid": grid.to_json(), "fetched_before": snapshot.fetched_before.isoformat(), "version": BUILD_VERSION}
-    table.commit([snapshot.folder], schemas.PANEL, notes)
-    log.info("Published %d rows (%s MB) at %s", row_count, manifest["size_mb"], snapshot.folder)
+    snapshot = Snapshot(spark, table.new_folder(), recipe)
+
+    ranged = panel if in_symbol_ranges else panel.repartitionByRange("symbol")
+    _, identity = concurrently(spark, lambda: _write_panel(ranged, snapshot), lambda: universe_identity(universe))
+    manifest = _build_manifest(snapshot, *identity, now)
+    if expected_rows not in (None, manifest["rows"]):
+        raise RuntimeError(f"Wrote {manifest['rows']} panel rows instead of {expected_rows}; nothing was published")
+    Location(spark, snapshot.manifest_path).create_json(manifest)
+    table.commit([snapshot.folder], schemas.PANEL, recipe.to_json())
+    log.info("Published %d rows (%s MB) at %s", manifest["rows"], manifest["size_mb"], snapshot.folder)
     return snapshot
 
 
@@ -145,8 +139,7 @@ def find_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
         table = Table(spark, f"{root}/{name}")
         if _SNAPSHOT_NAME.fullmatch(name) and table.exists():
             version = table.current()
-            grid, fetched_before = Grid.from_json(version.notes["grid"]), as_instant(version.notes["fetched_before"])
-            return Snapshot(spark, version.folders[0], grid, fetched_before, version.notes["version"])
+            return Snapshot(spark, version.folders[0], Recipe.from_json(version.notes))
     return None
 
 
@@ -154,8 +147,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> Snapshot:
     snapshot = find_snapshot(spark, root)
     if snapshot is None:
         raise FileNotFoundError(f"No panel snapshot has been published in {root}; run a build first")
-    if snapshot.build_version != BUILD_VERSION:
-        log.warning("The latest snapshot was built by version %s, not %s", snapshot.build_version, BUILD_VERSION)
+    if snapshot.recipe.build_version != BUILD_VERSION:
+        log.warning("The latest snapshot was built by version %s, not %s", snapshot.recipe.build_version, BUILD_VERSION)
     return snapshot
 
 
@@ -187,5 +180,29 @@ def load_metadata(spark: SparkSession, root: str) -> DataFrame:
     return stored.read()
 
 
+def _write_panel(ranged: DataFrame, snapshot: Snapshot) -> None:
+    """Within each year the files, and the rows in them, are ordered by symbol and time."""
+    rows = schemas.conform(ranged, schemas.PANEL).withColumn("year", F.year(utc_day()))
+    write_parquet(rows.sortWithinPartitions("year", *schemas.KEY), snapshot.folder, "year")
+
+
+def _build_manifest(snapshot: Snapshot, symbols: int, universe_hash: str, now: datetime) -> dict:
+    """Describe a snapshot by what its files really hold."""
+    grid = snapshot.recipe.grid
+    fields = {
+        "build_version": snapshot.recipe.build_version,
+        "snapshot_date_time": now.isoformat(),
+        "data_range": f"{grid.start_date} → {grid.end_date}",
+        "cutoff": grid.end_date.isoformat(),
+        "symbols": symbols,
+        "universe_hash": universe_hash,
+        "rows": snapshot.read().count(),
+        "size_mb": round(Location(snapshot.spark, snapshot.folder).size() / 2**20, 1),
+        "fields": schemas.PANEL.names,
+        "loader_version": LOADER_VERSION,
+    }
+    return {_manifest_key(name): value for name, value in fields.items()}
+
+
 def _manifest_key(name: str) -> str:
     return name.upper() if name in _UPPER_CASE_KEYS else name

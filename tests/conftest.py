@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hourgrid import get_session
-from tests.market import write_market
+from hourgrid.queries.definitions import all_queries
+from tests.market import write_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,28 @@ def odd_data(tmp_path_factory):
     return write_market(tmp_path_factory.mktemp("odd_market"))
 
 
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("no_data"))
+
+
 @pytest.fixture(params=["small_data", "odd_data"])
 def any_data(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def query_result(request, spark):
+    """The result for each ``name`` and ``data`` of the module's tests. Small queries mostly wait, so several run."""
+    queries, pool = all_queries(), ThreadPoolExecutor(4)
+
+    def run(name: str, folder: str):
+        return queries[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    running = {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    yield lambda name, data: running.pop((name, data)).result()
+    pool.shutdown(cancel_futures=True)

@@ -7,6 +7,7 @@ import pytest
 from hourgrid import load_metadata, load_panel
 from hourgrid.cli import main
 from hourgrid.feeds import FUNDING
+from hourgrid.storage.table import Table
 from tests.market import candle, line, write_tables
 from tests.support import values
 
@@ -35,6 +36,12 @@ def test_build_update_verify_and_export(spark, raw, tmp_path, capsys):
     assert len(file.read_text().splitlines()) == 4
 
 
+def test_merge_and_repair(spark, raw, tmp_path):
+    data = str(tmp_path / "data")
+    assert [main(["repair", data]), main(["merge", raw, data]), main(["repair", data])] == [1, 0, 0]
+    assert Table(spark, f"{data}/repaired_candles").read().count() == 80
+
+
 def test_streams_and_queries(spark, raw, tmp_path):
     assert main(["stream", "sessions", raw, str(tmp_path / "stream")]) == 0
     assert (tmp_path / "stream" / "sessions").exists()

@@ -3,7 +3,6 @@
 import pytest
 
 from hourgrid.queries.definitions import all_queries
-from tests.market import write_tables
 
 FIXED_ROWS = {
     "factor_rank_correlation": 9,
@@ -14,11 +13,7 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def no_data(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("no_data"))
-
-
+@pytest.mark.parametrize("data", ["no_data"])
 @pytest.mark.parametrize("name", sorted(all_queries()))
-def test_query_on_empty_tables(spark, no_data, name):
-    assert len(all_queries()[name](spark, no_data).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_on_empty_tables(query_result, name, data):
+    assert query_result(name, data).num_rows == FIXED_ROWS.get(name, 0)

@@ -64,6 +64,14 @@ def test_a_capped_build_skips_a_symbol_without_candles_and_warns_of_violations(m
     assert values(snapshot.companion("ohlc_warnings").read(), "symbol") == ["B"]
 
 
+def test_a_capped_build_ends_with_the_latest_candle_of_any_symbol_and_stays_capped(spark, market, output):
+    source = market("A B", klines=[candle("A", 0), candle("B", 30)])
+    assert build_from_tables(source, output, max_symbols=1).read().count() == 47
+    assert set(values(extend_panel(source, output, "2022-01-03"), "symbol")) == {"A"}
+    assert values(refresh_panel(source, output), "action") == ["reused"]
+    assert verify_snapshot(latest_snapshot(spark, output), source).isEmpty()
+
+
 @pytest.mark.parametrize("end_date", ["2022-02-30", "soon", "", 20220105])
 def test_an_end_date_that_is_no_date_is_refused(market, output, end_date):
     for build in (build_from_tables, build_from_archives):
@@ -180,11 +188,9 @@ def test_refreshing_equals_building_and_is_idempotent(spark, market, output):
     assert latest_snapshot(spark, output) == refreshed
 
 
-def test_a_snapshot_of_other_rules_is_loaded_with_a_warning_but_never_updated(market, output, monkeypatch, caplog):
+def test_a_snapshot_of_other_rules_is_loaded_with_a_warning_but_never_updated(market, output, caplog):
     source = market("A", klines=[candle("A", 0)])
-    with monkeypatch.context() as patch:
-        patch.setattr("hourgrid.storage.snapshots.BUILD_VERSION", "0.9")
-        build_from_tables(source, output)
+    resume.ResumableBuild(source, output, version="0.9").run()
     assert load_panel(source.spark, output).count() == 23
     assert "built by version 0.9" in caplog.text
     for update in (extend_panel, refresh_panel):

@@ -223,12 +223,22 @@ def test_garch_recovers_a_simulated_model_and_beats_a_constant_variance_on_later
     assert (fit["next_hour_vol"] ** 2, fit["next_day_vol"] ** 2) == approx((ahead[0], sum(ahead)))
 
 
+def test_one_bad_print_hardly_moves_the_garch_forecast(spark):
+    clean = np.random.default_rng(10).normal(0, 0.01, 3000)
+    spiked = np.concatenate([clean[:1000], [9.0, -0.9], clean[1000:]])
+    fits = volatility.garch_fits(panel_of(spark, {"CLEAN": clean, "SPIKED": spiked}))
+    assert values(fits, "limited_hours") == [0, 2]
+    assert values(fits, "next_day_vol") == approx([0.01 * 24**0.5] * 2, rel=0.1)
+
+
 def test_garch_fits_are_stationary_and_as_good_as_a_plain_search(spark, any_data):
     active = to_pandas(run_sql("build_hourly_panel", any_data)).query("is_active").sort_values("timestamp")
     fits = records(models.volatility_model_fit(spark, any_data))
     assert len(fits) > 5
     for fit in fits:
-        shocks = active.ret_1h[active.symbol == fit["symbol"]].dropna().to_numpy() - fit["mean_ret"]
+        returns = active.ret_1h[active.symbol == fit["symbol"]].dropna()
+        limit = 15 * returns[returns != 0].abs().median()
+        shocks = returns.clip(-limit, limit).to_numpy() - fit["mean_ret"]
         tried = [
             log_likelihood(shocks, garch_variances(shocks, shocks.var() * (1 - alpha - beta), alpha, beta)[:-1])
             for alpha in (0, 0.02, 0.05, 0.1, 0.2, 0.4)

@@ -5,11 +5,10 @@ import pytest
 from hourgrid.queries.definitions import all_queries, sql_files
 from tests.support import assert_same_rows, run_sql
 
-QUERIES = all_queries()
 
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_files().keys()))
-def test_query_matches_its_definition(spark, any_data, name):
-    expected = run_sql(name, any_data)
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+@pytest.mark.parametrize("name", sorted(all_queries().keys() & sql_files().keys()))
+def test_query_matches_its_definition(request, query_result, name, data):
+    expected = run_sql(name, request.getfixturevalue(data))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, any_data), expected, tolerance=1e-9)
+    assert_same_rows(query_result(name, data), expected, tolerance=1e-9)

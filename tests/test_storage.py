@@ -16,13 +16,14 @@ from hourgrid.operators.panel import build_panel
 from hourgrid.session import concurrently
 from hourgrid.storage.csv_export import export_csv, read_csv_export
 from hourgrid.storage.files import Location, write_parquet
-from hourgrid.storage.scratch import scratch_folder
-from hourgrid.storage.snapshots import latest_snapshot, publish_panel
+from hourgrid.storage.scratch import scratch_folder, staged
+from hourgrid.storage.snapshots import Recipe, latest_snapshot, publish_panel
 from hourgrid.storage.table import KeyedTable, Table
 from tests.market import candle, write_tables
 from tests.support import assert_same_rows, at, records, setting, values
 
 GRID = Grid(date(2023, 1, 2))
+RECIPE = Recipe(GRID, fetched_before=at(1e-6), max_symbols=8)
 
 
 def failing(rows, column):
@@ -38,7 +39,7 @@ def publish(spark, tmp_path_factory):
     panel = build_panel(data.readings(), data.universe(), GRID)
 
     def run(root, day, change=lambda rows: rows):
-        return publish_panel(change(panel), str(root), data.universe(), GRID, now=datetime(2024, 5, day, tzinfo=UTC))
+        return publish_panel(change(panel), str(root), data.universe(), RECIPE, now=datetime(2024, 5, day, tzinfo=UTC))
 
     return run
 
@@ -113,7 +114,7 @@ def test_the_latest_finished_snapshot_is_loaded(spark, tmp_path, publish):
     panels = (replaced.read(), load_panel(spark, str(tmp_path)), earlier.read())
     found = [set(values(panel, "symbol")) for panel in panels]
     assert found == [{"A"}, {"B"}, {"C"}]
-    assert latest_snapshot(spark, str(tmp_path)).grid == GRID
+    assert latest_snapshot(spark, str(tmp_path)).recipe == RECIPE
     assert Table(spark, str(tmp_path / "panel_20240502")).unused_folders() == [replaced.folder, replaced.manifest_path]
 
 
@@ -153,6 +154,14 @@ def test_csv_keeps_every_value_and_a_rerun_replaces_the_export(spark, tmp_path):
     assert {row["time"] for row in plain} == {"", "2022-01-01T00:00:00.007Z", "2100-12-25T08:00:00.000Z"}
 
 
+def test_staged_rows_are_removed_even_after_a_failure(spark):
+    with pytest.raises(KeyError), staged(spark.range(3), "numbers") as rows:
+        file = Location(spark, rows.inputFiles()[0])
+        assert file.exists()
+        raise KeyError
+    assert not file.exists()
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
