@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import CANDLES, FUNDING, MARK_PRICE, OPEN_INTEREST, SIDE_COLUMNS
+from hourgrid.functions.bitmaps import distinct_in_word, word
 from hourgrid.functions.time import hour_number, month_label, utc_month
 from hourgrid.functions.windows import earlier, history, so_far
 from hourgrid.grid import Grid
@@ -23,54 +24,58 @@ _FEED_FLAGS = {
 }
 
 
-def integrity_report(readings: DataFrame, block_lines: int = 100_000) -> DataFrame:
+def integrity_report(readings: DataFrame, block_lines: int = 4096) -> DataFrame:
     """Per feed and symbol, count repeated, unusable, duplicate-time, out-of-order, missing and negative lines.
 
     The value judged is a candle's volume or a side feed's only value; negative funding is legal. Order is checked in
     blocks of ``block_lines`` line numbers, and then between the blocks' ends, so that a huge file is spread out too.
     """
-    file = ["feed", "symbol", "path"]
-    value = F.coalesce(*(name for name in ("volume", *SIDE_COLUMNS) if name in readings.columns))
-    lines = readings.groupBy(*file, "line_no").agg(
-        F.max("time").alias("time"), F.max(value).alias("value"), F.count("*").alias("copies")
-    )
+    blocks = _line_blocks(readings, block_lines)
+    in_file = Window.partitionBy("feed", "symbol", "path").orderBy("block")
+    at_seam = F.col("first_time") < F.expr("lag(last_time) IGNORE NULLS").over(in_file)
+    blocks = blocks.withColumn("out_of_order", F.col("out_of_order") + F.when(at_seam, 1).otherwise(0))
 
-    in_block = Window.partitionBy(*file, "block").orderBy("line_no")
-    lines = lines.withColumn("block", F.expr(f"line_no DIV {block_lines}"))
-    lines = lines.withColumn("previous_time", F.expr("lag(time) IGNORE NULLS").over(in_block))
-    counts = {
-        "line_count": "count(*)",
-        "repeated_rows": "sum(copies - 1)",
-        "unusable_lines": "count_if(time IS NULL)",
-        "out_of_order": "count_if(time < previous_time)",
-        "missing_values": "count_if(time IS NOT NULL AND value IS NULL)",
-        "negative_values": f"count_if(time IS NOT NULL AND value < 0 AND feed != '{FUNDING.name}')",
-    }
-    blocks = lines.groupBy(*file, "block").agg(
-        F.expr("min_by(time, line_no) FILTER (WHERE time IS NOT NULL)").alias("first_time"),
-        F.expr("max_by(time, line_no) FILTER (WHERE time IS NOT NULL)").alias("last_time"),
-        *(F.expr(count).alias(name) for name, count in counts.items()),
+    # Feeds sample at the same offsets in every hour, so times are counted as hours per offset.
+    times = (
+        usable(readings)
+        .withColumns({"hour": hour_number(), "offset": F.expr("unix_millis(time) - unix_millis(timestamp)")})
+        .groupBy("feed", "symbol", "offset", word("hour").alias("word"))
+        .agg(distinct_in_word("hour").alias("distinct_times"))
     )
-    previous_end = F.expr("lag(last_time) IGNORE NULLS").over(Window.partitionBy(*file).orderBy("block"))
-    at_seam = F.when(F.col("first_time") < previous_end, 1).otherwise(0)
-    blocks = blocks.withColumn("out_of_order", F.col("out_of_order") + at_seam)
-
-    times = usable(readings).select("feed", "symbol", "time").distinct()
-    totals = (
+    return (
         union_all(blocks, times)
         .groupBy("feed", "symbol")
-        .agg(F.count("time").alias("distinct_times"), *(F.sum(name).alias(name) for name in counts))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.expr("sum(row_count - line_count)").alias("repeated_rows"),
+            F.expr("sum(line_count - usable_lines)").alias("unusable_lines"),
+            F.expr("sum(usable_lines) - coalesce(sum(distinct_times), 0)").alias("duplicate_times"),
+            *(F.sum(name).alias(name) for name in ("out_of_order", "missing_values", "negative_values")),
+        )
+    )
+
+
+def _line_blocks(readings: DataFrame, block_lines: int) -> DataFrame:
+    """The counts within each block of a file, and the times of its first and last usable line."""
+    value = F.coalesce(*(name for name in ("volume", *SIDE_COLUMNS) if name in readings.columns))
+    line = F.struct("line_no", "time", (value < 0).alias("is_negative"))
+    # Rows with one line number are copies, so a block's set never holds more than block_lines entries.
+    blocks = readings.groupBy("feed", "symbol", "path", F.expr(f"line_no DIV {block_lines} AS block")).agg(
+        F.count("*").alias("row_count"), F.sort_array(F.collect_set(line)).alias("lines")
     )
-    return totals.selectExpr(
+    return blocks.withColumn("timed", F.expr("filter(lines, line -> line.time IS NOT NULL)")).selectExpr(
         "feed",
         "symbol",
-        "line_count",
-        "repeated_rows",
-        "unusable_lines",
-        "line_count - unusable_lines - distinct_times AS duplicate_times",
-        "out_of_order",
-        "missing_values",
-        "negative_values",
+        "path",
+        "block",
+        "row_count",
+        "size(lines) AS line_count",
+        "size(timed) AS usable_lines",
+        "size(filter(timed, (line, n) -> line.time < get(timed, n - 1).time)) AS out_of_order",
+        "size(filter(timed, line -> line.is_negative IS NULL)) AS missing_values",
+        f"IF(feed = '{FUNDING.name}', 0, size(filter(timed, line -> line.is_negative))) AS negative_values",
+        "try_element_at(timed, 1).time AS first_time",
+        "try_element_at(timed, -1).time AS last_time",
     )
 
 

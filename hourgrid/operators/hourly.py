@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import CANDLES, FEEDS, SIDE_COLUMNS
+from hourgrid.functions.bitmaps import distinct_in_word, word
 from hourgrid.schemas import KEY, OHLCV
 
 LINE_ORDER = ["path", "line_no"]
@@ -68,9 +69,13 @@ def clean_candles(readings: DataFrame) -> DataFrame:
 def hourly_feed_values(readings: DataFrame) -> DataFrame:
     """The last ``value`` per side feed, symbol and hour, with the ``line_count`` of distinct lines in that hour."""
     value = F.coalesce(*(name for name in SIDE_COLUMNS if name in readings.columns))
-    lines = usable(readings).groupBy(*KEY, "feed", *LINE_ORDER).agg(F.max(value).alias("value"))
-    hours = lines.groupBy(*KEY, "feed").agg(
-        F.max(F.struct(*LINE_ORDER, "value")).alias("winner"), F.count("*").alias("line_count")
+    files = (
+        usable(readings)
+        .groupBy(*KEY, "feed", "path", word("line_no").alias("word"))
+        .agg(F.max_by(value, "line_no").alias("value"), distinct_in_word("line_no").alias("lines"))
+    )
+    hours = files.groupBy(*KEY, "feed").agg(
+        F.max(F.struct("path", "word", "value")).alias("winner"), F.sum("lines").alias("line_count")
     )
     return hours.select("feed", *KEY, "winner.value", "line_count")
 

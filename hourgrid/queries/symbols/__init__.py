@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourgrid.feeds import PANEL_INPUTS
 from hourgrid.grid import HISTORY_START, Instant
 from hourgrid.operators import studies, symbols
-from hourgrid.operators.hourly import hourly_last
+from hourgrid.operators.hourly import align_feeds, hourly_last
+from hourgrid.operators.panel import grid_for
 from hourgrid.operators.selection import filter_time
 from hourgrid.plans.build import build_from_tables, rebuild_symbol_table
 from hourgrid.schemas import PANEL, SYMBOL_TABLE, conform, empty
@@ -75,4 +76,9 @@ def liquidity_universe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _symbol_table(data: MarketData) -> DataFrame:
-    return symbols.build_symbol_metadata(data.panel("funding_rate"), data.specs(), data.universe())
+    # An active span begins and ends with a trade, so the hours with lines give the same table as the dense panel.
+    readings = data.readings("volume", "funding_rate")
+    grid = grid_for(readings)
+    hours = filter_time(align_feeds(readings), grid.first_hour, grid.last_hour)
+    trades = hours.selectExpr("*", "volume > 0 AS is_active")
+    return symbols.build_symbol_metadata(trades, data.specs(), data.universe())
