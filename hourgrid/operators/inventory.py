@@ -16,34 +16,9 @@ _DATED_PATH = r"(?s)\A(.*-\d{4}-\d\d)(-\d\d|)\.zip\z"
 def archive_coverage(listing: DataFrame, universe: DataFrame, start: date, end: date) -> DataFrame:
     """Per symbol, feed and day, the ``path`` that serves it and its ``source``: ``monthly``, ``daily`` or ``missing``.
 
-    A monthly file beats a daily one, and zero-byte files count as absent. Wanted and present files are joined by
-    month, and days are generated afterwards, so the largest table of the job is never shuffled.
+    A monthly file beats a daily one, and zero-byte files count as absent.
     """
-    present = (
-        listing.where((F.col("size_bytes") > 0) & F.col("path").rlike(_DATED_PATH))
-        .groupBy(F.regexp_extract("path", _DATED_PATH, 1).alias("stem"))
-        .agg(F.collect_set(F.regexp_extract("path", _DATED_PATH, 2)).alias("suffixes"))
-    )
-    feeds = [F.struct(F.lit(feed.name), F.lit(feed.tag), F.lit(feed.has_monthly_files)) for feed in FEEDS]
-    first_month = start.replace(day=1)
-    months = F.sequence(F.lit(first_month), F.lit(max(first_month, end)), F.expr("INTERVAL 1 MONTH"))
-    wanted = universe.select("symbol", F.inline(F.array(*feeds)).alias("feed", "tag", "monthly"))
-    wanted = wanted.withColumn("month", F.explode(months)).withColumns(
-        {
-            "stem": F.format_string("%s/%s/%s-%s-%s", "feed", "symbol", "symbol", "tag", month_label("month")),
-            "first_day": F.unix_date(F.greatest("month", F.lit(start))),
-            "last_day": F.unix_date(F.least(F.last_day("month"), F.lit(end))),
-        }
-    )
-    matched = wanted.where("first_day <= last_day").join(present, "stem", "left")
-    days = matched.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-    days = days.withColumn("day", F.date_from_unix_date("day"))
-
-    day_suffix = F.concat(F.lit("-"), F.lpad(F.dayofmonth("day").cast("string"), 2, "0"))
-    suffix = F.when(F.col("monthly") & F.array_contains("suffixes", ""), "").when(
-        F.array_contains("suffixes", day_suffix), day_suffix
-    )
-    return days.withColumn("suffix", suffix).selectExpr(
+    return _served_days(listing, universe, start, end).selectExpr(
         "symbol",
         "feed",
         "day",
@@ -52,6 +27,18 @@ def archive_coverage(listing: DataFrame, universe: DataFrame, start: date, end:
     )
 
 
+def archive_fetch_plan(listing: DataFrame, universe: DataFrame, start: date, end: date) -> DataFrame:
+    """The files that a downloader should ask for, each with the ``missing_days`` that it would serve.
+
+    A month that is over by ``end`` is fetched as one file if its feed has monthly files; all else is fetched by day.
+    """
+    missing = _served_days(listing, universe, start, end).where("suffix IS NULL")
+    suffix = F.when(F.col("monthly") & (F.last_day("day") <= end), "").otherwise(F.col("day_suffix"))
+    return missing.groupBy("symbol", "feed", F.concat("stem", suffix, F.lit(".zip")).alias("path")).agg(
+        F.min("day").alias("first_missing_day"), F.count("*").alias("missing_days")
+    )
+
+
 def cache_rebuild_plan(
     entries: DataFrame, listing: DataFrame, universe: DataFrame, end_date: date | None, version: str
 ) -> DataFrame:
@@ -77,3 +64,37 @@ def cache_rebuild_plan(
     )
     judged = universe.join(latest, "symbol", "left").join(deliveries, "symbol", "left").withColumn("reason", reason)
     return judged.selectExpr("symbol", "entry_id", "reason", "reason != 'fresh' AS rebuild")
+
+
+def _served_days(listing: DataFrame, universe: DataFrame, start: date, end: date) -> DataFrame:
+    """Every wanted symbol, feed and day, with its files' common ``stem`` and the ``suffix`` of the one that serves it.
+
+    Wanted and present files are joined by month, and days are generated afterwards, so they are never shuffled.
+    """
+    present = (
+        listing.where((F.col("size_bytes") > 0) & F.col("path").rlike(_DATED_PATH))
+        .groupBy(F.regexp_extract("path", _DATED_PATH, 1).alias("stem"))
+        .agg(F.collect_set(F.regexp_extract("path", _DATED_PATH, 2)).alias("suffixes"))
+    )
+    months = _wanted_months(universe, start, end).join(present, "stem", "left")
+    days = months.selectExpr("*", "explode(sequence(first_day, last_day)) AS day_number")
+    days = days.withColumn("day", F.date_from_unix_date("day_number"))
+    days = days.withColumn("day_suffix", F.expr("concat('-', lpad(string(day(day)), 2, '0'))"))
+    monthly = F.when(F.col("monthly") & F.array_contains("suffixes", ""), "")
+    daily = F.when(F.array_contains("suffixes", F.col("day_suffix")), F.col("day_suffix"))
+    return days.withColumn("suffix", F.coalesce(monthly, daily))
+
+
+def _wanted_months(universe: DataFrame, start: date, end: date) -> DataFrame:
+    feeds = [F.struct(F.lit(feed.name), F.lit(feed.tag), F.lit(feed.has_monthly_files)) for feed in FEEDS]
+    first_month = start.replace(day=1)
+    months = F.sequence(F.lit(first_month), F.lit(max(first_month, end)), F.expr("INTERVAL 1 MONTH"))
+    wanted = universe.select("symbol", F.inline(F.array(*feeds)).alias("feed", "tag", "monthly"))
+    wanted = wanted.withColumn("month", F.explode(months)).withColumns(
+        {
+            "stem": F.format_string("%s/%s/%s-%s-%s", "feed", "symbol", "symbol", "tag", month_label("month")),
+            "first_day": F.unix_date(F.greatest("month", F.lit(start))),
+            "last_day": F.unix_date(F.least(F.last_day("month"), F.lit(end))),
+        }
+    )
+    return wanted.where("first_day <= last_day")

@@ -25,14 +25,15 @@ def restatement_plan(symbols: DataFrame, news: DataFrame, stored_grid: Grid, gri
             ``first_trade_time`` and ``last_trade_time``.
         news: ``symbol``, ``timestamp``, ``has_candle`` and ``volume`` of all that the stored panel does not reflect.
     """
-    traded = "coalesce(volume > 0, false)"
+    idle_hour = F.expr("IF(has_candle AND (volume > 0) IS NOT TRUE, timestamp, NULL)")
     touched = (
         filter_time(news, grid.first_hour, grid.last_hour)
         .groupBy("symbol")
         .agg(
             F.min("timestamp").alias("first_news"),
-            F.expr(f"max(timestamp) FILTER (WHERE {traded})").alias("last_new_trade"),
-            F.expr(f"max(timestamp) FILTER (WHERE has_candle AND NOT {traded})").alias("last_new_idle"),
+            F.expr("max(timestamp) FILTER (WHERE volume > 0)").alias("last_new_trade"),
+            F.min(idle_hour).alias("first_new_idle"),
+            F.max(idle_hour).alias("last_new_idle"),
         )
     )
     last_trade = F.col("last_trade_time")
@@ -44,7 +45,7 @@ def restatement_plan(symbols: DataFrame, news: DataFrame, stored_grid: Grid, gri
         # A later trade makes the idle hours since the last one active.
         F.when(F.col("last_new_trade") > last_trade, last_trade),
         # If a correction takes back the last trade, the active span can end anywhere before it.
-        F.when(last_trade.between(F.col("first_news"), F.col("last_new_idle")), F.col("first_trade_time")),
+        F.when(last_trade.between(F.col("first_new_idle"), F.col("last_new_idle")), F.col("first_trade_time")),
     )
     planned = symbols.join(touched, "symbol", "left").select(*symbols.columns, earliest_change.alias("restate_from"))
     return planned.where("restate_from IS NOT NULL").withColumn(

@@ -65,6 +65,13 @@ def archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.archive_coverage(data.listing(), data.universe(), grid.start_date, grid.end_date)
 
 
+def archive_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly and daily files still to fetch so that every wanted symbol, feed and day is served."""
+    data = MarketData(spark, folder)
+    grid = grid_for(data.readings("close"))
+    return inventory.archive_fetch_plan(data.listing(), data.universe(), grid.start_date, grid.end_date)
+
+
 def merge_archive_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean candles, upsert the zipped candle files into them, and tell what became of each row."""
     output = scratch_folder(spark, "delivery")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourgrid.functions.time import utc_day, utc_month
+from hourgrid.operators.selection import prefilter
 from hourgrid.storage.files import Location, write_parquet
 
 
@@ -117,14 +118,17 @@ class KeyedTable(Table):
         return rows.drop("_version", "_month")
 
     def matching(self, wanted: DataFrame, since: datetime | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which holds some or all of the key columns."""
+        """The current rows that agree with a row of ``wanted``, which holds some or all of the key columns.
+
+        Other times are skipped in the scan, and other keys right after it, so little of the table is shuffled.
+        """
         version = self.current()
         rows = self._scan(version.folders, version.schema)
-        if "timestamp" in wanted.columns:
-            rows = rows.where(_covering_spans(wanted))
         if since:
             rows = rows.where((F.col("_month") >= since.date().replace(day=1)) & (F.col("timestamp") >= since))
-        return self._newest(rows.join(wanted, wanted.columns, "left_semi")).drop("_version", "_month")
+        count, in_time = _count_and_cover(wanted) if "timestamp" in wanted.columns else (wanted.count(), F.lit(True))
+        found = prefilter(rows.where(in_time), wanted, count).join(wanted, wanted.columns, "left_semi")
+        return self._newest(found).drop("_version", "_month")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         return self._add([], rows, None)
@@ -169,12 +173,12 @@ class KeyedTable(Table):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def _covering_spans(wanted: DataFrame) -> Column:
-    """A filter that Parquet can evaluate and that all wanted hours pass: one time span for each of their months."""
+def _count_and_cover(wanted: DataFrame) -> tuple[int, Column]:
+    """The number of wanted rows, and a filter for Parquet that they all pass: one time span for each month."""
     seconds = F.unix_seconds("timestamp")
-    spans = wanted.groupBy(utc_month()).agg(F.min(seconds), F.max(seconds)).collect()
-    within = (
+    months = wanted.groupBy(utc_month()).agg(F.count("*"), F.min(seconds), F.max(seconds)).collect()
+    spans = (
         (F.col("_month") == month) & F.col("timestamp").between(*(F.timestamp_seconds(F.lit(end)) for end in ends))
-        for month, *ends in spans
+        for month, _, *ends in months
     )
-    return reduce(operator.or_, within, F.lit(False))
+    return sum(count for _, count, *_ in months), reduce(operator.or_, spans, F.lit(False))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.functions.time import utc_day
-from hourgrid.grid import Grid, as_instant
+from hourgrid.grid import HOUR, Grid, as_instant
 from hourgrid.operators.hourly import align_feeds, winning_lines
 from hourgrid.operators.panel import build_panel, latest_candle_day, panel_symbols
 from hourgrid.operators.restatement import restate, restatement_plan, seed_keys
@@ -14,7 +14,11 @@ from hourgrid.operators.selection import union_all
 from hourgrid.operators.symbols import activity
 from hourgrid.schemas import KEY, PANEL, conform
 from hourgrid.sources.market_data import MarketData
-from hourgrid.streaming.job import LINE_KEY, StreamJob, cached, merge_winners
+from hourgrid.storage.scratch import staged
+from hourgrid.streaming.job import LINE_KEY, StreamJob, merge_winners
+
+# Timely lines restate no more than the last two days.
+_RECENT_HOURS = 48
 
 
 class PanelUpkeep(StreamJob):
@@ -52,17 +56,26 @@ class PanelUpkeep(StreamJob):
         news = batch
         if grid != stored_grid:
             # Lines that came earlier, for hours beyond the grid of their time, count from now on.
-            news = union_all(batch, self.lines.matching(known.select("symbol"), since=stored_grid.last_hour))
+            news = union_all(batch, self.lines.matching(known.select("symbol"), since=stored_grid.last_hour + HOUR))
 
-        with cached(restatement_plan(symbols, align_feeds(news), stored_grid, grid)) as plan:
-            first_day = plan.agg(utc_day("min(restate_from)")).first()[0] or grid.end_date
-            lines = self.lines.matching(plan.select("symbol"), since=as_instant(first_day))
-            restated = self.panel.upsert(restate(plan, self.panel.matching(seed_keys(plan)), align_feeds(lines), grid))
+        with staged(restatement_plan(symbols, align_feeds(news), stored_grid, grid), "restatement") as plan:
+            observed = align_feeds(self._lines_to_restate(plan, stored_grid))
+            restated = self.panel.upsert(restate(plan, self.panel.matching(seed_keys(plan)), observed, grid))
 
             # Trades before the restated hours stand; all later ones are among the restated rows.
             kept = plan.withColumn("timestamp", F.explode(F.array("first_trade_time", "last_trade_time")))
             kept = kept.selectExpr("symbol", "timestamp", "timestamp < restate_from AS is_active")
             self._commit_spans(activity(union_all(kept, restated)), grid)
 
+    def _lines_to_restate(self, plan: DataFrame, stored_grid: Grid) -> DataFrame:
+        """The recent lines of all planned symbols, and older ones only of the few that go further back."""
+        recent = stored_grid.last_hour - _RECENT_HOURS * HOUR
+        lines = self.lines.matching(plan.select("symbol"), since=recent)
+        further = plan.where(F.col("restate_from") < recent)
+        if first_day := further.agg(utc_day("min(restate_from)")).first()[0]:
+            older = self.lines.matching(further.select("symbol"), since=as_instant(first_day))
+            lines = lines.unionByName(older.where(F.col("timestamp") < recent))
+        return lines
+
     def _commit_spans(self, spans: DataFrame, grid: Grid) -> None:
         self.spans.upsert(spans.select("symbol", "first_trade_time", "last_trade_time"), {"grid": grid.to_json()})
