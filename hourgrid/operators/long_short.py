@@ -32,8 +32,7 @@ class Signal(NamedTuple):
 
 
 def rank_signals(panel: DataFrame, signals: Mapping[str, Signal]) -> DataFrame:
-    """Add each signal's rank in its hour as ``<name>``, that of the hour before as ``<name>_before``, and a flag
-    ``is_first_hour``.
+    """Add each signal's rank as ``<name>``, its rank an hour earlier as ``<name>_before``, and ``is_first_hour``.
 
     All hours of a dense panel hold the same symbols, so last hour's rank is this hour's rank of last hour's value.
     Looking back *before* ranking therefore saves shuffling the panel back by symbol, and then by hour again.

@@ -44,7 +44,7 @@ def decode_archives(
         for field in _needed_fields(feed)
     }
     blocks = _blocks(archives, feeds, block_bytes).withColumns(positions)
-    lines = _lines(blocks, "failure", "header_line_no", *positions)
+    lines = _lines(blocks, "fetched_micros", "failure", "header_line_no", *positions)
 
     values = {name: parse_decimal(_cell(feed, field)) for feed in feeds for name, field in feed.fields.items()}
     millis = F.coalesce(*map(_millis, feeds))
@@ -52,8 +52,8 @@ def decode_archives(
 
     faults = [_fault("failure IS NOT NULL", "unreadable", "failure"), *chain(*map(_strict_faults, strict))]
     judged = parsed.withColumns({"fault": F.coalesce(*faults), "time": usable_time("millis")})
-    hour = floor_hour("time").alias("timestamp")
-    return judged.select("feed", "symbol", "path", "line_no", "time", hour, *values, "fault.*")
+    fetched_at, hour = F.timestamp_micros("fetched_micros").alias("fetched_at"), floor_hour("time").alias("timestamp")
+    return judged.select("feed", "symbol", "path", "line_no", fetched_at, "time", hour, *values, "fault.*")
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:
@@ -76,20 +76,21 @@ def accepted_readings(decoded: DataFrame, failed: DataFrame) -> DataFrame:
     return decoded.join(failed, "path", "left_anti").drop("error", "detail")
 
 
-def archive_readings(archives: DataFrame, feed: Feed) -> DataFrame:
-    """The accepted readings of one feed."""
-    decoded = decode_archives(archives, [feed])
-    if not feed.has_header:
+def archive_readings(archives: DataFrame, *feeds: Feed) -> DataFrame:
+    """The accepted readings of the feeds. If any is strict, its files are decoded and judged right away."""
+    decoded = decode_archives(archives, feeds)
+    if not any(feed.has_header for feed in feeds):
         return decoded.where(F.col("error").isNull()).drop("error", "detail")
     decoded = materialize(decoded, "decoded")
     return accepted_readings(decoded, materialize(failed_files(decoded), "failed"))
 
 
 def _blocks(archives: DataFrame, feeds: Sequence[Feed], block_bytes: int) -> DataFrame:
-    files = archives.where(is_feed_file(feeds) & (F.length("content") > 0)).select("path", "content")
+    files = archives.where(is_feed_file(feeds) & (F.length("content") > 0))
     if len(feeds) == 1:
         # Parquet can evaluate a prefix, unlike the pattern, and skip the other feeds' bytes.
         files = files.where(F.col("path").startswith(f"{feeds[0].name}/"))
+    files = files.selectExpr("path", "unix_micros(fetched_at) AS fetched_micros", "content")
     blocks = files.mapInArrow(partial(unzip.unzip_batches, block_bytes=block_bytes), from_arrow_schema(unzip.BLOCKS))
     return blocks.withColumns({"feed": path_feed(), "symbol": path_symbol()})
 

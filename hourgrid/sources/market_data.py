@@ -1,11 +1,13 @@
 """A folder of raw market data."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hourgrid import schemas
@@ -13,6 +15,7 @@ from hourgrid.feeds import CANDLES, FEEDS, PANEL_INPUTS, SIDE_COLUMNS, Feed
 from hourgrid.operators.panel import build_panel, grid_for
 from hourgrid.operators.selection import union_all
 from hourgrid.operators.universe import parse_universe
+from hourgrid.sources.archives import archive_readings
 from hourgrid.sources.lines import lines_since, to_readings
 from hourgrid.sources.specs import contract_specs
 from hourgrid.storage.files import Location
@@ -27,7 +30,8 @@ class MarketData:
 
     Inputs are Parquet tables named ``<table>.parquet``, either single files or folders of files. Where a table is
     absent, plain files stand in for it: a ``feed/symbol/*.zip`` tree for ``feed_archives`` and ``archive_listing``,
-    ``symbols.txt`` for ``symbol_lists``, and ``exchange_info.json`` for ``exchange_info``.
+    ``symbols.txt`` for ``symbol_lists``, and ``exchange_info.json`` for ``exchange_info``. Without a table of unpacked
+    candles, all readings come from the zip files.
 
     Args:
         files_per_batch: how many new files of a table a stream takes into one micro-batch.
@@ -53,9 +57,13 @@ class MarketData:
 
     def readings(self, *columns: str, since: datetime | None = None) -> DataFrame:
         """Readings of the named columns, by default all that a panel holds. Other feeds and fields are not read."""
-        if since:
-            return _readings(lambda feed: lines_since(self.lines(feed), feed, since), columns)
-        return _readings(self.lines, columns)
+        wanted = _columns_by_feed(columns)
+        if not self._has(f"{CANDLES.table}.parquet"):
+            unwanted = [name for feed in FEEDS for name in feed.columns if name not in wanted.get(feed, [])]
+            unzipped = self._unzipped.where(F.col("feed").isin([feed.name for feed in wanted])).drop(*unwanted)
+            return unzipped.where(F.col("time") >= since) if since else unzipped
+        lines = {feed: lines_since(self.lines(feed), feed, since) if since else self.lines(feed) for feed in wanted}
+        return union_all(*(to_readings(lines[feed], feed, names) for feed, names in wanted.items()))
 
     def panel(self, *columns: str, carried: Sequence[str] = SIDE_COLUMNS) -> DataFrame:
         """The unpublished panel of the whole universe: close, volume, the named feed columns and what they imply."""
@@ -66,13 +74,13 @@ class MarketData:
         """The zipped feed files: ``path``, ``fetched_at`` and ``content``."""
         if self._has("feed_archives.parquet"):
             return self._table("feed_archives", schemas.FEED_ARCHIVES)
-        return self._tree(self.spark.read).selectExpr("path", "modificationTime AS fetched_at", "content")
+        return self._tree(self.spark.read).select(*schemas.FEED_ARCHIVES.names)
 
     def listing(self) -> DataFrame:
         """The list of feed files: ``path``, ``size_bytes`` and ``modified_at``."""
         if self._has("archive_listing.parquet"):
             return self._table("archive_listing", schemas.ARCHIVE_LISTING)
-        return self._tree(self.spark.read).selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
+        return self._tree(self.spark.read).selectExpr("path", "length AS size_bytes", "fetched_at AS modified_at")
 
     def spec_answers(self) -> DataFrame:
         """The saved answers of the specification service; none if nothing was saved."""
@@ -95,22 +103,27 @@ class MarketData:
         return self._stream(feed.table, feed.schema)
 
     def stream_readings(self, *columns: str) -> DataFrame:
-        """:meth:`readings` as one stream over all feeds concerned."""
-        return _readings(self.stream_lines, columns)
+        """:meth:`readings` as one stream over the unpacked tables of all feeds concerned."""
+        wanted = _columns_by_feed(columns)
+        return union_all(*(to_readings(self.stream_lines(feed), feed, names) for feed, names in wanted.items()))
 
     def stream_archives(self) -> DataFrame:
-        """``path`` and ``content`` of the zipped feed files, as they arrive."""
+        """The :meth:`archives` as they arrive."""
         if self._has("feed_archives.parquet"):
             return self._stream("feed_archives", schemas.FEED_ARCHIVES)
         return self._tree(self._stream_reader())
 
+    @cached_property
+    def _unzipped(self) -> DataFrame:
+        return archive_readings(self.archives(), *FEEDS)
+
     def _has(self, name: str) -> bool:
         return Location(self.spark, f"{self.folder}/{name}").exists()
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _stream_reader(self):
+    def _stream_reader(self) -> DataStreamReader:
         # By default Spark would ignore files that are a week older than the newest one, but no file is too late.
         return self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
@@ -121,18 +134,19 @@ class MarketData:
             entry = "{" + entry + "}"
         return self._stream_reader().schema(schema).parquet(f"{self.folder}/{entry}")
 
-    def _tree(self, reader) -> DataFrame:
+    def _tree(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """All zip files below the folder, with paths relative to it."""
         reader = reader.format("binaryFile").schema(_BINARY_FILES)
         files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(self.folder)
         prefix = Location(self.spark, self.folder).qualified() + "/"
-        return files.withColumn("path", F.substr("path", F.lit(len(prefix) + 1)))
+        relative = files.withColumn("path", F.substr("path", F.lit(len(prefix) + 1)))
+        return relative.withColumnRenamed("modificationTime", "fetched_at")
 
 
-def _readings(lines_of: Callable[[Feed], DataFrame], columns: Sequence[str]) -> DataFrame:
+def _columns_by_feed(columns: Sequence[str]) -> dict[Feed, list[str]]:
+    """The feeds that supply the columns, by default those of a panel, each with its share of them."""
     columns = columns or PANEL_INPUTS
-    unknown = set(columns).difference(*(feed.columns for feed in FEEDS))
-    if unknown:
+    if unknown := set(columns).difference(*(feed.columns for feed in FEEDS)):
         raise ValueError(f"No feed supplies {sorted(unknown)}")
-    feeds = [feed for feed in FEEDS if set(feed.columns) & set(columns)]
-    return union_all(*(to_readings(lines_of(feed), feed, columns) for feed in feeds))
+    shares = {feed: [name for name in feed.columns if name in columns] for feed in FEEDS}
+    return {feed: names for feed, names in shares.items() if names}

@@ -19,6 +19,7 @@ _BATCH_CHARACTERS = 16 << 20
 BLOCKS = pa.schema(
     [
         ("path", pa.string()),
+        ("fetched_micros", pa.int64()),
         ("first_line_no", pa.int64()),
         ("header", pa.string()),
         ("header_line_no", pa.int64()),
@@ -53,7 +54,7 @@ def _texts(content: bytes, block_bytes: int) -> Iterator[tuple[int, str]]:
                 line_no += piece.count(b"\n")
 
 
-def _file_blocks(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
+def _file_blocks(content: bytes, block_bytes: int) -> Iterator[dict]:
     """At least one row: blocks of the file's text, each with its first non-empty line, or why it is unreadable."""
     # The checksum comes last, so a file is read through before any of it is passed on. A file of several blocks
     # is then read again instead of being held in memory.
@@ -64,21 +65,20 @@ def _file_blocks(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
                 from_header = text.lstrip("\n")
                 header, header_line_no = from_header.partition("\n")[0], line_no + len(text) - len(from_header)
     except _DAMAGE as error:
-        yield {"path": path, "first_line_no": 1, "text": "", "failure": f"{type(error).__name__}: {error}"}
+        yield {"first_line_no": 1, "text": "", "failure": f"{type(error).__name__}: {error}"}
         return
-    file = {"path": path, "header": header, "header_line_no": header_line_no}
     for first_line_no, block in _texts(content, block_bytes) if line_no > 1 else [(1, text)]:
-        yield file | {"first_line_no": first_line_no, "text": block}
+        yield {"first_line_no": first_line_no, "text": block, "header": header, "header_line_no": header_line_no}
 
 
 def unzip_batches(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``path`` and ``content`` into batches of text blocks, each of a bounded size."""
+    """Turn batches of ``path``, ``fetched_micros`` and ``content`` into batches of text blocks, of a bounded size."""
     rows, characters = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in _file_blocks(path.as_py(), content.as_py(), block_bytes):
-                rows.append(row)
-                characters += len(row["path"]) + len(row["text"])
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            for block in _file_blocks(content.as_py(), block_bytes):
+                rows.append(file | block)
+                characters += len(file["path"]) + len(block["text"])
                 if characters >= _BATCH_CHARACTERS:
                     yield pa.RecordBatch.from_pylist(rows, BLOCKS)
                     rows, characters = [], 0

@@ -6,14 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hourgrid import MarketData, build_from_archives, load_metadata
+from hourgrid import MarketData, build_from_archives, load_metadata, load_panel
 from hourgrid.feeds import CANDLES, FEEDS
-from hourgrid.queries import ingest, panel
+from hourgrid.plans.update import extend_panel, refresh_panel
+from hourgrid.queries import ingest, panel, quality
 from hourgrid.sources.archives import decode_archives, failed_files, scan_archives
 from hourgrid.storage.table import Table
 from tests.market import line, write_tables, zipped
 from tests.plain_archives import unpack
-from tests.support import START, assert_same_rows, at, millis, records, run_sql
+from tests.support import START, assert_same_rows, at, millis, records, run_sql, values
 
 T = millis(1)
 FUNDING_HEADER = "calc_time,funding_interval_hours,last_funding_rate\n"
@@ -130,6 +131,26 @@ def test_build_from_a_folder_tree_of_plain_files(spark, faulty_data, tmp_path):
     assert tree.listing().where("path = 'klines/A/text.zip'").first().size_bytes == len(b"no zip at all")
 
 
+def test_reports_and_updates_need_nothing_but_zip_files(spark, tmp_path):
+    raw, output = tmp_path / "raw", str(tmp_path / "out")
+
+    def deliver(symbol, name, *hours):
+        (raw / "klines" / symbol).mkdir(parents=True, exist_ok=True)
+        (raw / "klines" / symbol / name).write_bytes(zipped("\n".join(f"{millis(hour)},1,1,1,1,1" for hour in hours)))
+
+    deliver("A", "1.zip", 0, 9, 30)
+    deliver("B", "1.zip", 0)
+    (raw / "symbols.txt").write_text("A B")
+    assert values(quality.gap_report(spark, raw), "missing_hours", "gap_start") == [8, 20]
+
+    build_from_archives(MarketData(spark, raw), output, "2022-01-01")
+    deliver("B", "2.zip", 5)
+    source = MarketData(spark, raw)
+    assert values(refresh_panel(source, output), "action") == ["reused", "rebuilt"]
+    extend_panel(source, output)
+    assert_same_rows(load_panel(spark, output), panel.build_panel_from_archives(spark, raw))
+
+
 def test_delivered_candles_replace_stored_ones(spark, any_data):
     stored = {(row["symbol"], row["timestamp"]): row for row in records(ingest.clean_candles(spark, any_data))}
     expected = {key: row | {"action": "kept"} for key, row in stored.items()}
