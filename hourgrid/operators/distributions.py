@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,7 +22,7 @@ _STEPS = 512
 _SKETCH_ACCURACY = 4 * _STEPS
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class _Bracket:
     """A closed range of a column that holds a wanted quantile."""
 
@@ -69,34 +70,32 @@ def exact_quantiles(
         narrowed = {target: brackets[target].narrow(target[1], measured[brackets[target]]) for target in too_wide}
         brackets |= {target: bracket for target, (bracket, _) in narrowed.items()}
         too_wide = [target for target, (_, inside) in narrowed.items() if inside > max_sorted]
-    return _select_within(rows, brackets)
+    return _select_within(rows, sorted(set(brackets.values())), fractions)
 
 
-def _select_within(rows: DataFrame, brackets: dict[tuple[str, float], _Bracket]) -> DataFrame:
-    """Count each bracket's values, with all others moved onto its ends, and walk the counts to the wanted index."""
-    clamped = ", ".join(
-        f"IF(`{b.column}` IS NULL, NULL, least(greatest(`{b.column}`, double('{b.low}')), double('{b.high}')))"
-        for b in brackets.values()
-    )
-    values = drop_missing(rows.selectExpr(f"posexplode(array({clamped})) AS (target, value)"), "value")
-    names, fractions = (F.get(F.lit(list(part)), F.col("target")) for part in zip(*brackets))
-    ascending = Window.partitionBy("target").orderBy("value")
-    counted = (
-        values.groupBy("target", "value")
-        .count()
-        .withColumns(
-            {
-                "column_name": names,
-                "fraction": fractions,
-                "through": F.sum("count").over(so_far(ascending)),
-                "total": F.sum("count").over(throughout(ascending)),
-            }
-        )
+def _select_within(rows: DataFrame, brackets: list[_Bracket], fractions: Sequence[float]) -> DataFrame:
+    """Count the values inside the sorted brackets, and walk the counts to the wanted indexes.
+
+    All other values are moved onto the brackets' ends, which keeps their order and so changes no quantile.
+    """
+    columns = {column: _move_into(list(own)) for column, own in groupby(brackets, lambda bracket: bracket.column)}
+    values = drop_missing(rows.withColumns(columns).unpivot([], list(columns), "column_name", "value"), "value")
+    ascending = Window.partitionBy("column_name").orderBy("value")
+    counted = values.groupBy("column_name", "value").count()
+    counted = counted.withColumns(
+        {"through": F.sum("count").over(so_far(ascending)), "total": F.sum("count").over(throughout(ascending))}
     )
-    found = counted.where("floor((total - 1) * fraction + 0.5D) BETWEEN through - count AND through - 1")
+    candidates = counted.withColumn("fraction", F.explode(F.lit(list(fractions))))
+    found = candidates.where("floor((total - 1) * fraction + 0.5D) BETWEEN through - count AND through - 1")
     return found.select("column_name", "fraction", "value")
 
 
+def _move_into(brackets: list[_Bracket]) -> Column:
+    value, top = f"`{brackets[0].column}`", max(bracket.high for bracket in brackets)
+    cases = (f"WHEN {value} <= double('{b.high}') THEN greatest({value}, double('{b.low}'))" for b in brackets)
+    return F.expr(f"CASE {' '.join(cases)} WHEN {value} IS NOT NULL THEN double('{top}') END")
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: counts, mean, sample standard deviation, extremes and :func:`exact_quantiles`."""
     moments = [

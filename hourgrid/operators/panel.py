@@ -41,24 +41,31 @@ def grid_for(readings: DataFrame, end_date: str | date | None = None, **options)
     return Grid(end, **options) if end else Grid.empty(**options)
 
 
-def symbols_with_candles(observed: DataFrame) -> DataFrame:
-    """Keep the symbols that have a candle in any hour, even one outside the grid."""
-    any_candle = F.bool_or("has_candle").over(throughout(history()))
-    return observed.withColumn("_any_candle", any_candle).where("_any_candle").drop("_any_candle")
+def has_any_candle() -> Column:
+    """On each of a symbol's aligned rows, whether it has a candle in any hour, even one outside the grid."""
+    return F.bool_or("has_candle").over(throughout(history()))
 
 
-def hourly_grid(observed: DataFrame, grid: Grid, from_first_row: bool = False) -> DataFrame:
+def hourly_grid(
+    observed: DataFrame, grid: Grid, where: Column | bool = True, from_first_row: bool = False
+) -> DataFrame:
     """Lay hourly rows on the grid: hours without a row get one of nulls, and rows outside the grid vanish.
 
-    Each row is expanded up to the hour before its successor, so no grid has to be joined or shuffled. With
-    ``from_first_row`` a symbol begins at its first row instead of at the start of the grid.
+    Each row is expanded up to the hour before its successor, so no grid has to be joined or shuffled.
+
+    Args:
+        where: a condition on whole symbols. If it is a window expression, it is evaluated in the same pass.
+        from_first_row: begin each symbol at its first row instead of at the start of the grid.
     """
     values = [name for name in observed.columns if name not in KEY]
+    linked = observed.withColumns(
+        {"_row": F.row_number().over(history()), "_next": later("timestamp"), "_wanted": F.lit(where)}
+    )
     hour, numbers = hour_number(), grid.hour_numbers
-    start = hour if from_first_row else F.when(F.row_number().over(history()) > 1, hour)
-    start, stop = F.greatest(start, F.lit(numbers.start)), F.least(later(hour), F.lit(numbers.stop))
-    spans = observed.withColumns({"_own": hour, "_start": start, "_stop": stop})
-    hours = spans.where("_start < _stop").selectExpr("*", "explode(sequence(_start, _stop - 1)) AS _hour")
+    start = F.greatest(hour if from_first_row else F.when(F.col("_row") > 1, hour), F.lit(numbers.start))
+    stop = F.least(hour_number("_next"), F.lit(numbers.stop))
+    spans = linked.withColumns({"_own": hour, "_start": start, "_stop": stop})
+    hours = spans.where("_wanted AND _start < _stop").selectExpr("*", "explode(sequence(_start, _stop - 1)) AS _hour")
     cells = (F.expr(f"IF(_hour = _own, `{name}`, NULL) AS `{name}`") for name in values)
     return hours.select("symbol", hour_start("_hour").alias("timestamp"), *cells)
 
@@ -113,8 +120,9 @@ def forward_return(panel: DataFrame) -> DataFrame:
 def derive_columns(dense: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Add the panel's derived columns to rows on the grid, as far as their inputs are present."""
     present = dense.columns
-    filled = forward_fill(hourly_return(dense), [name for name in carried if name in present])
-    panel = filled.transform(mark_active).transform(forward_return).transform(dollar_volume)
+    # In this order Spark merges the windows of these steps into one pass.
+    panel = dense.transform(mark_active).transform(hourly_return).transform(forward_return)
+    panel = dollar_volume(forward_fill(panel, [name for name in carried if name in present]))
     return next_funding_rate(panel) if "funding_rate" in present else panel
 
 
@@ -130,4 +138,4 @@ def build_panel(readings: DataFrame, universe: DataFrame, grid: Grid, in_symbol_
     observed = align_feeds(readings).join(universe, "symbol", "left_semi")
     if in_symbol_ranges:
         observed = observed.repartitionByRange("symbol")
-    return derive_columns(hourly_grid(symbols_with_candles(observed).drop("has_candle"), grid), grid.carried)
+    return derive_columns(hourly_grid(observed, grid, has_any_candle()).drop("has_candle"), grid.carried)

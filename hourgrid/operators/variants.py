@@ -11,7 +11,7 @@ from hourgrid.functions.time import ceil_hour, hour_number, hour_start, plus_hou
 from hourgrid.functions.windows import earlier, last_known, so_far
 from hourgrid.grid import Grid
 from hourgrid.operators.hourly import LINE_ORDER, VIOLATION, usable
-from hourgrid.operators.panel import forward_fill, hourly_grid, symbols_with_candles
+from hourgrid.operators.panel import forward_fill, has_any_candle, hourly_grid
 from hourgrid.operators.selection import active_only, drop_missing
 from hourgrid.schemas import KEY, PRICES
 
@@ -85,4 +85,4 @@ def point_in_time_values(readings: DataFrame, universe: DataFrame, grid: Grid) -
     for value, time in _KNOWN_TIMES.items():
         fields |= {value: F.col(f"{value}_line.{value}"), time: F.col(f"{value}_line.known")}
     observed = best.withColumns(fields).select(*KEY, "has_candle", *fields).join(universe, "symbol", "left_semi")
-    return forward_fill(hourly_grid(symbols_with_candles(observed).drop("has_candle"), grid), list(fields))
+    return forward_fill(hourly_grid(observed, grid, has_any_candle()).drop("has_candle"), list(fields))

@@ -79,6 +79,10 @@ def test_lines_are_combined_before_their_first_shuffle(spark, tiny_data, plan_of
     assert re.search(r"Exchange hashpartitioning\(symbol#\d+, timestamp#\d+, \d+\).*\n.*Aggregate.*partial_max", plan)
 
 
+def test_the_grid_and_the_derived_columns_take_one_window_pass_each(spark, tiny_data, plan_of):
+    assert plan_of(MarketData(spark, tiny_data).panel("mark_price")).count("- Window ") == 2
+
+
 def test_only_the_needed_feeds_and_fields_are_read(spark, tiny_data, plan_of):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["sma_total_returns"](spark, tiny_data)))
     assert [re.sub(r":\w+", "", scan) for scan in scans] == ["symbol,path,line_no,open_time,close,volume", "body"]
