@@ -76,7 +76,9 @@ def _served_days(listing: DataFrame, universe: DataFrame, start: date, end: date
         .groupBy(F.regexp_extract("path", _DATED_PATH, 1).alias("stem"))
         .agg(F.collect_set(F.regexp_extract("path", _DATED_PATH, 2)).alias("suffixes"))
     )
-    months = _wanted_months(universe, start, end).join(present, "stem", "left")
+    # With a fixed number of partitions, Spark does not merge them by their size before they grow thirtyfold.
+    partitions = int(universe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = _wanted_months(universe, start, end).repartition(partitions, "stem").join(present, "stem", "left")
     days = months.selectExpr("*", "explode(sequence(first_day, last_day)) AS day_number")
     days = days.withColumn("day", F.date_from_unix_date("day_number"))
     days = days.withColumn("day_suffix", F.expr("concat('-', lpad(string(day(day)), 2, '0'))"))

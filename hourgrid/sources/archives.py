@@ -5,15 +5,14 @@ open-interest files are read *strictly*, by header name: one bad cell rejects th
 job; it contributes nothing and is listed with its reason.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hourgrid.feeds import FEEDS, Feed
+from hourgrid.feeds import CANDLES, FEEDS, Feed
 from hourgrid.functions.parsing import parse_decimal, parse_integer, parse_text_time, usable_time
 from hourgrid.functions.paths import is_feed_file, path_feed, path_symbol
 from hourgrid.functions.time import floor_hour
@@ -37,23 +36,31 @@ def decode_archives(
     Every line becomes a reading with two more columns, ``error`` and ``detail``, that tell what it reveals about its
     file. Every file has at least one row. See :func:`file_outcomes` and :func:`accepted_readings`.
     """
-    strict = [feed for feed in feeds if feed.has_header]
-    positions = {
-        f"{field}_position": F.expr(_of_feed(feed, f"int(array_position(split(header, ','), '{field}')) - 1"))
-        for feed in strict
-        for field in _needed_fields(feed)
-    }
-    blocks = _blocks(archives, feeds, block_bytes).withColumns(positions)
-    lines = _lines(blocks, "fetched_micros", "failure", "header_line_no", *positions)
-
-    values = {name: parse_decimal(_cell(feed, field)) for feed in feeds for name, field in feed.fields.items()}
-    millis = F.coalesce(*map(_millis, feeds))
-    parsed = lines.withColumn("cells", F.split("line", ",")).withColumns(values | {"millis": millis})
-
-    faults = [_fault("failure IS NOT NULL", "unreadable", "failure"), *chain(*map(_strict_faults, strict))]
-    judged = parsed.withColumns({"fault": F.coalesce(*faults), "time": usable_time("millis")})
-    fetched_at, hour = F.timestamp_micros("fetched_micros").alias("fetched_at"), floor_hour("time").alias("timestamp")
-    return judged.select("feed", "symbol", "path", "line_no", fetched_at, "time", hour, *values, "fault.*")
+    # All that differs between feeds is settled per block. The code for a line must stay small, or the JVM would not
+    # compile it, which makes decoding three times slower.
+    blocks = _with_layout(_blocks(archives, feeds, block_bytes), feeds)
+    lines = _lines(blocks, "fetched_micros", "time_position", "value_position", "checked_after", "error", "detail")
+    cells = lines.withColumn("cells", F.split("line", ",")).selectExpr(
+        "*", "get(cells, time_position) AS time_cell", "get(cells, value_position) AS value_cell"
+    )
+    has_text_time = F.col("feed").isin([feed.name for feed in feeds if feed.has_text_time])
+    millis = F.when(has_text_time, parse_text_time("time_cell")).otherwise(parse_integer("time_cell"))
+    parsed = cells.withColumns({"millis": millis, "value": parse_decimal("value_cell")})
+
+    malformed = "line_no > checked_after AND (time_cell != '' AND millis IS NULL OR value_cell != '' AND value IS NULL)"
+    judged = parsed.withColumns({"is_malformed": F.expr(malformed), "time": usable_time("millis")})
+    return judged.select(
+        "feed",
+        "symbol",
+        "path",
+        "line_no",
+        F.timestamp_micros("fetched_micros").alias("fetched_at"),
+        "time",
+        floor_hour("time").alias("timestamp"),
+        *(_feed_column(feed, name) for feed in feeds for name in feed.columns),
+        F.expr("coalesce(error, IF(is_malformed, 'bad_value', NULL)) AS error"),
+        F.expr("coalesce(detail, IF(is_malformed, concat('line ', line_no, ' is malformed: ', line), NULL)) AS detail"),
+    )
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:
@@ -101,35 +108,32 @@ def _lines(blocks: DataFrame, *kept: str) -> DataFrame:
     return lines.select(*origin, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line", *kept)
 
 
-def _needed_fields(feed: Feed) -> list[str]:
-    return [feed.time_field, *feed.fields.values()]
-
-
-def _of_feed(feed: Feed, value: str) -> str:
-    return f"IF(feed = '{feed.name}', {value}, NULL)"
-
-
-def _cell(feed: Feed, field: str) -> str:
-    """SQL for a field's text; null on a line that is too short or belongs to another feed."""
-    position = f"{field}_position" if feed.has_header else _of_feed(feed, str(_CANDLE_LAYOUT.index(field)))
-    return f"get(cells, {position})"
-
-
-def _millis(feed: Feed) -> Column:
-    parse = parse_text_time if feed.has_text_time else parse_integer
-    return parse(_cell(feed, feed.time_field))
-
-
-def _fault(condition: str, error: str, detail: str) -> Column:
-    return F.expr(f"IF({condition}, struct('{error}' AS error, {detail} AS detail), NULL)")
-
-
-def _strict_faults(feed: Feed) -> Iterator[Column]:
-    """The reasons for which a line rejects its file, the gravest first."""
-    fields = _needed_fields(feed)
-    for field in fields:
-        yield _fault(f"{field}_position < 0", "missing_column", f"'the header has no column {field}'")
-    for field, parsed in zip(fields, ["millis", *feed.columns]):
-        cell = _cell(feed, field)
-        detail = f"concat('line ', line_no, ': cannot read {field} from ', {cell})"
-        yield _fault(f"line_no > header_line_no AND {cell} != '' AND {parsed} IS NULL", "bad_value", detail)
+def _with_layout(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add where a block's time and side-feed value lie, after which line they must be valid, and its file's error."""
+
+    def position(feed: Feed, field: str) -> Column:
+        found = f"array_position(split(header, ','), '{field}') - 1" if feed.has_header else _CANDLE_LAYOUT.index(field)
+        return F.expr(f"IF(feed = '{feed.name}', int({found}), NULL)")
+
+    values = [position(feed, field) for feed in feeds if feed is not CANDLES for field in feed.fields.values()]
+    is_strict = F.col("feed").isin([feed.name for feed in feeds if feed.has_header])
+    located = blocks.withColumns(
+        {
+            "time_position": F.coalesce(*(position(feed, feed.time_field) for feed in feeds)),
+            "value_position": F.coalesce(*values, F.lit(None).cast("int")),
+            "checked_after": F.when(is_strict, F.col("header_line_no")),
+        }
+    )
+    unreadable, incomplete = F.col("failure").isNotNull(), F.least("time_position", "value_position") < 0
+    complaint = F.concat(F.lit("the time or the value is missing from the header: "), "header")
+    return located.withColumns(
+        {
+            "error": F.when(unreadable, "unreadable").when(incomplete, "missing_column"),
+            "detail": F.when(unreadable, F.col("failure")).when(incomplete, complaint),
+        }
+    )
+
+
+def _feed_column(feed: Feed, name: str) -> Column:
+    value = parse_decimal(f"get(cells, {_CANDLE_LAYOUT.index(name)})") if feed is CANDLES else F.col("value")
+    return F.when(F.col("feed") == feed.name, value).alias(name)

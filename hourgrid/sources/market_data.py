@@ -73,7 +73,7 @@ class MarketData:
     def archives(self) -> DataFrame:
         """The zipped feed files: ``path``, ``fetched_at`` and ``content``."""
         if self._has("feed_archives.parquet"):
-            return self._table("feed_archives", schemas.FEED_ARCHIVES)
+            return _spread(self._table("feed_archives", schemas.FEED_ARCHIVES))
         return self._tree(self.spark.read).select(*schemas.FEED_ARCHIVES.names)
 
     def listing(self) -> DataFrame:
@@ -110,7 +110,7 @@ class MarketData:
     def stream_archives(self) -> DataFrame:
         """The :meth:`archives` as they arrive."""
         if self._has("feed_archives.parquet"):
-            return self._stream("feed_archives", schemas.FEED_ARCHIVES)
+            return _spread(self._stream("feed_archives", schemas.FEED_ARCHIVES))
         return self._tree(self._stream_reader())
 
     @cached_property
@@ -143,6 +143,11 @@ class MarketData:
         return relative.withColumnRenamed("modificationTime", "fetched_at")
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """One row group can hold minutes of decoding, whereas moving its files while they are zipped costs very little."""
+    return archives.repartition("path")
+
+
 def _columns_by_feed(columns: Sequence[str]) -> dict[Feed, list[str]]:
     """The feeds that supply the columns, by default those of a panel, each with its share of them."""
     columns = columns or PANEL_INPUTS

@@ -6,15 +6,17 @@ import pytest
 
 from hourgrid import MarketData, build_from_tables
 from hourgrid.queries.definitions import all_queries
+from hourgrid.sources.archives import decode_archives, failed_files
 from tests.support import at, setting
 
 QUERIES = all_queries()
 
 # With broadcasts off, a panel costs three shuffles: lines by hour, hours by symbol, and the universe by symbol.
+# Zipped files are spread by one more before they are decoded.
 SHUFFLES = {
     "clean_candles": 1,
-    "ingest_kline_archives": 1,
-    "scan_archive_lines": 0,
+    "ingest_kline_archives": 2,
+    "scan_archive_lines": 1,
     "momentum_funding_factors": 3,
     "sma_crossover_returns": 3,
     "sma_total_returns": 3,
@@ -83,6 +85,14 @@ def test_the_grid_and_the_derived_columns_take_one_window_pass_each(spark, tiny_
     assert plan_of(MarketData(spark, tiny_data).panel("mark_price")).count("- Window ") == 2
 
 
+def test_the_code_that_decodes_a_line_is_small_enough_for_the_jvm_to_compile(spark, tiny_data, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        decoded = decode_archives(MarketData(spark, tiny_data).archives())
+        for rows in (decoded, failed_files(decoded)):
+            rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_only_the_needed_feeds_and_fields_are_read(spark, tiny_data, plan_of):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["sma_total_returns"](spark, tiny_data)))
     assert [re.sub(r":\w+", "", scan) for scan in scans] == ["symbol,path,line_no,open_time,close,volume", "body"]
