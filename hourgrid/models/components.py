@@ -8,15 +8,16 @@ back, never collected, so a hub with very many neighbours is no problem.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.storage.scratch import materialize
+from hourgrid.storage.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two node columns, ``node`` and the least node of its ``component``; least nodes have no row."""
-    edges = _downwards(links)
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges.toDF("node", "component")
+    with Workspace(links.sparkSession, "contraction") as work:
+        edges = work.store(_downwards(links))
+        while not _is_star_forest(edges):
+            edges = work.store(_small_star(_large_star(edges)), replacing=edges)
+        return materialize(edges.toDF("node", "component"), "components")
 
 
 def _downwards(links: DataFrame) -> DataFrame:

@@ -15,8 +15,13 @@ _PARQUET_OPTIONS = {
     "parquet.block.row.count.limit": "750000",
 }
 
-_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
-_SETTINGS_BEFORE_WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_WRITE_SETTINGS = {
+    # Spark's default, INT96, has no statistics, so time filters could not skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Nothing reads the shuffle files of a finished write. Otherwise they fill the disks until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+_SETTINGS_BEFORE_WRITES: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
 _WRITES_LOCK = threading.Lock()
 
 
@@ -72,21 +77,20 @@ class Location:
 
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str, options: dict[str, str] | None = None) -> None:
     """Write rows to a folder that must not exist yet."""
-    with _indexable_timestamps(rows.sparkSession):
+    with _write_settings(rows.sparkSession):
         rows.write.options(**(options or _PARQUET_OPTIONS)).partitionBy(*partition_by).parquet(folder)
 
 
 @contextmanager
-def _indexable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Write times as integers. Spark's default, INT96, has no statistics, so time filters could not skip anything.
-
-    This is a setting of the session and not of the writer. The last of concurrent writes puts the old value back.
-    """
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that belong to the session and not to a writer. The last of concurrent writes undoes them."""
     with _WRITES_LOCK:
-        _SETTINGS_BEFORE_WRITES.setdefault(spark, []).append(spark.conf.get(_TIMESTAMP_SETTING))
-        spark.conf.set(_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+        _SETTINGS_BEFORE_WRITES.setdefault(spark, []).append({key: spark.conf.get(key) for key in _WRITE_SETTINGS})
+        for key, value in _WRITE_SETTINGS.items():
+            spark.conf.set(key, value)
     try:
         yield
     finally:
         with _WRITES_LOCK:
-            spark.conf.set(_TIMESTAMP_SETTING, _SETTINGS_BEFORE_WRITES[spark].pop())
+            for key, value in _SETTINGS_BEFORE_WRITES[spark].pop().items():
+                spark.conf.set(key, value)

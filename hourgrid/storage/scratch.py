@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, for several passes over them.
+    """Compute rows once, for a result that reads them later or several times.
 
     A written table survives the loss of executors, as a checkpoint does. Beyond that, each pass reads only the
     columns it needs, and Spark knows the true size when it chooses how to join.
@@ -39,14 +40,35 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Workspace:
+    """Intermediate tables that are removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._root = scratch_folder(spark, label)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        Location(self._spark, self._root).remove()
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """:func:`materialize` rows. If ``replacing`` is a table of this workspace, it is removed afterwards."""
+        folder = f"{self._root}/{uuid.uuid4().hex}"
+        table = _store(rows, folder)
+        self._folders[table] = folder
+        if replacing in self._folders:
+            Location(self._spark, self._folders.pop(replacing)).remove()
+        return table
+
+
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """:func:`materialize` rows for the length of a block, then remove the folder that was made for them."""
-    folder = scratch_folder(rows.sparkSession, label)
-    try:
-        yield _store(rows, folder)
-    finally:
-        Location(rows.sparkSession, folder).remove()
+    with Workspace(rows.sparkSession, label) as work:
+        yield work.store(rows)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
