@@ -52,6 +52,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def singles(changed: np.ndarray) -> np.ndarray:
+    """Which rows differ from both neighbours, given their :func:`changes`."""
+    return changed & np.roll(changed, -1)
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.cumulative_sum(values, include_initial=True)[bounds])
 

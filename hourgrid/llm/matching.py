@@ -1,15 +1,9 @@
-"""Bringing equal fingerprints together when a corpus has one for every word.
+"""Bringing equal fingerprints of text together, and collecting the spans of text that they prove to recur.
 
-A Spark row for each would cost many times the text. Fingerprints therefore travel as NumPy records in compressed
-packets, one per sender and receiving group. No sender addresses more than ``fan_out`` groups, so packets stay full;
-a larger corpus takes more shuffles instead, each of which settles one more digit of the group's number. Equal
-fingerprints are combined before every shuffle, so a passage found in most documents makes no group large.
+Equal fingerprints are combined before every shuffle, so a passage found in most documents makes no group large.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,56 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.llm import arrays
+from hourgrid.llm.packets import Grouping, records_of, unpack
 
-SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+# Spans with different marks mean different things to their operator, and are never merged.
+SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("marked", "?")])
 
 # Given records, the spans that they prove and one record per distinct fingerprint to pass on.
 Resolver = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _PACKETS = "group long, records binary, spans binary"
-_SPANS = "doc_id long, starts array<int>, ends array<int>"
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """How fingerprints are dealt out. Results do not depend on it."""
-
-    group_records: int = 600_000
-    fan_out: int = 1024
-    slab_bytes: int = arrays.SLAB_BYTES
-
-    def digits(self, records: int) -> tuple[int, int]:
-        """The base and the number of digits that give that many records enough groups."""
-        groups = max(2, math.ceil(records / self.group_records))
-        count = math.ceil(math.log(groups, self.fan_out))
-        return math.ceil(groups ** (1 / count)), count
+_SPANS = "doc_id long, marked boolean, starts array<int>, ends array<int>"
 
 
 def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def records_of(kind: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
-    """Records from their columns; fields that are not given are zero."""
-    records = np.zeros(len(fields["doc_id"]), kind)
-    for name, values in fields.items():
-        records[name] = values
-    return records
+def total_length(spans: DataFrame, margin: int) -> int:
+    """The summed length of the spans in :func:`match`'s rows, each counted ``margin`` longer."""
+    lengths = spans.select(F.explode(F.zip_with("starts", "ends", lambda start, end: end - start)).alias("length"))
+    return lengths.agg(F.sum(F.col("length") + margin)).first()[0] or 0
 
 
-def spans_at(records: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    return records_of(SPAN, doc_id=records["doc_id"], start=records["start"], length=length)
+def spans_at(records: np.ndarray, length: np.ndarray | int, marked: bool = False) -> np.ndarray:
+    return records_of(SPAN, doc_id=records["doc_id"], start=records["start"], length=length, marked=marked)
 
 
-def merge_spans(spans: np.ndarray) -> np.ndarray:
-    """The union of each document's spans, ordered by document and start."""
-    doc_ids, rows = np.unique(spans["doc_id"], return_inverse=True)
-    starts = (rows << 32) + spans["start"]
-    starts, ends = np.sort(starts), np.sort(starts + spans["length"])
+def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of ranges as ascending ranges that neither overlap nor touch."""
+    starts, ends = np.sort(starts), np.sort(ends)
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > ends[:-1]
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    return records_of(SPAN, doc_id=doc_ids[starts >> 32], start=starts & 0xFFFFFFFF, length=ends - starts)
+    return starts[opens], ends[np.roll(opens, -1)]
 
 
 def read_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,73 +61,63 @@ def match(
 ) -> DataFrame:
     """``scan`` documents for records with a ``key``, and let ``resolve`` see those with equal keys together.
 
-    Returns ``doc_id`` and the ``starts`` and ``ends`` of the merged spans of each document that has any.
+    Returns ``doc_id``, ``marked``, and the ``starts`` and ``ends`` of the merged spans with that mark, if any.
     """
-    base, digits = grouping.digits(expected_records)
+    router = grouping.router(expected_records)
 
     def send(group: int, shuffle: int, spans: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-        """Records move by their key during the first ``digits`` shuffles; spans always move by their document."""
-        place = base ** (shuffle % digits)
-        records, spans = records if shuffle < digits else records[:0], merge_spans(spans)
+        """Records move by their key until all equal ones have met; spans always move by their document."""
+        digit = shuffle % router.digits
+
+        def deal(items: np.ndarray, field: str) -> pa.Array:
+            return router.deal(items, (arrays.rehash(items[field].astype(np.uint64), digit) >> 32) * router.base >> 32)
+
         return pa.record_batch(
             {
-                "group": group + (np.arange(base) - group // place % base) * place,
-                "records": _deal(records, "key", shuffle % digits, base),
-                "spans": _deal(spans, "doc_id", shuffle % digits, base),
+                "group": router.neighbours(group, digit),
+                "records": deal(records if shuffle < router.digits else records[:0], "key"),
+                "spans": deal(_merge_spans(spans), "doc_id"),
             }
         )
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches, grouping.slab_bytes):
-            origin = int(arrays.mix(slab["doc_id"][:1].to_numpy().view(np.uint64))[0]) % base**digits
+            origin = int(arrays.mix(slab["doc_id"][:1].to_numpy().view(np.uint64))[0]) % router.groups
             yield send(origin, 0, *resolve(scan(slab)))
 
     def relay(shuffle: int) -> Callable[[pa.Table], pa.Table]:
         def combine(packets: pa.Table) -> pa.Table:
-            proven, records = resolve(_unpack(packets["records"], kind))
-            spans = np.concatenate([proven, _unpack(packets["spans"], SPAN)])
+            proven, records = resolve(unpack(packets["records"], kind))
+            spans = np.concatenate([proven, unpack(packets["spans"], SPAN)])
             return pa.table(send(packets["group"][0].as_py(), shuffle, spans, records))
 
         return combine
 
     # Sorted input gives a repeated task the same slabs, so its packets agree with those that were already received.
     packets = docs.sortWithinPartitions("doc_id").mapInArrow(start, _PACKETS)
-    for shuffle in range(1, 2 * digits):
+    for shuffle in range(1, 2 * router.digits):
         packets = packets.groupBy("group").applyInArrow(relay(shuffle), _PACKETS)
     return packets.groupBy("group").applyInArrow(_spans_by_document, _SPANS)
 
 
+def _merge_spans(spans: np.ndarray) -> np.ndarray:
+    """The union of each document's spans of each mark, in order."""
+    doc_ids, rows = np.unique(spans["doc_id"], return_inverse=True)
+    starts = (2 * rows + spans["marked"] << 32) + spans["start"]
+    starts, ends = merge_ranges(starts, starts + spans["length"])
+    return records_of(
+        SPAN, doc_id=doc_ids[starts >> 33], marked=starts >> 32 & 1, start=starts & 0xFFFFFFFF, length=ends - starts
+    )
+
+
 def _spans_by_document(packets: pa.Table) -> pa.Table:
-    spans = merge_spans(_unpack(packets["spans"], SPAN))
-    bounds = np.append(np.flatnonzero(arrays.changes(spans["doc_id"])), len(spans))
+    spans = _merge_spans(unpack(packets["spans"], SPAN))
+    bounds = np.append(np.flatnonzero(arrays.changes(spans["doc_id"], spans["marked"])), len(spans))
     return pa.table(
         {
             "doc_id": spans["doc_id"][bounds[:-1]],
+            "marked": spans["marked"][bounds[:-1]],
             "starts": arrays.to_lists(spans["start"].copy(), bounds),
             "ends": arrays.to_lists(spans["start"] + spans["length"], bounds),
         }
     )
-
-
-def _deal(records: np.ndarray, field: str, digit: int, base: int) -> pa.Array:
-    """One packet for each value of a digit, which is a hash of ``field``."""
-    targets = ((arrays.rehash(records[field].astype(np.uint64), digit) >> 32) * base >> 32).astype(np.uint16)
-    ordered = records.take(np.argsort(targets, kind="stable"))
-    # The same byte of all records in a row compresses far better than one record after another.
-    planes = ordered.view(np.uint8).reshape(len(records), records.itemsize).T
-    bounds = arrays.bounds_of(np.bincount(targets, minlength=base)).tolist()
-    return pa.array([_pack(planes[:, start:end]) for start, end in pairwise(bounds)], pa.binary())
-
-
-def _pack(planes: np.ndarray) -> bytes | None:
-    if not planes.size:
-        return None
-    return planes.size.to_bytes(8) + pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
-
-
-def _unpack(packets: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    planes = [np.empty((kind.itemsize, 0), np.uint8)]
-    for packet in packets.drop_null().to_pylist():
-        content = pa.decompress(packet[8:], int.from_bytes(packet[:8]), "zstd")
-        planes.append(np.frombuffer(content, np.uint8).reshape(kind.itemsize, -1))
-    return np.concatenate([np.ascontiguousarray(part.T) for part in planes]).ravel().view(kind)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.llm import arrays
-from hourgrid.llm.matching import Grouping, match, read_spans, records_of, spans_at, total_bytes
+from hourgrid.llm.matching import match, read_spans, spans_at, total_bytes, total_length
+from hourgrid.llm.packets import Grouping, records_of
 from hourgrid.llm.tables import document_bytes
 from hourgrid.storage.scratch import materialize, staged
 
@@ -50,10 +51,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, grouping: Groupi
     extend = partial(_extensions, block=block, window=window)
 
     with staged(match(docs, probe, _PROBE, _hits, words, grouping), "anchors") as anchors:
-        reach = F.zip_with("starts", "ends", lambda start, end: end - start + window - block)
-        extensions = anchors.agg(F.sum(F.aggregate(reach, F.lit(0).cast("long"), lambda a, b: a + b))).first()[0]
+        extensions = total_length(anchors, window - block)
         anchored, compare = docs.join(anchors, "doc_id"), partial(_later_copies, window=window)
-        repeats = materialize(match(anchored, extend, _EXTENSION, compare, extensions or 0, grouping), "repeats")
+        repeats = materialize(match(anchored, extend, _EXTENSION, compare, extensions, grouping), "repeats")
 
     schema = "doc_id long, text binary, n_words long, n_removed long, starts array<int>, ends array<int>"
     cut = docs.join(repeats, "doc_id", "left").mapInArrow(_cut_words, schema)
@@ -88,10 +88,9 @@ def _hits(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     order = np.argsort(probes["key"])
     first = arrays.changes(probes["key"][order])
-    met = ~(first & np.roll(first, -1))
     onward = np.ones(len(probes), bool)
     onward[order[~first]] = False
-    return spans_at(probes.take(order[met]), 1), probes.compress(onward)
+    return spans_at(probes.take(order[~arrays.singles(first)]), 1), probes.compress(onward)
 
 
 def _extensions(slab: pa.RecordBatch, block: int, window: int) -> np.ndarray:
