@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourgrid.llm.tables import hash_block, one_per_id, total_before
+from hourgrid.llm.tables import attach, hash_block, one_per_id, total_before
 from hourgrid.storage.scratch import Workspace, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -40,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     with Workspace(docs.sparkSession, "line-dedup") as work:
         runs = materialize(_later_runs(*line_suffix_array(docs, work), min_lines), "line-runs")
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
+    rows = attach(docs.select("doc_id", F.struct("*").alias("row")), runs, "left")
     rows = rows.select("row", F.coalesce("runs", F.array()).alias("runs"), _lines("row.text").alias("lines"))
     deleted = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), deleted)

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.llm.tables import WORD, hash_block, number_rows, one_per_id, total_before
+from hourgrid.llm.tables import WORD, attach, hash_block, number_rows, one_per_id, total_before
 from hourgrid.storage.scratch import Workspace, materialize
 
 
@@ -42,7 +42,7 @@ class Mix:
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, unchanged, once per draw and in training order."""
         rows = one_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
-        return rows.join(self.draws.select("doc_id", "position"), "doc_id").orderBy("position").select("row.*")
+        return attach(rows, self.draws.select("doc_id", "position")).orderBy("position").select("row.*")
 
 
 def rotating_schedules(*schedules: Sequence[float]) -> Column:

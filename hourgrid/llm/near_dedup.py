@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.llm import arrays
-from hourgrid.llm.tables import document_bytes
+from hourgrid.llm.tables import attach, document_bytes
 from hourgrid.models.components import connected_components
 from hourgrid.storage.scratch import Workspace, materialize
 
@@ -72,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
         members = work.store(members.join(buckets.where("size > 1").drop("size"), "bucket"))
         shingle = partial(_set_batches, shingle_words=similarity.shingle_words)
-        candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "semi")
+        candidates = attach(docs, members.select("doc_id").distinct(), "semi")
         sets = work.store(candidates.mapInArrow(shingle, "doc_id long, shingles array<long>"))
 
         components = connected_components(_links_to_first(members, sets, similarity))
@@ -145,7 +145,7 @@ def _with_component(rows: DataFrame, components: DataFrame, key: str) -> DataFra
 
 def _links_to_first(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.where("doc_id != first").select("doc_id", "first").distinct()
-    pairs = pairs.join(sets, "doc_id").join(sets.toDF("first", "others"), "first")
+    pairs = attach(sets, pairs).join(sets.toDF("first", "others"), "first")
     sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "others"), "shingles", "others"))
     return pairs.where(similarity.holds(*sizes)).select("doc_id", "first")
 
@@ -159,7 +159,7 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``doc_id`` of members that have enough shingles in common with all other components together."""
-    owners = members.select("doc_id", "component").distinct().join(sets, "doc_id")
+    owners = attach(sets, members.select("doc_id", "component").distinct())
     shingles = owners.withColumn("size", F.size("shingles").cast("long"))
     shingles = shingles.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
@@ -184,7 +184,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity,
     def compare(tile_members: pa.Table) -> pa.Table:
         return _compare_tile(tile_members, similarity)
 
-    return tiles.join(sets, "doc_id").groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long")
+    return attach(sets, tiles).groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def _compare_tile(members: pa.Table, similarity: Similarity) -> pa.Table:

@@ -40,6 +40,14 @@ def document_bytes(docs: DataFrame) -> DataFrame:
     )
 
 
+def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow rows of findings to documents by ``doc_id``, through a hash table of each partition's findings.
+
+    Left to itself, Spark would sort all texts, or broadcast lists that are many times larger than their files suggest.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def hash_block(hashed: Column, rows: int) -> Column:
     """Cut the order of a 64-bit hash into about the square root of ``rows`` blocks."""
     return F.shiftright(hashed, 63 - rows.bit_length() // 2)
