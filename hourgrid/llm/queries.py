@@ -12,6 +12,7 @@ from hourgrid.llm.mixing import Mix, mix_sources, rotating_schedules
 from hourgrid.llm.near_dedup import Similarity, near_duplicate_groups
 from hourgrid.llm.packing import pack_pieces
 from hourgrid.llm.substring_dedup import remove_repeated_passages
+from hourgrid.llm.suffix_dedup import remove_repeated_bytes
 from hourgrid.llm.tables import read_table
 from hourgrid.llm.tokens import Vocabulary, token_pieces
 
@@ -55,6 +56,13 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes lie in 200-byte strings that occur elsewhere too, and a digest of the others."""
+    cleaned = remove_repeated_bytes(read_table(spark, folder, "documents"), length=200)
+    spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language and score, from a model that has not seen the fifth of them that is ``held_out``."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out().alias("held_out"))
