@@ -13,7 +13,7 @@ from hourgrid.llm.line_dedup import remove_repeated_lines
 from hourgrid.llm.near_dedup import near_duplicate_groups
 from hourgrid.llm.packing import pack_documents
 from hourgrid.llm.queries import SEQUENCE_TOKENS, standard_mix, word_vocabulary
-from hourgrid.llm.tables import one_per_id, read_table
+from hourgrid.llm.tables import attach, one_per_id, read_table
 from hourgrid.storage.scratch import Workspace, materialize
 
 
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts stay. Rows without a ``doc_id`` go; of rows that share one, that with the greatest text stays.
     """
-    return one_per_id(docs, "doc_id", "text").join(near_duplicate_groups(docs).where("NOT kept"), "doc_id", "anti")
+    return attach(one_per_id(docs, "doc_id", "text"), near_duplicate_groups(docs).where("NOT kept"), "anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
