@@ -11,10 +11,11 @@ from hourgrid.grid import HOUR, Grid
 from hourgrid.models.regression import FORECAST_FEATURES, TARGET, model_samples
 from hourgrid.storage.scratch import materialize
 
-_MAX_PASSES = 60
 _MAX_CONDITION = 1e12
 # Newton's method converges quadratically: after a step this small, the error left is about its square.
 _FINAL_STEP = 1e-6
+# A step that harms no sample by more than this share of its size is taken to harm none.
+_HARMLESS = 1e-9
 
 
 def return_direction_classifier(panel: DataFrame, grid: Grid, train_percent: int = 70) -> DataFrame:
@@ -32,16 +33,20 @@ def return_direction_classifier(panel: DataFrame, grid: Grid, train_percent: int
     return scored.select("symbol", "timestamp", "went_up", probability.cast("double").alias("probability"))
 
 
-def fit_logistic(samples: DataFrame, features: Sequence[str], label: str) -> np.ndarray | None:
+def fit_logistic(samples: DataFrame, features: Sequence[str], label: str, max_passes: int = 200) -> np.ndarray | None:
     """The unpenalised maximum-likelihood intercept and coefficients; ``None`` for collinear or separable samples.
 
     Each Newton step is one aggregate over the samples. That takes about five passes where a gradient method takes
-    dozens, and it shows when no finite fit exists instead of returning wherever it stopped.
+    dozens, and it shows when no finite fit exists instead of returning wherever it stopped: the samples are separable
+    if the weights classify them all rightly, or if a step helps some and harms none, and so could be repeated forever.
+    A fit that has neither converged nor shown that within ``max_passes`` is an error.
     """
     terms = ["1D", *features]
     cells = np.triu_indices(len(terms))
     aggregates = [
         "min(margin) AS worst_margin",
+        "min(gain) AS least_gain",
+        "max(gain) AS greatest_gain",
         "sum(greatest(-margin, 0) + log1p(exp(-abs(margin)))) AS loss",
         f"array({', '.join(f'max(abs({term}))' for term in terms)}) AS reach",
         f"array({', '.join(f'sum(side * miss * {term})' for term in terms)}) AS gradient",
@@ -50,11 +55,14 @@ def fit_logistic(samples: DataFrame, features: Sequence[str], label: str) -> np.
     signed = samples.selectExpr(*features, f"IF({label}, 1D, -1D) AS side")
 
     weights, step, best_loss = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         margins = signed.withColumn("margin", F.col("side") * _log_odds(features, weights + step))
+        margins = margins.withColumn("gain", F.col("side") * _log_odds(features, step))
         figures = margins.withColumn("miss", F.expr("1 / (1 + exp(margin))")).selectExpr(*aggregates).first()
         if figures.worst_margin is None or figures.worst_margin > 0:
             return None
+        if figures.greatest_gain > 0 and figures.least_gain >= -_HARMLESS * min(figures.greatest_gain, 1):
+            return None
         if figures.loss > best_loss * (1 + 1e-10):
             step /= 2
             continue
@@ -66,7 +74,7 @@ def fit_logistic(samples: DataFrame, features: Sequence[str], label: str) -> np.
             return None
         if np.abs(step) @ figures.reach < _FINAL_STEP:
             return weights + step
-    return None
+    raise RuntimeError(f"The logistic fit did not converge in {max_passes} passes")
 
 
 def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray | None:

@@ -4,6 +4,7 @@ No window frame expresses such a recursion, so each symbol's returns, which the
 Gaps are skipped: they cause neither decay nor a reset.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourgrid.functions.time import hour_start
-from hourgrid.models.vectors import return_vectors, varying_vectors
+from hourgrid.models.vectors import return_vectors
 from hourgrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_FIT_FIGURES = ["mean_ret", "omega", "alpha", "beta", "log_likelihood", "long_run_vol", "next_hour_vol", "next_day_vol"]
+_MODEL = ["drift", "tail_dof", "omega", "alpha", "beta", "log_likelihood"]
 _FITS = pa.schema(
-    {"symbol": pa.string()}
-    | dict.fromkeys(["as_of", "hours", "limited_hours"], pa.int64())
-    | dict.fromkeys(_FIT_FIGURES, pa.float64())
+    {"symbol": pa.string(), "as_of": pa.int64(), "hours": pa.int64()}
+    | dict.fromkeys(["mean_ret", *_MODEL, "long_run_vol", "next_hour_vol", "next_day_vol"], pa.float64())
+    | {"reason": pa.string()}
 )
 
+# Degrees of freedom to choose from. With the last, Student's t is the normal distribution for all purposes.
+_TAIL_CHOICES = (3, 4, 6, 10, 30, 1e6)
+
 # The search runs over log(1 - beta), and over the log-odds of alpha's share of 1 - beta. Every point of this box is
 # a stationary model, and the likelihood has no narrow ridge in these coordinates.
 _SEARCH_BOX = np.array([[-8.0, -10.0], [0.0, 10.0]])
@@ -57,18 +61,19 @@ def ewma_volatility(panel: DataFrame, decay: float = 0.94) -> DataFrame:
     )
 
 
-def garch_fits(panel: DataFrame, min_hours: int = 100, spike_limit: float = 15.0) -> DataFrame:
-    """Fit GARCH(1, 1) to each symbol with at least ``min_hours`` active returns that are not all equal.
+def garch_fits(panel: DataFrame, min_hours: int = 100) -> DataFrame:
+    """Fit GARCH(1, 1) with Student-t shocks to all active returns of each symbol, as they are.
 
-    With ``e`` a return less ``mean_ret``, the next variance is ``omega + alpha * e**2 + beta * variance``. The fit
-    maximises the Gaussian likelihood, with the long-run variance fixed at the sample's. ``next_hour_vol`` and
-    ``next_day_vol`` forecast the standard deviation of the return over the 1 and 24 hours after ``as_of``.
+    With ``e`` a return less ``drift``, the next variance is ``omega + alpha * e**2 + beta * variance``. The drift, the
+    long-run variance and the degrees of freedom ``tail_dof`` are those of the likeliest t distribution of the returns;
+    alpha and beta then maximise the model's likelihood. Heavy tails keep one bad print from deciding the fit, whereas
+    ``mean_ret`` is the plain mean. ``next_hour_vol`` and ``next_day_vol`` forecast the standard deviation of the return
+    over the 1 and 24 hours after ``as_of``.
 
-    A single bad print would decide the whole fit, so returns are first limited to ``spike_limit`` times the median
-    size of the symbol's non-zero returns. ``limited_hours`` counts those that were beyond it.
+    Every symbol with a return has a row. One with fewer than ``min_hours``, or with equal ones only, has no model but
+    the ``reason`` ``too_few_returns`` or ``constant_returns``.
     """
-    fit = partial(_fit_batches, spike_limit=spike_limit)
-    fits = varying_vectors(panel, min_hours).mapInArrow(fit, from_arrow_schema(_FITS))
+    fits = return_vectors(panel).mapInArrow(partial(_fit_batches, min_hours=min_hours), from_arrow_schema(_FITS))
     return fits.withColumn("as_of", hour_start("as_of"))
 
 
@@ -77,38 +82,51 @@ def _smooth(values: np.ndarray, decay: float) -> np.ndarray:
     return pd.Series(values).ewm(alpha=1 - decay, adjust=False).mean().to_numpy()
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch], spike_limit: float) -> Iterator[pa.RecordBatch]:
+def _fit_batches(batches: Iterator[pa.RecordBatch], min_hours: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            {"symbol": symbol.as_py(), "as_of": numbers[-1].as_py(), **_fit(returns.values.to_numpy(), spike_limit)}
+            {"symbol": symbol.as_py(), "as_of": numbers[-1].as_py(), **_fit(returns.values.to_numpy(), min_hours)}
             for symbol, numbers, returns in zip(batch["symbol"], batch["hour_numbers"], batch["returns"])
         ]
         yield pa.RecordBatch.from_pylist(rows, _FITS)
 
 
-def _fit(observed: np.ndarray, spike_limit: float) -> dict[str, float]:
-    limit = spike_limit * np.median(np.abs(observed[observed != 0]))
-    returns = observed.clip(-limit, limit)
-    variance = returns.var()
-    shocks = (returns - returns.mean()) ** 2 / variance
-    beta, share, misfit = _search(shocks)
+def _fit(returns: np.ndarray, min_hours: int) -> dict:
+    sample = {"hours": len(returns), "mean_ret": returns.mean()}
+    if len(returns) < min_hours or returns.min() == returns.max():
+        return sample | {"reason": "too_few_returns" if len(returns) < min_hours else "constant_returns"}
+    # Where most returns are equal, a heavy tail would shrink the variance to nothing around them.
+    tied = np.unique(returns, return_counts=True)[1].max() / len(returns)
+    _, dof, drift, variance = min(_student_fit(returns, dof) for dof in _TAIL_CHOICES if dof * (1 - tied) > 4 * tied)
+    shocks = (returns - drift) ** 2 / variance
+    beta, share, misfit = _search(shocks, dof)
     alpha = share * (1 - beta)
     forecasts = variance * (1 + share * _excess(shocks, beta)[-1] * (alpha + beta) ** np.arange(24))
-    return {
-        "hours": len(returns),
-        "limited_hours": np.count_nonzero(returns != observed),
-        "mean_ret": returns.mean(),
+    return sample | {
+        "drift": drift,
+        "tail_dof": float(dof),
         "omega": variance * (1 - alpha - beta),
         "alpha": alpha,
         "beta": beta,
-        "log_likelihood": -(misfit + len(returns) * np.log(2 * np.pi * variance)) / 2,
+        "log_likelihood": -(misfit + len(returns) * np.log(variance)) / 2,
         "long_run_vol": np.sqrt(variance),
         "next_hour_vol": np.sqrt(forecasts[0]),
         "next_day_vol": np.sqrt(forecasts.sum()),
     }
 
 
-def _search(shocks: np.ndarray) -> tuple[float, float, float]:
+def _student_fit(returns: np.ndarray, dof: float) -> tuple[float, float, float, float]:
+    """The misfit, ``dof``, centre and variance of the likeliest t distribution, by reweighting until it settles."""
+    centre, scale, previous = returns.mean(), returns.var(), 0.0
+    while abs(scale - previous) > 1e-9 * scale:
+        weights = 1 / (dof + (returns - centre) ** 2 / scale)
+        centre = np.average(returns, weights=weights)
+        previous, scale = scale, np.average((returns - centre) ** 2, weights=weights)
+    variance = scale * dof / (dof - 2)
+    return _deviance((returns - centre) ** 2, variance, dof), dof, centre, variance
+
+
+def _search(shocks: np.ndarray, dof: float) -> tuple[float, float, float]:
     """The best beta and share with their misfit, from one grid over the whole box and ever smaller ones.
 
     Price spikes give the likelihood several maxima and wide plateaus, on which a local method would stop.
@@ -117,7 +135,8 @@ def _search(shocks: np.ndarray) -> tuple[float, float, float]:
     while True:
         points, spacing = np.linspace(low, high, count, retstep=True)
         betas, shares = 1 - np.exp(points[:, 0]), 1 / (1 + np.exp(-points[:, 1]))
-        misfits = np.array([_misfit(shocks, shares, beta) for beta in betas])
+        # All shares of one beta use the same pass of the filter.
+        misfits = np.array([_deviance(shocks, 1 + np.outer(shares, _excess(shocks, beta)[:-1]), dof) for beta in betas])
         best = np.unravel_index(misfits.argmin(), misfits.shape)
         if spacing.max() <= _SEARCH_PRECISION:
             return betas[best[0]], shares[best[1]], misfits[best]
@@ -130,7 +149,7 @@ def _excess(shocks: np.ndarray, beta: float) -> np.ndarray:
     return _smooth(np.concatenate([[0.0], shocks - 1]), beta)
 
 
-def _misfit(shocks: np.ndarray, shares: np.ndarray, beta: float) -> np.ndarray:
-    """Twice the negative log-likelihood, up to a constant, for each share. All shares use one pass of the filter."""
-    relative_variance = 1 + np.outer(shares, _excess(shocks, beta)[:-1])
-    return (np.log(relative_variance) + shocks / relative_variance).sum(axis=1)
+def _deviance(squares: np.ndarray, variances: np.ndarray | float, dof: float) -> np.ndarray:
+    """Twice the negative log-likelihood of squared shocks under Student's t, for each row of variances."""
+    constant = 2 * (math.lgamma(dof / 2) - math.lgamma((dof + 1) / 2)) + math.log(math.pi * (dof - 2))
+    return (constant + np.log(variances) + (dof + 1) * np.log1p(squares / variances / (dof - 2))).sum(axis=-1)

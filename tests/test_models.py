@@ -1,5 +1,7 @@
 """The models against direct NumPy computations on the whole data."""
 
+from math import lgamma
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -138,6 +140,12 @@ def test_classifier_without_a_unique_finite_fit(spark, samples):
     assert direction.fit_logistic(rows, ["x", "y"], "label") is None
 
 
+def test_a_classifier_that_runs_out_of_passes_says_so(spark):
+    rows = spark.createDataFrame([(1, False), (2, True), (3, False), (4, True)], "x INT, label BOOLEAN").coalesce(1)
+    with pytest.raises(RuntimeError, match="did not converge in 2 passes"):
+        direction.fit_logistic(rows, ["x"], "label", max_passes=2)
+
+
 def test_peer_groups_are_a_settled_k_means_split(spark, any_data):
     symbols = to_pandas(run_sql("build_hourly_panel", any_data)).query("is_active").groupby("symbol")
     columns = [symbols.ret_1h.std(), np.log(symbols.dollar_volume.mean()), symbols.funding_rate.mean()]
@@ -191,8 +199,10 @@ def garch_variances(shocks: np.ndarray, omega: float, alpha: float, beta: float)
     return np.array(variances)
 
 
-def log_likelihood(shocks: np.ndarray, variances: np.ndarray | float) -> float:
-    return -(np.log(2 * np.pi * variances) + shocks**2 / variances).sum() / 2
+def log_likelihood(shocks: np.ndarray, variances: np.ndarray | float, dof: float) -> float:
+    scales = np.sqrt(variances * (dof - 2) / dof)
+    peak = lgamma((dof + 1) / 2) - lgamma(dof / 2) - np.log(np.sqrt(dof * np.pi) * scales)
+    return (peak - (dof + 1) / 2 * np.log1p((shocks / scales) ** 2 / dof)).sum()
 
 
 @pytest.mark.parametrize(("alpha", "beta"), [(0.1, 0.85), (0.3, 0.4), (0.04, 0.95)])
@@ -204,18 +214,22 @@ def test_garch_recovers_a_simulated_model_and_beats_a_constant_variance_on_later
     returns = np.array(returns)
     seen = {"A": returns[:8000], "FLAT": np.zeros(200), "SHORT": returns[:50]}
 
-    (fit,) = records(volatility.garch_fits(panel_of(spark, seen)))
+    fit, *others = records(volatility.garch_fits(panel_of(spark, seen)), "symbol")
+    assert [(row["hours"], row["omega"], row["reason"]) for row in others] == [
+        (200, None, "constant_returns"),
+        (50, None, "too_few_returns"),
+    ]
     assert (fit["symbol"], fit["hours"], fit["as_of"]) == ("A", 8000, at(7999))
 
     # The fit is at least as likely as the true model, which lies in its 99.9 % likelihood-ratio region.
-    shocks = returns - fit["mean_ret"]
+    shocks, dof = returns - fit["drift"], fit["tail_dof"]
     true_variances = garch_variances(shocks[:8000], fit["long_run_vol"] ** 2 * (1 - alpha - beta), alpha, beta)
-    assert 0 <= fit["log_likelihood"] - log_likelihood(shocks[:8000], true_variances[:-1]) <= -np.log(0.001)
+    assert 0 <= fit["log_likelihood"] - log_likelihood(shocks[:8000], true_variances[:-1], dof) <= -np.log(0.001)
 
     variances = garch_variances(shocks, fit["omega"], fit["alpha"], fit["beta"])
-    assert fit["log_likelihood"] == approx(log_likelihood(shocks[:8000], variances[:8000]))
+    assert fit["log_likelihood"] == approx(log_likelihood(shocks[:8000], variances[:8000], dof))
     later = shocks[8000:]
-    assert log_likelihood(later, variances[8000:-1]) > log_likelihood(later, fit["long_run_vol"] ** 2) + 20
+    assert log_likelihood(later, variances[8000:-1], dof) > log_likelihood(later, fit["long_run_vol"] ** 2, dof) + 20
 
     ahead = [variances[8000]]
     while len(ahead) < 24:
@@ -227,20 +241,23 @@ def test_one_bad_print_hardly_moves_the_garch_forecast(spark):
     clean = np.random.default_rng(10).normal(0, 0.01, 3000)
     spiked = np.concatenate([clean[:1000], [9.0, -0.9], clean[1000:]])
     fits = volatility.garch_fits(panel_of(spark, {"CLEAN": clean, "SPIKED": spiked}))
-    assert values(fits, "limited_hours") == [0, 2]
+    assert values(fits, "mean_ret") == approx([clean.mean(), spiked.mean()])
     assert values(fits, "next_day_vol") == approx([0.01 * 24**0.5] * 2, rel=0.1)
 
 
 def test_garch_fits_are_stationary_and_as_good_as_a_plain_search(spark, any_data):
     active = to_pandas(run_sql("build_hourly_panel", any_data)).query("is_active").sort_values("timestamp")
     fits = records(models.volatility_model_fit(spark, any_data))
-    assert len(fits) > 5
+    assert {fit["symbol"] for fit in fits} == set(active.symbol[active.ret_1h.notna()])
+    assert sum(fit["reason"] is None for fit in fits) > 5
     for fit in fits:
         returns = active.ret_1h[active.symbol == fit["symbol"]].dropna()
-        limit = 15 * returns[returns != 0].abs().median()
-        shocks = returns.clip(-limit, limit).to_numpy() - fit["mean_ret"]
+        assert fit["mean_ret"] == approx(returns.mean())
+        if fit["reason"]:
+            continue
+        shocks, level, dof = returns.to_numpy() - fit["drift"], fit["long_run_vol"] ** 2, fit["tail_dof"]
         tried = [
-            log_likelihood(shocks, garch_variances(shocks, shocks.var() * (1 - alpha - beta), alpha, beta)[:-1])
+            log_likelihood(shocks, garch_variances(shocks, level * (1 - alpha - beta), alpha, beta)[:-1], dof)
             for alpha in (0, 0.02, 0.05, 0.1, 0.2, 0.4)
             for beta in (0, 0.3, 0.5, 0.7, 0.8, 0.9, 0.97)
             if alpha + beta < 1
