@@ -1,4 +1,10 @@
-"""Contract specifications, from saved JSON answers of the exchange's specification service."""
+"""Contract specifications, from saved JSON answers of the exchange's specification service.
+
+Read as text, a JSON string cannot be told from an object or a number that is spelled alike. An underscore is therefore
+put at the start of every string, keys included, before an answer is parsed.
+"""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +12,13 @@ from pyspark.sql import functions as F
 from hourgrid import schemas
 from hourgrid.functions.parsing import parse_decimal, parse_integer
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 # Entries and filters are first taken as raw text, so that an odd one spoils nothing around it.
-_ANSWER = "answer STRUCT<symbols: ARRAY<STRING>>, complete BOOLEAN"
+_ANSWER = "_symbols ARRAY<STRING>"
 _ENTRY = (
-    "symbol STRING, baseAsset STRING, quoteAsset STRING, marginAsset STRING, contractType STRING, "
-    "status STRING, onboardDate STRING, deliveryDate STRING, filters ARRAY<STRING>"
+    "_symbol STRING, _baseAsset STRING, _quoteAsset STRING, _marginAsset STRING, _contractType STRING, "
+    "_status STRING, _onboardDate STRING, _deliveryDate STRING, _filters ARRAY<STRING>"
 )
 _FILTER = "MAP<STRING, STRING>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,38 +32,38 @@ def spec_entries(answers: DataFrame) -> DataFrame:
 
     Null, cut-off and error bodies have no entries.
     """
-    # The marker is only reached if the body is one whole JSON value, with nothing missing and nothing after it.
-    wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
-    parsed = answers.select("fetched_at", "payload_id", F.inline(F.array(F.from_json(wrapped, _ANSWER, _STRICT_JSON))))
-    listed = parsed.where("complete").select(
-        "fetched_at", "payload_id", F.posexplode("answer.symbols").alias("position", "text")
-    )
-    entries = listed.withColumn("entry", F.explode(F.array(F.from_json("text", _ENTRY)))).drop("text")
-    return entries.withColumn("symbol", F.col("entry.symbol")).where(F.col("symbol").isNotNull())
+    # A list of the body and a marker has exactly these two values only if the body is one whole JSON value.
+    marker = uuid.uuid4().hex
+    listed = F.concat(F.lit("["), F.regexp_replace("body", _JSON_STRING, '"_$1"'), F.lit(f',"{marker}"]'))
+    parsed = answers.withColumn("values", F.explode(F.array(F.from_json(listed, "ARRAY<STRING>", _STRICT_JSON))))
+    texts = F.posexplode_outer(F.from_json(F.get("values", 0), _ANSWER)["_symbols"]).alias("position", "text")
+    found = parsed.where(F.get("values", 1) == marker).select("fetched_at", "payload_id", texts)
+    entries = found.withColumn("entry", F.explode(F.array(F.from_json("text", _ENTRY)))).drop("text")
+    return entries.withColumn("symbol", _text("entry._symbol")).where(F.col("symbol").isNotNull())
 
 
 def last_entries(entries: DataFrame, *per: str) -> DataFrame:
     """The typed specification in the last entry of each symbol, or of each symbol and further columns."""
     last = F.max_by("entry", F.struct("fetched_at", "payload_id", "position"))
     chosen = entries.groupBy("symbol", *per).agg(last.alias("entry"))
-    limits = chosen.withColumn("filters", F.expr(f"transform(entry.filters, text -> from_json(text, '{_FILTER}'))"))
+    limits = chosen.withColumn("filters", F.expr(f"transform(entry._filters, text -> from_json(text, '{_FILTER}'))"))
     limits = limits.withColumns(
         {"price": _last_filter("PRICE_FILTER"), "lot": _last_filter("LOT_SIZE"), "floor": _last_filter("MIN_NOTIONAL")}
     )
     return limits.select(
         "symbol",
         *per,
-        F.expr("entry.baseAsset AS base_asset"),
-        F.expr("entry.quoteAsset AS quote_asset"),
-        F.expr("entry.marginAsset AS margin_asset"),
-        F.expr("entry.contractType AS contract_type"),
-        _date("entry.onboardDate").alias("listing_time"),
-        _date("entry.deliveryDate").alias("delivery_time"),
-        "entry.status",
-        parse_decimal("price.tickSize").alias("tick_size"),
-        parse_decimal("lot.stepSize").alias("lot_size"),
-        parse_decimal("lot.minQty").alias("min_qty"),
-        parse_decimal("IF(NOT map_contains_key(floor, 'notional'), '0', floor.notional)").alias("min_notional"),
+        _text("entry._baseAsset").alias("base_asset"),
+        _text("entry._quoteAsset").alias("quote_asset"),
+        _text("entry._marginAsset").alias("margin_asset"),
+        _text("entry._contractType").alias("contract_type"),
+        _date("entry._onboardDate").alias("listing_time"),
+        _date("entry._deliveryDate").alias("delivery_time"),
+        _text("entry._status").alias("status"),
+        parse_decimal(_digits("price._tickSize")).alias("tick_size"),
+        parse_decimal(_digits("lot._stepSize")).alias("lot_size"),
+        parse_decimal(_digits("lot._minQty")).alias("min_qty"),
+        parse_decimal(_digits("IF(NOT map_contains_key(floor, '_notional'), '0', floor._notional)")).alias("min_notional"),
     )
 
 
@@ -65,10 +73,20 @@ def contract_specs(answers: DataFrame) -> DataFrame:
 
 
 def _last_filter(kind: str) -> Column:
-    return F.expr(f"try_element_at(filter(filters, item -> item.filterType = '{kind}'), -1)")
+    return F.expr(f"try_element_at(filter(filters, item -> item._filterType = '_{kind}'), -1)")
+
+
+def _text(field: str) -> Column:
+    """The value if it is a JSON string."""
+    return F.expr(f"IF(startswith({field}, '_'), substr({field}, 2), NULL)")
+
+
+def _digits(field: str) -> str:
+    """A number's text, whether or not it stands in quotes."""
+    return f"regexp_replace({field}, '^_', '')"
 
 
 def _date(field: str) -> Column:
     """A date in epoch milliseconds, where 0 stands for none."""
-    millis = parse_integer(field)
+    millis = parse_integer(_digits(field))
     return F.when(millis.between(*_CALENDAR_MILLIS) & (millis != 0), F.timestamp_millis(millis))
