@@ -6,15 +6,17 @@ from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hourgrid.feeds import CANDLES, SIDE_COLUMNS
 from hourgrid.grid import as_date, as_instant
 from hourgrid.operators.hourly import clean_candles
-from hourgrid.plans.build import build_from_archives, build_from_tables, rebuild_symbol_table, try_symbol_table
+from hourgrid.plans.analysis import ANALYSES, analyse_slice
+from hourgrid.plans.build import build_from_archives, build_from_tables
 from hourgrid.plans.candles import candle_table, merge_delivery, repair_and_quarantine
+from hourgrid.plans.publish import rebuild_symbol_table, try_symbol_table
 from hourgrid.plans.resume import ResumableBuild
-from hourgrid.plans.update import extend_panel, refresh_panel
+from hourgrid.plans.update import extend_panel, refresh_panel, update_dataset
 from hourgrid.plans.verify import verify_snapshot
 from hourgrid.queries.definitions import all_queries
 from hourgrid.session import get_session
@@ -67,24 +69,31 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
         "carried": carried,
     }
     if options.archives:
-        return build_from_archives(source, options.data, **settings) is not None
+        return build_from_archives(source, options.data, log_limit=options.log_limit, **settings) is not None
     if options.waves:
-        snapshot = ResumableBuild(source, options.data, waves=options.waves, **settings).run()
+        snapshot = ResumableBuild(source, options.data, waves=options.waves, **settings).run(options.log_limit)
     else:
-        snapshot = build_from_tables(source, options.data, **settings)
+        snapshot = build_from_tables(source, options.data, log_limit=options.log_limit, **settings)
     if snapshot:
         try_symbol_table(source, options.data, options.max_symbols)
     return snapshot is not None
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Take in all new and changed input, and show the symbols that have changed."""
+    report = update_dataset(MarketData(spark, options.input), options.data, options.end_date)
+    report.where("metadata_changed OR changed_rows > 0").select("symbol", "metadata_changed", "changed_rows").show()
+    return True
+
+
 def _extend(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Move the published panel to a later end date."""
+    """Do the same as update, and count the inserted and updated rows."""
     extend_panel(MarketData(spark, options.input), options.data, options.end_date).groupBy("change").count().show()
     return True
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rebuild the symbols that have received files since the panel was published."""
+    """Rebuild the symbols whose input has changed, and keep the end date."""
     refresh_panel(MarketData(spark, options.input), options.data).groupBy("action").count().show()
     return True
 
@@ -119,12 +128,12 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Export the panel, a slice of it or the symbol table as CSV, and print the folder of the files."""
+    """Export the panel, a slice of it or the symbol table as CSV, in place of an earlier export."""
     if options.symbol_table:
         rows = load_metadata(spark, options.data)
     else:
         rows = load_panel(spark, options.data, options.start, options.end, options.symbols)
-    print(export_csv(rows, options.target))
+    export_csv(rows, options.target)
     return True
 
 
@@ -136,9 +145,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query, and show its first rows or save them all."""
-    rows = all_queries()[options.name](spark, options.input)
-    if options.save:
-        write_parquet(rows, options.save)
+    return _show_or_save(all_queries()[options.name](spark, options.input), options.save)
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Compute factors or strategy returns on a slice of the published panel."""
+    selection = options.start, options.end, options.symbols, options.listed_before
+    return _show_or_save(analyse_slice(spark, options.data, *selection, options.analysis), options.save)
+
+
+def _show_or_save(rows: DataFrame, folder: str | None) -> bool:
+    if folder:
+        write_parquet(rows, folder)
     else:
         rows.show(truncate=False)
     return True
@@ -152,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         "input": {"help": "the folder of raw market data"},
         "data": {"help": "the folder of published snapshots"},
         "target": {"help": "the folder to write to"},
+        "analysis": {"choices": ANALYSES},
         "job": {"choices": _STREAM_JOBS},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     }
@@ -169,10 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--max-symbols", type=int, help="build only the first symbols of the universe")
     build.add_argument("--sparse-funding", action="store_true", help="keep funding only in the hours of its payment")
     build.add_argument("--include-last-hour", action="store_true", help="end at 23:00 instead of 22:00")
+    build.add_argument("--log-limit", type=int, help="name only so many symbols or files in warnings")
     mode = build.add_mutually_exclusive_group()
     mode.add_argument("--archives", action="store_true", help="read zipped feed files instead of unpacked tables")
     mode.add_argument("--waves", type=int, help="store symbols in this many waves, and reuse those already stored")
 
+    command(_update, "input", "data").add_argument("--end-date", **end_date)
     command(_extend, "input", "data").add_argument("--end-date", **end_date)
     command(_refresh, "input", "data")
     command(_verify, "input", "data")
@@ -180,13 +201,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_repair, "data")
     command(_symbols, "data").add_argument("--specs", help="the raw folder that holds the contract specifications")
 
-    export = command(_export, "data", "target")
-    export.add_argument("--start", type=as_instant, help="the first hour, in UTC")
-    export.add_argument("--end", type=as_instant, help="the last hour, in UTC")
-    export.add_argument("--symbols", nargs="*")
+    export, analyse = command(_export, "data", "target"), command(_analyse, "analysis", "data")
+    for sliced in (export, analyse):
+        sliced.add_argument("--start", type=as_instant, help="the first hour, in UTC")
+        sliced.add_argument("--end", type=as_instant, help="the last hour, in UTC")
+        sliced.add_argument("--symbols", nargs="*")
+    analyse.add_argument("--listed-before", type=as_instant, help="keep only the symbols listed before this time")
     export.add_argument("--symbol-table", action="store_true", help="export the symbol table instead of the panel")
 
     stream = command(_stream, "job", "input", "target")
     stream.add_argument("--every", metavar="INTERVAL", help="keep polling, e.g. '5 minutes'; by default stop when done")
-    command(_query, "name", "input").add_argument("--save", metavar="FOLDER", help="a new folder for the result")
+    for report in (analyse, command(_query, "name", "input")):
+        report.add_argument("--save", metavar="FOLDER", help="a new folder for the result")
     return parser

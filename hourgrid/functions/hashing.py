@@ -14,3 +14,11 @@ def row_hash(columns: Sequence[str]) -> Column:
     """
     null_mask = " + ".join(f"IF(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
     return F.xxhash64(F.expr(null_mask), *columns)
+
+
+def sum_of_hashes(hashed: Column) -> Column:
+    """Aggregate: a 64-bit digest of hashes that ignores their order but, unlike XOR, notices a pair of equal ones.
+
+    They are summed in three parts, none of which can overflow below two trillion rows.
+    """
+    return F.xxhash64(*(F.sum(F.shiftrightunsigned(hashed, shift).bitwiseAND(2**22 - 1)) for shift in (0, 22, 44)))

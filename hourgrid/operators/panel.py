@@ -136,6 +136,9 @@ def build_panel(readings: DataFrame, universe: DataFrame, grid: Grid, in_symbol_
     symbol order without a third.
     """
     observed = align_feeds(readings).join(universe, "symbol", "left_semi")
-    if in_symbol_ranges:
-        observed = observed.repartitionByRange("symbol")
+    return complete_panel(observed.repartitionByRange("symbol") if in_symbol_ranges else observed, grid)
+
+
+def complete_panel(observed: DataFrame, grid: Grid) -> DataFrame:
+    """The panel of the symbols that have any candle among their aligned hours."""
     return derive_columns(hourly_grid(observed, grid, has_any_candle()).drop("has_candle"), grid.carried)

@@ -5,13 +5,50 @@ from pyspark.sql import functions as F
 
 from hourgrid.feeds import FUNDING, MARK_PRICE, OPEN_INTEREST
 from hourgrid.functions.hashing import row_hash
-from hourgrid.functions.time import floor_hour, hour_number, hours_between, month_label, plus_hours, utc_month
-from hourgrid.functions.windows import earlier, last_known
+from hourgrid.functions.numeric import varies
+from hourgrid.functions.time import floor_hour, hour_number, month_label, utc_month
+from hourgrid.functions.windows import earlier, history, last_known
 from hourgrid.grid import Grid
 from hourgrid.operators.hourly import high_fault, low_fault
 from hourgrid.operators.selection import active_only, active_returns, drop_missing
 from hourgrid.schemas import KEY, PANEL
 
+CHECKS = ("high", "low", "volume", "open_interest", "gap", "order")
+
+
+def panel_findings(panel: DataFrame) -> DataFrame:
+    """One row per symbol, hour and failed check, with the offending ``value`` and a ``severity``.
+
+    Impossible highs and lows count on active rows, negative volume and open interest on all. A gap of the
+    :func:`gap_report` is found at its start, and its value is its length.
+    """
+    checks = [
+        ("high", F.col("is_active") & high_fault(), "warning"),
+        ("low", F.col("is_active") & low_fault(), "warning"),
+        ("volume", F.col("volume") < 0, "logged"),
+        ("open_interest", F.col("open_interest") < 0, "logged"),
+    ]
+    cells = [cell for name, fails, severity in checks for cell in (F.lit(name), F.when(fails, F.col(name)), F.lit(severity))]
+    faulty = panel.where(F.greatest(*(fails for _, fails, _ in checks)))
+    values = faulty.select(*KEY, F.stack(F.lit(len(checks)), *cells).alias("check_name", "value", "severity"))
+    gaps = gap_report(panel).selectExpr("symbol", "gap_start", "'gap'", "double(missing_hours)", "severity")
+    return drop_missing(values, "value").union(gaps)
+
+
+def order_findings(located: DataFrame) -> DataFrame:
+    """Findings for the stretches of a symbol's stored rows whose hours are not unique, ascending and consecutive.
+
+    The rows need their ``file`` and ``row_index``. The value is the number of rows in the stretch.
+    """
+    stretches = located.groupBy("symbol", "file").agg(
+        F.min("timestamp").alias("timestamp"),
+        F.max("timestamp").alias("last_hour"),
+        F.count("*").cast("double").alias("value"),
+        varies(hour_number() - F.col("row_index")).alias("jumps"),
+    )
+    faulty = stretches.withColumn("overlaps", F.col("timestamp") <= earlier("last_hour")).where("jumps OR overlaps")
+    return faulty.selectExpr(*KEY, "'order' AS check_name", "value", "'warning' AS severity")
+
 
 def validate_ohlc(panel: DataFrame) -> DataFrame:
     """Per ever-active symbol, whether highs and lows are consistent on all active rows, and on how many they aren't."""
@@ -61,14 +98,12 @@ def empty_series(panel: DataFrame) -> DataFrame:
 
 def gap_report(panel: DataFrame, min_hours: int = 4, warning_hours: int = 6) -> DataFrame:
     """Runs of more than ``min_hours`` missing candles in the active span; past ``warning_hours`` they are warnings."""
-    # An active span begins and ends with a candle, so every gap lies between two of them.
-    candles = drop_missing(active_only(panel), "data_quality").withColumn("previous", earlier("timestamp"))
-    gaps = candles.select(
-        "symbol",
-        plus_hours("previous", 1).alias("gap_start"),
-        plus_hours("timestamp", -1).alias("gap_end"),
-        (hours_between("previous", "timestamp") - 1).alias("missing_hours"),
-    )
+    # Only the missing hours are shuffled. Consecutive ones lie equally far from their place among them.
+    missing = active_only(panel).where("data_quality IS NULL")
+    runs = missing.withColumn("run", hour_number() - F.row_number().over(history())).groupBy("symbol", "run")
+    gaps = runs.agg(
+        F.min("timestamp").alias("gap_start"), F.max("timestamp").alias("gap_end"), F.count("*").alias("missing_hours")
+    ).drop("run")
     severity = F.when(F.col("missing_hours") > warning_hours, "warning").otherwise("logged")
     return gaps.where(F.col("missing_hours") > min_hours).withColumn("severity", severity)
 

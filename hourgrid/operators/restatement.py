@@ -16,6 +16,9 @@ from hourgrid.operators.panel import derive_columns, hourly_grid
 from hourgrid.operators.selection import filter_time, union_all
 from hourgrid.schemas import KEY, PANEL, conform
 
+# Timely lines restate no more than the last two days.
+RECENT_HOURS = 48
+
 
 def restatement_plan(symbols: DataFrame, news: DataFrame, stored_grid: Grid, grid: Grid) -> DataFrame:
     """The symbols whose rows can change, each with the first hour that can: ``restate_from``.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid import schemas
-from hourgrid.functions.time import utc_day
-from hourgrid.functions.windows import so_far
-from hourgrid.grid import Instant, as_instant
+from hourgrid.functions.time import hour_start, utc_day
+from hourgrid.functions.windows import last_known, so_far
+from hourgrid.grid import Grid, Instant, as_instant
 
 TRADING_TERMS = ["status", "tick_size", "lot_size", "min_qty", "min_notional"]
 
@@ -75,6 +75,19 @@ def listed_before(panel: DataFrame, symbol_table: DataFrame, cutoff: Instant) ->
     return panel.join(symbols_listed_before(symbol_table, cutoff), "symbol", "left_semi").select(*panel.columns)
 
 
+def with_contract_terms(panel: DataFrame, versions: DataFrame, grid: Grid) -> DataFrame:
+    """Add the ``spec_version`` of :func:`spec_history` that holds at each hour's first instant, and its main terms.
+
+    All four columns are null before a symbol's first version. Versions are first reduced to the last one that takes
+    effect in each hour, so a symbol has no more of them than it has rows.
+    """
+    first_hour = F.greatest(hour_start("(unix_micros(valid_from) + 3599999999) div 3600000000"), F.lit(grid.first_hour))
+    terms = F.struct(F.col("version").alias("spec_version"), "status", "tick_size", "lot_size")
+    changes = versions.groupBy("symbol", first_hour.alias("timestamp")).agg(F.max(terms).alias("terms"))
+    carried = panel.join(changes, schemas.KEY, "left").withColumn("terms", last_known("terms"))
+    return carried.select(*panel.columns, "terms.*")
+
+
 def spec_history(observations: DataFrame) -> DataFrame:
     """Turn one observation per symbol and ``fetched_at`` into numbered versions of the symbol's trading terms.
 

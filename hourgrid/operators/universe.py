@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourgrid.functions.hashing import sum_of_hashes
 from hourgrid.functions.windows import so_far
 from hourgrid.storage.scratch import materialize
 
@@ -50,6 +51,11 @@ def number_symbols(universe: DataFrame) -> DataFrame:
     return ranges.join(shifts, "range").selectExpr("symbol", "serial + shift AS place")
 
 
+def universe_checksum(universe: DataFrame) -> int:
+    """A digest that tells whether a universe has changed. Unlike its identity, it is computed in parallel."""
+    return universe.agg(sum_of_hashes(F.xxhash64("symbol"))).first()[0]
+
+
 def universe_identity(universe: DataFrame) -> tuple[int, str]:
     """The number of symbols, and the first 16 hex digits of the SHA-256 of all of them joined in order.
 

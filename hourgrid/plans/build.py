@@ -1,134 +1,130 @@
 """The full build: from raw feeds to a published snapshot, symbol table, manifest and error list."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.grid import as_date
-from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
-from hourgrid.operators.panel_checks import validate_ohlc
-from hourgrid.operators.selection import prefilter
-from hourgrid.operators.symbols import build_symbol_metadata
+from hourgrid.feeds import CANDLES
+from hourgrid.grid import HOUR, Grid, as_date
+from hourgrid.operators.panel import build_panel, grid_for, latest_candle_day, panel_symbols
+from hourgrid.operators.selection import filter_time, prefilter, union_all
+from hourgrid.operators.signatures import input_signatures
 from hourgrid.operators.universe import first_symbols
+from hourgrid.plans.publish import NOTHING_TO_PUBLISH, record_failed_files, record_findings, try_symbol_table
 from hourgrid.session import concurrently
-from hourgrid.sources.archives import accepted_readings, decode_archives, failed_files
+from hourgrid.sources.archives import accepted_readings, archive_readings, decode_archives, file_hours
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.scratch import staged
-from hourgrid.storage.snapshots import Recipe, Snapshot, load_panel, publish_panel, write_metadata
-from hourgrid.storage.table import Table
+from hourgrid.storage.snapshots import Recipe, Snapshot, publish_panel
 
 log = logging.getLogger(__name__)
 
-NOTHING_TO_PUBLISH = "No requested symbol has candles, or the panel would end before it starts; nothing was published"
+# The rows from a first through a last hour; either may be left out.
+Reader = Callable[..., DataFrame]
 
-# Findings are stored in full; the log names only so many of them.
-_LOGGED_FINDINGS = 200
+# Up to so many symbols of a capped build are named in the scans' filters. More are filtered right after the scan.
+_MAX_NAMED_SYMBOLS = 1000
 
 
 def build_from_tables(
-    source: MarketData, output: str, end_date: str | date | None = None, max_symbols: int | None = None, **grid_options
+    source: MarketData,
+    output: str,
+    end_date: str | date | None = None,
+    max_symbols: int | None = None,
+    log_limit: int | None = None,
+    **grid_options,
 ) -> Snapshot | None:
     """Build and publish the panel from the unpacked feed tables. Nothing is written if no symbol has candles.
 
+    A folder without unpacked candles is built from its zip files.
+
     Args:
         output: the folder to publish in.
         end_date: the panel's last day; by default that of the latest candle.
         max_symbols: build only the first so many symbols of the universe. One without candles is not replaced.
+        log_limit: name only so many symbols or files in warnings. All findings are counted and stored regardless.
         grid_options: further fields of :class:`~hourgrid.grid.Grid`.
     """
-    return build_snapshot(source.readings(), source.universe(), output, end_date, max_symbols, **grid_options)
+    if not source.has_tables():
+        return build_from_archives(source, output, end_date, max_symbols, log_limit, **grid_options)
+    source = source.current()
+    universe, capped = first_symbols(source.universe(), max_symbols), within_cap(source, max_symbols)
+    symbols = panel_symbols(capped.readings("close"), universe)
+    grid, no_symbols = concurrently(
+        source.spark, lambda: grid_for(source.readings("close"), end_date, **grid_options), symbols.isEmpty
+    )
+    readings = capped.readings() if end_date is None else readings_through(capped, symbols, grid)
+    recipe = Recipe(grid, source.fetched_before or datetime.now(UTC), max_symbols)
+    return build_snapshot(readings, None if no_symbols else universe, output, recipe, log_limit)
 
 
 def build_from_archives(
-    source: MarketData, output: str, end_date: str | date | None = None, max_symbols: int | None = None, **grid_options
+    source: MarketData,
+    output: str,
+    end_date: str | date | None = None,
+    max_symbols: int | None = None,
+    log_limit: int | None = None,
+    **grid_options,
 ) -> Snapshot | None:
     """Build and publish the panel and the symbol table from zipped feed files, and list the files that failed.
 
-    The arguments are those of :func:`build_from_tables`. Every file is unzipped once.
+    The arguments are those of :func:`build_from_tables`. A capped build opens other symbols' candle files only if it
+    has to find its end date.
     """
-    end_date = None if end_date is None else as_date(end_date)
-    with staged(decode_archives(source.archives()).drop("quote_volume"), "decoded") as decoded:
-        readings = accepted_readings(decoded, record_failed_files(decoded, output))
-        snapshot = build_snapshot(readings, source.universe(), output, end_date, max_symbols, **grid_options)
+    source = source.current()
+    if end_date is not None:
+        end_date = as_date(end_date)
+    elif max_symbols is not None:
+        end_date = latest_candle_day(archive_readings(source.archives(), CANDLES))
+    universe, started = first_symbols(source.universe(), max_symbols), datetime.now(UTC)
+    with panel_input(within_cap(source, max_symbols), output, True, log_limit) as read:
+        grid, no_symbols = concurrently(
+            source.spark, lambda: grid_for(read(), end_date, **grid_options), panel_symbols(read(), universe).isEmpty
+        )
+        recipe = Recipe(grid, source.fetched_before or started, max_symbols, from_archives=True)
+        snapshot = build_snapshot(read(), None if no_symbols else universe, output, recipe, log_limit)
     if snapshot:
         try_symbol_table(source, output, max_symbols)
     return snapshot
 
 
 def build_snapshot(
-    readings: DataFrame,
-    universe: DataFrame,
-    output: str,
-    end_date: str | date | None = None,
-    max_symbols: int | None = None,
-    fetched_before: datetime | None = None,
-    **grid_options,
+    readings: DataFrame, universe: DataFrame | None, output: str, recipe: Recipe, log_limit: int | None = None
 ) -> Snapshot | None:
-    """Build and publish the panel from readings; with ``fetched_before``, from those that had arrived by then."""
-    started, universe = datetime.now(UTC), first_symbols(universe, max_symbols)
-    if fetched_before:
-        readings = readings.where(F.col("fetched_at") < fetched_before)
-    grid, no_symbols = concurrently(
-        readings.sparkSession,
-        lambda: grid_for(readings, end_date, **grid_options),
-        lambda: panel_symbols(readings, universe).isEmpty(),
-    )
-    if no_symbols or not grid.hours:
+    """Build, publish and check the panel of a universe. Without one, or without any hour, nothing is written."""
+    if universe is None or not recipe.grid.hours:
         log.error(NOTHING_TO_PUBLISH)
         return None
-    needed = readings if max_symbols is None else prefilter(readings, universe, max_symbols)
-    panel = build_panel(needed, universe, grid, in_symbol_ranges=True)
-    recipe = Recipe(grid, fetched_before or started, max_symbols)
-    return publish_checked(panel, output, universe, recipe, in_symbol_ranges=True)
-
-
-def publish_checked(panel: DataFrame, output: str, universe: DataFrame, recipe: Recipe, **options) -> Snapshot:
-    """Publish a panel, then store and log the symbols with impossible highs or lows. No row is rejected."""
-    snapshot = publish_panel(panel, output, universe, recipe, **options)
-    _record(
-        snapshot.companion("ohlc_warnings"),
-        validate_ohlc(snapshot.read()).where("NOT (high_ok AND low_ok)"),
-        lambda row: f"{row.symbol}: {row.high_faults} high and {row.low_faults} low violations on active rows",
-    )
-    return snapshot
-
-
-def record_failed_files(decoded: DataFrame, output: str) -> DataFrame:
-    """Store and log the list of files that were skipped, and return it as stored."""
-    return _record(
-        Table(decoded.sparkSession, f"{output}/failed_files"),
-        failed_files(decoded),
-        lambda row: f"Skipped {row.path}: {row.error} ({row.detail})",
-    )
-
-
-def rebuild_symbol_table(
-    spark: SparkSession, root: str, specs: DataFrame | None = None, universe: DataFrame | None = None
-) -> DataFrame:
-    """Replace the symbol table in ``root`` from its latest snapshot, of which four columns are read.
-
-    Without a universe the table lists the symbols that were ever active. A missing or unreadable snapshot raises an
-    error and leaves the stored table as it is.
-    """
-    return write_metadata(build_symbol_metadata(load_panel(spark, root), specs, universe), root)
-
-
-def try_symbol_table(source: MarketData, output: str, max_symbols: int | None = None) -> None:
-    """The last step of a build. The panel is already published, so a failure here is logged and not raised."""
-    try:
-        rebuild_symbol_table(source.spark, output, source.specs(), first_symbols(source.universe(), max_symbols))
-    except Exception:
-        log.exception("The symbol table could not be built; the previous one, if any, stays")
-
-
-def _record(table: Table, findings: DataFrame, message: Callable[[Row], str]) -> DataFrame:
-    stored = table.replace(findings)
-    shown = stored.orderBy(stored.columns[0]).take(_LOGGED_FINDINGS + 1)
-    for row in shown[:_LOGGED_FINDINGS]:
-        log.warning(message(row))
-    if len(shown) > _LOGGED_FINDINGS:
-        log.warning("Further findings are listed in %s", table.path)
-    return stored
+    if (recipe.max_symbols or 0) > _MAX_NAMED_SYMBOLS:
+        readings = prefilter(readings, universe, recipe.max_symbols)
+    panel = build_panel(readings, universe, recipe.grid, in_symbol_ranges=True)
+    inputs = input_signatures(readings, universe, recipe.grid)
+    return record_findings(publish_panel(panel, output, universe, recipe, inputs, in_symbol_ranges=True), log_limit)
+
+
+def within_cap(source: MarketData, max_symbols: int | None) -> MarketData:
+    """The source with scans that skip the symbols beyond a cap, if the cap is small enough to name the others."""
+    if not max_symbols or max_symbols > _MAX_NAMED_SYMBOLS:
+        return source
+    return source.only([row.symbol for row in first_symbols(source.universe(), max_symbols).collect()])
+
+
+def readings_through(source: MarketData, symbols: DataFrame, grid: Grid) -> DataFrame:
+    """The readings up to the end of the grid. One blank candle after it stands for all later ones of the ``symbols``."""
+    later = symbols.withColumns({"feed": F.lit(CANDLES.name), "timestamp": F.lit(grid.last_hour + HOUR)})
+    return union_all(source.readings(through=grid.last_hour), later)
+
+
+@contextmanager
+def panel_input(source: MarketData, output: str, from_archives: bool, log_limit: int | None = None) -> Iterator[Reader]:
+    """Readings for several passes. Zip files are unzipped once, and those that fail are listed in ``output``."""
+    if not from_archives and source.has_tables():
+        yield lambda start=None, end=None: source.readings(since=start, through=end)
+        return
+    with staged(file_hours(decode_archives(source.archives()).drop("quote_volume")), "unzipped") as hours:
+        yield partial(filter_time, accepted_readings(hours, record_failed_files(hours, output, log_limit)))

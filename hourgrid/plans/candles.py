@@ -7,10 +7,10 @@ from hourgrid.feeds import CANDLES
 from hourgrid.operators.feed_checks import repair_candles
 from hourgrid.operators.hourly import clean_candles
 from hourgrid.operators.restatement import classify_changes
-from hourgrid.plans.build import record_failed_files
+from hourgrid.plans.publish import record_failed_files
 from hourgrid.schemas import KEY
 from hourgrid.session import concurrently
-from hourgrid.sources.archives import accepted_readings, decode_archives
+from hourgrid.sources.archives import accepted_readings, decode_archives, file_hours
 from hourgrid.storage.scratch import materialize, staged
 from hourgrid.storage.table import KeyedTable, Table
 
@@ -31,9 +31,9 @@ def merge_delivery(archives: DataFrame, output: str) -> DataFrame:
         delivery does not have it.
     """
     table = candle_table(archives.sparkSession, output)
-    with staged(decode_archives(archives, [CANDLES]), "decoded") as decoded:
-        delivery = clean_candles(accepted_readings(decoded, record_failed_files(decoded, output)))
-        decided = materialize(classify_changes(delivery, table.matching(decoded.select(*KEY).distinct())), "delivery")
+    with staged(file_hours(decode_archives(archives, [CANDLES])), "file-hours") as hours:
+        delivery = clean_candles(accepted_readings(hours, record_failed_files(hours, output)))
+        decided = materialize(classify_changes(delivery, table.matching(hours.select(*KEY).distinct())), "delivery")
     table.upsert(decided.where("change != 'unchanged'").drop("change"))
     merged = table.read().join(decided.select(*KEY, F.col("change").alias("action")), KEY, "left")
     return merged.fillna({"action": "kept"})

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourgrid import schemas
-from hourgrid.feeds import CANDLES
-from hourgrid.functions.hashing import row_hash
-from hourgrid.operators.hourly import LINE_ORDER, usable
-from hourgrid.operators.panel import build_panel, grid_for
+from hourgrid.functions.hashing import row_hash, sum_of_hashes
+from hourgrid.operators.hourly import align_feeds
+from hourgrid.operators.panel import complete_panel, grid_for, panel_symbols
 from hourgrid.operators.selection import prefilter
+from hourgrid.operators.signatures import input_signatures
 from hourgrid.operators.universe import first_symbols
-from hourgrid.plans.build import NOTHING_TO_PUBLISH, publish_checked
+from hourgrid.plans.build import panel_input
+from hourgrid.plans.publish import NOTHING_TO_PUBLISH, record_findings
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.files import Location, write_parquet
-from hourgrid.storage.scratch import materialize
-from hourgrid.storage.snapshots import BUILD_VERSION, Recipe, Snapshot
+from hourgrid.storage.scratch import materialize, scratch_folder
+from hourgrid.storage.snapshots import BUILD_VERSION, Recipe, Snapshot, publish_panel
 from hourgrid.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -33,9 +34,9 @@ class ResumableBuild:
 
     A stored symbol is reused if this code version wrote it, from the same lines and for the same grid, if all its
     rows can be read and match their checksums, and if it has any open price. All other symbols are built again.
-    Each wave scans the input but shuffles only its own symbols, so more waves lose less work and read more.
 
-    Creating the object checks the cache and fixes the ``plan``; :meth:`run` carries it out.
+    Creating the object checks the cache, fixes the ``plan`` and aligns the lines of the symbols to build, so that each
+    wave reads only its own hours. :meth:`run` carries the plan out.
     """
 
     def __init__(
@@ -50,25 +51,29 @@ class ResumableBuild:
     ):
         if waves < 1:
             raise ValueError(f"A build needs at least one wave, got {waves}")
-        started = datetime.now(UTC)
+        source, started = source.current(), datetime.now(UTC)
         self.spark = source.spark
         self.output = output
         self.cache = Table(self.spark, f"{output}/cache")
-        self.readings = source.readings()
         self.universe = first_symbols(source.universe(), max_symbols)
-        self.grid = grid_for(self.readings, end_date, **grid_options)
-        self.recipe = Recipe(self.grid, started, max_symbols, version)
-
-        self._wave = F.pmod(F.xxhash64("symbol"), F.lit(waves))
-        self.plan = materialize(self._plan(), "build-plan")
-        counts = dict(self.plan.groupBy("wave").count().collect())
-        self.symbol_count = sum(counts.values())
-        self.reused_count = counts.pop(None, 0)
-        self.pending_waves = sorted(counts)
-        self._wave_sizes = counts
         self._new_folders: list[str] = []
-
-    def run(self) -> Snapshot | None:
+        self._aligned = scratch_folder(self.spark, "aligned")
+
+        with panel_input(source, output, from_archives=False) as read:
+            self.grid = grid_for(read(), end_date, **grid_options)
+            self.recipe = Recipe(self.grid, started, max_symbols, version)
+            self._inputs = materialize(input_signatures(read(), self.universe, self.grid), "inputs")
+            self.plan = materialize(self._plan(panel_symbols(read(), self.universe), waves), "build-plan")
+            counts = dict(self.plan.groupBy("wave").count().collect())
+            self.symbol_count = sum(counts.values())
+            self.reused_count = counts.pop(None, 0)
+            self.pending_waves = sorted(counts)
+            if counts:
+                pending = self.plan.where("wave IS NOT NULL").select("symbol", "wave")
+                needed = prefilter(read(), pending.select("symbol"), sum(counts.values()))
+                write_parquet(align_feeds(needed).join(pending, "symbol"), self._aligned, "wave")
+
+    def run(self, log_limit: int | None = None) -> Snapshot | None:
         """Store all pending waves, then publish. Nothing is written if no symbol has candles."""
         if not self.symbol_count or not self.grid.hours:
             log.error(NOTHING_TO_PUBLISH)
@@ -80,22 +85,24 @@ class ResumableBuild:
         earlier = [folder for folder in self._folders() if folder not in self._new_folders]
         panel = self._read(earlier).join(reused, reused.columns, "left_semi").unionByName(self._read(self._new_folders))
         expected = self.symbol_count * self.grid.hours
-        return publish_checked(panel, self.output, self.universe, self.recipe, expected_rows=expected)
+        snapshot = publish_panel(panel, self.output, self.universe, self.recipe, self._inputs, expected_rows=expected)
+        return record_findings(snapshot, log_limit)
 
     def store_next_wave(self) -> str:
         """Build one pending wave, commit it to the cache and return its folder."""
         wave, folder = self.pending_waves[0], self.cache.new_folder()
-        symbols = self.plan.where(F.col("wave") == wave).select("symbol", "signature")
-        readings = prefilter(self.readings.where(self._wave == wave), symbols.select("symbol"), self._wave_sizes[wave])
-        rows = build_panel(readings, symbols, self.grid).join(symbols, "symbol")
+        rows = complete_panel(self.spark.read.parquet(f"{self._aligned}/wave={wave}"), self.grid)
+        rows = rows.join(self.plan.select("symbol", "signature"), "symbol")
         rows = rows.withColumns({"checksum": row_hash(schemas.PANEL.names), "write_id": F.lit(basename(folder))})
         write_parquet(schemas.conform(rows, _CACHED), folder)
         self.cache.commit([*self._folders(), folder], _CACHED, {"version": self.recipe.build_version})
         self._new_folders.append(folder)
         del self.pending_waves[0]
+        if not self.pending_waves:
+            Location(self.spark, self._aligned).remove()
         return folder
 
-    def _plan(self) -> DataFrame:
+    def _plan(self, symbols: DataFrame, waves: int) -> DataFrame:
         """Per panel symbol, either the ``write_id`` of the result to reuse or the ``wave`` that will build it."""
         intact = (
             self._read(self._folders())
@@ -106,21 +113,11 @@ class ResumableBuild:
             .groupBy("symbol", "signature")
             .agg(F.max("write_id").alias("write_id"))
         )
-        wave = F.when(F.col("write_id").isNull(), self._wave)
-        return self._signatures().join(intact, ["symbol", "signature"], "left").withColumn("wave", wave)
-
-    def _signatures(self) -> DataFrame:
-        """Per panel symbol, a hash of everything that its rows depend on: the grid and the identities of its lines."""
-        lines = F.bit_xor(F.xxhash64("feed", *LINE_ORDER))
-        symbols = (
-            usable(self.readings)
-            .groupBy("symbol")
-            .agg(
-                F.xxhash64(F.lit(json.dumps(self.grid.to_json())), F.count("*"), lines).alias("signature"),
-                F.bool_or(F.col("feed") == CANDLES.name).alias("has_candles"),
-            )
-        )
-        return symbols.where("has_candles").drop("has_candles").join(self.universe, "symbol", "left_semi")
+        lines = self._inputs.groupBy("symbol").agg(sum_of_hashes(F.col("signature")).alias("lines"))
+        signature = F.xxhash64(F.lit(json.dumps(self.grid.to_json())), "lines").alias("signature")
+        signed = symbols.join(lines, "symbol", "left").select("symbol", signature)
+        wave = F.when(F.col("write_id").isNull(), F.pmod(F.xxhash64("symbol"), F.lit(waves)))
+        return signed.join(intact, ["symbol", "signature"], "left").withColumn("wave", wave)
 
     def _folders(self) -> list[str]:
         """The stored waves. Those of another code version are left out, and the next commit discards them."""

@@ -1,140 +1,238 @@
-"""Bringing a published panel up to date. Both jobs keep its options and symbol cap, and leave it readable."""
+"""Bringing a published data folder up to date.
 
-from dataclasses import replace
-from datetime import date, timedelta
+An update compares the signatures of the current input with those stored beside the snapshot, so it notices new, late,
+re-issued and withdrawn lines whatever their hour or arrival time. That takes one scan of the feeds and shuffles one
+row per symbol and day. Only what has changed is then aligned and restated, and only the files that hold changed rows
+are written again; the new snapshot shares all others with the old one, which stays readable.
+
+Every update keeps the snapshot's options and symbol cap, and rewrites the symbol table.
+"""
+
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourgrid.feeds import PANEL_INPUTS
+from hourgrid.functions.time import plus_hours, utc_day
 from hourgrid.grid import EPOCH, HOUR, Grid, Instant, as_date, as_instant
 from hourgrid.operators.hourly import LINE_ORDER, align_feeds
-from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
-from hourgrid.operators.restatement import classify_changes, restate, restatement_plan
+from hourgrid.operators.panel import latest_candle_day, panel_symbols
+from hourgrid.operators.restatement import RECENT_HOURS, classify_changes, restate
 from hourgrid.operators.selection import filter_time, prefilter, union_all
+from hourgrid.operators.signatures import first_changes, input_signatures
 from hourgrid.operators.symbols import activity
-from hourgrid.operators.universe import distinct_symbols, first_symbols
-from hourgrid.plans.build import publish_checked
-from hourgrid.schemas import KEY, PANEL, empty
+from hourgrid.operators.universe import first_symbols, universe_checksum
+from hourgrid.plans.build import Reader, panel_input
+from hourgrid.plans.publish import NOTHING_TO_PUBLISH, record_findings, try_symbol_table
+from hourgrid.schemas import KEY, PANEL, SYMBOL_TABLE, empty
 from hourgrid.sources.market_data import MarketData
-from hourgrid.storage.scratch import materialize, staged
-from hourgrid.storage.snapshots import BUILD_VERSION, Recipe, find_snapshot
+from hourgrid.storage.scratch import Workspace, materialize
+from hourgrid.storage.snapshots import BUILD_VERSION, Recipe, Snapshot, find_snapshot, load_metadata, publish_panel
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Outcome:
+    """The updated ``grid``, each symbol's ``action``, and the panel rows that were inserted or updated."""
+
+    grid: Grid
+    symbols: DataFrame
+    changes: DataFrame
+
+    def changed_rows(self) -> DataFrame:
+        return self.changes.groupBy("symbol").agg(F.count("*").alias("changed_rows"))
+
+
+def update_dataset(source: MarketData, output: str, end_date: str | date | None = None) -> DataFrame:
+    """:func:`extend_panel`, reported per symbol.
+
+    Returns:
+        The stored symbol table with ``metadata_changed``, and the number of the symbol's ``changed_rows`` in the panel.
+    """
+    before = _symbol_table(source.spark, output)
+    outcome = _update(source, output, partial(_later_grid, end_date))
+    compared = classify_changes(_symbol_table(source.spark, output), before, ["symbol"])
+    report = compared.selectExpr(*SYMBOL_TABLE.names, "change != 'unchanged' AS metadata_changed")
+    return report.join(outcome.changed_rows(), "symbol", "left").fillna({"changed_rows": 0})
 
-def extend_panel(source: MarketData, output: str, end_date: str | date | None = None) -> DataFrame:
-    """Move the latest snapshot to a later end date, by default that of the latest candle.
 
-    Only lines after the old last hour are aligned, and the whole history only of symbols that the snapshot lacks.
-    Late lines for earlier hours, and symbols that have left the universe, are left to :func:`refresh_panel`.
+def extend_panel(source: MarketData, output: str, end_date: str | date | None = None) -> DataFrame:
+    """Take in all changed input, and move the end to a later date, by default that of the latest candle.
 
     Returns:
-        The rows that were ``inserted`` or ``updated``, as told by ``change``. Old rows change too: the former last
-        hour gains its look-ahead columns, and a new trade makes the idle hours before it active. If there are no
-        such rows, nothing is published.
+        The rows that were ``inserted`` or ``updated``, as told by ``change``. Old rows change even without late lines:
+        the former last hour gains its look-ahead columns, and a new trade makes the idle hours before it active. If
+        nothing changes, nothing is published.
     """
-    old, old_recipe = _published(source.spark, output)
-    universe, readings = first_symbols(source.universe(), old_recipe.max_symbols), source.readings()
-    old_grid = old_recipe.grid
-    grid = replace(old_grid, end_date=grid_for(readings, end_date).end_date)
-    if grid.hours < old_grid.hours:
-        raise ValueError(f"The panel already ends on {old_grid.end_date}, after {grid.end_date}")
-
-    stored = activity(old).withColumn("is_new", F.lit(False))
-    symbols = stored.join(panel_symbols(readings, universe), "symbol", "full").fillna({"is_new": True})
-    unseen, past = source.readings(since=old_grid.last_hour + HOUR), filter_time(readings, end=old_grid.last_hour)
-    with (
-        staged(symbols, "symbols") as symbols,
-        staged(_news(unseen, past, symbols.where("is_new")), "news") as news,
-        staged(restatement_plan(symbols, news, old_grid, grid), "restatement") as plan,
-    ):
-        # The hours that the snapshot covers have no news, so its own rows serve as their observations.
-        tail = _affected_tail(old, old_grid, plan)
-        restated = restate(plan, tail, union_all(news, tail.select(*KEY, *PANEL_INPUTS, "data_quality")), grid)
-        changes = materialize(classify_changes(restated, tail).where("change != 'unchanged'"), "changes")
-
-    if not changes.isEmpty():
-        # Few rows are replaced. Stored apart, their keys can be removed without shuffling the old panel.
-        with staged(changes.where("change = 'updated'").select(*KEY), "replaced") as replaced:
-            extended = old.join(replaced, KEY, "left_anti").unionByName(changes.drop("change"))
-            publish_checked(extended, output, universe, replace(old_recipe, grid=grid))
-    return changes
+    return _update(source, output, partial(_later_grid, end_date)).changes
 
 
 def refresh_panel(
     source: MarketData, output: str, late_from: Instant | None = None, end_date: str | date | None = None
 ) -> DataFrame:
-    """Rebuild the symbols that late files touch, over their whole history, and reuse the rows of all others.
+    """Rebuild the symbols whose input has changed, over their whole history, and keep the end date.
 
     Args:
-        late_from: lines fetched from this time on are late; by default those that the latest snapshot has not seen.
+        late_from: also rebuild the symbols with any line fetched from this time on.
         end_date: needed only if there is no snapshot yet; it cannot differ from an existing snapshot's.
 
     Returns:
         Per symbol of the refreshed panel, its ``action`` (``added``, ``rebuilt`` or ``reused``), its distinct
-        ``late_lines``, its ``row_count`` and its ``changed_rows``. If all are reused, nothing is published.
+        ``late_lines`` (fetched from ``late_from`` on, or else since the snapshot was built), its ``row_count`` and its
+        ``changed_rows``. If nothing changes, nothing is published.
     """
-    old, recipe = _published(source.spark, output)
-    universe, readings = first_symbols(source.universe(), recipe.max_symbols), source.readings()
-    grid = recipe.grid if recipe.grid.hours else grid_for(readings, end_date)
-    if end_date and as_date(end_date) != grid.end_date:
-        raise ValueError(f"The panel ends on {grid.end_date}; extend it to change that")
-    late_from = as_instant(late_from or recipe.fetched_before)
-
-    wanted = panel_symbols(readings, universe).where(F.lit(grid.hours > 0))
-    plan = materialize(_refresh_plan(wanted, old, readings.where(F.col("fetched_at") >= late_from)), "refresh-plan")
-    outdated, last_fetch = plan.selectExpr("count_if(action != 'reused')", "unix_micros(max(last_fetch))").first()
-    stale = plan.where("action IN ('added', 'rebuilt')").select("symbol")
-    refreshed = old
-    if outdated:
-        seen = late_from if last_fetch is None else EPOCH + timedelta(microseconds=last_fetch + 1)
-        recipe = replace(recipe, grid=grid, fetched_before=seen)
-        reused = old.join(plan.where("action = 'reused'"), "symbol", "left_semi")
-        with staged(build_panel(prefilter(readings, stale, outdated), stale, grid), "rebuilt") as rebuilt:
-            refreshed = publish_checked(reused.unionByName(rebuilt), output, universe, recipe).read()
-
-    changes = classify_changes(prefilter(refreshed, stale, outdated), prefilter(old, stale, outdated))
-    changed = changes.where("change != 'unchanged'").groupBy("symbol").agg(F.count("*").alias("changed_rows"))
-    sizes = refreshed.groupBy("symbol").agg(F.count("*").alias("row_count"))
-    report = sizes.join(plan, "symbol").join(changed, "symbol", "left")
-    return report.select("symbol", "action", "late_lines", "row_count", "changed_rows").fillna(0)
-
-
-def _published(spark: SparkSession, output: str) -> tuple[DataFrame, Recipe]:
-    """The rows and the recipe of the latest snapshot; without one, an empty panel that has seen no line."""
-    snapshot = find_snapshot(spark, output)
-    if snapshot is None:
-        return empty(spark, PANEL), Recipe(Grid.empty(), fetched_before=EPOCH)
-    if snapshot.recipe.build_version != BUILD_VERSION:
-        raise ValueError(f"Rows built by version {snapshot.recipe.build_version} cannot be reused; run a full build")
-    return snapshot.read(), snapshot.recipe
-
-
-def _news(unseen: DataFrame, past: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """The aligned unseen readings of all symbols, and the past ones of newcomers. Without any, the past is not read."""
-    news, newcomers = align_feeds(unseen), newcomers.select("symbol")
-    if count := newcomers.count():
-        news = news.unionByName(align_feeds(prefilter(past, newcomers, count)).join(newcomers, "symbol", "left_semi"))
-    return news
-
-
-def _affected_tail(old: DataFrame, old_grid: Grid, plan: DataFrame) -> DataFrame:
-    """The old rows that an extension starts from or can change: the last two hours, and more of revived symbols."""
-    revived = plan.where(~F.col("is_new") & (F.col("restate_from") < old_grid.last_hour)).select("symbol")
-    earlier = prefilter(filter_time(old, end=old_grid.last_hour - 2 * HOUR), revived, revived.count())
-    return filter_time(old, start=old_grid.last_hour - HOUR).unionByName(earlier)
-
-
-def _refresh_plan(wanted: DataFrame, old: DataFrame, late: DataFrame) -> DataFrame:
-    """The ``action`` for every symbol that is wanted or stored; one that is only stored is ``dropped``."""
-    arrivals = late.groupBy("symbol").agg(
-        F.count_distinct("feed", *LINE_ORDER).alias("late_lines"), F.max("fetched_at").alias("last_fetch")
-    )
-    stored = distinct_symbols(old).withColumn("is_stored", F.lit(True))
-    symbols = wanted.withColumn("is_wanted", F.lit(True)).join(stored, "symbol", "full")
+
+    def same_grid(grid: Grid, readings: DataFrame) -> Grid:
+        if grid.hours and end_date and as_date(end_date) != grid.end_date:
+            raise ValueError(f"The panel ends on {grid.end_date}; extend it to change that")
+        return grid if grid.hours else _later_grid(end_date, grid, readings)
+
+    def over_whole_history(symbols: DataFrame, readings: DataFrame, recipe: Recipe) -> DataFrame:
+        late = readings.where(F.col("fetched_at") >= as_instant(late_from or recipe.fetched_before))
+        arrivals = late.groupBy("symbol").agg(F.count_distinct("feed", *LINE_ORDER).alias("late_lines"))
+        stale = F.col("changed_from").isNotNull() | F.lit(late_from is not None) & (F.col("late_lines") > 0)
+        return symbols.join(arrivals, "symbol", "left").withColumn("changed_from", F.when(stale, F.lit(EPOCH)))
+
+    outcome = _update(source, output, same_grid, over_whole_history)
+    report = outcome.symbols.where("action != 'dropped'").join(outcome.changed_rows(), "symbol", "left")
+    row_count = F.lit(outcome.grid.hours).cast("long").alias("row_count")
+    return report.select("symbol", "action", "late_lines", row_count, "changed_rows").fillna(0)
+
+
+def _update(
+    source: MarketData,
+    output: str,
+    choose_grid: Callable[[Grid, DataFrame], Grid],
+    widen: Callable[[DataFrame, DataFrame, Recipe], DataFrame] | None = None,
+) -> _Outcome:
+    """``widen`` may move the time from which each symbol counts as changed."""
+    source, old, started = source.current(), find_snapshot(source.spark, output), datetime.now(UTC)
+    old_recipe = old.recipe if old else Recipe(Grid.empty(), fetched_before=EPOCH)
+    if old_recipe.build_version != BUILD_VERSION:
+        raise ValueError(f"Rows built by version {old_recipe.build_version} cannot be reused; run a full build")
+    stored = old.read if old else partial(filter_time, empty(source.spark, PANEL))
+    universe = first_symbols(source.universe(), old_recipe.max_symbols)
+
+    with panel_input(source, output, old_recipe.from_archives) as read, Workspace(source.spark, "update") as work:
+        grid = choose_grid(old_recipe.grid, read())
+        inputs = work.store(input_signatures(read(), universe, grid))
+        wanted = panel_symbols(read(), universe).where(F.lit(grid.hours > 0)).withColumn("is_wanted", F.lit(True))
+        symbols = wanted.join(activity(stored()).withColumn("is_stored", F.lit(True)), "symbol", "full")
+        if old and old.companion("inputs").exists():
+            symbols = symbols.join(first_changes(old.companion("inputs").read(), inputs), "symbol", "left")
+        else:
+            symbols = symbols.withColumn("changed_from", F.lit(EPOCH))
+        symbols = _decide(widen(symbols, read(), old_recipe) if widen else symbols, old_recipe.grid, grid)
+        symbols = materialize(symbols, "update-plan")
+
+        recent = old_recipe.grid.last_hour - RECENT_HOURS * HOUR
+        outcome = _Outcome(grid, symbols, materialize(_changes(symbols, read, stored, recent, grid, work), "changes"))
+        recipe = replace(old_recipe, grid=grid, fetched_before=source.fetched_before or started)
+        snapshot = _publish(outcome, old, output, universe, recipe, inputs, work)
+    if snapshot:
+        try_symbol_table(source, output, recipe.max_symbols)
+    return outcome
+
+
+def _later_grid(end_date: str | date | None, grid: Grid, readings: DataFrame) -> Grid:
+    if end_date is None:
+        return replace(grid, end_date=max(grid.end_date, latest_candle_day(readings) or grid.end_date))
+    if grid.hours and as_date(end_date) < grid.end_date:
+        raise ValueError(f"The panel already ends on {grid.end_date}, after {end_date}")
+    return replace(grid, end_date=as_date(end_date))
+
+
+def _decide(symbols: DataFrame, old_grid: Grid, grid: Grid) -> DataFrame:
+    """Add each symbol's ``action``, and ``first_news``: the hour from which its stored rows may not match its lines."""
     action = (
         F.when(F.col("is_wanted").isNull(), "dropped")
         .when(F.col("is_stored").isNull(), "added")
-        .when(F.col("late_lines") > 0, "rebuilt")
+        .when(F.col("changed_from") <= old_grid.last_hour, "rebuilt")
         .otherwise("reused")
     )
-    return symbols.join(arrivals, "symbol", "left").select("symbol", action.alias("action"), "late_lines", "last_fetch")
+    first_news = (
+        F.when(action == "added", F.lit(grid.first_hour))
+        .when(action == "rebuilt", F.greatest("changed_from", F.lit(grid.first_hour)))
+        .when((action == "reused") & F.lit(grid.hours > old_grid.hours), F.lit(old_grid.last_hour + HOUR))
+    )
+    return symbols.withColumns({"action": action, "first_news": first_news})
+
+
+def _changes(
+    symbols: DataFrame, read: Reader, stored: Reader, recent: datetime, grid: Grid, work: Workspace
+) -> DataFrame:
+    """The rows that differ from the stored ones. Before a symbol's news, its stored rows serve as its observations."""
+    outdated = symbols.where("first_news IS NOT NULL")
+    starts = outdated.select("symbol", "first_news")
+    news = align_feeds(_rows_from(read, starts, recent, grid)).join(starts, "symbol").where("timestamp >= first_news")
+    news = work.store(news.drop("first_news"))
+
+    trading = news.where("volume > 0").select("symbol", F.lit(True).alias("trades")).distinct()
+    earliest_change = F.least(
+        # The hour before a change looks ahead into it.
+        plus_hours("first_news", -1),
+        # A trade makes the idle hours before it active. If the last one is taken back, the span can end anywhere.
+        F.expr("CASE WHEN trades THEN last_trade_time WHEN last_trade_time >= first_news THEN first_trade_time END"),
+    )
+    restate_from = F.greatest(earliest_change, F.lit(grid.first_hour)).alias("restate_from")
+    plan = work.store(outdated.join(trading, "symbol", "left").select("symbol", "first_news", restate_from))
+
+    tail = _rows_from(stored, plan.select("symbol", plus_hours("restate_from", -1)), recent, grid)
+    settled = tail.join(plan, "symbol").where("timestamp < first_news").select(*KEY, *PANEL_INPUTS, "data_quality")
+    return classify_changes(restate(plan, tail, union_all(news, settled), grid), tail).where("change != 'unchanged'")
+
+
+def _rows_from(read: Reader, starts: DataFrame, recent: datetime, grid: Grid) -> DataFrame:
+    """At least the rows from each symbol's start on: the recent ones of all, and older ones only of those in need."""
+    further = starts.toDF("symbol", "start").where(F.col("start") < recent)
+    count, first_day = further.agg(F.count("*"), utc_day("min(start)")).first()
+    rows = read(recent, grid.last_hour)
+    if count:
+        rows = rows.unionByName(prefilter(read(as_instant(first_day), recent - HOUR), further.select("symbol"), count))
+    return rows
+
+
+def _publish(
+    outcome: _Outcome,
+    old: Snapshot | None,
+    output: str,
+    universe: DataFrame,
+    recipe: Recipe,
+    inputs: DataFrame,
+    work: Workspace,
+) -> Snapshot | None:
+    """Publish the changes, if any, and return the current snapshot."""
+    actions, changes = dict(outcome.symbols.groupBy("action").count().collect()), outcome.changes
+    log.info("Symbols by action: %s", actions)
+    if not actions.keys() - {"dropped"}:
+        log.error(NOTHING_TO_PUBLISH)
+        return old
+    if old is None:
+        return record_findings(publish_panel(changes, output, universe, recipe, inputs))
+    if changes.isEmpty() and "dropped" not in actions and universe_checksum(universe) == old.universe_checksum:
+        if "rebuilt" in actions:
+            old.companion("inputs").replace(inputs)
+        return old
+
+    dropped = outcome.symbols.where("action = 'dropped'").select("symbol")
+    outdated = old.files_holding(changes, dropped)
+    # Few rows are replaced. Stored apart, their keys can be removed without one more shuffle of the old rows.
+    replaced = work.store(changes.where("change = 'updated'").select(*KEY))
+    kept = old.read_files(outdated).join(dropped, "symbol", "left_anti").join(replaced, KEY, "left_anti")
+    rows = kept.unionByName(changes.drop("change"))
+    expected = (sum(actions.values()) - actions.get("dropped", 0)) * recipe.grid.hours
+    options = {"previous": old, "inherited": sorted(set(old.files()) - set(outdated)), "expected_rows": expected}
+    return record_findings(publish_panel(rows, output, universe, recipe, inputs, **options))
+
+
+def _symbol_table(spark: SparkSession, output: str) -> DataFrame:
+    try:
+        return load_metadata(spark, output)
+    except FileNotFoundError:
+        return empty(spark, SYMBOL_TABLE)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hourgrid.operators.panel import build_panel
 from hourgrid.operators.panel_checks import fingerprint_differences, fingerprints
 from hourgrid.operators.universe import first_symbols
+from hourgrid.plans.build import panel_input
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.snapshots import Snapshot
 
@@ -21,10 +22,11 @@ def stored_fingerprints(snapshot: Snapshot) -> DataFrame:
 
 def verify_snapshot(snapshot: Snapshot, source: MarketData) -> DataFrame:
     """Rebuild the panel without writing it; store and return the symbols and months in which it differs."""
-    universe = first_symbols(source.universe(), snapshot.recipe.max_symbols)
-    rebuilt = fingerprints(build_panel(source.readings(), universe, snapshot.recipe.grid))
-    differences = fingerprint_differences(stored_fingerprints(snapshot), rebuilt)
-    differences = snapshot.companion("differences").replace(differences)
+    source, recipe = source.current(), snapshot.recipe
+    with panel_input(source, snapshot.root, recipe.from_archives) as read:
+        rebuilt = fingerprints(build_panel(read(), first_symbols(source.universe(), recipe.max_symbols), recipe.grid))
+        differences = fingerprint_differences(stored_fingerprints(snapshot), rebuilt)
+        differences = snapshot.companion("differences").replace(differences)
     if count := differences.count():
         log.warning("A rebuild differs from %s in %d symbol-months", snapshot.folder, count)
     else:

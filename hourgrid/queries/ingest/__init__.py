@@ -6,8 +6,8 @@ from hourgrid.feeds import CANDLES, FUNDING, MARK_PRICE, OPEN_INTEREST, SIDE_COL
 from hourgrid.operators import hourly, inventory
 from hourgrid.operators.panel import grid_for
 from hourgrid.operators.universe import number_symbols
-from hourgrid.plans.build import record_failed_files
 from hourgrid.plans.candles import candle_table, merge_delivery
+from hourgrid.plans.publish import record_failed_files
 from hourgrid.sources.archives import archive_readings, decode_archives, scan_archives
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.scratch import scratch_folder

@@ -11,9 +11,12 @@ from hourgrid.feeds import PANEL_INPUTS, SIDE_COLUMNS
 from hourgrid.grid import as_instant
 from hourgrid.operators import variants
 from hourgrid.operators.panel import grid_for, hourly_return
+from hourgrid.operators.panel_checks import panel_findings
 from hourgrid.operators.selection import filter_symbols, filter_time, preview
-from hourgrid.plans.build import build_from_archives, build_from_tables, build_snapshot, rebuild_symbol_table
-from hourgrid.plans.update import extend_panel, refresh_panel
+from hourgrid.plans.analysis import analyse_slice, factors_and_strategies
+from hourgrid.plans.build import build_from_archives, build_from_tables
+from hourgrid.plans.publish import rebuild_symbol_table, try_symbol_table
+from hourgrid.plans.update import extend_panel, refresh_panel, update_dataset
 from hourgrid.schemas import KEY, OHLCV, PANEL
 from hourgrid.sources.market_data import MarketData
 from hourgrid.storage.csv_export import export_csv, read_csv_export
@@ -49,6 +52,12 @@ def publish_snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.manifest() if snapshot else schemas.empty(spark, schemas.MANIFEST)
 
 
+def publish_validated_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the panel and return what its checks stored: impossible prices, negative amounts and gaps."""
+    snapshot = build_from_tables(MarketData(spark, folder), scratch_folder(spark, "panel"))
+    return snapshot.companion("findings").read() if snapshot else panel_findings(schemas.empty(spark, PANEL))
+
+
 def extend_panel_end_date(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Publish the panel as it ended some days ago, extend it to the latest candle, and return the changed rows."""
     data, output = MarketData(spark, folder), scratch_folder(spark, "panel")
@@ -60,13 +69,32 @@ def extend_panel_end_date(spark: SparkSession, folder: str, days: int = 7) -> Da
 def refresh_late_files(spark: SparkSession, folder: str, days: int = 2) -> DataFrame:
     """Publish the panel from what had arrived some days after its end date, then refresh it with the later files."""
     data, output = MarketData(spark, folder), scratch_folder(spark, "panel")
-    readings = data.readings()
-    end_date = grid_for(readings).end_date
+    end_date = grid_for(data.readings("close")).end_date
     late_from = as_instant(end_date + timedelta(days=days))
-    build_snapshot(readings, data.universe(), output, end_date, fetched_before=late_from)
+    build_from_tables(data.as_of(late_from), output, end_date)
     return refresh_panel(data, output, late_from, end_date)
 
 
+def update_published_dataset(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Publish what had been fetched some days before the end date, update it with all input, and report per symbol."""
+    data, output = MarketData(spark, folder), scratch_folder(spark, "panel")
+    earlier = data.as_of(as_instant(grid_for(data.readings("close")).end_date - timedelta(days=days)))
+    if build_from_tables(earlier, output):
+        try_symbol_table(earlier, output)
+    return update_dataset(data, output)
+
+
+def analyse_snapshot_slice(
+    spark: SparkSession, folder: str, start_date: str = "2022-01-03", listed_before: str = "2022-06-01"
+) -> DataFrame:
+    """Publish panel and symbol table, then run the factors and both strategies on a slice of the symbols listed early."""
+    data, output = MarketData(spark, folder), scratch_folder(spark, "panel")
+    if (snapshot := build_from_tables(data, output)) is None:
+        return factors_and_strategies(schemas.empty(spark, PANEL))
+    rebuild_symbol_table(spark, output, data.specs(), data.universe())
+    return analyse_slice(spark, output, start_date, snapshot.recipe.grid.end_date, listed_before=listed_before)
+
+
 def load_panel_slice(
     spark: SparkSession,
     folder: str,
@@ -106,7 +134,7 @@ def export_panel_csv(
     """Export the panel, or a slice of it, as CSV and return the rows read back, which equal those exported."""
     panel, export = MarketData(spark, folder).panel(*PANEL_INPUTS), scratch_folder(spark, "panel-csv")
     export_csv(schemas.conform(filter_symbols(filter_time(panel, start_date, end_date), symbols), PANEL), export)
-    return read_csv_export(spark, export)
+    return read_csv_export(spark, export, PANEL, line_breaks=False)
 
 
 def sparse_funding_panel(spark: SparkSession, folder: str) -> DataFrame:

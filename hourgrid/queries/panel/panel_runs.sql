@@ -1,10 +1,12 @@
--- The panel as four runs build it: in full, as a trial, a week earlier, and without the files that came late.
+-- The panel in full, as a trial, a week shorter, without the files that came late, and as of three days earlier.
 -- uses: read_universe, candle_lines, side_lines, latest_candle_day
 WITH runs AS (
     SELECT 'full' AS run, end_date, NULL::BIGINT AS cap, NULL::DATE AS late_from FROM latest_candle_day
     UNION ALL SELECT 'trial', DATE '2022-01-05', 2, NULL
     UNION ALL SELECT 'week_earlier', end_date - 7, NULL, NULL FROM latest_candle_day
     UNION ALL SELECT 'without_late', end_date, NULL, end_date + 2 FROM latest_candle_day
+    UNION ALL SELECT 'days_earlier', max(time)::DATE, NULL, end_date - 3 FROM candle_lines, latest_candle_day
+              WHERE epoch_us(fetched_at) < epoch_us((end_date - 3)::TIMESTAMP) GROUP BY end_date
 ), candles AS (
     SELECT run, symbol, date_trunc('hour', time) AS timestamp, open, high, low, close, volume,
            CASE WHEN high < open OR high < low OR high < close OR low > open OR low > close OR volume < 0

@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourgrid.feeds import PANEL_INPUTS
-from hourgrid.grid import HISTORY_START, Instant
+from hourgrid.grid import HISTORY_START, Grid, Instant
 from hourgrid.operators import studies, symbols
 from hourgrid.operators.hourly import align_feeds, hourly_last
-from hourgrid.operators.panel import grid_for
-from hourgrid.operators.selection import filter_time
-from hourgrid.plans.build import build_from_tables, rebuild_symbol_table
+from hourgrid.operators.panel import build_panel, grid_for
+from hourgrid.operators.selection import filter_time, prefilter
+from hourgrid.plans.build import build_from_tables
+from hourgrid.plans.publish import rebuild_symbol_table
 from hourgrid.schemas import PANEL, SYMBOL_TABLE, conform, empty
 from hourgrid.sources.market_data import MarketData
 from hourgrid.sources.specs import last_entries, spec_entries
@@ -29,8 +29,15 @@ def contract_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_spec_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the versions of each contract's status and sizes, with the times at which they held."""
-    observations = last_entries(spec_entries(MarketData(spark, folder).spec_answers()), "fetched_at")
-    return Table(spark, scratch_folder(spark, "spec-history")).replace(symbols.spec_history(observations))
+    return Table(spark, scratch_folder(spark, "spec-history")).replace(_spec_history(MarketData(spark, folder)))
+
+
+def panel_with_contract_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel with the contract's status, tick size and lot size as they stood at the start of each hour."""
+    data = MarketData(spark, folder)
+    grid = grid_for(data.readings("close"))
+    panel = conform(build_panel(data.readings(), data.universe(), grid), PANEL)
+    return symbols.with_contract_terms(panel, _spec_history(data), grid)
 
 
 def symbol_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,17 +63,17 @@ def export_metadata_csv(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "symbols")
     write_metadata(_symbol_table(MarketData(spark, folder)), output)
     export_csv(load_metadata(spark, output), f"{output}/symbol_table_csv")
-    return read_csv_export(spark, f"{output}/symbol_table_csv")
+    return read_csv_export(spark, f"{output}/symbol_table_csv", SYMBOL_TABLE)
 
 
 def listed_before_panel(spark: SparkSession, folder: str, cutoff: Instant = "2022-06-01") -> DataFrame:
     """The panel of those symbols that the symbol table shows as listed before the cutoff."""
     data = MarketData(spark, folder)
-    panel = materialize(conform(data.panel(*PANEL_INPUTS), PANEL), "panel")
-    symbol_table = materialize(symbols.build_symbol_metadata(panel, data.specs(), data.universe()), "symbols")
-    selected = symbols.symbols_listed_before(symbol_table, cutoff).count()
-    log.info("Selected %d symbols listed before %s", selected, cutoff)
-    return symbols.listed_before(panel, symbol_table, cutoff)
+    grid = grid_for(data.readings("close"))
+    selected = materialize(symbols.symbols_listed_before(_symbol_table(data, grid), cutoff), "symbols")
+    count = selected.count()
+    log.info("Selected %d symbols listed before %s", count, cutoff)
+    return conform(build_panel(prefilter(data.readings(), selected, count), selected, grid), PANEL)
 
 
 def liquidity_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +82,14 @@ def liquidity_universe(spark: SparkSession, folder: str) -> DataFrame:
     return studies.liquidity_universe(hourly_last(readings))
 
 
-def _symbol_table(data: MarketData) -> DataFrame:
+def _spec_history(data: MarketData) -> DataFrame:
+    return symbols.spec_history(last_entries(spec_entries(data.spec_answers()), "fetched_at"))
+
+
+def _symbol_table(data: MarketData, grid: Grid | None = None) -> DataFrame:
     # An active span begins and ends with a trade, so the hours with lines give the same table as the dense panel.
     readings = data.readings("volume", "funding_rate")
-    grid = grid_for(readings)
+    grid = grid or grid_for(readings)
     hours = filter_time(align_feeds(readings), grid.first_hour, grid.last_hour)
     trades = hours.selectExpr("*", "volume > 0 AS is_active")
     return symbols.build_symbol_metadata(trades, data.specs(), data.universe())

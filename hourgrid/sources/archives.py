@@ -16,11 +16,13 @@ from hourgrid.feeds import CANDLES, FEEDS, Feed
 from hourgrid.functions.parsing import parse_decimal, parse_integer, parse_text_time, usable_time
 from hourgrid.functions.paths import is_feed_file, path_feed, path_symbol
 from hourgrid.functions.time import floor_hour
+from hourgrid.operators.hourly import feed_columns
 from hourgrid.sources import unzip
 from hourgrid.storage.scratch import materialize
 
 # The leading cells of a file without a header.
 _CANDLE_LAYOUT = ["open_time", "open", "high", "low", "close", "volume", "close_time", "quote_volume"]
+_STRICT_FEEDS = [feed for feed in FEEDS if feed.has_header]
 
 
 def scan_archives(archives: DataFrame, block_bytes: int = unzip.BLOCK_BYTES) -> DataFrame:
@@ -34,7 +36,7 @@ def decode_archives(
     """Unzip and parse the files of all given feeds in one pass, without a shuffle.
 
     Every line becomes a reading with two more columns, ``error`` and ``detail``, that tell what it reveals about its
-    file. Every file has at least one row. See :func:`file_outcomes` and :func:`accepted_readings`.
+    file. Every file has at least one row. Reduce them with :func:`file_hours` before they are stored or joined.
     """
     # All that differs between feeds is settled per block. The code for a line must stay small, or the JVM would not
     # compile it, which makes decoding three times slower.
@@ -63,6 +65,21 @@ def decode_archives(
     )
 
 
+def file_hours(decoded: DataFrame) -> DataFrame:
+    """Of decoded lines, each file's last per hour, and one row without an hour for its first error and unusable lines.
+
+    Tasks combine their lines before the shuffle, and no file keeps more rows than the calendar has hours.
+    """
+    values = [name for columns in feed_columns(decoded).values() for name in columns]
+    # Negating the number of a faulty line makes the first of them the greatest.
+    faulty = F.col("error").isNotNull()
+    precedence = F.struct(faulty, F.when(faulty, -F.col("line_no")).otherwise(F.col("line_no")))
+    last = F.max_by(F.struct("line_no", *values, "error", "detail"), precedence).alias("line")
+    hours = decoded.groupBy("path", F.when(~faulty, F.col("timestamp")).alias("timestamp"), "fetched_at").agg(last)
+    origin = [path_feed().alias("feed"), path_symbol().alias("symbol"), "path", "fetched_at"]
+    return hours.select(*origin, "timestamp", "line.*")
+
+
 def file_outcomes(decoded: DataFrame) -> DataFrame:
     """One row per decoded file: ``path, feed, symbol`` and its first ``error`` and ``detail``, null if it is sound."""
     first = F.min(F.when(F.col("error").isNotNull(), F.struct("line_no", "error", "detail")))
@@ -75,21 +92,29 @@ def failed_files(decoded: DataFrame) -> DataFrame:
     return file_outcomes(decoded.where(F.col("error").isNotNull()))
 
 
-def accepted_readings(decoded: DataFrame, failed: DataFrame) -> DataFrame:
-    """The readings of all files but the :func:`failed_files`.
+def accepted_readings(hours: DataFrame, failed: DataFrame) -> DataFrame:
+    """The stored :func:`file_hours` of all files but the :func:`failed_files`.
 
-    Pass that list as a stored table: Spark then knows its size, and shuffles no line as long as the list is small.
+    A lenient file fails only if it cannot be read, and then it has no hours, so only strict files need the join.
     """
-    return decoded.join(failed, "path", "left_anti").drop("error", "detail")
+    readings = hours.where("timestamp IS NOT NULL").drop("error", "detail")
+    is_strict = F.col("feed").isin([feed.name for feed in _STRICT_FEEDS])
+    return readings.where(~is_strict).unionByName(readings.where(is_strict).join(failed, "path", "left_anti"))
+
+
+def archive_readings(archives: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's accepted readings, at least those that can win their hour. Strict files are judged right away."""
+    decoded = decode_archives(archives, [feed])
+    if not feed.has_header:
+        return decoded.where("error IS NULL").drop("error", "detail")
+    hours = materialize(file_hours(decoded), "file-hours")
+    return accepted_readings(hours, failed_files(hours))
 
 
-def archive_readings(archives: DataFrame, *feeds: Feed) -> DataFrame:
-    """The accepted readings of the feeds. If any is strict, its files are decoded and judged right away."""
-    decoded = decode_archives(archives, feeds)
-    if not any(feed.has_header for feed in feeds):
-        return decoded.where(F.col("error").isNull()).drop("error", "detail")
-    decoded = materialize(decoded, "decoded")
-    return accepted_readings(decoded, materialize(failed_files(decoded), "failed"))
+def accepted_lines(archives: DataFrame) -> DataFrame:
+    """Every line of every accepted file, for reports that count lines. Files are rejected before they become lines."""
+    sound = archives.join(failed_files(decode_archives(archives, _STRICT_FEEDS)), "path", "left_anti")
+    return decode_archives(sound).where("error IS NULL").drop("error", "detail")
 
 
 def _blocks(archives: DataFrame, feeds: Sequence[Feed], block_bytes: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourgrid.feeds import Feed
 from hourgrid.functions.parsing import finite, parse_text_time, usable_time
 from hourgrid.functions.time import floor_hour
+from hourgrid.grid import HOUR
 
 
 def to_readings(lines: DataFrame, feed: Feed, columns: Sequence[str] | None = None) -> DataFrame:
@@ -33,7 +34,12 @@ def to_readings(lines: DataFrame, feed: Feed, columns: Sequence[str] | None = No
     return readings.withColumn("timestamp", floor_hour("time"))
 
 
-def lines_since(lines: DataFrame, feed: Feed, since: datetime) -> DataFrame:
-    """Lines timed at or after a UTC time. The bare field is compared, so the filter reaches the Parquet scan."""
-    bound = f"{since:%Y-%m-%d %H:%M:%S}" if feed.has_text_time else int(since.timestamp() * 1000)
-    return lines.where(F.col(feed.time_field) >= bound)
+def lines_between(lines: DataFrame, feed: Feed, since: datetime | None, through: datetime | None) -> DataFrame:
+    """Lines from one full UTC hour through another. The bare field is compared, so the filter reaches the scan."""
+
+    def written(time: datetime) -> str | int:
+        return f"{time:%Y-%m-%d %H:%M:%S}" if feed.has_text_time else int(time.timestamp() * 1000)
+
+    if since:
+        lines = lines.where(F.col(feed.time_field) >= written(since))
+    return lines.where(F.col(feed.time_field) < written(through + HOUR)) if through else lines

@@ -1,9 +1,11 @@
 """A folder of raw market data."""
 
+import copy
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,20 @@ from pyspark.sql.types import StructType
 
 from hourgrid import schemas
 from hourgrid.feeds import CANDLES, FEEDS, PANEL_INPUTS, SIDE_COLUMNS, Feed
+from hourgrid.functions.paths import path_symbol
 from hourgrid.operators.panel import build_panel, grid_for
-from hourgrid.operators.selection import union_all
+from hourgrid.operators.selection import filter_symbols, filter_time, union_all
 from hourgrid.operators.universe import parse_universe
-from hourgrid.sources.archives import archive_readings
-from hourgrid.sources.lines import lines_since, to_readings
+from hourgrid.sources.archives import accepted_lines
+from hourgrid.sources.lines import lines_between, to_readings
 from hourgrid.sources.specs import contract_specs
 from hourgrid.storage.files import Location
+from hourgrid.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class MarketData:
@@ -33,6 +38,9 @@ class MarketData:
     ``symbols.txt`` for ``symbol_lists``, and ``exchange_info.json`` for ``exchange_info``. Without a table of unpacked
     candles, all readings come from the zip files.
 
+    A table's files are listed when it is first used, so all passes of a job see the same input even while more
+    arrives. Jobs start from :meth:`current`.
+
     Args:
         files_per_batch: how many new files of a table a stream takes into one micro-batch.
     """
@@ -41,6 +49,21 @@ class MarketData:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
+        self.symbols: Sequence[str] = ()
+        self.fetched_before: datetime | None = None
+        self._tables: dict[str, DataFrame] = {}
+
+    def current(self) -> Self:
+        """The same folder with its files listed afresh."""
+        return self._with(_tables={})
+
+    def only(self, symbols: Sequence[str]) -> Self:
+        """The same folder, in which batch scans of feed lines and zip files skip all other symbols."""
+        return self._with(symbols=symbols)
+
+    def as_of(self, time: datetime) -> Self:
+        """The feed lines, zip files and specifications that had been fetched before a time, for batch jobs."""
+        return self._with(fetched_before=time)
 
     def universe(self) -> DataFrame:
         """The distinct symbols that the symbol lists ask for."""
@@ -51,18 +74,22 @@ class MarketData:
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's unpacked lines. Only candles are required; another feed without a table has no lines."""
         if feed is CANDLES or self._has(f"{feed.table}.parquet"):
-            return self._table(feed.table, feed.schema)
+            return filter_symbols(self._fetched(self._table(feed.table, feed.schema)), self.symbols)
         log.warning("%s has no table %s; the feed's columns stay null", self.folder, feed.table)
         return schemas.empty(self.spark, feed.schema)
 
-    def readings(self, *columns: str, since: datetime | None = None) -> DataFrame:
-        """Readings of the named columns, by default all that a panel holds. Other feeds and fields are not read."""
+    def has_tables(self) -> bool:
+        """Whether feed lines are there unpacked."""
+        return self._has(f"{CANDLES.table}.parquet")
+
+    def readings(self, *columns: str, since: datetime | None = None, through: datetime | None = None) -> DataFrame:
+        """Readings of the named columns, by default a panel's. Other feeds, fields and hours are not read."""
         wanted = _columns_by_feed(columns)
-        if not self._has(f"{CANDLES.table}.parquet"):
+        if not self.has_tables():
             unwanted = [name for feed in FEEDS for name in feed.columns if name not in wanted.get(feed, [])]
             unzipped = self._unzipped.where(F.col("feed").isin([feed.name for feed in wanted])).drop(*unwanted)
-            return unzipped.where(F.col("time") >= since) if since else unzipped
-        lines = {feed: lines_since(self.lines(feed), feed, since) if since else self.lines(feed) for feed in wanted}
+            return filter_time(unzipped, since, through)
+        lines = {feed: lines_between(self.lines(feed), feed, since, through) for feed in wanted}
         return union_all(*(to_readings(lines[feed], feed, names) for feed, names in wanted.items()))
 
     def panel(self, *columns: str, carried: Sequence[str] = SIDE_COLUMNS) -> DataFrame:
@@ -73,8 +100,9 @@ class MarketData:
     def archives(self) -> DataFrame:
         """The zipped feed files: ``path``, ``fetched_at`` and ``content``."""
         if self._has("feed_archives.parquet"):
-            return _spread(self._table("feed_archives", schemas.FEED_ARCHIVES))
-        return self._tree(self.spark.read).select(*schemas.FEED_ARCHIVES.names)
+            archives = self._fetched(self._table("feed_archives", schemas.FEED_ARCHIVES))
+            return self._spread(archives.where(path_symbol().isin(*self.symbols)) if self.symbols else archives)
+        return self._fetched(self._tree(self.spark.read, self.symbols).select(*schemas.FEED_ARCHIVES.names))
 
     def listing(self) -> DataFrame:
         """The list of feed files: ``path``, ``size_bytes`` and ``modified_at``."""
@@ -85,11 +113,11 @@ class MarketData:
     def spec_answers(self) -> DataFrame:
         """The saved answers of the specification service; none if nothing was saved."""
         if self._has("exchange_info.parquet"):
-            return self._table("exchange_info", schemas.EXCHANGE_INFO)
+            return self._fetched(self._table("exchange_info", schemas.EXCHANGE_INFO))
         if self._has("exchange_info.json"):
             saved = self.spark.read.text(f"{self.folder}/exchange_info.json", wholetext=True)
-            return saved.selectExpr(
-                "0L AS payload_id", "_metadata.file_modification_time AS fetched_at", "value AS body"
+            return self._fetched(
+                saved.selectExpr("0L AS payload_id", "_metadata.file_modification_time AS fetched_at", "value AS body")
             )
         return schemas.empty(self.spark, schemas.EXCHANGE_INFO)
 
@@ -110,18 +138,35 @@ class MarketData:
     def stream_archives(self) -> DataFrame:
         """The :meth:`archives` as they arrive."""
         if self._has("feed_archives.parquet"):
-            return _spread(self._stream("feed_archives", schemas.FEED_ARCHIVES))
+            return self._spread(self._stream("feed_archives", schemas.FEED_ARCHIVES))
         return self._tree(self._stream_reader())
 
     @cached_property
     def _unzipped(self) -> DataFrame:
-        return archive_readings(self.archives(), *FEEDS)
+        return materialize(accepted_lines(self.archives()), "lines")
+
+    def _with(self, **changed) -> Self:
+        other = copy.copy(self)
+        vars(other).pop("_unzipped", None)
+        vars(other).update(changed)
+        return other
+
+    def _fetched(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("fetched_at") < self.fetched_before) if self.fetched_before else rows
+
+    def _spread(self, archives: DataFrame) -> DataFrame:
+        """Deal out the zip files of a table that may have fewer row groups than there are cores to decode them."""
+        size = Location(self.spark, f"{self.folder}/feed_archives.parquet").size()
+        is_small = size < _ROW_GROUP_BYTES * self.spark.sparkContext.defaultParallelism
+        return archives.repartition("path") if is_small else archives
 
     def _has(self, name: str) -> bool:
         return Location(self.spark, f"{self.folder}/{name}").exists()
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._tables:
+            self._tables.setdefault(name, self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet"))
+        return self._tables[name]
 
     def _stream_reader(self) -> DataStreamReader:
         # By default Spark would ignore files that are a week older than the newest one, but no file is too late.
@@ -134,20 +179,19 @@ class MarketData:
             entry = "{" + entry + "}"
         return self._stream_reader().schema(schema).parquet(f"{self.folder}/{entry}")
 
-    def _tree(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """All zip files below the folder, with paths relative to it."""
+    def _tree(self, reader: DataFrameReader | DataStreamReader, symbols: Sequence[str] = ()) -> DataFrame:
+        """The zip files below the folder, by default those of all symbols, with paths relative to it."""
         reader = reader.format("binaryFile").schema(_BINARY_FILES)
         files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.zip").load(self.folder)
+        if symbols:
+            # A filter on the file's address is applied to the listing, so no other file is opened.
+            folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
+            files = files.where(F.expr(folder).isin(*symbols))
         prefix = Location(self.spark, self.folder).qualified() + "/"
         relative = files.withColumn("path", F.substr("path", F.lit(len(prefix) + 1)))
         return relative.withColumnRenamed("modificationTime", "fetched_at")
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """One row group can hold minutes of decoding, whereas moving its files while they are zipped costs very little."""
-    return archives.repartition("path")
-
-
 def _columns_by_feed(columns: Sequence[str]) -> dict[Feed, list[str]]:
     """The feeds that supply the columns, by default those of a panel, each with its share of them."""
     columns = columns or PANEL_INPUTS

@@ -1,10 +1,12 @@
 """Lossless CSV exports for tools that cannot read Parquet."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hourgrid.storage.table import Table
+from hourgrid.storage.files import Location
 
 _DIALECT = {
     "header": "true",
@@ -16,23 +18,37 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _ISO_8601 = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+_PART_NAME = re.compile(r"export-\d{5,}\.csv")
 
 
-def export_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at ``path``, and return the folder that holds its files.
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows to ``export-00000.csv`` and so on in a folder, in place of an earlier export there.
 
     Every file has a header. Times are ISO 8601 UTC, a null is an empty cell and empty text is ``""``.
+
+    The folder is the caller's, so it is never cleared. Once all new files are complete, each takes the place of the
+    earlier one of its name. Any further earlier ones are left with just the header, and other files are not touched.
     """
-    export = Table(rows.sparkSession, path)
-    folder = export.new_folder()
-    rows.write.options(**_DIALECT, timestampFormat=_ISO_8601).csv(folder)
-    export.commit([folder], rows.schema)
-    return folder
+    target, draft = Location(rows.sparkSession, folder), f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        rows.write.options(**_DIALECT, timestampFormat=_ISO_8601).csv(draft)
+        written = [name for name in Location(rows.sparkSession, draft).names() if name.endswith(".csv")]
+        parts = {f"export-{number:05d}.csv": name for number, name in enumerate(written)}
+        for name in set(filter(_PART_NAME.fullmatch, target.names())) - parts.keys():
+            Location(rows.sparkSession, f"{draft}/{name}").create(_header(rows.columns))
+            parts[name] = name
+        for name, source in parts.items():
+            Location(rows.sparkSession, f"{draft}/{source}").move_onto(f"{folder}/{name}")
+    finally:
+        Location(rows.sparkSession, draft).remove()
+
+
+def read_csv_export(spark: SparkSession, folder: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+    """Read an export back. Where no text can hold ``line_breaks``, say so, and large files are read in parallel."""
+    # Spark reads quoted empty text as null too, unless the null marker is something else. No cell can hold this one.
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex, pathGlobFilter="export-*.csv")
+    return reader.csv(folder, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current export back with the schema that it was written with."""
-    version = Table(spark, path).current()
-    # Spark reads quoted empty text as null too, unless the null marker is something else. No cell can hold this one.
-    reader = spark.read.schema(version.schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(version.folders, multiLine=True, mode="FAILFAST")
+def _header(columns: list[str]) -> bytes:
+    return ",".join('"' + name.replace('"', '""') + '"' for name in columns).encode() + b"\n"

@@ -63,14 +63,26 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, content: dict) -> None:
-        """Create the file so that it appears whole or not at all. An existing file is never replaced."""
-        draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def move_onto(self, path: str) -> None:
+        """Give this file another name, in place of any file that has it."""
+        hadoop, target = self._spark._jvm.org.apache.hadoop.fs, Location(self._spark, path)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path, target._path, options)
+
+    def create_json(self, content: dict) -> None:
+        """Create the file so that it appears whole or not at all. An existing file is never replaced."""
+        draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
+        draft.create(json.dumps(content, indent=2).encode())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self._text} was written by another job")
 

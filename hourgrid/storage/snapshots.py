@@ -4,10 +4,12 @@
 
     <root>/panel_20240131/data-<id>/year=2022/part-*.parquet
     <root>/panel_20240131/data-<id>.meta.json
+    <root>/panel_20240131/data-<id>.inputs/       signatures of the lines behind it
+    <root>/panel_20240131/data-<id>.findings/     what its checks found
     <root>/symbol_table/
 
 Each date is a :class:`~hourgrid.storage.table.Table`, so a rerun on the same date replaces that date's snapshot and
-earlier dates stay.
+earlier dates stay. An updated snapshot *inherits* the files that did not change: its commit lists them where they are.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -26,7 +29,7 @@ from hourgrid import schemas
 from hourgrid.functions.time import utc_day
 from hourgrid.grid import Grid, Instant, as_instant
 from hourgrid.operators.selection import filter_symbols, filter_time
-from hourgrid.operators.universe import universe_identity
+from hourgrid.operators.universe import universe_checksum, universe_identity
 from hourgrid.session import concurrently
 from hourgrid.storage.files import Location, write_parquet
 from hourgrid.storage.table import Table
@@ -38,6 +41,7 @@ BUILD_VERSION = "1.10"
 LOADER_VERSION = "1.0.0"
 
 _SNAPSHOT_NAME = re.compile(r"panel_\d{8}")
+_FILE_DEPTH = 4  # below the root: date, write, year and file
 _UPPER_CASE_KEYS = ("build_version", "snapshot_date_time", "data_range")
 
 
@@ -47,15 +51,17 @@ class Recipe:
 
     Attributes:
         grid: the hours that it covers.
-        fetched_before: it reflects all feed lines that arrived before this time.
+        fetched_before: when its input was read. Reports count later lines as late; nothing is decided by it.
         max_symbols: the cap on its universe.
         build_version: the version of the code that built it.
+        from_archives: whether its lines came from zipped files even though unpacked tables may exist.
     """
 
     grid: Grid
     fetched_before: datetime
     max_symbols: int | None = None
     build_version: str = BUILD_VERSION
+    from_archives: bool = False
 
     def to_json(self) -> dict:
         return vars(self) | {"grid": self.grid.to_json(), "fetched_before": self.fetched_before.isoformat()}
@@ -68,22 +74,53 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published panel, whose Parquet files lie in ``folder``. It stays readable when newer ones are published."""
+    """One published panel. It stays readable when newer ones are published.
+
+    Attributes:
+        folder: where its own Parquet files lie.
+        inherited: the files that it shares with earlier snapshots. Files are named by their paths below the root.
+    """
 
     spark: SparkSession
     folder: str
     recipe: Recipe
+    inherited: tuple[str, ...] = ()
+    universe_checksum: int | None = None
 
     def read(
         self, start: Instant | None = None, end: Instant | None = None, symbols: Sequence[str] | None = None
     ) -> DataFrame:
         """The rows within the inclusive UTC bounds. Years, row groups and pages outside the slice are skipped."""
-        rows = self.spark.read.schema(StructType(list(schemas.PANEL)).add("year", "integer")).parquet(self.folder)
-        if start:
-            rows = rows.where(F.col("year") >= as_instant(start).year)
-        if end:
-            rows = rows.where(F.col("year") <= as_instant(end).year)
-        return filter_symbols(filter_time(rows, start, end), symbols).drop("year")
+        return filter_symbols(filter_time(self._scan(schemas.PANEL.names, start, end), start, end), symbols)
+
+    def located(self) -> DataFrame:
+        """The key of every row with its ``file``, that file's ``file_size``, and its ``row_index`` there."""
+        file = f"substring_index(_metadata.file_path, '/', {-_FILE_DEPTH}) AS file"
+        return self._scan([*schemas.KEY, file, "_metadata.file_size", "_metadata.row_index"])
+
+    def files(self) -> list[str]:
+        return ["/".join(path.split("/")[-_FILE_DEPTH:]) for path in self.read().inputFiles()]
+
+    def files_holding(self, rows: DataFrame, symbols: DataFrame) -> list[str]:
+        """The files that hold the symbol and year of any of the ``rows``, or any year of the ``symbols``."""
+        contents = self.located().select("symbol", _year(), "file").distinct()
+        by_year = contents.join(rows.select("symbol", _year()).distinct(), ["symbol", "year"], "left_semi")
+        files = by_year.unionByName(contents.join(symbols, "symbol", "left_semi")).select("file").distinct()
+        return [row.file for row in files.collect()]
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schemas.PANEL).parquet(*(f"{self.root}/{file}" for file in files))
+
+    def _scan(self, columns: Sequence[str], start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        first, last = as_instant(start or datetime.min).year, as_instant(end or datetime.max).year
+        own = self.spark.read.schema(StructType(list(schemas.PANEL)).add("year", "integer")).parquet(self.folder)
+        rows = own.where(F.col("year").between(first, last)).selectExpr(*columns)
+        shared = [file for file in self.inherited if first <= int(dirname(file).rpartition("=")[2]) <= last]
+        return rows.union(self.read_files(shared).selectExpr(*columns)) if shared else rows
+
+    @property
+    def root(self) -> str:
+        return dirname(dirname(self.folder))
 
     @property
     def manifest_path(self) -> str:
@@ -104,33 +141,47 @@ def publish_panel(
     root: str,
     universe: DataFrame,
     recipe: Recipe,
+    inputs: DataFrame | None = None,
     *,
     now: datetime | None = None,
     in_symbol_ranges: bool = False,
     expected_rows: int | None = None,
+    previous: Snapshot | None = None,
+    inherited: Sequence[str] = (),
 ) -> Snapshot:
     """Write a snapshot named after the run's UTC date, then its manifest, and only then make it visible.
 
     Args:
         universe: the symbols asked for, which the manifest counts and hashes even if some have no rows.
+        inputs: the signatures of its input. Without them, the next update rebuilds every symbol.
         now: the time of the run.
         in_symbol_ranges: the panel is already range-partitioned by symbol, which saves a shuffle.
         expected_rows: refuse to publish any other number of rows.
+        previous: the snapshot that this one updates.
+        inherited: those of its files that hold the rest of the panel.
     """
     spark = panel.sparkSession
     now = as_instant(now or datetime.now(UTC))
-    table = Table(spark, f"{root}/panel_{now:%Y%m%d}")
-    snapshot = Snapshot(spark, table.new_folder(), recipe)
+    name = f"panel_{now:%Y%m%d}"
+    table = Table(spark, f"{root}/{name}")
+    snapshot = Snapshot(spark, table.new_folder(), recipe, tuple(inherited))
 
     ranged = panel if in_symbol_ranges else panel.repartitionByRange("symbol")
-    _, identity = concurrently(spark, lambda: _write_panel(ranged, snapshot), lambda: universe_identity(universe))
+    steps = [lambda: _identify(universe, previous), lambda: _write_panel(ranged, snapshot)]
+    if inputs is not None:
+        steps.append(lambda: snapshot.companion("inputs").replace(inputs))
+    checksum, *identity = concurrently(spark, *steps)[0]
     manifest = _build_manifest(snapshot, *identity, now)
     if expected_rows not in (None, manifest["rows"]):
         raise RuntimeError(f"Wrote {manifest['rows']} panel rows instead of {expected_rows}; nothing was published")
     Location(spark, snapshot.manifest_path).create_json(manifest)
-    table.commit([snapshot.folder], schemas.PANEL, recipe.to_json())
+
+    # Earlier writes of the same date stay in use for as long as files are inherited from them.
+    shared = sorted({file.split("/")[1] for file in inherited if file.startswith(f"{name}/")})
+    notes = recipe.to_json() | {"inherited": list(inherited), "universe_checksum": checksum}
+    table.commit([snapshot.folder, *shared], schemas.PANEL, notes)
     log.info("Published %d rows (%s MB) at %s", manifest["rows"], manifest["size_mb"], snapshot.folder)
-    return snapshot
+    return replace(snapshot, universe_checksum=checksum)
 
 
 def find_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
@@ -139,7 +190,8 @@ def find_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
         table = Table(spark, f"{root}/{name}")
         if _SNAPSHOT_NAME.fullmatch(name) and table.exists():
             version = table.current()
-            return Snapshot(spark, version.folders[0], Recipe.from_json(version.notes))
+            inherited, checksum = version.notes.pop("inherited", ()), version.notes.pop("universe_checksum", None)
+            return Snapshot(spark, version.folders[0], Recipe.from_json(version.notes), tuple(inherited), checksum)
     return None
 
 
@@ -180,15 +232,29 @@ def load_metadata(spark: SparkSession, root: str) -> DataFrame:
     return stored.read()
 
 
+def _year() -> Column:
+    return F.year(utc_day()).alias("year")
+
+
+def _identify(universe: DataFrame, previous: Snapshot | None) -> tuple[int, int, str]:
+    """The universe's checksum, size and hash. The hash is serial work, so that of an unchanged universe is reused."""
+    checksum = universe_checksum(universe)
+    if previous and previous.universe_checksum == checksum:
+        manifest = Location(previous.spark, previous.manifest_path).read_json()
+        return checksum, manifest["symbols"], manifest["universe_hash"]
+    return checksum, *universe_identity(universe)
+
+
 def _write_panel(ranged: DataFrame, snapshot: Snapshot) -> None:
     """Within each year the files, and the rows in them, are ordered by symbol and time."""
-    rows = schemas.conform(ranged, schemas.PANEL).withColumn("year", F.year(utc_day()))
+    rows = schemas.conform(ranged, schemas.PANEL).withColumn("year", _year())
     write_parquet(rows.sortWithinPartitions("year", *schemas.KEY), snapshot.folder, "year")
 
 
 def _build_manifest(snapshot: Snapshot, symbols: int, universe_hash: str, now: datetime) -> dict:
     """Describe a snapshot by what its files really hold."""
-    grid = snapshot.recipe.grid
+    grid, files = snapshot.recipe.grid, snapshot.located().groupBy("file", "file_size").count()
+    rows, size = files.agg(F.sum("count"), F.sum("file_size")).first()
     fields = {
         "build_version": snapshot.recipe.build_version,
         "snapshot_date_time": now.isoformat(),
@@ -196,8 +262,8 @@ def _build_manifest(snapshot: Snapshot, symbols: int, universe_hash: str, now: d
         "cutoff": grid.end_date.isoformat(),
         "symbols": symbols,
         "universe_hash": universe_hash,
-        "rows": snapshot.read().count(),
-        "size_mb": round(Location(snapshot.spark, snapshot.folder).size() / 2**20, 1),
+        "rows": rows or 0,
+        "size_mb": round((size or 0) / 2**20, 1),
         "fields": schemas.PANEL.names,
         "loader_version": LOADER_VERSION,
     }

@@ -10,9 +10,10 @@ from hourgrid.operators.hourly import LINE_ORDER, flag_ohlc, winning_lines
 from hourgrid.operators.selection import union_all
 from hourgrid.schemas import KEY
 from hourgrid.session import concurrently
-from hourgrid.sources.archives import accepted_readings, decode_archives, file_outcomes
+from hourgrid.sources.archives import accepted_readings, decode_archives, file_hours, file_outcomes
 from hourgrid.sources.market_data import MarketData
-from hourgrid.streaming.job import StreamJob, cached, merge_winners
+from hourgrid.storage.scratch import staged
+from hourgrid.streaming.job import StreamJob, merge_winners
 
 
 class ArchiveIngest(StreamJob):
@@ -27,9 +28,9 @@ class ArchiveIngest(StreamJob):
         self.hourly = {feed: self.table(feed.table, KEY) for feed in FEEDS}
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(decode_archives(batch)) as decoded:
-            outcomes = self.files.upsert(file_outcomes(decoded))
-            readings = accepted_readings(decoded, outcomes.where("error IS NOT NULL"))
+        with staged(file_hours(decode_archives(batch)), "file-hours") as hours:
+            outcomes = self.files.upsert(file_outcomes(hours))
+            readings = accepted_readings(hours, outcomes.where("error IS NOT NULL"))
             concurrently(self.spark, *(partial(self._merge, readings, feed) for feed in FEEDS))
 
     def result(self) -> DataFrame:

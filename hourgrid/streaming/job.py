@@ -1,8 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourgrid import schemas
 from hourgrid.operators.hourly import LINE_ORDER
+from hourgrid.storage.scratch import staged
 from hourgrid.storage.table import KeyedTable
 
 LINE_KEY = [*schemas.KEY, "feed"]
@@ -51,22 +51,18 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the few passes of one micro-batch. Blocks of a lost executor are recomputed from the batch."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def newer_lines(table: KeyedTable, winners: DataFrame) -> DataFrame:
+    """Those of a batch's stored winning lines that come later in file order than the table's line for their hour."""
+    order = F.struct(*LINE_ORDER)
+    stored = table.matching(winners.select(*table.keys)).select(*table.keys, order.alias("_stored"))
+    paired = winners.join(stored, table.keys, "left")
+    return paired.where(F.col("_stored").isNull() | (order > F.col("_stored"))).select(*winners.columns)
 
 
 def merge_winners(table: KeyedTable, winners: DataFrame) -> None:
-    """Upsert those of a batch's winning lines that come later in file order than the stored line of their hour."""
+    """Upsert the :func:`newer_lines` among a batch's winners."""
     if not table.exists():
         table.upsert(winners)
         return
-    with cached(winners):
-        order = F.struct(*LINE_ORDER)
-        stored = table.matching(winners.select(*table.keys)).select(*table.keys, order.alias("_stored"))
-        paired = winners.join(stored, table.keys, "left")
-        table.upsert(paired.where(F.col("_stored").isNull() | (order > F.col("_stored"))).select(*winners.columns))
+    with staged(winners, "winners") as winners:
+        table.upsert(newer_lines(table, winners))

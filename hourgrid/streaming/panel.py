@@ -9,24 +9,21 @@ from hourgrid.functions.time import utc_day
 from hourgrid.grid import HOUR, Grid, as_instant
 from hourgrid.operators.hourly import align_feeds, winning_lines
 from hourgrid.operators.panel import build_panel, latest_candle_day, panel_symbols
-from hourgrid.operators.restatement import restate, restatement_plan, seed_keys
+from hourgrid.operators.restatement import RECENT_HOURS, classify_changes, restate, restatement_plan, seed_keys
 from hourgrid.operators.selection import union_all
 from hourgrid.operators.symbols import activity
 from hourgrid.schemas import KEY, PANEL, conform
 from hourgrid.sources.market_data import MarketData
-from hourgrid.storage.scratch import staged
-from hourgrid.streaming.job import LINE_KEY, StreamJob, merge_winners
-
-# Timely lines restate no more than the last two days.
-_RECENT_HOURS = 48
+from hourgrid.storage.scratch import Workspace
+from hourgrid.streaming.job import LINE_KEY, StreamJob, merge_winners, newer_lines
 
 
 class PanelUpkeep(StreamJob):
     """Keeps a stored panel equal to a full build over all readings received.
 
-    Three tables are committed in turn: the winning ``lines`` of every hour; the ``panel``, of which a batch restates
-    only the symbols and hours that it can affect, in one commit; and each symbol's active ``spans``, together with the
-    grid reached. A batch is planned from the spans, so one that is replayed before they are committed plans the same.
+    Only lines that displace the winner of their hour count, so a repeated delivery changes nothing. Three tables are
+    committed in turn: the ``panel``, which gets the rows that differ in one commit; each symbol's active ``spans``,
+    together with the grid reached; and the winning ``lines``. As those come last, a replayed batch finds the same news.
     """
 
     def __init__(self, source: MarketData, folder: str):
@@ -37,39 +34,49 @@ class PanelUpkeep(StreamJob):
         self.spans = self.table("spans", ["symbol"])
 
     def apply(self, batch: DataFrame) -> None:
-        merge_winners(self.lines, winning_lines(batch))
-        stored_grid = Grid.from_json(self.spans.current().notes["grid"]) if self.spans.exists() else Grid.empty()
-        grid = replace(stored_grid, end_date=max(filter(None, [stored_grid.end_date, latest_candle_day(batch)])))
-        arrivals = panel_symbols(batch, self.universe)
-        if self.spans.exists():
-            self._restate(batch, arrivals, stored_grid, grid)
-        else:
-            built = self.panel.upsert(conform(build_panel(self.lines.read(), self.universe, grid), PANEL))
-            self._commit_spans(arrivals.join(activity(built), "symbol", "left"), grid)
+        if not self.spans.exists():
+            self._begin(batch)
+            return
+        with Workspace(self.spark, "upkeep") as work:
+            fresh = work.store(newer_lines(self.lines, work.store(winning_lines(batch))))
+            if not fresh.isEmpty():
+                self._restate(fresh, work)
+                self.lines.upsert(fresh)
 
     def result(self) -> DataFrame:
         return self.panel.read()
 
-    def _restate(self, batch: DataFrame, arrivals: DataFrame, stored_grid: Grid, grid: Grid) -> None:
-        known = self.spans.read()
+    def _begin(self, batch: DataFrame) -> None:
+        """Build the panel from the first batch. Until the spans exist, a replay does all of it again."""
+        merge_winners(self.lines, winning_lines(batch))
+        lines = self.lines.read()
+        grid = _grid_through(Grid.empty(), lines)
+        built = self.panel.upsert(conform(build_panel(lines, self.universe, grid), PANEL))
+        self._commit_spans(panel_symbols(lines, self.universe).join(activity(built), "symbol", "left"), grid)
+
+    def _restate(self, fresh: DataFrame, work: Workspace) -> None:
+        known, stored_grid = self.spans.read(), Grid.from_json(self.spans.current().notes["grid"])
+        grid, arrivals = _grid_through(stored_grid, fresh), panel_symbols(fresh, self.universe)
         symbols = union_all(known, arrivals.join(known, "symbol", "left_anti").withColumn("is_new", F.lit(True)))
-        news = batch
+        news = fresh
         if grid != stored_grid:
             # Lines that came earlier, for hours beyond the grid of their time, count from now on.
-            news = union_all(batch, self.lines.matching(known.select("symbol"), since=stored_grid.last_hour + HOUR))
+            news = union_all(fresh, self.lines.matching(known.select("symbol"), since=stored_grid.last_hour + HOUR))
 
-        with staged(restatement_plan(symbols, align_feeds(news), stored_grid, grid), "restatement") as plan:
-            observed = align_feeds(self._lines_to_restate(plan, stored_grid))
-            restated = self.panel.upsert(restate(plan, self.panel.matching(seed_keys(plan)), observed, grid))
+        plan = work.store(restatement_plan(symbols, align_feeds(news), stored_grid, grid))
+        observed = align_feeds(union_all(fresh, self._lines_to_restate(plan, stored_grid)))
+        restated = work.store(restate(plan, self.panel.matching(seed_keys(plan)), observed, grid))
+        changes = classify_changes(restated, self.panel.matching(restated.select(*KEY)))
+        self.panel.upsert(changes.where("change != 'unchanged'").drop("change"))
 
-            # Trades before the restated hours stand; all later ones are among the restated rows.
-            kept = plan.withColumn("timestamp", F.explode(F.array("first_trade_time", "last_trade_time")))
-            kept = kept.selectExpr("symbol", "timestamp", "timestamp < restate_from AS is_active")
-            self._commit_spans(activity(union_all(kept, restated)), grid)
+        # Trades before the restated hours stand; all later ones are among the restated rows.
+        kept = plan.withColumn("timestamp", F.explode(F.array("first_trade_time", "last_trade_time")))
+        kept = kept.selectExpr("symbol", "timestamp", "timestamp < restate_from AS is_active")
+        self._commit_spans(activity(union_all(kept, restated)), grid)
 
     def _lines_to_restate(self, plan: DataFrame, stored_grid: Grid) -> DataFrame:
         """The recent lines of all planned symbols, and older ones only of the few that go further back."""
-        recent = stored_grid.last_hour - _RECENT_HOURS * HOUR
+        recent = stored_grid.last_hour - RECENT_HOURS * HOUR
         lines = self.lines.matching(plan.select("symbol"), since=recent)
         further = plan.where(F.col("restate_from") < recent)
         if first_day := further.agg(utc_day("min(restate_from)")).first()[0]:
@@ -79,3 +86,8 @@ class PanelUpkeep(StreamJob):
 
     def _commit_spans(self, spans: DataFrame, grid: Grid) -> None:
         self.spans.upsert(spans.select("symbol", "first_trade_time", "last_trade_time"), {"grid": grid.to_json()})
+
+
+def _grid_through(grid: Grid, lines: DataFrame) -> Grid:
+    """The grid, extended to the day of the latest candle among the lines."""
+    return replace(grid, end_date=max(grid.end_date, latest_candle_day(lines) or grid.end_date))

@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hourgrid import get_session
+from hourgrid import MarketData, get_session
 from hourgrid.queries.definitions import all_queries
 from tests.market import write_market, write_tables
 
@@ -37,6 +37,17 @@ def no_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("no_data"))
 
 
+@pytest.fixture
+def market(spark, tmp_path_factory):
+    """Makes a raw folder from a symbol list and rows of tables."""
+    return lambda symbols, **tables: MarketData(spark, write_tables(tmp_path_factory.mktemp("raw"), symbols, **tables))
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "out")
+
+
 @pytest.fixture(params=["small_data", "odd_data"])
 def any_data(request):
     return request.getfixturevalue(request.param)

@@ -19,22 +19,24 @@ def raw(tmp_path):
     return write_tables(tmp_path / "raw", "A B C", klines=candles, funding_rates=rates)
 
 
-def test_build_update_verify_and_export(spark, raw, tmp_path, capsys):
+def test_build_update_verify_and_export(spark, raw, tmp_path):
     data = str(tmp_path / "data")
     assert main(["build", raw, data, "--end-date", "2022-01-01", "--sparse-funding", "--include-last-hour"]) == 0
     assert tuple(load_panel(spark, data).selectExpr("count(*)", "count(funding_rate)").first()) == (48, 1)
     assert values(load_metadata(spark, data), "symbol") == ["A", "B", "C"]
 
-    assert [main([command, raw, data]) for command in ("extend", "refresh", "verify")] == [0, 0, 0]
+    assert [main([command, raw, data]) for command in ("extend", "refresh", "update", "verify")] == [0] * 4
     assert load_panel(spark, data).count() == 96
     assert main(["symbols", data]) == 0
     assert values(load_metadata(spark, data), "symbol") == ["A", "B"]
 
-    capsys.readouterr()
     assert main(["export", data, str(tmp_path / "csv"), "--end", "2022-01-01 02:00", "--symbols", "B"]) == 0
-    (file,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    (file,) = Path(tmp_path, "csv").glob("*.csv")
     assert len(file.read_text().splitlines()) == 4
 
+    assert main(["analyse", "factors", data, "--start", "2022-01-02", "--save", str(tmp_path / "factors")]) == 0
+    assert spark.read.parquet(str(tmp_path / "factors")).count() == 32
+
 
 def test_merge_and_repair(spark, raw, tmp_path):
     data = str(tmp_path / "data")

@@ -4,34 +4,25 @@ import hashlib
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hourgrid import MarketData, build_from_archives, build_from_tables, load_metadata, load_panel, schemas
 from hourgrid.feeds import FUNDING
 from hourgrid.plans import resume
-from hourgrid.plans.build import rebuild_symbol_table
 from hourgrid.plans.candles import candle_table, merge_delivery, repair_and_quarantine
+from hourgrid.plans.publish import rebuild_symbol_table, record_findings
 from hourgrid.plans.update import extend_panel, refresh_panel
 from hourgrid.plans.verify import verify_snapshot
 from hourgrid.queries import ingest, panel
 from hourgrid.storage.snapshots import find_snapshot, latest_snapshot
 from hourgrid.storage.table import Table
-from tests.market import candle, line, write_tables, zipped
+from tests.market import candle, line, zipped
 from tests.support import assert_same_rows, at, millis, records, run_sql, values
 
 FAR_FUTURE = at(24 * 365 * 200)
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "out")
-
-
-@pytest.fixture
-def market(spark, tmp_path_factory):
-    return lambda symbols, **tables: MarketData(spark, write_tables(tmp_path_factory.mktemp("raw"), symbols, **tables))
-
-
 def assert_published_as_defined(output: str, source: MarketData):
     assert_same_rows(load_panel(source.spark, output), run_sql("build_hourly_panel", source.folder))
 
@@ -61,7 +52,28 @@ def test_a_capped_build_skips_a_symbol_without_candles_and_warns_of_violations(m
     assert (manifest["rows"], manifest["symbols"]) == (119, 2)
     assert manifest["universe_hash"] == hashlib.sha256(b"AB").hexdigest()[:16]
     assert "B: 1 high and 1 low violations" in caplog.text
-    assert values(snapshot.companion("ohlc_warnings").read(), "symbol") == ["B"]
+    assert values(snapshot.companion("findings").read(), "symbol") == ["B"]
+
+
+def test_every_finding_is_counted_and_the_caller_decides_how_many_are_named(market, output, caplog):
+    symbols = [f"S{number:03d}" for number in range(250)]
+    snapshot = build_from_tables(market(" ".join(symbols), klines=[candle(s, 0, high=1.0) for s in symbols]), output)
+    assert caplog.text.count("1 high and 1 low violations") == 250
+    caplog.clear()
+    record_findings(snapshot, log_limit=3)
+    assert caplog.text.count("1 high and 1 low violations") == 3
+    assert "250 high, 250 low, 0 volume" in caplog.text and snapshot.companion("findings").path in caplog.text
+    assert snapshot.companion("findings").read().count() == 500
+
+
+def test_stored_hours_that_are_doubled_or_out_of_order_are_found(market, output):
+    snapshot = build_from_tables(market("A B C", klines=[candle(symbol, 0) for symbol in "ABC"]), output)
+    rows = snapshot.read().orderBy(*schemas.KEY).toArrow()
+    # A made-up extra file: the first hour of A once more, and two hours of a symbol D the wrong way round.
+    extra = rows.take([0, 5, 4]).drop_columns("symbol").append_column("symbol", [["A", "D", "D"]])
+    pq.write_table(extra, Path(snapshot.folder, "year=2022", "extra.parquet"))
+    findings = record_findings(snapshot).companion("findings").read()
+    assert (values(findings, "symbol"), values(findings, "check_name")) == (["A", "D"], ["order", "order"])
 
 
 def test_a_capped_build_ends_with_the_latest_candle_of_any_symbol_and_stays_capped(spark, market, output):

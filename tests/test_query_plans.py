@@ -4,10 +4,16 @@ import re
 
 import pytest
 
-from hourgrid import MarketData, build_from_tables
+from hourgrid import MarketData, build_from_archives, build_from_tables
+from hourgrid.feeds import FEEDS
+from hourgrid.operators import selection
+from hourgrid.plans import build
 from hourgrid.queries.definitions import all_queries
-from hourgrid.sources.archives import decode_archives, failed_files
-from tests.support import at, setting
+from hourgrid.sources import market_data
+from hourgrid.sources.archives import accepted_readings, decode_archives, failed_files, file_hours
+from hourgrid.storage.table import Table
+from tests.market import zipped
+from tests.support import assert_same_rows, at, millis, run_sql, setting, values
 
 QUERIES = all_queries()
 
@@ -109,3 +115,44 @@ def test_a_slice_is_filtered_in_the_scan(spark, tiny_data, tmp_path, plan_of):
     assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2022.*year#\d+ <= 2022", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThanOrEqual\(timestamp.*In\(symbol", plan)
     assert "ReadSchema: struct<timestamp:timestamp,close:double,symbol:string>" in plan
+
+
+def test_cap_and_end_date_reach_the_scans_of_a_build(spark, tiny_data, output, plan_of, monkeypatch):
+    monkeypatch.setattr(build, "build_snapshot", lambda readings, *_: readings)
+    plan = plan_of(build_from_tables(MarketData(spark, tiny_data), output, "2022-01-05", max_symbols=2))
+    *feeds, any_candle = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan)
+    assert len(feeds) == len(FEEDS)
+    for feed, (pushed, _) in zip(FEEDS, feeds):
+        assert "In(symbol" in pushed and f"LessThan({feed.time_field}" in pushed
+    assert "In(symbol" in any_candle[0] and any_candle[1] == "symbol:string,open_time:bigint"
+
+
+def test_a_capped_build_opens_no_zip_file_of_another_symbol(spark, tmp_path, output):
+    for symbol in ("A+É", "B"):
+        (tmp_path / "klines" / symbol).mkdir(parents=True)
+        (tmp_path / "klines" / symbol / "1.zip").write_bytes(zipped(f"{millis(0)},1,1,1,1,1"))
+    # A made-up checksum file, with which any attempt to read B's zip file fails.
+    (tmp_path / "klines" / "B" / ".1.zip.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    (tmp_path / "symbols.txt").write_text("A+É B", encoding="utf-8")
+    source = MarketData(spark, tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        source.archives().collect()
+    assert set(values(build_from_archives(source, output, "2022-01-01", max_symbols=1).read(), "symbol")) == {"A+É"}
+    assert Table(spark, f"{output}/failed_files").read().isEmpty()
+
+
+def test_lines_of_zip_files_are_combined_before_any_shuffle(spark, tiny_data, plan_of, monkeypatch):
+    monkeypatch.setattr(market_data, "_ROW_GROUP_BYTES", 1)
+    hours = file_hours(decode_archives(MarketData(spark, tiny_data).archives()))
+    assert plan_of(hours).count("Exchange") == 1
+    plan = plan_of(accepted_readings(hours, failed_files(hours)))
+    below_last_shuffles = re.findall(r"Exchange.*\n(.*)\n(?:(?!.*Exchange).*\n)*?.*MapInArrow", plan)
+    assert len(below_last_shuffles) == 3 and all("partial_max" in step for step in below_last_shuffles)
+
+
+def test_keys_that_are_too_many_to_broadcast_change_only_the_plan(spark, odd_data, plan_of, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", 1)
+    rows = QUERIES["listed_before_panel"](spark, odd_data)
+    assert "Broadcast" not in plan_of(rows)
+    assert_same_rows(rows, run_sql("listed_before_panel", odd_data))
+    assert_same_rows(QUERIES["refresh_late_files"](spark, odd_data), run_sql("refresh_late_files", odd_data))

@@ -16,7 +16,7 @@ from hourgrid.operators.panel import build_panel
 from hourgrid.session import concurrently
 from hourgrid.storage.csv_export import export_csv, read_csv_export
 from hourgrid.storage.files import Location, write_parquet
-from hourgrid.storage.scratch import scratch_folder, staged
+from hourgrid.storage.scratch import Workspace, scratch_folder, staged
 from hourgrid.storage.snapshots import Recipe, latest_snapshot, publish_panel
 from hourgrid.storage.table import KeyedTable, Table
 from tests.market import candle, write_tables
@@ -145,10 +145,15 @@ def test_csv_keeps_every_value_and_a_rerun_replaces_the_export(spark, tmp_path):
     cells = [(text, numbers[n % 4], times[n % 3], n % 2 == 0) for n, text in enumerate(texts)] + [(None,) * 4]
     rows = spark.createDataFrame(cells, "text STRING, number DOUBLE, time TIMESTAMP, flag BOOLEAN").repartition(3)
 
-    export_csv(spark.range(2), str(tmp_path))
-    files = list(Path(export_csv(rows, str(tmp_path))).glob("*.csv"))
+    (tmp_path / "notes.txt").write_text("not part of any export")
+    export_csv(spark.range(9, numPartitions=5), str(tmp_path))
+    export_csv(rows, str(tmp_path))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export_csv(failing(spark.range(2), "id"), str(tmp_path))
 
-    assert_same_rows(read_csv_export(spark, str(tmp_path)), rows)
+    files = list(tmp_path.rglob("*.csv"))
+    assert {file.parent for file in files} == {tmp_path} and (tmp_path / "notes.txt").exists()
+    assert_same_rows(read_csv_export(spark, str(tmp_path), rows.schema), rows)
     plain = [row for file in files for row in csv.DictReader(file.read_bytes().decode().splitlines(keepends=True))]
     assert sorted(row["text"] for row in plain) == sorted(text or "" for text, *_ in cells)
     assert {row["time"] for row in plain} == {"", "2022-01-01T00:00:00.007Z", "2100-12-25T08:00:00.000Z"}
@@ -162,6 +167,14 @@ def test_staged_rows_are_removed_even_after_a_failure(spark):
     assert not file.exists()
 
 
+def test_a_workspace_removes_a_table_once_it_is_replaced(spark):
+    with Workspace(spark, "numbers") as work:
+        first = work.store(spark.range(3))
+        file = Location(spark, first.inputFiles()[0])
+        assert work.store(first.where("id > 0"), replacing=first).count() == 2
+        assert not file.exists()
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -161,7 +161,12 @@ def test_the_panel_is_right_after_every_kind_of_late_news(spark, tmp_path):
     job.panel.max_folders = 99
     job.drain()
     written = spark.read.parquet(job.panel.current().folders[-1])
-    assert values(written, "timestamp") == [at(hour) for hour in range(801, 815)]
+    assert values(written, "timestamp") == [at(801), at(802)]
+
+    before = job.panel.current()
+    inbox.deliver(klines=[candle("A", 6)])
+    job.drain()
+    assert job.panel.current() == before
 
 
 def test_a_late_candle_merges_two_sessions(spark, tmp_path):

@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from hourgrid import schemas
-from hourgrid.operators.symbols import build_symbol_metadata, listed_before, spec_history
+from hourgrid import Grid, schemas
+from hourgrid.operators.symbols import build_symbol_metadata, listed_before, spec_history, with_contract_terms
 from hourgrid.sources.specs import contract_specs, last_entries, spec_entries
 from tests.support import at, millis, records, values
 
@@ -61,6 +61,28 @@ def test_the_universe_decides_the_rows_and_a_specification_is_never_patched(spar
     assert unknown["base_asset"] == "x"
 
 
+def test_only_whole_answers_and_values_of_the_right_json_type_count(spark):
+    good = answer({"symbol": "GOOD"})
+    # Made-up bodies that are broken on purpose.
+    broken = [f'{answer({"symbol": "BAD"})}{rest}' for rest in (',"x":1', ",1", ',"x"]', "]", " {}")]
+    as_strings = [json.dumps(answer({"symbol": "BAD"})), answer(json.dumps({"symbol": "BAD"}), {"symbol": 5}, 7, None)]
+    price = json.dumps({"filterType": "PRICE_FILTER", "tickSize": "1"})
+    odd = answer({"symbol": "_O\\", "status": {"a": 1}, "baseAsset": '{"a":1}', "quoteAsset": 5, "filters": [price]})
+    specs = contract_specs(answers_of(spark, f" {good}\n", *broken, *as_strings, odd))
+    found = specs.select("symbol", "status", "base_asset", "quote_asset", "tick_size").orderBy("symbol").collect()
+    assert found == [("GOOD", None, None, None, None), ("_O\\", None, '{"a":1}', None, None)]
+
+
+def test_terms_apply_from_the_first_full_hour_and_keep_their_nulls(spark):
+    statuses = {-99: "OLDER", -5: "OLD", 2: "SHARP", 2.0000001: "BRIEF", 2.5: None, 4 + 1e-9: "LAST"}
+    bodies = [answer({"symbol": "A", "status": status}, *[{"symbol": "B"}] * (hour > 0)) for hour, status in statuses.items()]
+    versions = spec_history(last_entries(spec_entries(answers_of(spark, *bodies, hours=list(statuses))), "fetched_at"))
+    panel = panel_of(spark, [(hour, symbol, True, None) for symbol in "AB" for hour in range(6)])
+    found = with_contract_terms(panel, versions, Grid(at(0).date()))
+    assert values(found, "status")[:6] == ["OLD", "OLD", "SHARP", None, None, "LAST"]
+    assert values(found, "spec_version") == [2, 2, 3, 5, 5, 6, None, None, 1, 1, 1, 1]
+
+
 def test_filters_are_pivoted_and_the_last_of_a_kind_counts(spark):
     def entry(symbol, *filters):
         return {"symbol": symbol, "filters": [{"filterType": kind, **fields} for kind, fields in filters]}
