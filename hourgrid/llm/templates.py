@@ -18,6 +18,7 @@ import operator
 import re
 from collections import deque
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -252,7 +253,9 @@ def _fold(node: Node, constants: Mapping[str, Any]) -> Node:
         case ("variable", name, _) if name in constants:
             return Node("constant", constants[name])
         case ("apply", name, operands) if all(operand.kind == "constant" for operand in operands):
-            return Node("constant", _OPERATIONS[name](*(operand.value for operand in operands)))
+            # An operation that fails is left in place, as its branch may never be taken.
+            with suppress(TypeError, ZeroDivisionError):
+                return Node("constant", _OPERATIONS[name](*(operand.value for operand in operands)))
         case ("if", _, [("constant", test, _), chosen, otherwise]):
             return chosen if test else otherwise
         case ("and" | "or", sign, [("constant", value, _) as left, right]):
