@@ -51,8 +51,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         "n_removed": F.size(deleted).cast("long"),
         "runs": F.col("runs"),
     }
-    row = reduce(lambda row, result: row.withField(*result), results.items(), F.col("row"))
-    return rows.select(F.inline(F.array(row)))
+    columns = {name: F.col("row")[name] for name in docs.columns} | results
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def line_suffix_array(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
