@@ -23,6 +23,7 @@ from hourgrid.llm.tokens import Vocabulary, token_pieces
 from hourgrid.storage.scratch import materialize
 
 _LARGEST_COMBINATION = 3
+_KEPT_SHARES = (1, 0.95, 0.8, 0.5, 0)
 
 
 @dataclass(frozen=True)
@@ -75,17 +76,33 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold exactly ``histogram[length]`` pieces of each length."""
-    stock, patterns, residue = _Stock(histogram, capacity), [], Counter()
+    """Patterns that together hold exactly ``histogram[length]`` pieces of each length.
+
+    The last exact fills can use up short pieces that the gaps beside left-over long ones would have taken for free.
+    They are undone as far as that saves sequences, so the plan is never worse than best fit alone.
+    """
+    exact = _exact_patterns(histogram, capacity)
+
+    def completed(patterns: list[Pattern]) -> list[Pattern]:
+        residue = Counter(histogram)
+        for pattern in patterns:
+            residue.subtract({length: each * pattern.sequences for length, each in pattern.pieces.items()})
+        return [*patterns, *_best_fit(residue, capacity)]
+
+    plans = (completed(exact[: round(share * len(exact))]) for share in _KEPT_SHARES)
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _exact_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    stock, patterns = _Stock(histogram, capacity), []
     while longest := stock.longest(capacity):
         if pieces := stock.exact_fill(longest):
             patterns.append(Pattern(pieces, min(int(stock.counts[length]) // each for length, each in pieces.items())))
             for length, each in pieces.items():
                 stock.add(length, -each * patterns[-1].sequences)
         else:
-            residue[longest] = int(stock.counts[longest])
-            stock.add(longest, -residue[longest])
-    return patterns + list(_best_fit(residue, capacity))
+            stock.add(longest, -stock.counts[longest])
+    return patterns
 
 
 class _Stock:
