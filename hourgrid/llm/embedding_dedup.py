@@ -65,7 +65,7 @@ def embedding_duplicate_groups(embeddings: DataFrame, min_cosine: float = 0.9, p
 
         totals = findings.groupBy("node").agg(F.sum("links").alias("n_links"))
         totals = totals.join(connected_components(findings.select("node", "root")), "node", "left")
-        linked = rows.where(usable).join(points, "embedding").join(totals, "node")
+        linked = rows.where(usable).join(points.join(totals, "node"), "embedding")
         linked = linked.selectExpr("vec_id", "n_links", "coalesce(component, node) AS component_id")
         groups = linked.union(rows.where(~usable).selectExpr("vec_id", "0L", "vec_id"))
         return materialize(groups.withColumn("kept", F.expr("vec_id = component_id")), "embedding-duplicates")

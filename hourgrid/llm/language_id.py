@@ -136,9 +136,10 @@ def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     usable = labelled.select(F.col("lang").cast("string"), _text_with_letters().alias("text")).dropna()
     usable = usable.withColumn("draw", F.xxhash64("text", "lang"))
     draws = usable.select("lang", "draw").distinct()
-    # Lanes keep a dominant language out of a single task: only each lane's first draws go on to be ranked together.
-    lane = Window.partitionBy("lang", F.pmod("draw", F.lit(64))).orderBy("draw")
-    finalists = draws.withColumn("turn", F.row_number().over(lane)).where(F.col("turn") <= size)
+    sizes = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(size)
+    # A draw's place among all hashes, times its language's size, is about its turn. Only early ones are ranked exactly.
+    due = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    finalists = draws.join(F.broadcast(sizes), "lang").orderBy(due, "draw").limit(2 * size + 100)
     turns = finalists.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     chosen = F.broadcast(turns.orderBy("turn", "lang").limit(size))
     return usable.join(chosen, ["lang", "draw"]).select("lang", "turn", "text").distinct()

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourgrid.llm.tables import attach, hash_block, one_per_id, total_before
+from hourgrid.llm.tables import attach, hash_block, join_back, one_per_id, total_before
 from hourgrid.storage.scratch import Workspace, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -95,7 +95,7 @@ def _single_lines(docs: DataFrame, work: Workspace) -> DataFrame:
     shared = shared.select("doc_id", "stretch", "line_no", "rank", F.row_number().over(upwards).alias("length"))
     shared = work.store(shared.withColumn("tail", F.bit_xor(F.xxhash64("rank", "length")).over(upwards)))
     groups = shared.groupBy("rank").agg((F.min("tail") != F.max("tail")).alias("open"))
-    return shared.join(groups, "rank").withColumns({"ranks": F.array("rank"), "branches": F.col("open")})
+    return join_back(shared, groups, "rank").withColumns({"ranks": F.array("rank"), "branches": F.col("open")})
 
 
 def _look_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
@@ -144,7 +144,7 @@ def _later_runs(suffixes: DataFrame, groups: DataFrame, min_lines: int) -> DataF
     intervals = groups.groupBy("interval").agg(F.min("first").alias("earliest"), common)
 
     here = F.struct("doc_id", "line_no")
-    copies = suffixes.join(groups.join(intervals, "interval"), "rank").where(here != F.col("earliest"))
+    copies = suffixes.join(join_back(groups, intervals, "interval"), "rank").where(here != F.col("earliest"))
     length = F.when(here != F.col("first"), F.col("length")).otherwise(F.col("common"))
     copies = copies.select("doc_id", F.col("line_no").alias("start"), (F.col("line_no") + length).alias("end"))
 
