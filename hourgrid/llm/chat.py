@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.llm.templates import compile_template
+from hourgrid.llm.tables import join_back, number_rows
+from hourgrid.llm.templates import Excerpt, compile_template
+from hourgrid.storage.scratch import materialize
 
-_FORMATTED = "conv_id long, text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_CONVERSATIONS_PER_BATCH = 256
+_PARTS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -58,32 +60,41 @@ INSTRUCTION_FORMAT = ChatFormat(
 _INSTRUCTION_TURN = r"(?s)\[INST\] (.*?) \[/INST\]|\[REPLY\] (.*?)</s>|\[ROLE\](.*?)\[TEXT\] (.*?) \[/ROLE\]"
 
 
-def format_conversations(turns: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT, part_turns: int = 512
+) -> DataFrame:
     """Render the ``role`` and ``text`` of each ``conv_id``'s rows in the order of ``turn``.
 
-    Returns ``conv_id``, the formatted ``text`` and its ``loss_spans`` in code points (``start`` from 0, ``end``
-    exclusive). A conversation becomes one row, so it must fit in one, as any document must; nothing is cut.
+    Returns ``conv_id``, ``part``, the formatted ``text`` and its ``loss_spans`` in code points (``start`` from 0,
+    ``end`` exclusive). A conversation is one row, with ``part`` 0, unless it has more than ``part_turns`` turns. It is
+    then rendered by many tasks, and the texts of its parts add up to the whole. For that the template may loop over
+    ``messages`` only once, and look only at the first, the last and the neighbouring ones; otherwise it is an error.
 
-    A null role or text is an empty one. Rows with a null ``turn`` come last, rows with equal turns are ordered by role
-    and text, and repeated rows are repeated turns. Rows with a null ``conv_id`` belong to no conversation and are left
-    out. Other columns are ignored. No rows give no rows.
+    A null role or text is an empty one, and no text is cut. Rows with a null ``turn`` come last, rows with equal turns
+    are ordered by role and text, and repeated rows are repeated turns. Rows with a null ``conv_id`` belong to no
+    conversation and are left out. Other columns are ignored. No rows give no rows.
     """
     render, escape = compile_template(chat_format.template, chat_format.constants), chat_format.escaper()
 
-    def messages(rows: list[dict]) -> list[dict]:
-        return [{"role": escape(row["role"]), "content": escape(row["text"])} for row in rows]
+    def render_part(row: dict) -> tuple[str, list[tuple[int, int]]]:
+        messages = [{"role": escape(turn["role"]), "content": escape(turn["text"])} for turn in row["turns"]]
+        if row.get("indexes"):
+            shown = range(row["size"])[row["part"] * part_turns :][:part_turns]
+            messages = Excerpt(row["size"], shown, dict(zip(row["indexes"], messages)))
+        return render(messages=messages)
 
     def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _CONVERSATIONS_PER_BATCH):
-                some = batch.slice(start, _CONVERSATIONS_PER_BATCH)
-                texts, spans = zip(*(render(messages=messages(rows)) for rows in some["turns"].to_pylist()))
-                yield pa.record_batch({"conv_id": some["conv_id"], "text": texts, "loss_spans": pa.array(spans, _SPANS)})
+            for start in range(0, len(batch), _PARTS_PER_BATCH):
+                some = batch.slice(start, _PARTS_PER_BATCH)
+                texts, spans = zip(*map(render_part, some.to_pylist()))
+                rendered = {"text": texts, "loss_spans": pa.array(spans, _SPANS)}
+                yield pa.record_batch({"conv_id": some["conv_id"], "part": some["part"], **rendered})
 
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    conversations = turns.where(F.col("conv_id").isNotNull()).groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-    return conversations.agg(F.sort_array(F.collect_list(turn)).alias("turns")).mapInArrow(format_batches, _FORMATTED)
+    turns = turns.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), turn.alias("turn"))
+    return _in_parts(turns, part_turns).mapInArrow(format_batches, _FORMATTED)
 
 
 def unescape(text: Column) -> Column:
@@ -106,3 +117,26 @@ def text_under_loss(text: str, spans: str) -> Column:
     """All that the loss mask covers, unescaped and with nothing in between."""
     parts = F.transform(spans, lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"]))
     return unescape(F.array_join(parts, ""))
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each part. Parts of long conversations have their ``indexes`` and the full ``size``."""
+
+    def whole(rows: DataFrame) -> DataFrame:
+        ordered = F.sort_array(F.collect_list("turn")).alias("turns")
+        return rows.groupBy("conv_id").agg(ordered, F.lit(0).cast("long").alias("part"))
+
+    long = turns.groupBy("conv_id").count().where(F.col("count") > part_turns)
+    if long.isEmpty():
+        return whole(turns)
+    store = partial(materialize, label="long-conversations")
+    numbered = number_rows(join_back(turns, long, "conv_id", "semi"), "position", ["conv_id", "turn"], store)
+    extents = numbered.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    indexed = join_back(numbered, extents, "conv_id").withColumn("index", F.expr("position - first"))
+    # The first and the last turn go to every part, and the others also to their neighbours' parts.
+    reach = F.expr("IF(index IN (0, size - 1), array(0, size - 1), array(index - 1, index + 1))")
+    parts = F.explode(F.expr(f"sequence(reach[0] div {part_turns}, reach[1] div {part_turns})"))
+    members = indexed.withColumn("reach", reach).withColumn("part", parts).groupBy("conv_id", "part", "size")
+    members = members.agg(F.collect_list(F.struct("index", "turn")).alias("members"))
+    cut = members.selectExpr("conv_id", "part", "size", "members.index AS indexes", "members.turn AS turns")
+    return whole(join_back(turns, long, "conv_id", "anti")).unionByName(cut, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """A compiler for chat templates in a small, sandboxed language with the syntax that model cards use.
 
 ==============  =====================================================================================================
-Output          ``{{ expression }}``; ``{# comments #}``; a ``-`` inside a tag's bracket strips the white space beside it
+Output          ``{{ expression }}``; ``{# comments #}``; a ``-`` inside a bracket strips the white space beside it
 Statements      ``for name in ...``, ``if`` / ``elif`` / ``else``, ``set name = ...``, and ``generation``, which marks
                 the text that the model is trained to produce. All but ``set`` close with ``end...``.
 Expressions     strings, integers, lists, ``true``, ``false``, ``none``, names, ``a.b``, ``a[b]``, ``+ - % ~``,
@@ -35,6 +35,27 @@ class Node(NamedTuple):
     children: tuple["Node", ...] = ()
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """A stretch of a list that is too long to render at once. The texts of all its stretches add up to the whole.
+
+    A template sees the list's full ``size``, may loop over it once, and can look up the ``known`` elements. Only those
+    at the positions ``shown`` are rendered. What precedes the loop goes to the first stretch, what follows to the last.
+    """
+
+    size: int
+    shown: range
+    known: Mapping[int, Any]
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, index: int) -> Any:
+        if (index := range(self.size)[index]) not in self.known:
+            raise TemplateError(f"Element {index} is out of reach while {self.shown} is rendered")
+        return self.known[index]
+
+
 @dataclass
 class Rendering:
     """The text so far, and the spans of code points that ``generation`` blocks have produced."""
@@ -42,6 +63,8 @@ class Rendering:
     parts: list[str] = field(default_factory=list)
     length: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
+    muted: bool = False
+    past_excerpt: bool = False
 
 
 def compile_template(source: str, constants: Mapping[str, Any]) -> Callable[..., tuple[str, list[tuple[int, int]]]]:
@@ -49,7 +72,7 @@ def compile_template(source: str, constants: Mapping[str, Any]) -> Callable[...,
     run = _closure(fold(parse(source), constants))
 
     def render(**variables: Any) -> tuple[str, list[tuple[int, int]]]:
-        rendering = Rendering()
+        rendering = Rendering(muted=any(isinstance(v, Excerpt) and v.shown.start > 0 for v in variables.values()))
         run({**variables, **constants}, rendering)
         return "".join(rendering.parts), rendering.spans
 
@@ -191,8 +214,8 @@ class _Tokens:
         if self.peek().isdecimal():
             return Node("constant", int(self._rest.popleft()))
         if re.fullmatch(_STRING, self.peek(), re.DOTALL):
-            content = self._rest.popleft()[1:-1]
-            return Node("constant", re.sub(r"(?s)\\(.)", lambda found: _STRING_ESCAPES.get(found[1], found[1]), content))
+            text = self._rest.popleft()[1:-1]
+            return Node("constant", re.sub(r"(?s)\\(.)", lambda found: _STRING_ESCAPES.get(found[1], found[1]), text))
         name = self.name()
         return Node("constant", _LITERALS[name]) if name in _LITERALS else Node("variable", name)
 
@@ -309,8 +332,9 @@ def _closure(node: Node) -> Callable[[dict, Rendering], Any]:
 
 
 def _write(out: Rendering, text: str) -> None:
-    out.parts.append(text)
-    out.length += len(text)
+    if not out.muted:
+        out.parts.append(text)
+        out.length += len(text)
 
 
 def _sequence(statements: list[Callable], scope: dict, out: Rendering) -> None:
@@ -319,13 +343,20 @@ def _sequence(statements: list[Callable], scope: dict, out: Rendering) -> None:
 
 
 def _loop(name: str, elements: Any, body: Callable, scope: dict, out: Rendering) -> None:
-    size = len(elements)
-    for index, element in enumerate(elements):
+    size, is_excerpt = len(elements), isinstance(elements, Excerpt)
+    if is_excerpt:
+        if out.past_excerpt:
+            raise TemplateError("A list that is rendered in stretches can be looped over only once")
+        out.muted, out.past_excerpt = False, True
+    for index in elements.shown if is_excerpt else range(size):
         loop = {"index": index + 1, "index0": index, "first": index == 0, "last": index == size - 1, "length": size}
-        body({**scope, name: element, "loop": loop}, out)
+        body({**scope, name: elements[index], "loop": loop}, out)
+    if is_excerpt:
+        out.muted = elements.shown.stop < size
 
 
 def _generation(body: Callable, scope: dict, out: Rendering) -> None:
     start = out.length
     body(scope, out)
-    out.spans.append((start, out.length))
+    if out.length > start or not out.muted:
+        out.spans.append((start, out.length))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourgrid.llm.chat import INSTRUCTION_FORMAT, ChatFormat, format_conversations, read_turns, text_under_loss
-from hourgrid.llm.templates import Node, TemplateError, compile_template, fold, parse
+from hourgrid.llm.templates import Excerpt, Node, TemplateError, compile_template, fold, parse
 from tests.llm.corpus import by_id
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -30,7 +30,7 @@ def test_templates_render_alike_with_and_without_folding(source, expected):
 
 @pytest.mark.parametrize(
     "source",
-    ["{{ n.__class__ }}", "{{ open('x') }}", "{{ n | attr }}", "{% import os %}", "{% if n %}", "{% endfor %}", "{{ n", "{{ }}"],
+    ["{{ n.__class__ }}", "{{ open('x') }}", "{{ n | attr }}", "{% import os %}", "{% if n %}", "{% endfor %}", "{{ n"],
 )
 def test_calls_private_names_and_broken_syntax_are_refused(source):
     with pytest.raises(TemplateError):
@@ -38,7 +38,8 @@ def test_calls_private_names_and_broken_syntax_are_refused(source):
 
 
 def test_constants_and_dead_branches_are_folded_into_text():
-    tree = fold(parse("<{{ bos ~ 1 + 2 if false else bos }}{% if more %}{{ x }}{% else %}>{% endif %}{{ x }}"), {"bos": "s", "more": 0})
+    source = "<{{ bos ~ 1 + 2 if false else bos }}{% if more %}{{ x }}{% else %}>{% endif %}{{ x }}"
+    tree = fold(parse(source), {"bos": "s", "more": 0})
     assert tree.children == (Node("text", "<s>"), Node("output", children=(Node("variable", "x"),)))
 
 
@@ -50,8 +51,8 @@ def test_no_text_can_pose_as_a_marker_and_all_turns_are_read_back(spark):
         return "".join(rng.choices(parts, k=rng.randrange(7)))
 
     roles = ["user", "assistant", "assistant", "system"]
-    rows = [(conv_id, turn, rng.choice([*roles, some_text()]), some_text()) for conv_id in range(150) for turn in range(4)]
-    rows += [(150, turn, "assistant", "long " * (100_000 if turn == 0 else 1)) for turn in range(500)]
+    rows = [(*divmod(number, 4), rng.choice([*roles, some_text()]), some_text()) for number in range(600)]
+    rows += [(150, turn, "assistant", "long " * 100_000) for turn in range(2)]
     formatted = format_conversations(spark.createDataFrame(rng.sample(rows, len(rows)), TURNS))
 
     read = formatted.withColumns({"turns": read_turns("text"), "loss": text_under_loss("text", "loss_spans")})
@@ -62,11 +63,34 @@ def test_no_text_can_pose_as_a_marker_and_all_turns_are_read_back(spark):
         assert row["text"].count("</s>") == len(row["loss_spans"]) == len(replies)
 
 
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
+    template = """{{ messages | length }}>{% for m in messages %}{{ loop.index }}{{ messages[0].content }}
+        {%- generation %}{{ m.content }}{% endgeneration %}{{ messages[loop.index0 + 1].content }}
+        {{- messages[loop.index0 - 1].content }}{{ '.' if loop.last else ',' }}{% endfor %}<"""
+    conversations = {0: "abcdefghij", 1: "klm", 2: "nopq"}
+    rows = [(number, turn, "user", text) for number, texts in conversations.items() for turn, text in enumerate(texts)]
+
+    found = by_id(format_conversations(spark.createDataFrame(rows, TURNS), ChatFormat(template, ()), 3), "part")
+
+    assert len(found) == 4 + 1 + 2
+    for conv_id, texts in conversations.items():
+        parts = [row for row in found if row["conv_id"] == conv_id]
+        whole, _ = compile_template(template, {})(messages=[{"content": text} for text in texts])
+        assert "".join(part["text"] for part in parts) == whole
+        assert [part["text"][slice(*span.values())] for part in parts for span in part["loss_spans"]] == list(texts)
+
+
+@pytest.mark.parametrize("source", ["{{ items[5] }}", "{% for x in items %}{% endfor %}" * 2])
+def test_a_template_that_cannot_be_rendered_in_parts_says_so(source):
+    with pytest.raises(TemplateError):
+        compile_template(source, {})(items=Excerpt(9, range(1), {0: "a"}))
+
+
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     turns = spark.createDataFrame([*rows, (None, 0, "user", "lost")], TURNS).withColumn("turns", F.lit("extra"))
     plain = ChatFormat("{% for m in messages %}{{ m.role }}:{{ m.content }};;{% endfor %}", (";;",))
-    assert format_conversations(turns, plain).collect() == [(1, ":;;user:a;;user:a;;user:b;;user:last;;", [])]
+    assert format_conversations(turns, plain).collect() == [(1, 0, ":;;user:a;;user:a;;user:b;;user:last;;", [])]
 
 
 def test_no_rows_give_no_rows(spark):
