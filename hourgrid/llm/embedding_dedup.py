@@ -38,7 +38,9 @@ class GridJoin:
     leaf_rows: int = 512
 
 
-def embedding_duplicate_groups(embeddings: DataFrame, min_cosine: float = 0.9, plan: GridJoin = GridJoin()) -> DataFrame:
+def embedding_duplicate_groups(
+    embeddings: DataFrame, min_cosine: float = 0.9, plan: GridJoin = GridJoin()
+) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``min_cosine``.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), the least ``vec_id`` that links reach as
@@ -127,7 +129,8 @@ def _principal_axes(points: DataFrame, dimension: int, count: int) -> np.ndarray
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "sum": sums.ravel()[cells]})
 
-    totals = points.select("embedding").mapInArrow(moments, "cell long, sum double").groupBy("cell").sum("sum").toArrow()
+    partial_sums = points.select("embedding").mapInArrow(moments, "cell long, sum double")
+    totals = partial_sums.groupBy("cell").sum("sum").toArrow()
     means = np.zeros((dimension + 1, dimension))
     means.ravel()[totals[0].to_numpy()] = totals[1].to_numpy() / count
     return np.linalg.eigh(means[:-1] - np.outer(means[-1], means[-1])).eigenvectors[:, ::-1]

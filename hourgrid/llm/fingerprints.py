@@ -101,7 +101,8 @@ def _with_joined_fingerprint(docs: DataFrame, lexicon: DataFrame, text: str, nam
         return _sign(*arrays.from_lists(terms), fallbacks, subsets)
 
     # Numbers stay the same only once they are written. Unlike a hash of the text, they spread copies evenly.
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "texts")
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    rows = materialize(numbered, "texts")
     content = utf8(f"row.{text}")
     known = rows.select("number", F.explode(terms_of(content)).alias("term")).join(lexicon, "term", "semi")
     lists = known.groupBy("number").agg(F.sort_array(F.collect_list("term")).alias("terms"))
@@ -140,7 +141,7 @@ def _sign(terms: np.ndarray, bounds: np.ndarray, fallbacks: pa.Array, subsets: i
         share = 2 ** (-subset / _SUBSETS_PER_HALVING)
         members = np.flatnonzero((arrays.rehash(distinct, subset) >> 32 < int(share * 2**32))[places])
         content, ends = terms[members].tobytes(), terms.itemsize * np.searchsorted(members, bounds)
-        signatures[:, subset] = [xxh3_64_intdigest(content[start:end], subset) for start, end in pairwise(ends.tolist())]
+        signatures[:, subset] = [xxh3_64_intdigest(content[a:b], subset) for a, b in pairwise(ends.tolist())]
         missing[:, subset] = np.diff(ends) == 0
     signatures = signatures.view(np.int64)
     signatures[:, 0] = np.where(missing[:, 0], fallbacks.to_numpy(), signatures[:, 0])

@@ -88,7 +88,8 @@ def mix_sources(
         queue = sizes.join(targets, F.col("source").eqNullSafe(F.col("name")))
         queue = queue.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
         block = hash_block(F.col("lot"), largest or 0)
-        queue = total_before(queue, "ahead", F.col("size"), within=["source_rank"], block=block, order=["lot", "doc_id"])
+        order = ["lot", "doc_id"]
+        queue = total_before(queue, "ahead", F.col("size"), within=["source_rank"], block=block, order=order)
         queue = materialize(queue.drop("name", "documents", "limit", "lot"), "mix-queue")
 
     draws = _due_times(_draw(queue, max_epochs, whole_documents))
@@ -116,7 +117,8 @@ def _words_per_weight(sources: DataFrame, words: float) -> float:
     rate = 0.0
     while True:
         full = (F.col("weight") > 0) & (F.col("limit") <= F.col("weight") * rate)
-        given, open_weight = sources.agg(F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
+        totals = F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))
+        given, open_weight = sources.agg(*totals).first()
         if not open_weight or (raised := (words - (given or 0)) / open_weight) <= rate:
             return rate
         rate = raised

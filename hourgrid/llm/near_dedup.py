@@ -54,7 +54,7 @@ class Similarity:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile: int = 256) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the least ``doc_id`` that links reach as ``component_id``, and whether it is ``kept``.
+    """``doc_id``, ``n_shingles``, the least id that links reach as ``component_id``, and whether it is ``kept``.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text with too few words for a shingle has its
     whole sequence as the only one. A null or blank text has none and links with nothing. Texts of any length are read
@@ -146,7 +146,8 @@ def _with_component(rows: DataFrame, components: DataFrame, key: str) -> DataFra
 def _links_to_first(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.where("doc_id != first").select("doc_id", "first").distinct()
     pairs = attach(sets, pairs).join(sets.toDF("first", "others"), "first")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "others"), "shingles", "others"))
+    common = F.array_intersect("shingles", "others")
+    sizes = (F.size(shingles).cast("long") for shingles in (common, "shingles", "others"))
     return pairs.where(similarity.holds(*sizes)).select("doc_id", "first")
 
 

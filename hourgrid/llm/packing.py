@@ -178,7 +178,8 @@ def _best_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     for length, left in sorted(histogram.items(), reverse=True):
         while left:
             best = bisect_left(open_patterns, length, key=gap_of)
-            gap, pattern = open_patterns.pop(best) if best < len(open_patterns) else (capacity, Pattern(Counter(), left))
+            unopened = capacity, Pattern(Counter(), left)
+            gap, pattern = open_patterns.pop(best) if best < len(open_patterns) else unopened
             each = min(gap // length, left)
             filled = Pattern(pattern.pieces + Counter({length: each}), min(pattern.sequences, left // each))
             insort(open_patterns, (gap - each * length, filled), key=gap_of)

@@ -33,7 +33,7 @@ def standard_mix(docs: DataFrame, whole_documents: bool = False) -> Mix:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vector's number of neighbours at a cosine of 0.9 or more, its group, and whether it stands for the group."""
+    """Every vector's number of neighbours at a cosine of 0.9 or more, its group, and whether it stands for it."""
     return embedding_duplicate_groups(read_table(spark, folder, "embeddings"), min_cosine=0.9)
 
 

@@ -56,7 +56,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, grouping: Grouping
         found = _repeated_windows(docs, spans.where("marked"), length, grouping, work)
         repeats = spans.where("NOT marked").selectExpr("doc_id", "inline(arrays_zip(starts, ends))")
         repeats = repeats.union(found.select("doc_id", "start", F.col("start") + length)).groupBy("doc_id")
-        repeats = materialize(repeats.agg(*(F.collect_list(name).alias(name) for name in ("starts", "ends"))), "repeats")
+        lists = (F.collect_list(name).alias(name) for name in ("starts", "ends"))
+        repeats = materialize(repeats.agg(*lists), "repeats")
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, starts array<int>, ends array<int>"
     cut = attach(docs, repeats, "left").mapInArrow(_cut_bytes, schema)

@@ -243,7 +243,8 @@ def _splitters(drawn: np.ndarray, weights: np.ndarray, buckets: int) -> np.ndarr
         drawn, weights = drawn[common], weights[common]
         keys, _ = _comparable(drawn, drawn[:0])
     order = np.argsort(keys)
-    return drawn.take(order[np.searchsorted(np.cumsum(weights[order]), np.arange(1, buckets) / buckets * weights.sum())])
+    places = np.searchsorted(np.cumsum(weights[order]), np.arange(1, buckets) / buckets * weights.sum())
+    return drawn.take(order[places])
 
 
 def _address_triples(triples: np.ndarray, splitters: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,11 @@ CLASHING = ["row", "size", "rank", "count", "starts", "group", "bucket", "positi
 ODD_TEXTS = [None, "", " \n\t ", "x", "é \U0001d504\x00", "\n\nafter blank lines\r\n\n"]
 
 
+def texts_in(folder: str) -> list[str | None]:
+    """The texts of a folder's documents, whose ids count from 0."""
+    return pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -24,7 +24,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, dimension, min_cosine)
     linked = units @ units.T >= min_cosine
 
     plan = GridJoin(axes=4, fan_out=3, block_rows=50, leaf_rows=8)
-    found = by_id(embedding_duplicate_groups(embeddings(spark, enumerate(vectors.tolist())), min_cosine, plan), "vec_id")
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = by_id(embedding_duplicate_groups(table, min_cosine, plan), "vec_id")
 
     assert [row["n_links"] for row in found] == list(linked.sum(axis=1) - 1)
     assert [row["component_id"] for row in found] == components(len(vectors), np.argwhere(linked).tolist())

@@ -37,7 +37,7 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     rng = random.Random(2)
     texts = [prose(rng, 120, vocabulary=3000) for _ in range(200)]
     replaced = [0, 3, 40, 120] * 50
-    others = [" ".join([*text.split()[count:], prose(rng, count, vocabulary=3000)]) for text, count in zip(texts, replaced)]
+    others = [" ".join([*text.split()[n:], prose(rng, n, vocabulary=3000)]) for text, n in zip(texts, replaced)]
     docs = documents(spark, texts, other=others)
     lexicon = build_lexicon(docs)
     signed = with_fingerprint(with_fingerprint(docs, lexicon), lexicon, text="other", name="size")

@@ -35,7 +35,8 @@ def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(la
 
 
 def test_held_out_documents_are_identified(spark, small_data):
-    found = by_id(queries.predicted_languages(spark, small_data).join(read_table(spark, small_data, "documents"), "doc_id"))
+    docs = read_table(spark, small_data, "documents")
+    found = by_id(queries.predicted_languages(spark, small_data).join(docs, "doc_id"))
     assert [row["held_out"] for row in found] == [zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0 for row in found]
     assert np.mean([row["lang"] == row["lang_pred"] for row in found if row["held_out"]]) > 0.97
     assert all(0 <= row["score"] <= 1 for row in found)

@@ -23,7 +23,8 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(spark):
     with Workspace(spark, "suffixes") as work:
         suffixes, groups = (by_id(rows, "rank") for rows in line_suffix_array(documents(spark, texts), work))
 
-    array = [tuple(takewhile(lambda line: counts[line] > 1, lines[row["doc_id"]][row["line_no"] :])) for row in suffixes]
+    rests = (lines[row["doc_id"]][row["line_no"] :] for row in suffixes)
+    array = [tuple(takewhile(lambda line: counts[line] > 1, rest)) for rest in rests]
     alphabet = list(dict.fromkeys(suffix[0] for suffix in array))
     assert len(array) == sum(count for count in counts.values() if count > 1)
     assert array == sorted(array, key=lambda suffix: [alphabet.index(line) for line in suffix])

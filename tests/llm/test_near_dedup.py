@@ -38,7 +38,8 @@ def test_every_bin_is_filled_and_agreement_estimates_similarity_as_well_as_minha
 def test_groups_equal_those_of_all_pairs(spark):
     rng = random.Random(1)
     exact, boilerplate, long = prose(rng, 104), prose(rng, 100), prose(rng, 30_000)
-    texts = [exact, " ".join(exact.split()[:84]), " ".join(exact.split()[21:]), long, edited(rng, long, 200), *ODD_TEXTS * 2]
+    texts = [exact, " ".join(exact.split()[:84]), " ".join(exact.split()[21:]), long, edited(rng, long, 200)]
+    texts += ODD_TEXTS * 2
     texts += ["Two Words", "two\n words", "É", "é", *[prose(rng, 30)] * 40]
     texts += [f"{boilerplate} {prose(rng, rng.randrange(60))}" for _ in range(60)]
 

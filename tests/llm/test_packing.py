@@ -7,14 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from hourgrid.llm import queries
 from hourgrid.llm.packing import assemble_sequences, pack_documents, pack_pieces, plan_patterns
 from hourgrid.llm.tokens import Vocabulary
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, texts_in
 
 
 def best_fit_count(lengths: list[int], capacity: int) -> int:
@@ -70,7 +69,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, file, by_word
         (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset :][: row.length]))
         for row in packed.collect()
     )
-    encoded = Tokenizer.from_file(path).encode_batch([row.text or "" for row in docs.collect()], add_special_tokens=False)
+    given = [row.text or "" for row in docs.collect()]
+    encoded = Tokenizer.from_file(path).encode_batch(given, add_special_tokens=False)
     assert found == Counter(
         (doc_id, start // 64, start, (*encoding.ids, 1)[start : start + 64])
         for doc_id, encoding in zip(ids, encoded)
@@ -80,7 +80,7 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, file, by_word
 
 
 def test_the_corpus_fills_nearly_the_least_possible_number_of_sequences(spark, small_data):
-    texts = pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    texts = texts_in(small_data)
     encoded = Tokenizer.from_file(queries.word_vocabulary().path).encode_batch(texts, add_special_tokens=False)
     pieces = queries.packed_sequences(spark, small_data).collect()
     for row in pieces:

@@ -1,12 +1,14 @@
 """The removal of repeated passages, against plain Python."""
 
+import hashlib
 import random
 
 import pytest
 
+from hourgrid.llm import queries
 from hourgrid.llm.packets import Grouping
 from hourgrid.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, runs_of, with_odd_ids, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, runs_of, texts_in, with_odd_ids, words_of
 
 
 def brute_force(texts: list[str | None], window: int) -> list[dict]:
@@ -58,3 +60,11 @@ def test_the_least_id_keeps_its_copy_and_the_rest_keeps_its_spacing(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_the_query_digests_the_kept_words_of_the_corpus(spark, small_data):
+    expected = [
+        [row["doc_id"], row["n_words"], row["n_removed"], hashlib.sha256(" ".join(row["text"]).encode()).hexdigest()]
+        for row in brute_force(texts_in(small_data), 20)
+    ]
+    assert [list(row.values()) for row in by_id(queries.deduplicated_passages(spark, small_data))] == expected

@@ -1,5 +1,6 @@
 """Suffix sorting and the removal of repeated bytes, against plain Python."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -7,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hourgrid.llm import queries
 from hourgrid.llm.packets import Grouping, Router
 from hourgrid.llm.suffix_dedup import remove_repeated_bytes
 from hourgrid.llm.suffix_sort import SuffixSorter, block_row
 from hourgrid.storage.scratch import Workspace
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, runs_of, with_odd_ids
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, runs_of, texts_in, with_odd_ids
 
 
 def brute_force(texts: list[str | None], length: int) -> list[dict]:
@@ -56,10 +58,12 @@ def test_suffixes_are_sorted_across_blocks_and_equal_ones_spread_over_buckets(sp
 def test_repeats_of_200_bytes_are_removed_and_those_of_199_are_not(spark):
     rng = random.Random(2)
     base, passage, long = prose(rng, 400), prose(rng, 80), prose(rng, 12_000)
-    texts = [f"<{prose(random.Random(size), 40)[:size]}{end}"[start:] for size in (199, 200) for start, end in enumerate("AB")]
+    shared = [prose(random.Random(size), 40)[:size] for size in (199, 200)]
+    texts = [text for common in shared for text in (f"<{common}A", f"{common}B")]
     texts += [base, base, *(edited(rng, base, 8) for _ in range(4)), long, f"{long[70_000:]} é {long}", "ab" * 101]
     texts += ["z" * 200, "y" * 201, passage[:150], passage[150:], *ODD_TEXTS]
-    texts += [f"{prose(rng, 3, 4)}{passage[rng.randrange(200) :][: rng.randint(180, 260)]}{prose(rng, 3, 4)}" for _ in range(60)]
+    excerpts = (passage[rng.randrange(200) :][: rng.randint(180, 260)] for _ in range(60))
+    texts += [f"{prose(rng, 3, 4)}{excerpt}{prose(rng, 3, 4)}" for excerpt in excerpts]
 
     found = by_id(remove_repeated_bytes(with_odd_ids(documents(spark, texts)), 200, Grouping(4000, slab_bytes=3000)))
 
@@ -77,3 +81,11 @@ def test_short_repeats_over_two_letters(spark, length):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).isEmpty()
+
+
+def test_the_query_digests_the_kept_bytes_of_the_corpus(spark, tiny_data):
+    expected = [
+        [row["doc_id"], row["n_bytes"], row["n_removed"], len(row["spans"]), hashlib.sha256(row["kept"]).hexdigest()]
+        for row in brute_force(texts_in(tiny_data), 200)
+    ]
+    assert [list(row.values()) for row in by_id(queries.deduplicated_bytes(spark, tiny_data))] == expected
