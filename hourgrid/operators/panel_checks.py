@@ -28,7 +28,7 @@ def panel_findings(panel: DataFrame) -> DataFrame:
         ("volume", F.col("volume") < 0, "logged"),
         ("open_interest", F.col("open_interest") < 0, "logged"),
     ]
-    cells = [cell for name, fails, severity in checks for cell in (F.lit(name), F.when(fails, F.col(name)), F.lit(severity))]
+    cells = [F.lit(cell) for name, fails, severity in checks for cell in (name, F.when(fails, F.col(name)), severity)]
     faulty = panel.where(F.greatest(*(fails for _, fails, _ in checks)))
     values = faulty.select(*KEY, F.stack(F.lit(len(checks)), *cells).alias("check_name", "value", "severity"))
     gaps = gap_report(panel).selectExpr("symbol", "gap_start", "'gap'", "double(missing_hours)", "severity")

@@ -115,7 +115,7 @@ def within_cap(source: MarketData, max_symbols: int | None) -> MarketData:
 
 
 def readings_through(source: MarketData, symbols: DataFrame, grid: Grid) -> DataFrame:
-    """The readings up to the end of the grid. One blank candle after it stands for all later ones of the ``symbols``."""
+    """The readings up to the grid's end. One blank candle after it stands for all later ones of the ``symbols``."""
     later = symbols.withColumns({"feed": F.lit(CANDLES.name), "timestamp": F.lit(grid.last_hour + HOUR)})
     return union_all(source.readings(through=grid.last_hour), later)
 

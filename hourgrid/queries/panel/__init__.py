@@ -87,7 +87,7 @@ def update_published_dataset(spark: SparkSession, folder: str, days: int = 3) ->
 def analyse_snapshot_slice(
     spark: SparkSession, folder: str, start_date: str = "2022-01-03", listed_before: str = "2022-06-01"
 ) -> DataFrame:
-    """Publish panel and symbol table, then run the factors and both strategies on a slice of the symbols listed early."""
+    """Publish panel and symbol table, then run factors and strategies on a slice of the symbols listed early."""
     data, output = MarketData(spark, folder), scratch_folder(spark, "panel")
     if (snapshot := build_from_tables(data, output)) is None:
         return factors_and_strategies(schemas.empty(spark, PANEL))

@@ -50,6 +50,7 @@ def last_entries(entries: DataFrame, *per: str) -> DataFrame:
     limits = limits.withColumns(
         {"price": _last_filter("PRICE_FILTER"), "lot": _last_filter("LOT_SIZE"), "floor": _last_filter("MIN_NOTIONAL")}
     )
+    notional = "IF(NOT map_contains_key(floor, '_notional'), '0', floor._notional)"
     return limits.select(
         "symbol",
         *per,
@@ -63,7 +64,7 @@ def last_entries(entries: DataFrame, *per: str) -> DataFrame:
         parse_decimal(_digits("price._tickSize")).alias("tick_size"),
         parse_decimal(_digits("lot._stepSize")).alias("lot_size"),
         parse_decimal(_digits("lot._minQty")).alias("min_qty"),
-        parse_decimal(_digits("IF(NOT map_contains_key(floor, '_notional'), '0', floor._notional)")).alias("min_notional"),
+        parse_decimal(_digits(notional)).alias("min_notional"),
     )
 
 

@@ -120,7 +120,7 @@ def test_a_slice_is_filtered_in_the_scan(spark, tiny_data, tmp_path, plan_of):
 def test_cap_and_end_date_reach_the_scans_of_a_build(spark, tiny_data, output, plan_of, monkeypatch):
     monkeypatch.setattr(build, "build_snapshot", lambda readings, *_: readings)
     plan = plan_of(build_from_tables(MarketData(spark, tiny_data), output, "2022-01-05", max_symbols=2))
-    *feeds, any_candle = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan)
+    *feeds, any_candle = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(symbol.*)>", plan)
     assert len(feeds) == len(FEEDS)
     for feed, (pushed, _) in zip(FEEDS, feeds):
         assert "In(symbol" in pushed and f"LessThan({feed.time_field}" in pushed

@@ -75,7 +75,8 @@ def test_only_whole_answers_and_values_of_the_right_json_type_count(spark):
 
 def test_terms_apply_from_the_first_full_hour_and_keep_their_nulls(spark):
     statuses = {-99: "OLDER", -5: "OLD", 2: "SHARP", 2.0000001: "BRIEF", 2.5: None, 4 + 1e-9: "LAST"}
-    bodies = [answer({"symbol": "A", "status": status}, *[{"symbol": "B"}] * (hour > 0)) for hour, status in statuses.items()]
+    other = [{"symbol": "B"}]
+    bodies = [answer({"symbol": "A", "status": status}, *other * (hour > 0)) for hour, status in statuses.items()]
     versions = spec_history(last_entries(spec_entries(answers_of(spark, *bodies, hours=list(statuses))), "fetched_at"))
     panel = panel_of(spark, [(hour, symbol, True, None) for symbol in "AB" for hour in range(6)])
     found = with_contract_terms(panel, versions, Grid(at(0).date()))
