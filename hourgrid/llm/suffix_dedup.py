@@ -172,7 +172,7 @@ def _block(regions: pa.Table, length: int) -> pa.RecordBatch:
         start=arrays.ranges(regions["start"].to_numpy(), counts),
         prefix=polynomial.between(polynomial.sums(data), wanted, wanted + length).view(np.int64),
     )
-    return block_row(regions["group"][0].as_py(), data, wanted, windows)
+    return block_row(regions["group"][0].as_py(), data, wanted, windows, length)
 
 
 def _compare_adjacent(bucket: int, windows: np.ndarray) -> pa.RecordBatch:

@@ -39,8 +39,16 @@ _SAMPLES_PER_BLOCK = 32
 _PADDING = 5  # symbols that the last triples of the sample reach beyond the end
 
 
-def block_row(number: int, symbols: np.ndarray, wanted: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-    """A row of :data:`BLOCKS`: the symbols, the ascending positions of the wanted suffixes, and a tag for each."""
+def block_row(number: int, symbols: np.ndarray, wanted: np.ndarray, tags: np.ndarray, depth: int) -> pa.RecordBatch:
+    """A row of :data:`BLOCKS`: the symbols, the ascending positions of the wanted suffixes, and a tag for each.
+
+    The recursion rounds ``depth`` up to a power of three, and starts up to that far ahead. Zeros are appended so that
+    it never looks past the block's end, where the comparisons of three suffixes could contradict each other.
+    """
+    return _row(number, np.pad(symbols, (0, 6 * max(depth, 3))), wanted, tags)
+
+
+def _row(number: int, symbols: np.ndarray, wanted: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
     numbers = {"symbols": pack(symbols.astype(_NUMBER)), "wanted": pack(wanted.astype(_NUMBER))}
     return pa.record_batch({"group": [number], **numbers, "tags": pack(tags)})
 
@@ -191,7 +199,7 @@ def _next_level(block: pa.Table | pa.RecordBatch, names: np.ndarray) -> pa.Recor
     needed = np.zeros(len(symbols), bool)
     needed[_wanted(block)[:, None] + np.arange(3)] = True
     wanted = np.flatnonzero(needed[sample])
-    return block_row(_number(block), names, wanted, records_of(_PLACE, position=wanted, block=_number(block)))
+    return _row(_number(block), names, wanted, records_of(_PLACE, position=wanted, block=_number(block)))
 
 
 def _describe_suffixes(block: pa.Table, replies: np.ndarray, kind: np.dtype) -> np.ndarray:

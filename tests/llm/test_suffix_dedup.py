@@ -38,7 +38,7 @@ def test_suffixes_are_sorted_across_blocks_and_equal_ones_spread_over_buckets(sp
 
     def block(number: int, text: bytes) -> pa.RecordBatch:
         wanted = np.arange(len(text) - depth + 1)
-        return block_row(number, np.frombuffer(text, np.uint8), wanted, 1000 * number + wanted)
+        return block_row(number, np.frombuffer(text, np.uint8), wanted, 1000 * number + wanted, depth)
 
     def listed(bucket: int, tags: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"bucket": [bucket], "tags": pa.array([tags], pa.list_(pa.int64()))})
