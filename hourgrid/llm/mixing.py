@@ -71,6 +71,8 @@ def mix_sources(
     a ``doc_id`` are left out; rows that share one are one document with the greatest of their texts. Other columns are
     ignored, no rows give an empty mix, and a rerun gives the same mix.
     """
+    if volume < 0 or max_epochs <= 0:
+        raise ValueError("The volume cannot be negative, and the epochs must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     with Workspace(docs.sparkSession, "mixing") as work:
         sizes = work.store(one_per_id(docs, "doc_id", "text").select("doc_id", "source", size.alias("size")))
@@ -126,7 +128,7 @@ def _words_per_weight(sources: DataFrame, words: float) -> float:
 
 def _draw(queue: DataFrame, max_epochs: float, whole_documents: bool) -> DataFrame:
     """One row per use of a document, with its ``start`` among its source's words and the words ``taken``."""
-    draws = queue.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs)))))
+    draws = queue.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))))
     draws = draws.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("ahead"))
     due = F.least("size", F.round("target").cast("long") - F.col("start"))
     taken = F.when(2 * due >= F.col("size"), F.col("size")) if whole_documents else due

@@ -82,4 +82,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of the documents, and all without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
