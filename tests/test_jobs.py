@@ -52,7 +52,8 @@ def test_a_capped_build_skips_a_symbol_without_candles_and_warns_of_violations(m
     assert (manifest["rows"], manifest["symbols"]) == (119, 2)
     assert manifest["universe_hash"] == hashlib.sha256(b"AB").hexdigest()[:16]
     assert "B: 1 high and 1 low violations" in caplog.text
-    assert values(snapshot.companion("findings").read(), "symbol") == ["B"]
+    findings = snapshot.companion("findings").read().select("symbol", "check_name")
+    assert sorted(findings.collect()) == [("B", "high"), ("B", "low")]
 
 
 def test_every_finding_is_counted_and_the_caller_decides_how_many_are_named(market, output, caplog):
