@@ -47,22 +47,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     and neighbours in the input are scattered. Other columns are carried along. No rows give no rows.
     """
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    lot = F.xxhash64("doc_id", "piece")
-    stored = materialize(pieces.select("length", lot.alias("lot"), F.struct(*names).alias("row")), "pieces")
+    keys = F.monotonically_increasing_id().alias("serial"), F.xxhash64("doc_id", "piece").alias("lot"), "length"
+    stored = materialize(pieces.select(*keys, F.struct(*names).alias("row")), "pieces")
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
 
     block = hash_block(F.col("lot"), max(histogram.values(), default=0))
-    numbered = total_before(stored, "number", F.lit(1), within=["length"], block=block, order=["lot"])
+    numbered = total_before(stored, "number", F.lit(1), within=["length"], block=block, order=["lot", "serial"])
     places = pieces.sparkSession.createDataFrame(_places(plan_patterns(histogram, capacity)))
     placed = numbered.join(F.broadcast(places), "length")  # the plan's size depends on the capacity alone
     placed = placed.where("number >= first_number AND number < end_number")
-    return placed.selectExpr(
-        "row.*",
+    placed = placed.selectExpr(
+        "serial",
         "first_sequence + (number - first_number) div repeats AS sequence_id",
         "first_offset + (number - first_number) % repeats * length AS offset",
     )
+    # The token ids took no part in the sorting above, and are not sorted here.
+    return stored.join(placed.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

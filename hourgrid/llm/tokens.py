@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
         # A worker keeps its copy of a broadcast value from task to task, and so also the encoder that is put there.
         if "encoder" not in shared.value:
             shared.value["encoder"] = (_WordEncoder if vocabulary.by_word else _Encoder)(shared.value["file"])
-        for slab in arrays.slabs(batches):
+        for slab in arrays.slabs(batches, arrays.SLAB_BYTES // 2):
             ids, bounds = shared.value["encoder"].encode(slab["text"])
             ids, sizes = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
