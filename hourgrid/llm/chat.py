@@ -130,13 +130,13 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     if long.isEmpty():
         return whole(turns)
     store = partial(materialize, label="long-conversations")
-    numbered = number_rows(join_back(turns, long, "conv_id", "semi"), "position", ["conv_id", "turn"], store)
+    numbered = number_rows(join_back(turns, long, ["conv_id"], "semi"), "position", ["conv_id", "turn"], store)
     extents = numbered.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    indexed = join_back(numbered, extents, "conv_id").withColumn("index", F.expr("position - first"))
+    indexed = join_back(numbered, extents, ["conv_id"]).withColumn("index", F.expr("position - first"))
     # The first and the last turn go to every part, and the others also to their neighbours' parts.
     reach = F.expr("IF(index IN (0, size - 1), array(0, size - 1), array(index - 1, index + 1))")
     parts = F.explode(F.expr(f"sequence(reach[0] div {part_turns}, reach[1] div {part_turns})"))
     members = indexed.withColumn("reach", reach).withColumn("part", parts).groupBy("conv_id", "part", "size")
     members = members.agg(F.collect_list(F.struct("index", "turn")).alias("members"))
     cut = members.selectExpr("conv_id", "part", "size", "members.index AS indexes", "members.turn AS turns")
-    return whole(join_back(turns, long, "conv_id", "anti")).unionByName(cut, allowMissingColumns=True)
+    return whole(join_back(turns, long, ["conv_id"], "anti")).unionByName(cut, allowMissingColumns=True)

@@ -1,25 +1,29 @@
 """Deleting later copies of repeated runs of lines, with a suffix array over line ids. All of it is Spark SQL.
 
 A line that occurs once cannot be part of a repeat, so it ends a suffix just as the end of a document does. The
-*stretches* of recurring lines in between are sorted by prefix doubling: each pass orders suffixes by their own rank
-and that of the suffix as far ahead as they are already sorted. A rank counts the smaller suffixes, so a group of
-equal suffixes keeps its rank while others split, and stretches that are done leave the loop.
+*stretches* of recurring lines in between are sorted by prefix doubling: each pass sorts the distinct pairs of a
+suffix's name and the name as far ahead as suffixes are already sorted, and names the pairs in that order. Stretches
+that are done leave the loop, and the names that a suffix has had, taken together, give its place in the array.
 
-The ranks of all passes then give the longest common prefix of neighbours in the array. An interval in which it stays
-long enough holds all copies of one run.
+The same names give the longest common prefix of neighbours in the array. An interval in which it stays long enough
+holds all copies of one run.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourgrid.llm.tables import attach, hash_block, join_back, one_per_id, total_before
+from hourgrid.functions.numeric import varies
+from hourgrid.functions.windows import throughout
+from hourgrid.llm.tables import attach, join_back, number_rows, one_per_id, total_before
 from hourgrid.storage.scratch import Workspace, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _BREAK_BEFORE_CONTENT = r"\n(?=[^\S\n]*\S)"
+# The last 2 ** 6 lines of a common prefix are compared one by one, which saves a join for each halving.
+_DIRECT_LEVEL = 6
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -38,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         raise ValueError("A run must hold at least one line")
     docs = one_per_id(docs, "doc_id", "text")
     with Workspace(docs.sparkSession, "line-dedup") as work:
-        runs = materialize(_later_runs(*line_suffix_array(docs, work), min_lines), "line-runs")
+        runs = materialize(_later_runs(*line_suffix_array(docs, work), min_lines, work), "line-runs")
 
     rows = attach(docs.select("doc_id", F.struct("*").alias("row")), runs, "left")
     rows = rows.select("row", F.coalesce("runs", F.array()).alias("runs"), _lines("row.text").alias("lines"))
@@ -58,16 +62,26 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 def line_suffix_array(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The suffixes and their longest common prefixes, as tables in ``work``.
 
-    The first has ``doc_id``, ``line_no`` and ``rank``, which equal suffixes share. The second has, for each ``rank``,
-    the suffix's ``length``, its ``first`` occurrence, and ``lcp``: the lines in common with the rank before.
+    The first has ``doc_id``, ``line_no`` and ``rank``, the number of distinct smaller suffixes. The second has, per
+    ``rank``, the suffix's ``length``, its ``first`` occurrence, and ``lcp``: the lines shared with the rank before.
     """
     suffixes, finished = work.store(_look_ahead(_single_lines(docs, work), 1)), []
-    block_size = math.isqrt(suffixes.count()) + 1
     while not suffixes.where("open").isEmpty():
         finished.append(suffixes.where("NOT needed"))
-        suffixes = work.store(_look_ahead(_double(suffixes.where("needed"), block_size), 2 ** len(finished)))
+        suffixes = work.store(_look_ahead(_double(suffixes.where("needed")), 2 ** len(finished)))
     suffixes = reduce(DataFrame.unionByName, finished, suffixes)
-    return suffixes.select("doc_id", "line_no", "rank"), work.store(_common_prefixes(suffixes, len(finished)))
+
+    following = _stretch().rowsBetween(0, 2**_DIRECT_LEVEL - 1)
+    head = F.collect_list(F.col("names")[0]).over(following).alias("head")
+    suffixes = work.store(suffixes.select("doc_id", "line_no", "length", "names", head))
+    groups = suffixes.groupBy("names", "length").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    groups = work.store(number_rows(groups, "rank", ["names"], work.store))
+    ranked = suffixes.join(groups, "names").select("doc_id", "line_no", "rank")
+    return ranked, work.store(_common_prefixes(suffixes, groups, len(finished), work))
+
+
+def _stretch() -> WindowSpec:
+    return Window.partitionBy("doc_id", "stretch").orderBy("line_no")
 
 
 def _lines(text: str) -> Column:
@@ -78,73 +92,72 @@ def _lines(text: str) -> Column:
 
 
 def _single_lines(docs: DataFrame, work: Workspace) -> DataFrame:
-    """The suffixes ranked by their first line, whose 96-bit hash is its id.
+    """The suffixes named by their first line. Lines with the same 96-bit hash have the least of their numbers as id.
 
-    ``tail`` is a hash of the whole suffix. A group is ``open`` while its tails differ: only then can it still split.
+    ``tail`` is a hash of the whole suffix. A name is ``open`` while its tails differ: only then can it still split.
     """
     lines = docs.select("doc_id", F.posexplode_outer(_lines("text")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE))).where("line != ''")
-    lines = work.store(lines.selectExpr("doc_id", "line_no", "xxhash64(line) AS hash", "crc32(line) AS crc"))
-    recurring = lines.groupBy("hash", "crc").count().where("count > 1")
-    block = hash_block(F.col("hash"), lines.count())
-    ids = total_before(recurring, "rank", F.col("count"), block=block, order=["hash", "crc"])
+    identity = ["xxhash64(line) AS hash", "crc32(line) AS crc", "monotonically_increasing_id() AS number"]
+    lines = work.store(lines.selectExpr("doc_id", "line_no", *identity))
+    ids = lines.groupBy("hash", "crc").agg(F.min("number").alias("name"), F.count("*").alias("count"))
 
     upwards = Window.partitionBy("doc_id").orderBy(F.desc("line_no"))
-    shared = lines.join(ids, ["hash", "crc"]).withColumn("stretch", F.col("line_no") + F.row_number().over(upwards))
+    shared = join_back(lines, ids.where("count > 1"), ["hash", "crc"])
+    shared = shared.withColumn("stretch", F.col("line_no") + F.row_number().over(upwards))
     upwards = upwards.partitionBy("doc_id", "stretch")
-    shared = shared.select("doc_id", "stretch", "line_no", "rank", F.row_number().over(upwards).alias("length"))
-    shared = work.store(shared.withColumn("tail", F.bit_xor(F.xxhash64("rank", "length")).over(upwards)))
-    groups = shared.groupBy("rank").agg((F.min("tail") != F.max("tail")).alias("open"))
-    return join_back(shared, groups, "rank").withColumns({"ranks": F.array("rank"), "branches": F.col("open")})
+    shared = shared.select("doc_id", "stretch", "line_no", "name", F.row_number().over(upwards).alias("length"))
+    shared = work.store(shared.withColumn("tail", F.bit_xor(F.xxhash64("name", "length")).over(upwards)), lines)
+    groups = shared.groupBy("name").agg(varies("tail").alias("open"))
+    return join_back(shared, groups, ["name"]).withColumn("names", F.array("name"))
 
 
 def _look_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Add the rank ``depth`` lines ``ahead``, and whether the stretch is still ``needed`` by an open suffix."""
-    stretch = Window.partitionBy("doc_id", "stretch").orderBy("line_no")
-    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return suffixes.withColumns({"ahead": F.lead("rank", depth, -1).over(stretch), "needed": F.max("open").over(whole)})
-
-
-def _double(suffixes: DataFrame, block_size: int) -> DataFrame:
-    """Split each open group by the rank ahead. Equal pairs are counted first, so a common line makes no task large."""
-    pairs = suffixes.where("open").groupBy("rank", "ahead")
-    pairs = pairs.agg(F.count("*").alias("count"), (F.min("tail") != F.max("tail")).alias("still_open"))
-    block = F.expr(f"ahead div {block_size}")
-    pairs = total_before(pairs, "smaller", F.col("count"), within=["rank"], block=block, order=["ahead"])
-    rank = F.col("rank") + F.coalesce("smaller", F.lit(0))
-    changed = {"rank": rank, "ranks": F.array_append("ranks", rank), "open": F.coalesce("still_open", F.lit(False))}
-    return suffixes.join(pairs, ["rank", "ahead"], "left").withColumns(changed).select(suffixes.columns)
-
-
-def _common_prefixes(suffixes: DataFrame, passes: int) -> DataFrame:
-    """Walk two neighbours forward in halving steps, for as long as the ranks of that pass say that they agree."""
-    groups = suffixes.groupBy("rank", "length", F.col("ranks")[0].alias("line"))
-    groups = groups.agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-    before = groups.selectExpr("rank + count AS rank", "line AS line_before", "first AS first_before")
-    neighbours = groups.join(before, "rank").where("line = line_before")
-    cursors = neighbours.selectExpr("rank", "0 AS lcp", "inline(array(first, first_before))")
-
-    history, pair = suffixes.where("branches").select("doc_id", "line_no", "ranks"), Window.partitionBy("rank")
-    for level in reversed(range(passes)):
-        name = F.coalesce(F.get("ranks", level), F.element_at("ranks", -1))
+    """Add the name ``depth`` lines ``ahead`` of each open suffix, and whether the stretch is still ``needed``."""
+    ahead = F.when(F.col("open"), F.lead("name", depth, -1).over(_stretch())).otherwise(-1)
+    return suffixes.withColumns({"ahead": ahead, "needed": F.max("open").over(throughout(_stretch()))})
+
+
+def _double(suffixes: DataFrame) -> DataFrame:
+    """Rename suffixes in the order of their pairs. Equal pairs are combined first, so no line makes a task large."""
+    pairs = suffixes.groupBy("name", "ahead").agg(varies("tail").alias("still_open"))
+    pairs = pairs.orderBy("name", "ahead").withColumn("new_name", F.monotonically_increasing_id())
+    names = F.when(F.col("open"), F.array_append("names", F.col("new_name"))).otherwise(F.col("names"))
+    changed = {"name": F.col("new_name"), "names": names, "open": F.col("still_open")}
+    return suffixes.join(pairs, ["name", "ahead"]).withColumns(changed).select(suffixes.columns)
+
+
+def _common_prefixes(suffixes: DataFrame, groups: DataFrame, passes: int, work: Workspace) -> DataFrame:
+    """Walk two neighbours forward in halving steps, for as long as the names of that pass say that they agree."""
+    before = groups.selectExpr("rank + 1 AS rank", "names[0] AS line_before", "first AS first_before")
+    neighbours = groups.join(before, "rank").where("names[0] = line_before")
+    cursors = neighbours.selectExpr("rank", "0L AS lcp", "explode(array(first, first_before)) AS place")
+    cursors, place, pair = cursors.select("rank", "lcp", "place.*"), ["doc_id", "line_no"], Window.partitionBy("rank")
+
+    branching = suffixes.where("size(names) > 1")
+    for level in reversed(range(_DIRECT_LEVEL, passes)):
+        name = F.get("names", level)
         agree = (F.count(name).over(pair) == 2) & (F.min(name).over(pair) == F.max(name).over(pair))
-        cursors = cursors.join(history, ["doc_id", "line_no"], "left").withColumn("step", agree.cast("int") * 2**level)
-        cursors = cursors.selectExpr("rank", "lcp + step AS lcp", "doc_id", "line_no + step AS line_no")
-    lengths = cursors.select("rank", "lcp").distinct()
-    return groups.join(lengths, "rank", "left").selectExpr("rank", "length", "first", "coalesce(lcp, 0) AS lcp")
+        steps = cursors.join(branching, place, "left").withColumn("step", agree.cast("int") * 2**level)
+        cursors = work.store(steps.selectExpr("rank", "lcp + step AS lcp", "doc_id", "line_no + step AS line_no"))
+
+    heads = cursors.join(branching, place, "left").groupBy("rank", "lcp").agg(F.collect_list("head").alias("heads"))
+    rest = "array_position(zip_with(get(heads, 0), get(heads, 1), (a, b) -> a <=> b), false) - 1"
+    lcp = f"coalesce(lcp, 0) + coalesce({rest}, 0) AS lcp"
+    return groups.join(heads, "rank", "left").selectExpr("rank", "length", "first", lcp)
 
 
-def _later_runs(suffixes: DataFrame, groups: DataFrame, min_lines: int) -> DataFrame:
+def _later_runs(suffixes: DataFrame, groups: DataFrame, min_lines: int, work: Workspace) -> DataFrame:
     """``doc_id`` and the merged ``runs`` of all suffixes but the earliest in each interval of the array."""
     block = F.expr(f"rank div {math.isqrt(groups.count()) + 1}")
     opens = (F.col("lcp") < min_lines).cast("long")
     groups = total_before(groups.where(F.col("length") >= min_lines), "interval", opens, block=block, order=["rank"])
-    groups = groups.withColumn("interval", F.col("interval") + opens)
-    common = F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("common")
+    groups = work.store(groups.withColumn("interval", F.col("interval") + opens))
+    common = F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).cast("int").alias("common")
     intervals = groups.groupBy("interval").agg(F.min("first").alias("earliest"), common)
 
     here = F.struct("doc_id", "line_no")
-    copies = suffixes.join(join_back(groups, intervals, "interval"), "rank").where(here != F.col("earliest"))
+    copies = suffixes.join(join_back(groups, intervals, ["interval"]), "rank").where(here != F.col("earliest"))
     length = F.when(here != F.col("first"), F.col("length")).otherwise(F.col("common"))
     copies = copies.select("doc_id", F.col("line_no").alias("start"), (F.col("line_no") + length).alias("end"))
 

@@ -48,13 +48,13 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFram
     return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
 
 
-def join_back(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with an aggregate of themselves by ``key``, in a way that lets adaptive execution split a hot key.
+def join_back(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate of themselves by ``keys``, in a way that lets adaptive execution split a hot key.
 
     It splits only joins whose sides both come straight from a shuffle, which one more join key brings about.
     """
-    left, right = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, summary))
-    return left.join(right, [key, "_hash"], how).drop("_hash")
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def hash_block(hashed: Column, rows: int) -> Column:

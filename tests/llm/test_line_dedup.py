@@ -17,7 +17,7 @@ def random_texts(seed: int) -> list[str]:
 
 
 def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(spark):
-    texts = random_texts(1)
+    texts = [*random_texts(1), "y\n" * 200 + "a"]
     lines = [text.split("\n") for text in texts]
     counts = Counter(line for some in lines for line in some)
     with Workspace(spark, "suffixes") as work:
@@ -25,11 +25,11 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(spark):
 
     rests = (lines[row["doc_id"]][row["line_no"] :] for row in suffixes)
     array = [tuple(takewhile(lambda line: counts[line] > 1, rest)) for rest in rests]
-    alphabet = list(dict.fromkeys(suffix[0] for suffix in array))
+    alphabet, distinct = list(dict.fromkeys(suffix[0] for suffix in array)), list(dict.fromkeys(array))
     assert len(array) == sum(count for count in counts.values() if count > 1)
     assert array == sorted(array, key=lambda suffix: [alphabet.index(line) for line in suffix])
-    assert [row["rank"] for row in suffixes] == [array.index(suffix) for suffix in array]
-    assert [row["lcp"] for row in groups] == [len(commonprefix(pair)) for pair in pairwise([(), *dict.fromkeys(array)])]
+    assert [row["rank"] for row in suffixes] == [distinct.index(suffix) for suffix in array]
+    assert [row["lcp"] for row in groups] == [len(commonprefix(pair)) for pair in pairwise([(), *distinct])]
 
 
 def test_later_copies_of_runs_are_deleted(spark):
