@@ -28,6 +28,7 @@ _PROBE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("indexe
 _EXTENSION = np.dtype([("key", "<u8"), ("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
 
 _BYTES_PER_WORD = 6
+_CROWD = 8
 _FALSE_HIT_BITS = 10  # fewer than one probe in 2 ** 10 hits by chance
 
 
@@ -82,15 +83,21 @@ def _probes(slab: pa.RecordBatch, block: int, key_bits: int) -> np.ndarray:
 
 
 def _hits(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors among probes, and one probe per key.
+    """The anchors among probes, and the probes that travel on: one for each key that has hit, and all others.
 
-    Equal probes count as anchors even while their block has not shown up, as only one of them travels on to meet it.
+    A crowd of equal probes is not made to wait for its block. It counts as a hit, so that it too travels on as one.
     """
     order = np.argsort(probes["key"])
     first = arrays.changes(probes["key"][order])
+    order, first = order[~arrays.singles(first)], first[~arrays.singles(first)]
+    groups = np.cumsum(first) - 1
+    has_block = np.bincount(groups, probes["indexed"][order]) > 0
+    hit = (has_block | (np.bincount(groups) > _CROWD))[groups]
+
+    probes["indexed"][order[first]] = has_block
     onward = np.ones(len(probes), bool)
-    onward[order[~first]] = False
-    return spans_at(probes.take(order[~arrays.singles(first)]), 1), probes.compress(onward)
+    onward[order[hit & ~first]] = False
+    return spans_at(probes.take(order[hit]), 1), probes.compress(onward)
 
 
 def _extensions(slab: pa.RecordBatch, block: int, window: int) -> np.ndarray:
