@@ -4,9 +4,12 @@ The library works in any session: results depend neither on its time zone nor on
 """
 
 import sys
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +35,9 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
 }
 
+_REPLACED_SETTINGS: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+_SETTINGS_LOCK = threading.Lock()
+
 
 def get_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
@@ -42,6 +48,20 @@ def get_session(local_cores: int | None = None, settings: dict[str, str] | None
     return builder.config(map=settings or {}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a block. The last of concurrent blocks puts the old value back."""
+    with _SETTINGS_LOCK:
+        replaced = _REPLACED_SETTINGS.setdefault(spark, {}).setdefault(key, [])
+        replaced.append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            spark.conf.set(key, replaced.pop())
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, wait for all and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

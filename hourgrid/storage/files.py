@@ -1,29 +1,18 @@
 """File access that works on every file system that Spark can reach."""
 
 import json
-import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourgrid.session import setting
+
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "5",
     "parquet.block.row.count.limit": "750000",
 }
 
-_WRITE_SETTINGS = {
-    # Spark's default, INT96, has no statistics, so time filters could not skip anything.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Nothing reads the shuffle files of a finished write. Otherwise they fill the disks until a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-_SETTINGS_BEFORE_WRITES: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
-_WRITES_LOCK = threading.Lock()
-
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -89,20 +78,6 @@ class Location:
 
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str, options: dict[str, str] | None = None) -> None:
     """Write rows to a folder that must not exist yet."""
-    with _write_settings(rows.sparkSession):
+    # Spark's default for times, INT96, has no statistics, so time filters could not skip anything.
+    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         rows.write.options(**(options or _PARQUET_OPTIONS)).partitionBy(*partition_by).parquet(folder)
-
-
-@contextmanager
-def _write_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that belong to the session and not to a writer. The last of concurrent writes undoes them."""
-    with _WRITES_LOCK:
-        _SETTINGS_BEFORE_WRITES.setdefault(spark, []).append({key: spark.conf.get(key) for key in _WRITE_SETTINGS})
-        for key, value in _WRITE_SETTINGS.items():
-            spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        with _WRITES_LOCK:
-            for key, value in _SETTINGS_BEFORE_WRITES[spark].pop().items():
-                spark.conf.set(key, value)

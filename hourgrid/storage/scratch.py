@@ -9,6 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourgrid.session import setting
 from hourgrid.storage.files import Location, write_parquet
 
 
@@ -72,5 +73,7 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    write_parquet(rows, folder, options={"compression": "snappy"})
+    # Nothing reads the shuffle files behind a stored table. Left alone, they fill the disks until a garbage collection.
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        write_parquet(rows, folder, options={"compression": "snappy"})
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
