@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourgrid.functions.numeric import varies
 from hourgrid.llm import arrays
-from hourgrid.llm.tables import attach, document_bytes
+from hourgrid.llm.tables import attach, document_bytes, join_back
 from hourgrid.models.components import connected_components
 from hourgrid.storage.scratch import Workspace, materialize
 
@@ -70,7 +71,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         members = sketches.join(originals.selectExpr("node AS doc_id"), "doc_id", "semi")
         members = members.select("doc_id", F.explode("buckets").alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-        members = work.store(members.join(buckets.where("size > 1").drop("size"), "bucket"))
+        members = work.store(join_back(members, buckets.where("size > 1").drop("size"), ["bucket"]))
         shingle = partial(_set_batches, shingle_words=similarity.shingle_words)
         candidates = attach(docs, members.select("doc_id").distinct(), "semi")
         sets = work.store(candidates.mapInArrow(shingle, "doc_id long, shingles array<long>"))
@@ -153,9 +154,9 @@ def _links_to_first(members: DataFrame, sets: DataFrame, similarity: Similarity)
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components. Buckets with the same members become one."""
-    mixed = (F.min("component") != F.max("component")).alias("mixed")
+    mixed = varies("component").alias("mixed")
     buckets = members.groupBy("bucket").agg(mixed, F.bit_xor(F.xxhash64("doc_id")).alias("membership")).where("mixed")
-    return members.join(buckets, "bucket").selectExpr("membership AS bucket", "doc_id", "component").distinct()
+    return join_back(members, buckets, ["bucket"]).selectExpr("membership AS bucket", "doc_id", "component").distinct()
 
 
 def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,8 +164,8 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     owners = attach(sets, members.select("doc_id", "component").distinct())
     shingles = owners.withColumn("size", F.size("shingles").cast("long"))
     shingles = shingles.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
-    counts = shingles.join(spread.where("shared"), "shingle", "semi").groupBy("doc_id", "size").count()
+    spread = shingles.groupBy("shingle").agg(varies("component").alias("shared"))
+    counts = join_back(shingles, spread.where("shared"), ["shingle"], "semi").groupBy("doc_id", "size").count()
     return counts.where(100 * F.col("count") >= similarity.percent * F.col("size")).select("doc_id")
 
 
@@ -179,7 +180,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity,
     down = "transform(sequence(0, rows - 1), i -> (i AS row, pmod(lot, columns) AS column, false AS probes))"
     across = "transform(sequence(0, columns - 1), i -> (pmod(lot, rows) AS row, i AS column, true AS probes))"
     places = F.expr(f"concat({down}, IF(component = largest, array(), {across}))")
-    tiles = members.join(buckets, "bucket").withColumn("lot", F.xxhash64("doc_id"))
+    tiles = join_back(members, buckets, ["bucket"]).withColumn("lot", F.xxhash64("doc_id"))
     tiles = tiles.select("bucket", "doc_id", "component", F.inline(places))
 
     def compare(tile_members: pa.Table) -> pa.Table:
