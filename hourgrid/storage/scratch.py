@@ -32,13 +32,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/hourgrid/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute rows once, for a result that reads them later or several times.
 
     A written table survives the loss of executors, as a checkpoint does. Beyond that, each pass reads only the
     columns it needs, and Spark knows the true size when it chooses how to join.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, label))
+    return _store(rows, scratch_folder(rows.sparkSession, label), compression)
 
 
 class Workspace:
@@ -72,8 +72,8 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield work.store(rows)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
     # Nothing reads the shuffle files behind a stored table. Left alone, they fill the disks until a garbage collection.
     with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        write_parquet(rows, folder, options={"compression": "snappy"})
+        write_parquet(rows, folder, options={"compression": compression})
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
