@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hourgrid.llm import queries
 from hourgrid.llm.near_dedup import Similarity, near_duplicate_groups, sketch_sets
-from tests.llm.corpus import ODD_TEXTS, by_id, components, documents, edited, prose, with_odd_ids, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, components, documents, edited, prose, texts_in, with_odd_ids, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -59,3 +60,7 @@ def test_links_that_no_first_member_of_a_bucket_has_are_found_in_tiles(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_the_query_groups_the_corpus_by_four_word_shingles(spark, tiny_data):
+    assert by_id(queries.near_duplicates(spark, tiny_data)) == brute_force(texts_in(tiny_data), 4)
