@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hourgrid.llm import arrays
 from hourgrid.llm.matching import match, read_spans, spans_at, total_bytes, total_length
 from hourgrid.llm.packets import Grouping, records_of
-from hourgrid.llm.tables import document_bytes
+from hourgrid.llm.tables import attach, document_bytes
 from hourgrid.storage.scratch import materialize, staged
 
 _PROBE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("indexed", "?")])
@@ -53,11 +53,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, grouping: Groupi
 
     with staged(match(docs, probe, _PROBE, _hits, words, grouping), "anchors") as anchors:
         extensions = total_length(anchors, window - block)
-        anchored, compare = docs.join(anchors, "doc_id"), partial(_later_copies, window=window)
+        anchored, compare = attach(docs, anchors), partial(_later_copies, window=window)
         repeats = materialize(match(anchored, extend, _EXTENSION, compare, extensions, grouping), "repeats")
 
     schema = "doc_id long, text binary, n_words long, n_removed long, starts array<int>, ends array<int>"
-    cut = docs.join(repeats, "doc_id", "left").mapInArrow(_cut_words, schema)
+    cut = attach(docs, repeats, "left").mapInArrow(_cut_words, schema)
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
     return cut.select("doc_id", F.col("text").cast("string"), "n_words", "n_removed", spans.alias("spans"))
 
