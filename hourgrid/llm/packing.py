@@ -48,7 +48,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     keys = F.monotonically_increasing_id().alias("serial"), F.xxhash64("doc_id", "piece").alias("lot"), "length"
-    stored = materialize(pieces.select(*keys, F.struct(*names).alias("row")), "pieces")
+    stored = materialize(pieces.select(*keys, F.struct(*names).alias("row")), "pieces", compression="zstd")
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
