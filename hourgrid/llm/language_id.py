@@ -82,14 +82,18 @@ def fit_language_model(
             bits = [np.packbits(spectrum.presence([text.as_py()])).tobytes() for text in batch["text"]]
             yield batch.drop_columns("text").append_column("bits", pa.array(bits, pa.binary()))
 
-    rows = examples.mapInArrow(pack, "lang string, turn int, bits binary").collect()
-    rows.sort(key=lambda row: (row.turn, row.lang))
-    languages = tuple(sorted({row.lang for row in rows}))
-    if not rows:
-        return LanguageModel(spectrum, languages, np.zeros((0, 1 << spectrum.slot_bits), np.float32))
-    bits = np.stack([np.frombuffer(row.bits, np.uint8) for row in rows])
-    targets = np.array([[row.lang == language for language in languages] for row in rows], float)
-    return LanguageModel(spectrum, languages, _nystrom_ridge(bits, targets, landmarks, ridge))
+    def fit(packed: pa.Table) -> pa.Table:
+        packed = packed.sort_by([("turn", "ascending"), ("lang", "ascending")])
+        bits = np.stack([np.frombuffer(row, np.uint8) for row in packed["bits"].to_pylist()])
+        labels = packed["lang"].combine_chunks().dictionary_encode()
+        weights = _nystrom_ridge(bits, np.eye(len(labels.dictionary))[labels.indices.to_numpy()], landmarks, ridge)
+        return pa.table({"lang": labels.dictionary, "weights": [row.tobytes() for row in weights]})
+
+    # The bounded sample meets in one task, at a fixed number of bits per example.
+    packed = examples.mapInArrow(pack, "lang string, turn int, bits binary")
+    fitted = sorted(packed.groupBy().applyInArrow(fit, "lang string, weights binary").collect())
+    weights = np.frombuffer(b"".join(row.weights for row in fitted), np.float32).reshape(-1, 1 << spectrum.slot_bits)
+    return LanguageModel(spectrum, tuple(row.lang for row in fitted), weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
