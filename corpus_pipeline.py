@@ -55,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every piece of every row, repeated ones included, with its token ids and its place in a sequence.
 
-    A null text is an empty one.
+    Sequences are numbered along the order of the rows, which is the curriculum's. A null text is an empty one.
     """
     return pack_documents(docs, word_vocabulary(), SEQUENCE_TOKENS)
 

@@ -2,25 +2,28 @@
 
 Pieces of one length are interchangeable, so the packing is planned on the histogram of lengths, which has at most
 ``capacity`` rows whatever the corpus. The plan is a list of *patterns*, each with the number of sequences that follow
-it. Spark then numbers the pieces of each length and joins them to their places.
+it. Spark spreads each pattern's sequences evenly over the order of the input, and joins the n-th piece of a length to
+the n-th place for that length. A sequence thus holds pieces from about the same stretch of the input.
 
 The plan is made in two steps. First the longest piece opens a sequence, and an index of the sums of one, two and three
 available pieces tells whether its gap can be filled exactly. What is left over is placed by best fit, longest first.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.llm.tables import hash_block, total_before
+from hourgrid.llm.tables import number_rows, total_before, with_row_order
 from hourgrid.llm.tokens import Vocabulary, token_pieces
-from hourgrid.storage.scratch import materialize
+from hourgrid.storage.scratch import Workspace, materialize
 
 _LARGEST_COMBINATION = 3
 _KEPT_SHARES = (1, 0.95, 0.8, 0.5, 0)
@@ -35,34 +38,33 @@ class Pattern:
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096) -> DataFrame:
-    """The rows of :func:`~hourgrid.llm.tokens.token_pieces`, which defines the odd cases, with their places."""
-    return pack_pieces(token_pieces(docs, vocabulary, capacity), capacity)
+    """The rows of :func:`~hourgrid.llm.tokens.token_pieces`, which defines the odd cases, with their places.
+
+    The sequences follow the order in which the documents are stored, so a curriculum outlasts the packing.
+    """
+    docs = with_row_order(docs.select("doc_id", "text"), "origin")
+    pieces = token_pieces(docs, vocabulary, capacity, carried=["origin"])
+    return pack_pieces(pieces, capacity, order=["origin", "piece"]).drop("origin")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 4096, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces need a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``; any other length is an error.
-    Repeated rows each get a place. Pieces of equal length take their places in the order of a hash, so a rerun agrees
-    and neighbours in the input are scattered. Other columns are carried along. No rows give no rows.
+    Sequences are numbered by the mean place of their tokens in ``order``. That order never costs a sequence, so it is
+    kept the better, the more pieces each length has and the more evenly they are spread. A rerun agrees.
+
+    Pieces need a ``length`` from 1 to ``capacity``; any other is an error. Repeated rows each get a place, and nulls
+    come first in the order. Other columns are carried along. No rows give no rows.
     """
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    keys = F.monotonically_increasing_id().alias("serial"), F.xxhash64("doc_id", "piece").alias("lot"), "length"
+    keys = F.monotonically_increasing_id().alias("serial"), F.struct(*order).alias("key"), "length"
     stored = materialize(pieces.select(*keys, F.struct(*names).alias("row")), "pieces", compression="zstd")
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
 
-    block = hash_block(F.col("lot"), max(histogram.values(), default=0))
-    numbered = total_before(stored, "number", F.lit(1), within=["length"], block=block, order=["lot", "serial"])
     places = pieces.sparkSession.createDataFrame(_places(plan_patterns(histogram, capacity)))
-    placed = numbered.join(F.broadcast(places), "length")  # the plan's size depends on the capacity alone
-    placed = placed.where("number >= first_number AND number < end_number")
-    placed = placed.selectExpr(
-        "serial",
-        "first_sequence + (number - first_number) div repeats AS sequence_id",
-        "first_offset + (number - first_number) % repeats * length AS offset",
-    )
+    placed = _take_places(stored.drop("row"), places, blocks=math.isqrt(sum(histogram.values())) + 1)
     # The token ids took no part in the sorting above, and are not sorted here.
     return stored.join(placed.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
 
@@ -191,6 +193,30 @@ def _best_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     return (pattern for _, pattern in open_patterns)
 
 
+def _take_places(pieces: DataFrame, places: DataFrame, blocks: int) -> DataFrame:
+    """Each piece's ``serial``, ``sequence_id`` and ``offset``. The order is ranked in so many ``blocks``."""
+    per_length = partial(total_before, name="number", value=F.lit(1), within=["length"])
+    with Workspace(pieces.sparkSession, "packing") as work:
+        pieces = number_rows(pieces, "position", ["key", "serial"], work.store).drop("key")
+        pieces = work.store(per_length(pieces, block=F.expr(f"position div {blocks}"), order=["position"]))
+
+        # There are as many slots of a length as pieces, so the pieces' numbers also serve to list the slots.
+        slots = pieces.join(F.broadcast(places), "length")  # the plan's size depends on the capacity alone
+        slots = slots.where("number >= first_number AND number < end_number").selectExpr(
+            "length",
+            "first_sequence + (number - first_number) div repeats AS planned",
+            "first_offset + (number - first_number) % repeats * length AS offset",
+            "(number - first_number + 0.5D) / (end_number - first_number) AS due",
+        )
+        slots = per_length(slots, block=F.floor(F.col("due") * blocks), order=["due", "planned", "offset"])
+
+        middle = F.expr("sum(position * length) / sum(length) AS middle")
+        members = F.collect_list(F.struct("serial", "offset")).alias("members")
+        sequences = pieces.join(slots, ["length", "number"]).groupBy("planned").agg(middle, members)
+        numbered = number_rows(sequences, "sequence_id", ["middle", "planned"], partial(materialize, label="sequences"))
+    return numbered.select("sequence_id", F.inline("members"))
+
+
 def _places(patterns: list[Pattern]) -> pa.Table:
     """One row per pattern and length: which pieces of that length go there, and where the first of them lies."""
     rows, numbers, sequence = [], Counter(), 0

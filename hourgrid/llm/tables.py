@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +58,19 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "
     return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
+def with_row_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add a key that sorts rows as they lie in their table's files, or else as they come.
+
+    Spark reads large files first, so the rows of a sorted table do not come back in the order in which it was written.
+    """
+    arrival = F.monotonically_increasing_id().alias("arrival")
+    split = F.input_file_name().alias("file"), F.input_file_block_start().alias("start")
+    try:
+        return rows.withColumn(name, F.struct(*split, arrival))
+    except AnalysisException:  # a row joined from several tables lies in no one file
+        return rows.withColumn(name, F.struct(arrival))
+
+
 def hash_block(hashed: Column, rows: int) -> Column:
     """Cut the order of a 64-bit hash into about the square root of ``rows`` blocks."""
     return F.shiftright(hashed, 63 - rows.bit_length() // 2)

@@ -1,6 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hourgrid.llm import arrays
@@ -32,12 +33,13 @@ class Vocabulary:
     by_word: bool = False
 
 
-def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, carried: Sequence[str] = ()) -> DataFrame:
     """Encode each row's whole ``text``, append the end id, and cut only what exceeds ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and the ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row counts, also with a null
-    or repeated ``doc_id``, because a mix repeats documents on purpose. Other columns are ignored.
+    or repeated ``doc_id``, because a mix repeats documents on purpose. Each piece also gets its row's ``carried``
+    columns; all others are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"file": Path(vocabulary.path).read_text(encoding="utf-8")})
 
@@ -51,18 +53,21 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
             counts = -(-sizes // capacity)
             pieces = arrays.ranges(0, counts)
             lengths = np.minimum(np.repeat(sizes, counts) - pieces * capacity, capacity)
+            rows = arrays.owners(arrays.bounds_of(counts))
             yield pa.record_batch(
                 {
-                    "doc_id": slab["doc_id"].take(arrays.owners(arrays.bounds_of(counts))),
+                    "doc_id": slab["doc_id"].take(rows),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * capacity,
                     "length": lengths,
                     "ids": arrays.to_binary(ids, ID_BYTES * arrays.bounds_of(lengths)),
+                    **{name: slab[name].take(rows) for name in carried},
                 }
             )
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(cut, _PIECES)
+    schema = StructType([*StructType.fromDDL(_PIECES), *(docs.schema[name] for name in carried)])
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *carried).mapInArrow(cut, schema)
 
 
 class _Encoder:

@@ -7,11 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from hourgrid.llm import queries
 from hourgrid.llm.packing import assemble_sequences, pack_documents, pack_pieces, plan_patterns
+from hourgrid.llm.tables import with_row_order
 from hourgrid.llm.tokens import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, texts_in
 
@@ -88,6 +91,28 @@ def test_the_corpus_fills_nearly_the_least_possible_number_of_sequences(spark, s
     assert len({row.sequence_id for row in pieces}) <= math.ceil(sum(len(ids) + 1 for ids in encoded) / 4096) + 1
 
 
+@pytest.fixture
+def falling_ids(spark, tmp_path):
+    """Stored documents whose ids fall. Later files are larger, so Spark reads them first."""
+    rng = random.Random(4)
+    for number, ids in enumerate([range(3000, 2500, -1), range(2500, 1500, -1), range(1500, 0, -1)]):
+        table = pa.table({"doc_id": ids, "text": ["a " * rng.randrange(12) for _ in ids]})
+        pq.write_table(table, tmp_path / f"part-{number}.parquet")
+    return spark.read.parquet(str(tmp_path))
+
+
+def test_sequences_follow_the_order_in_which_documents_are_stored(falling_ids):
+    packed = pack_documents(falling_ids, queries.word_vocabulary(), capacity=16).toArrow().to_pydict()
+    assert list(packed) == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    assert set(packed["sequence_id"]) == set(range(planned_count(packed["length"], 16)))
+    assert np.corrcoef(packed["doc_id"], packed["sequence_id"])[0, 1] < -0.99
+
+
+def test_joined_rows_are_ordered_as_they_come(falling_ids):
+    joined = falling_ids.join(falling_ids.select("doc_id"), "doc_id").orderBy("doc_id")
+    assert [row.doc_id for row in with_row_order(joined, "key").orderBy("key").collect()] == list(range(1, 3001))
+
+
 @pytest.mark.parametrize("length", ["NULL", "0", "9"])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 8"):
