@@ -6,9 +6,10 @@
    and one rank, which merges the remaining suffixes with the sampled ones.
 
 The text is a table of *blocks*, one row each. Every sort is a sample sort across the cluster: blocks send records to
-buckets between splitters, and buckets send back names or ranks. As in Spark's own range partitioning, only a few
-sampled records per bucket are gathered to choose the splitters. A block sends equal triples once, and equal suffixes
-spread over adjacent buckets, so repetitive text makes no bucket large.
+buckets between splitters, and buckets send back names or ranks. One shuffle cuts a range of the order into at most as
+many parts as the router's base; a larger text takes more shuffles, in which every range has splitters of its own. So
+no sample and no set of splitters grows with the text. A block sends equal triples once, and equal suffixes spread over
+adjacent buckets, so repetitive text makes no bucket large.
 
 Only the *wanted* suffixes are sorted, and only by their first ``depth`` symbols, which must lie within their block.
 The recursion therefore ends after about ``log3(depth)`` levels, however long the text's repeats are.
@@ -17,11 +18,13 @@ The recursion therefore ends after about ``log3(depth)`` levels, however long th
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourgrid.llm import arrays
 from hourgrid.llm.packets import PACKETS, Router, pack, records_of, unpack
@@ -35,7 +38,8 @@ _NAME = np.dtype([("name", _NUMBER), ("to", "<u4")])
 _PLACE = np.dtype([("position", "<i4"), ("block", "<u4")])
 _RANK = np.dtype([("rank", _NUMBER), ("position", "<i4"), ("to", "<u4")])
 
-_SAMPLES_PER_BLOCK = 32
+_SAMPLES_PER_BUCKET = 32
+_SAMPLES_PER_RANGE = 256  # an uneven range passes its error on to all its buckets
 _PADDING = 5  # symbols that the last triples of the sample reach beyond the end
 
 
@@ -79,14 +83,11 @@ class SuffixSorter:
             suffixes = _describe_suffixes(block, unpack(replies["records"], _RANK), kind)
             return pa.table({"group": block["group"], "records": pack(suffixes)})
 
-        def suffixes_of(row: pa.RecordBatch) -> np.ndarray:
-            return unpack(row["records"], kind)
-
         def merge(packets: pa.Table) -> pa.Table:
             return pa.table(visit(_number(packets), _merged_tags(unpack(packets["records"], kind))))
 
         suffixes = self.work.store(_cogroup(blocks, ranks, describe, PACKETS), replacing=names)
-        sent = self._to_buckets(suffixes, suffixes_of, _address_suffixes, kind)
+        sent = self._to_buckets(suffixes, partial(_records, kind=kind), _address_suffixes, kind)
         return sent.groupBy("group").applyInArrow(merge, schema)
 
     def _rank(self, blocks: DataFrame, depth: int, symbol_bits: int) -> DataFrame:
@@ -139,25 +140,61 @@ class SuffixSorter:
         return _cogroup(blocks, replies, receive, schema)
 
     def _to_buckets(self, rows: DataFrame, records_in: Callable, address: Callable, kind: np.dtype) -> DataFrame:
-        """Deliver the records of each row to the buckets that ``address`` finds for them, given the splitters."""
-        router = self.router
+        """Deliver the records of each row to their buckets, whose numbers are settled from the highest digit down.
 
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                if len(records := records_in(row)):
-                    drawn = np.random.default_rng(_number(row)).integers(len(records), size=_SAMPLES_PER_BLOCK)
-                    yield pa.record_batch({"among": [len(records)], "records": pack(records.take(drawn))})
+        ``address`` finds each record's part, given the splitters. If ``rows`` is a stored table, it may be used up.
+        """
+        router, highest = self.router, self.router.digits - 1
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                yield router.send(_number(row), address(records_in(row), splitters))
+                yield _send_parts(router, _number(row), address(records_in(row), splitters), highest)
 
         splitters = np.empty(0, kind)
         if router.groups > 1:
-            sample = rows.mapInArrow(draw, "among long, records binary").toArrow()
-            weights = np.repeat(sample["among"].to_numpy(), _SAMPLES_PER_BLOCK)
-            splitters = _splitters(unpack(sample["records"], kind), weights, router.groups)
-        return router.deliver(rows.mapInArrow(send, PACKETS), kind)
+            sample = _sample(rows, records_in, highest, rows_per_part=router.base**highest)
+            splitters = _splitters(sample.toArrow(), kind, router.base)
+        sent = rows.mapInArrow(send, PACKETS)
+        for digit in reversed(range(highest)):
+            rows = self.work.store(sent.dropna(), replacing=rows)
+            sent = self._cut_ranges(rows, address, kind, digit)
+        return sent
+
+    def _cut_ranges(self, packets: DataFrame, address: Callable, kind: np.dtype, digit: int) -> DataFrame:
+        """Settle one more digit. A range is the groups that agree in all higher ones."""
+        router, width = self.router, self.router.base ** (digit + 1)
+
+        def choose(sample: pa.Table) -> pa.Table:
+            return pa.table({"group": [_number(sample)], "records": pack(_splitters(sample, kind, router.base))})
+
+        def forward(group: tuple, received: pa.Table, splitters: pa.Table) -> pa.Table:
+            # Ties are dealt out in turn, so a repeated task must see its packets in the same order.
+            records = address(_records(received.sort_by("records"), kind), _records(splitters, kind))
+            return pa.table(_send_parts(router, group[0].as_py(), records, digit))
+
+        sample = _sample(packets, partial(_records, kind=kind), digit, rows_per_part=width)
+        ranges = sample.withColumn("group", F.expr(f"group - group % {width}")).groupBy("group")
+        chosen = self.work.store(ranges.applyInArrow(choose, PACKETS))
+        every_group = F.explode(F.sequence("group", F.col("group") + width - 1))
+        return _cogroup(packets, chosen.withColumn("group", every_group), forward, PACKETS)
+
+
+def _sample(rows: DataFrame, records_in: Callable, digit: int, rows_per_part: int) -> DataFrame:
+    """Equally many records from each of some rows, with the number that they were drawn ``among``."""
+    per_row = (_SAMPLES_PER_RANGE if digit else _SAMPLES_PER_BUCKET) / rows_per_part
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            if len(records := records_in(row)):
+                drawn = np.random.default_rng(_number(row)).integers(len(records), size=math.ceil(per_row))
+                yield pa.record_batch({"group": row["group"], "among": [len(records)], "records": pack(records[drawn])})
+
+    return rows.sample(per_row / math.ceil(per_row), seed=0).mapInArrow(draw, "group long, among long, records binary")
+
+
+def _send_parts(router: Router, group: int, records: np.ndarray, digit: int) -> pa.RecordBatch:
+    """Packets to the groups that have, as that digit, the part in each record's field ``to``."""
+    return pa.record_batch({"group": router.neighbours(group, digit), "records": router.deal(records, records["to"])})
 
 
 def _cogroup(blocks: DataFrame, packets: DataFrame, combine: Callable, schema: str) -> DataFrame:
@@ -173,6 +210,10 @@ def _number(rows: pa.Table | pa.RecordBatch) -> int:
     return rows["group"][0].as_py()
 
 
+def _records(packets: pa.Table | pa.RecordBatch, kind: np.dtype) -> np.ndarray:
+    return unpack(packets["records"], kind)
+
+
 def _wanted(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unpack(block["wanted"], _NUMBER)
 
@@ -242,9 +283,12 @@ def _comparable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[: len(left)], keys[len(left) :]
 
 
-def _splitters(drawn: np.ndarray, weights: np.ndarray, buckets: int) -> np.ndarray:
+def _splitters(sample: pa.Table, kind: np.dtype, buckets: int) -> np.ndarray:
     """Evenly spaced ones among sampled triples, or among the sampled suffixes of the most common residue."""
-    if drawn.dtype == _TRIPLE:
+    if not len(drawn := _records(sample, kind)):
+        return drawn
+    weights = np.repeat(sample["among"].to_numpy(), len(drawn) // len(sample))
+    if kind == _TRIPLE:
         keys = _sort_key(drawn["symbols"].T)
     else:
         common = drawn["residue"] == np.bincount(drawn["residue"], weights).argmax()
@@ -256,11 +300,11 @@ def _splitters(drawn: np.ndarray, weights: np.ndarray, buckets: int) -> np.ndarr
 
 
 def _address_triples(triples: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    """The distinct triples, each with its bucket."""
+    """Each block's distinct triples, with their buckets."""
     keys = _sort_key(np.hstack([splitters["symbols"].T, triples["symbols"].T]))
     bounds, keys = keys[: len(splitters)], keys[len(splitters) :]
     order = np.argsort(keys)
-    order = order[arrays.changes(keys[order])]
+    order = order[arrays.changes(keys[order], triples["block"][order])]
     distinct = triples.take(order)
     distinct["to"] = np.searchsorted(bounds, keys[order])
     return distinct

@@ -31,7 +31,8 @@ def brute_force(texts: list[str | None], length: int) -> list[dict]:
     return rows
 
 
-def test_suffixes_are_sorted_across_blocks_and_equal_ones_spread_over_buckets(spark):
+@pytest.mark.parametrize("digits", [2, 3])
+def test_suffixes_are_sorted_across_blocks_and_equal_ones_spread_over_buckets(spark, digits):
     rng, depth = random.Random(1), 20
     texts = [bytes(rng.choices(b"\x00ab\xff", [1, 20, 3, 1], k=size)) for size in (20, 21, 22, 900, 901, 902)]
     texts += [b"a" * 900] * 3
@@ -45,7 +46,7 @@ def test_suffixes_are_sorted_across_blocks_and_equal_ones_spread_over_buckets(sp
 
     blocks = spark.createDataFrame(pa.Table.from_batches([block(*numbered) for numbered in enumerate(texts)]))
     with Workspace(spark, "sorting") as work:
-        sorter = SuffixSorter(Router(base=3, digits=2), work)
+        sorter = SuffixSorter(Router(base=3, digits=digits), work)
         buckets = sorter.visit_in_order(blocks, depth, np.dtype("<i8"), listed, "bucket long, tags array<long>")
         buckets = [row["tags"] for row in by_id(buckets, "bucket")]
 
