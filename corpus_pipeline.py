@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, recount ``n_chars``, and drop the documents that lose every line.
+    """Delete later copies of lines and their runs, recount ``n_chars``, and drop the documents that lose every line.
 
     Null and blank texts stay. Rows without a ``doc_id`` go; of rows that share one, that with the greatest text stays.
     """

@@ -26,8 +26,8 @@ _BREAK_BEFORE_CONTENT = r"\n(?=[^\S\n]*\S)"
 _DIRECT_LEVEL = 6
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Delete each run of at least ``min_lines`` lines that also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+    """Delete each run of at least ``min_lines`` lines that also starts earlier in the corpus; by default, any run.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Lines are compared without
     the white space around them. Blank lines do not count, and stay or go with the line above.

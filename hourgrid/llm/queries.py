@@ -38,8 +38,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the runs of two or more lines that occur earlier, and where those were."""
-    cleaned = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"), min_lines=2)
+    """Every document's text without the lines and runs of lines that occur earlier, and where those were."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"), min_lines=1)
     return cleaned.select("doc_id", "n_lines", "n_removed", "runs", "text")
 
 

@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import pairwise, takewhile
 from os.path import commonprefix
 
+from hourgrid.llm import queries
 from hourgrid.llm.line_dedup import line_suffix_array, remove_repeated_lines
 from hourgrid.storage.scratch import Workspace
-from tests.llm.corpus import by_id, documents, runs_of, with_odd_ids
+from tests.llm.corpus import by_id, documents, prose, runs_of, with_odd_ids
 
 
 def random_texts(seed: int) -> list[str]:
@@ -48,12 +49,29 @@ def test_later_copies_of_runs_are_deleted(spark):
     assert [(row["text"], row["n_lines"], row["n_removed"], row["runs"], row["row"]) for row in found] == expected
 
 
+def test_the_query_deletes_later_copies_of_single_lines(spark, tmp_path):
+    rng, seen, expected = random.Random(3), set(), []
+    whole, passage = prose(rng, 680), prose(rng, 60)
+    texts = [whole, whole, f"one\n{passage}\ntwo", f"three\n{passage}\nfour", *random_texts(3)]
+    for lines in (text.split("\n") for text in texts):
+        deleted = [line in seen or line in lines[:at] for at, line in enumerate(lines)]
+        seen.update(lines)
+        kept = "\n".join(line for line, gone in zip(lines, deleted) if not gone)
+        expected.append((kept, sum(deleted), runs_of(deleted)))
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = by_id(queries.deduplicated_lines(spark, str(tmp_path)))
+
+    assert [row["text"] for row in found[:4]] == [whole, "", texts[2], "three\nfour"]
+    assert [(row["text"], row["n_removed"], row["runs"]) for row in found] == expected
+
+
 def test_blank_lines_null_texts_and_a_very_long_copy(spark):
     long = "\n".join(f"line {number}" for number in range(20_000))
     cases = {
         "\n\nmenu\nhome\nfirst": "\n\nmenu\nhome\nfirst",
         "\n second\n\n  menu\r\n \r\nhome\n\nlast\n": "\n second\n\nlast\n",
-        "menu\n\nalone": "menu\n\nalone",
+        "menu\n\nalone": "alone",
         None: None,
         "": "",
         " \n\n": " \n\n",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hourgrid.storage.scratch import materialize
-from tests.llm.corpus import documents, edited
+from tests.llm.corpus import by_id, documents, edited, prose
 
 
 def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tiny_data):
@@ -29,13 +29,25 @@ def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tiny_data):
     ids = {name: Counter(row.doc_id for row in found) for name, found in results.items()}
 
     assert set(ids["language_id"]) == {*range(30), 32, 33, 34, None}
-    assert ids["line_dedup"] == Counter([*range(30), 33, 34])
+    assert ids["line_dedup"] == Counter([*range(30), 33])
     survivors = {row.doc_id: (row.text, row.n_chars, row.n_removed) for row in results["near_dedup"]}
     assert survivors == {doc_id: (text, len(text), "extra") for doc_id, text in enumerate([*texts[:29], clean[29]])}
     assert max(ids["mixing"].values()) == 2 and all(row.text == survivors[row.doc_id][0] for row in results["mixing"])
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids["mixing"]
 
 
+def test_the_line_stage_drops_a_one_line_copy_and_cuts_a_shared_line(spark, tiny_data):
+    rng = random.Random(2)
+    whole, passage = prose(rng, 680), prose(rng, 60)
+    texts = [whole, whole, f"one\n{passage}\ntwo", f"three\n{passage}\nfour"]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+
+    found = by_id(corpus_pipeline.delete_repeated_lines(spark, docs, tiny_data))
+
+    expected = [(doc_id, text, len(text)) for doc_id, text in [(0, whole), (2, texts[2]), (3, "three\nfour")]]
+    assert [(row["doc_id"], row["text"], row["n_chars"]) for row in found] == expected
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     empty = documents(spark, [], lang=[], source=[]).withColumn("n_chars", F.lit(0).cast("long"))
     empty.write.parquet(str(tmp_path / "documents.parquet"))
