@@ -1,13 +1,16 @@
 """Exact pairwise correlations of returns, reduced to nearest neighbours or to clusters.
 
 Every pair is a candidate, so the arithmetic is quadratic by nature; the data flow is kept far below that. Symbols are
-hashed into blocks of a bounded size, and one task multiplies two blocks as dense matrices. A task passes on a few rows
-per symbol, its best partners or its local cluster, and never the pairs themselves.
+hashed into blocks of a bounded size, and one task multiplies two blocks as dense matrices, a week at a time, so that
+the length of the history does not add to what it holds. A task passes on a few rows per symbol, its best partners or
+its local cluster, and never the pairs themselves.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourgrid.functions.time import hour_number
 from hourgrid.models.components import connected_components
-from hourgrid.models.vectors import return_vectors, to_matrix, vector_extent
+from hourgrid.models.vectors import return_vectors
+from hourgrid.operators.selection import union_all
 from hourgrid.session import ship_with_tasks
 from hourgrid.storage.scratch import materialize
 
@@ -25,11 +30,16 @@ ship_with_tasks(__name__)
 
 MIN_COMMON_HOURS = 100
 
-# A block holds about 64 MB of returns at most, and a task's matrices of pairs about 32 MB each.
-_BLOCK_CELLS = 8_000_000
-_BLOCK_SYMBOLS = 2048
+# Spark sorts about 200 MB of returns per block at most, and a task's matrices of pairs hold about 8 MB each.
+_BLOCK_RETURNS = 16_000_000
+_BLOCK_SYMBOLS = 1024
 _MIN_BLOCKS = 3
 
+# With a week per row, an Arrow batch of 10,000 rows holds 20 MB at most.
+_WEEK_HOURS = 168
+# Rows of this week, which precedes all others, only name a block's symbols.
+_ROSTER_WEEK = -(2**31)
+
 # Rounding in a matrix product depends on a row's position. Ranking ignores it, so that equal series tie.
 _RANKED_DECIMALS = 12
 # A variance this much smaller than its sum of squares has lost too many digits and is computed again.
@@ -48,6 +58,32 @@ class _Tile(NamedTuple):
         return _Tile(self.partners, self.symbols, self.correlation.T, self.common_hours.T)
 
 
+class _Moments(NamedTuple):
+    """For every pair, the number of common hours, both means over them, and the sums of products of deviations."""
+
+    hours: np.ndarray
+    mean_x: np.ndarray
+    mean_y: np.ndarray
+    spread_x: np.ndarray
+    spread_y: np.ndarray
+    spread_xy: np.ndarray
+
+    def merged(self, other: "_Moments") -> "_Moments":
+        """The moments over the hours of both, after Chan, Golub and LeVeque. A constant keeps a spread of exactly 0."""
+        hours = self.hours + other.hours
+        share = other.hours / np.maximum(hours, 1)
+        weight = self.hours * share
+        step_x, step_y = other.mean_x - self.mean_x, other.mean_y - self.mean_y
+        return _Moments(
+            hours,
+            self.mean_x + share * step_x,
+            self.mean_y + share * step_y,
+            self.spread_x + other.spread_x + weight * step_x * step_x,
+            self.spread_y + other.spread_y + weight * step_y * step_y,
+            self.spread_xy + other.spread_xy + weight * step_x * step_y,
+        )
+
+
 def correlated_neighbours(panel: DataFrame, neighbours: int = 5, min_hours: int = MIN_COMMON_HOURS) -> DataFrame:
     """Each symbol's most positively correlated partners, by ``place``; ties go to the first name.
 
@@ -87,51 +123,95 @@ def _reduce_tiles(
     panel: DataFrame, min_hours: int, reduce: Callable[[list[_Tile]], pa.Table], schema: str
 ) -> DataFrame:
     """Correlate every two blocks, and every block with itself, once. ``reduce`` sees the result from each side."""
-    vectors = materialize(return_vectors(panel), "vectors")
-    symbols, hours = vector_extent(vectors)
-    blocks = max(_MIN_BLOCKS, math.ceil(symbols / _BLOCK_SYMBOLS), math.ceil(symbols * len(hours) / _BLOCK_CELLS))
-
-    def task(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
-        first, second = (rows.filter(pc.equal(rows["block"], block)).sort_by("symbol") for block in key)
-        if key[0] == key[1]:
-            return reduce([_correlate_within(first, hours, min_hours)])
-        tile = _correlate(first, second, hours, min_hours)
-        return reduce([tile, tile.mirrored()])
-
+    week = F.floor(hour_number() / _WEEK_HOURS).alias("week")
+    vectors = materialize(return_vectors(panel, week), "vectors")
+    symbols, returns = vectors.selectExpr("count(DISTINCT symbol)", "coalesce(sum(size(hour_numbers)), 0)").first()
+    blocks = max(_MIN_BLOCKS, math.ceil(symbols / _BLOCK_SYMBOLS), math.ceil(returns / _BLOCK_RETURNS))
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair, rows in _runs(batches, "first", "second"):
+            weeks = (pa.Table.from_batches(parts) for _, parts in _runs(rows, "week"))
+            roster = next(weeks).sort_by("symbol")
+            first, second = (roster["symbol"].filter(pc.equal(roster["block"], block)) for block in pair)
+            tile = _correlate(first.combine_chunks(), second.combine_chunks(), weeks, min_hours)
+            yield from reduce([_within_block(tile)] if pair[0] == pair[1] else [tile, tile.mirrored()]).to_batches()
+
+    rosters = vectors.select("symbol").distinct().withColumn("week", F.lit(_ROSTER_WEEK))
     copies = (
-        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+        union_all(vectors, rosters)
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     )
-    tiles = copies.repartition(blocks * (blocks + 1) // 2, "first", "second").groupBy("first", "second")
-    return tiles.applyInArrow(task, schema)
+    tiles = copies.repartitionById(blocks * (blocks + 1) // 2, F.expr("int(second * (second + 1) DIV 2 + first)"))
+    return tiles.sortWithinPartitions("first", "second", "week").mapInArrow(task, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Group batches that are sorted by integer columns into the slices of each key, without reading ahead."""
+
+    def slices() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in columns])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(keys)]):
+                yield keys[start].tolist(), batch[start:stop]
 
+    for key, run in groupby(slices(), itemgetter(0)):
+        yield key, map(itemgetter(1), run)
 
-def _correlate(first: pa.Table, second: pa.Table, hours: range, min_hours: int) -> _Tile:
-    x, y = to_matrix(first, hours), to_matrix(second, hours)
+
+def _correlate(symbols: pa.Array, partners: pa.Array, weeks: Iterable[pa.Table], min_hours: int) -> _Tile:
+    total = _Moments(*(np.zeros((len(symbols), len(partners))) for _ in _Moments._fields))
+    for week in weeks:
+        total = total.merged(_moments(_week_matrix(week, symbols), _week_matrix(week, partners)))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        correlation = total.spread_xy / np.sqrt(total.spread_x * total.spread_y)
+    qualifies = (total.hours >= min_hours) & (total.spread_x > 0) & (total.spread_y > 0)
+    names = (np.array(side.to_pylist(), dtype=object) for side in (symbols, partners))
+    return _Tile(*names, np.where(qualifies, correlation.clip(-1, 1), np.nan), total.hours.astype(np.int64))
+
+
+def _week_matrix(week: pa.Table, symbols: pa.Array) -> np.ndarray:
+    """The returns of the named symbols by hour of the week, with NaN where a symbol has none."""
+    own = week.filter(pc.is_in(week["symbol"], symbols))
+    rows = np.repeat(pc.index_in(own["symbol"], symbols).to_numpy(), pc.list_value_length(own["returns"]).to_numpy())
+    hours, returns = (pc.list_flatten(own[name]).to_numpy() for name in ("hour_numbers", "returns"))
+    matrix = np.full((len(symbols), _WEEK_HOURS), np.nan)
+    matrix[rows, hours % _WEEK_HOURS] = returns
+    return matrix
+
+
+def _moments(x: np.ndarray, y: np.ndarray) -> _Moments:
     in_x, in_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
-    x, y = np.nan_to_num(x, copy=False), np.nan_to_num(y, copy=False)
+    x, y = np.nan_to_num(x), np.nan_to_num(y)
     common = in_x @ in_y.T
     sum_x, sum_y = x @ in_y.T, in_x @ y.T
+    mean_x, mean_y = sum_x / np.maximum(common, 1), sum_y / np.maximum(common, 1)
     squares_x, squares_y = (x * x) @ in_y.T, in_x @ (y * y).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        correlation = (x @ y.T - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
+    spread_x, spread_y, spread_xy = squares_x - sum_x * mean_x, squares_y - sum_y * mean_y, x @ y.T - sum_x * mean_y
+
+    doubtful = (common > 1) & ((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        partners = np.flatnonzero(doubtful[row])
+        shared = in_x[row] * in_y[partners] > 0
+        mean_x[row, partners], off_x = _centred(x[row], shared)
+        mean_y[row, partners], off_y = _centred(y[partners], shared)
+        for spread, products in ((spread_x, off_x * off_x), (spread_y, off_y * off_y), (spread_xy, off_x * off_y)):
+            spread[row, partners] = products.sum(axis=1)
+    return _Moments(common, mean_x, mean_y, spread_x, spread_y, spread_xy)
+
 
-    qualifies = (common >= min_hours) & (squares_x > 0) & (squares_y > 0)
-    correlation[~qualifies] = np.nan
-    doubtful = qualifies & ((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
-    for i, j in np.argwhere(doubtful):
-        shared = in_x[i] * in_y[j] > 0
-        pair = np.stack([x[i, shared], y[j, shared]])
-        correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
-    names = (np.array(side["symbol"].to_pylist(), dtype=object) for side in (first, second))
-    return _Tile(*names, correlation, common.astype(np.int64))
+def _centred(returns: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Means and deviations over each row's shared hours. Measured from a return, both are exact for a constant."""
+    origin = np.where(shared, returns, -np.inf).max(axis=1, keepdims=True)
+    offsets = returns - origin
+    mean = offsets.mean(axis=1, keepdims=True, where=shared)
+    return (origin + mean).ravel(), np.where(shared, offsets - mean, 0)
 
 
-def _correlate_within(block: pa.Table, hours: range, min_hours: int) -> _Tile:
+def _within_block(tile: _Tile) -> _Tile:
     """A block against itself: no symbol is its own partner, and a pair has the same figure in both directions."""
-    tile = _correlate(block, block, hours, min_hours)
     correlation = np.minimum(tile.correlation, tile.correlation.T)
     np.fill_diagonal(correlation, np.nan)
     return tile._replace(correlation=correlation)

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.functions.time import hour_number
@@ -12,11 +12,14 @@ from hourgrid.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def return_vectors(panel: DataFrame) -> DataFrame:
-    """``symbol`` with its active ``returns`` and their ``hour_numbers``, in time order. The grid bounds the arrays."""
+def return_vectors(panel: DataFrame, *parts: Column) -> DataFrame:
+    """``symbol`` with its active ``returns`` and their ``hour_numbers``, in time order. The grid bounds the arrays.
+
+    With ``parts``, a symbol has one such row for each of their values.
+    """
     points = F.sort_array(F.collect_list(F.struct(hour_number().cast("int").alias("hour"), "ret_1h")))
-    series = active_returns(panel).groupBy("symbol").agg(points.alias("points"))
-    return series.selectExpr("symbol", "points.hour AS hour_numbers", "points.ret_1h AS returns")
+    series = active_returns(panel).groupBy("symbol", *parts).agg(points.alias("points"))
+    return series.selectExpr("* EXCEPT (points)", "points.hour AS hour_numbers", "points.ret_1h AS returns")
 
 
 def varying_vectors(panel: DataFrame, min_hours: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models against direct NumPy computations on the whole data."""
 
+import tracemalloc
 from math import lgamma
 
 import numpy as np
@@ -11,7 +12,7 @@ from hourgrid.models import bootstrap, correlation, direction, peer_groups, prin
 from hourgrid.models.components import connected_components
 from hourgrid.queries import models
 from hourgrid.storage.scratch import materialize
-from tests.support import START, assert_same_rows, at, records, run_sql, to_pandas, values
+from tests.support import START, assert_same_rows, at, records, run_sql, setting, to_pandas, values
 
 FEATURES = ["ret_1h", "momentum", "funding_rate"]
 
@@ -73,6 +74,48 @@ def test_neighbours_tie_by_name_and_constant_or_short_overlaps_do_not_count(spar
     assert list(found.correlation.abs()) == approx([1] * len(found), abs=1e-9)
 
 
+@pytest.fixture
+def little_task_memory(monkeypatch):
+    """Fails any task that allocates 8 MB while it correlates two blocks."""
+    correlate = correlation._correlate
+
+    def watched(*arguments):
+        tracemalloc.start()
+        try:
+            tile, (_, peak) = correlate(*arguments), tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        if peak >= 8e6:
+            raise MemoryError(f"{peak} bytes for two blocks")
+        return tile
+
+    monkeypatch.setattr(correlation, "_correlate", watched)
+
+
+def test_neighbours_over_a_long_history_need_little_memory(spark, little_task_memory):
+    returns = pd.DataFrame(np.random.default_rng(6).normal(size=(120, 45))).add_prefix("S")
+    found = to_pandas(correlation.correlated_neighbours(panel_of(spark, dict(returns), step_hours=500)))
+    for symbol, expected in returns.corr().items():
+        partners, best = found[found.symbol == symbol].sort_values("place"), expected.drop(symbol).nlargest(5)
+        assert list(partners.neighbour) == list(best.index)
+        assert list(partners.correlation) == approx(list(best), abs=1e-12)
+
+
+def test_correlations_are_exact_across_weeks_and_batches(spark):
+    chance = np.random.default_rng(7)
+    returns = pd.DataFrame(chance.normal(size=(900, 8))).add_prefix("S")
+    returns["constant"], returns["steps"] = 0.1, np.repeat([0.1, 0.0, 0.7], 300)
+    returns["late"], returns["rare"] = returns.S0[700:], returns.S1[::6]
+    returns = returns.mask(chance.random(returns.shape) < 0.1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        found = records(correlation.correlated_neighbours(panel_of(spark, dict(returns)), neighbours=99))
+    pairs = returns.drop(columns="constant").corr(min_periods=100).stack().dropna()
+    expected = {pair: value for pair, value in pairs.items() if pair[0] != pair[1]}
+    assert {(row["symbol"], row["neighbour"]): row["correlation"] for row in found} == approx(expected, abs=1e-12)
+    for row in found:
+        assert row["common_hours"] == len(returns[[row["symbol"], row["neighbour"]]].dropna())
+
+
 def test_clusters_follow_chains(spark):
     factors = np.random.default_rng(3).normal(size=(35, 600))
     # Neighbours in the chain share five of their six factors, and the next but one only four.
