@@ -125,6 +125,16 @@ def test_clusters_follow_chains(spark):
     assert found.groupby(["cluster", "cluster_size"]).links.sum().to_dict() == {("ALONE", 1): 0, ("S00", 30): 58}
 
 
+def test_clusters_over_a_long_history_need_little_memory(spark, little_task_memory):
+    chance = np.random.default_rng(8)
+    factors = chance.normal(size=(3, 120))
+    returns = {f"S{number:02d}": factors[number % 3] + chance.normal(0, 0.1, 120) for number in range(45)}
+    returns["LAST_HOUR_ONLY"] = np.append(np.full(119, np.nan), 0.1)
+    found = to_pandas(correlation.correlation_clusters(panel_of(spark, returns, step_hours=500)))
+    expected = {(f"S{number:02d}", 15): 15 * 14 for number in range(3)} | {("LAST_HOUR_ONLY", 1): 0}
+    assert found.groupby(["cluster", "cluster_size"]).links.sum().to_dict() == expected
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = np.random.default_rng(4).permutation(100).tolist()
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
