@@ -1,5 +1,6 @@
 """Research tables about the market as a whole, its funding and the worth of factors."""
 
+import math
 from collections.abc import Iterable, Sequence
 from itertools import product
 
@@ -13,6 +14,9 @@ from hourgrid.operators.factors import momentum
 from hourgrid.operators.selection import active_only, drop_missing, hourly_by_setting
 from hourgrid.schemas import KEY
 
+# A task that ranks holds its rows once per sort. So many rows, over all of its sorts, take about 200 MB.
+_SORTED_ROWS = 1_000_000
+
 
 def market_index(panel: DataFrame, base: float = 100.0) -> DataFrame:
     """Hourly returns and levels of the active symbols, weighted equally and by the previous hour's open interest."""
@@ -150,15 +154,22 @@ def momentum_quintile_returns(panel: DataFrame) -> DataFrame:
 
 
 def factor_rank_correlation(
-    panel: DataFrame, factors: Sequence[str], horizons: Sequence[int] = (1, 8, 24), min_symbols: int = 5
+    panel: DataFrame,
+    factors: Sequence[str],
+    horizons: Sequence[int] = (1, 8, 24),
+    min_symbols: int = 5,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Per factor column and horizon, mean and spread of the hourly Spearman correlation with the return that follows.
 
     Each pair is ranked among the active symbols that have both values. The panel is shuffled once and sorted once
-    per factor and per horizon, not once per pair.
+    per factor and per horizon, not once per pair. Spark would size the tasks as if for a single sort, so their number
+    is set from ``row_count``, the panel's rows. An estimate will do; without one, they are counted first.
     """
     outcomes = {f"_return_{hours}h": relative_change(later("close", hours), "close") for hours in horizons}
-    rows = active_only(panel.withColumns(outcomes))
+    sorted_rows = (panel.count() if row_count is None else row_count) * (len(factors) + len(outcomes))
+    tasks = max(panel.sparkSession.sparkContext.defaultParallelism, math.ceil(sorted_rows / _SORTED_ROWS))
+    rows = active_only(panel.withColumns(outcomes)).repartition(tasks, "timestamp")
     for values, partners in ((factors, outcomes), (outcomes, factors)):
         for value in values:
             rows = _mean_places(rows, value, partners)

@@ -89,5 +89,6 @@ def momentum_quintile_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def factor_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How well momentum, funding and the last return rank the returns of the next 1, 8 and 24 hours."""
-    panel = factors.momentum(MarketData(spark, folder).panel("funding_rate"))
-    return studies.factor_rank_correlation(panel, ["mom_24h", "funding_rate", "ret_1h"])
+    source = MarketData(spark, folder)
+    panel, row_count = factors.momentum(source.panel("funding_rate")), source.panel_row_count()
+    return studies.factor_rank_correlation(panel, ["mom_24h", "funding_rate", "ret_1h"], row_count=row_count)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from hourgrid import schemas
 from hourgrid.feeds import CANDLES, FEEDS, PANEL_INPUTS, SIDE_COLUMNS, Feed
 from hourgrid.functions.paths import path_symbol
-from hourgrid.operators.panel import build_panel, grid_for
+from hourgrid.operators.panel import build_panel, grid_for, panel_symbols
 from hourgrid.operators.selection import filter_symbols, filter_time, union_all
 from hourgrid.operators.universe import parse_universe
 from hourgrid.sources.archives import accepted_lines
@@ -97,6 +97,11 @@ class MarketData:
         readings = self.readings("close", "volume", *columns)
         return build_panel(readings, self.universe(), grid_for(readings, carried=tuple(carried)))
 
+    def panel_row_count(self) -> int:
+        """The number of rows of the :meth:`panel`, found without building it."""
+        readings = self.readings("close")
+        return panel_symbols(readings, self.universe()).count() * grid_for(readings).hours
+
     def archives(self) -> DataFrame:
         """The zipped feed files: ``path``, ``fetched_at`` and ``content``."""
         if self._has("feed_archives.parquet"):

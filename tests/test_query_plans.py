@@ -6,7 +6,7 @@ import pytest
 
 from hourgrid import MarketData, build_from_archives, build_from_tables
 from hourgrid.feeds import FEEDS
-from hourgrid.operators import selection
+from hourgrid.operators import selection, studies
 from hourgrid.plans import build
 from hourgrid.queries.definitions import all_queries
 from hourgrid.sources import market_data
@@ -91,6 +91,26 @@ def test_the_grid_and_the_derived_columns_take_one_window_pass_each(spark, tiny_
     assert plan_of(MarketData(spark, tiny_data).panel("mark_price")).count("- Window ") == 2
 
 
+@pytest.mark.parametrize("symbols", [1000, 6000])
+def test_a_task_ranks_a_bounded_number_of_rows_however_large_the_panel(spark, plan_of, symbols):
+    rows = symbols * 50_000
+    panel = spark.range(rows).selectExpr(
+        f"string(id % {symbols}) AS symbol",
+        f"timestamp_seconds(3600 * (id DIV {symbols})) AS timestamp",
+        "true AS is_active",
+        "double(id) AS close",
+        "sin(id) AS factor",
+    )
+    plan = plan_of(studies.factor_rank_correlation(panel, ["factor"]))
+    (tasks,) = re.findall(r"hashpartitioning\(timestamp#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert rows / int(tasks) <= 250_000
+
+
+def test_the_rows_of_a_panel_are_counted_without_building_it(spark, odd_data):
+    source = MarketData(spark, odd_data)
+    assert source.panel_row_count() == source.panel().count() > 0
+
+
 def test_the_code_that_decodes_a_line_is_small_enough_for_the_jvm_to_compile(spark, tiny_data, capsys):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         decoded = decode_archives(MarketData(spark, tiny_data).archives())
