@@ -139,7 +139,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a streaming job, continuing where its last run in the same folder stopped."""
-    _STREAM_JOBS[options.job](MarketData(spark, options.input), options.target).start(options.every).awaitTermination()
+    _STREAM_JOBS[options.job](MarketData(spark, options.input), options.target).run(options.every)
     return True
 
 

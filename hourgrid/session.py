@@ -3,11 +3,12 @@
 The library works in any session: results depend neither on its time zone nor on ANSI mode.
 """
 
+import re
 import sys
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -34,6 +35,12 @@ _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
 }
+# In a sort or a hash table, feed lines take some twenty times their size in Parquet and five times that in a shuffle.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
 
 _REPLACED_SETTINGS: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
 _SETTINGS_LOCK = threading.Lock()
@@ -62,6 +69,26 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, replaced.pop())
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int = 1) -> Iterator[None]:
+    """For a block, bound what one task reads from files or from a shuffle, which gets at least ``partitions``.
+
+    Settings of the session that already make smaller tasks are kept.
+    """
+    values = {key: min(_byte_count(spark.conf.get(key)), most) for key, most in _TASK_BYTES.items()}
+    values["spark.sql.shuffle.partitions"] = max(int(spark.conf.get("spark.sql.shuffle.partitions")), partitions)
+    with ExitStack() as changes:
+        for key, value in values.items():
+            changes.enter_context(setting(spark, key, str(value)))
+        yield
+
+
+def _byte_count(size: str) -> int:
+    """Read a size as Spark's settings write it, such as ``4096``, ``512k`` or ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, wait for all and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourgrid import schemas
 from hourgrid.operators.hourly import LINE_ORDER
+from hourgrid.session import small_tasks
 from hourgrid.storage.scratch import staged
 from hourgrid.storage.table import KeyedTable
 
@@ -33,13 +34,19 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as ``"5 minutes"``; without one, stop once all that has arrived is applied."""
-        writer = self.stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = self.stream.writeStream.foreachBatch(lambda batch, _: self._apply_in_small_tasks(batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.folder}/_progress")
 
+    def run(self, every: str | None = None) -> None:
+        """:meth:`start` the job and wait for its end. Meanwhile, the session reads files in small splits."""
+        # A stream splits its files by the settings that the session has when each batch is planned.
+        with small_tasks(self.spark):
+            self.start(every).awaitTermination()
+
     def drain(self) -> DataFrame:
         """Apply all that has arrived, and return the :meth:`result`."""
-        self.start().awaitTermination()
+        self.run()
         try:
             return self.result()
         except FileNotFoundError:
@@ -50,6 +57,13 @@ class StreamJob(ABC):
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
+    def _apply_in_small_tasks(self, batch: DataFrame) -> None:
+        """A batch can be a backlog of years. It then takes more tasks, not larger ones."""
+        splits = batch.rdd.getNumPartitions()
+        # The batch belongs to the stream's copy of the session, and the tables to the original.
+        with small_tasks(batch.sparkSession, splits), small_tasks(self.spark, splits):
+            self.apply(batch)
+
 
 def newer_lines(table: KeyedTable, winners: DataFrame) -> DataFrame:
     """Those of a batch's stored winning lines that come later in file order than the table's line for their hour."""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourgrid import MarketData
-from hourgrid.feeds import CANDLES, FEEDS, FUNDING, MARK_PRICE
+from hourgrid.feeds import CANDLES, FEEDS, FUNDING, MARK_PRICE, OPEN_INTEREST
 from hourgrid.queries import streams
 from hourgrid.storage.table import Table
 from hourgrid.streaming.archives import ArchiveIngest
@@ -169,6 +169,37 @@ def test_the_panel_is_right_after_every_kind_of_late_news(spark, tmp_path):
     assert job.panel.current() == before
 
 
+def test_a_backlog_is_split_into_small_tasks_and_the_session_keeps_its_settings(spark, tmp_path, monkeypatch):
+    spark.range(1_200_000, numPartitions=8).selectExpr(
+        "string(id DIV 120000) AS symbol",
+        "string(id DIV 120000) AS path",
+        "id AS line_no",
+        "string(TIMESTAMP_NTZ '2022-01-01' + id % 120000 * INTERVAL 1 SECOND) AS create_time",
+        "rand(1) AS sum_open_interest_value",
+        "TIMESTAMP '2022-02-01' AS fetched_at",
+    ).write.parquet(str(tmp_path / "raw" / f"{OPEN_INTEREST.table}.parquet"))
+    session = spark.newSession()
+    settings = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionBytes": "1GB",
+        "spark.sql.shuffle.partitions": "1",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    job = OpenInterestBars(MarketData(session, tmp_path / "raw"), str(tmp_path / "out"))
+    apply, tasks = job.apply, []
+
+    def apply_and_count_tasks(batch):
+        apply(batch)
+        for rows in (batch, job.samples.read()):
+            tasks.extend([rows.rdd.getNumPartitions(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))])
+
+    monkeypatch.setattr(job, "apply", apply_and_count_tasks)
+    assert sum(values(job.drain(), "samples")) == 1_200_000
+    assert {key: session.conf.get(key) for key in settings} == settings
+    assert min(tasks) > 1
+
+
 def test_a_late_candle_merges_two_sessions(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, [])
     inbox.deliver(klines=[candle("A", hour) for hour in (0, 5, 11)])
