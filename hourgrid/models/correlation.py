@@ -1,15 +1,15 @@
 """Exact pairwise correlations of returns, reduced to nearest neighbours or to clusters.
 
 Every pair is a candidate, so the arithmetic is quadratic by nature; the data flow is kept far below that. Symbols are
-hashed into blocks of a bounded size, and one task multiplies two blocks as dense matrices, a week at a time, so that
-the length of the history does not add to what it holds. A task passes on a few rows per symbol, its best partners or
-its local cluster, and never the pairs themselves.
+hashed into blocks of a bounded size, and one task multiplies two blocks as dense matrices, a week and a patch of pairs
+at a time, so that it holds little besides the running moments of its pairs. A task passes on a few rows per symbol, its
+best partners or its local cluster, and never the pairs themselves.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,19 +23,20 @@ from hourgrid.functions.time import hour_number
 from hourgrid.models.components import connected_components
 from hourgrid.models.vectors import return_vectors
 from hourgrid.operators.selection import union_all
-from hourgrid.session import ship_with_tasks
+from hourgrid.session import ship_with_tasks, small_batches
 from hourgrid.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 MIN_COMMON_HOURS = 100
 
-# Spark sorts about 200 MB of returns per block at most, and a task's matrices of pairs hold about 8 MB each.
+# Spark sorts about 200 MB of returns per block at most, and the moments of a task's pairs take about 50 MB.
 _BLOCK_RETURNS = 16_000_000
 _BLOCK_SYMBOLS = 1024
 _MIN_BLOCKS = 3
+# Adding a week to the moments takes some twenty temporary matrices, each with this many rows and columns at most.
+_PATCH_SYMBOLS = 192
 
-# With a week per row, an Arrow batch of 10,000 rows holds 20 MB at most.
 _WEEK_HOURS = 168
 # Rows of this week, which precedes all others, only name a block's symbols.
 _ROSTER_WEEK = -(2**31)
@@ -83,6 +84,13 @@ class _Moments(NamedTuple):
             self.spread_xy + other.spread_xy + weight * step_x * step_y,
         )
 
+    def correlation(self, min_hours: int) -> np.ndarray:
+        """Pearson's coefficients; NaN for pairs with fewer than ``min_hours`` or with a constant side."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlation = self.spread_xy / np.sqrt(self.spread_x * self.spread_y)
+        qualifies = (self.hours >= min_hours) & (self.spread_x > 0) & (self.spread_y > 0)
+        return np.where(qualifies, correlation.clip(-1, 1), np.nan)
+
 
 def correlated_neighbours(panel: DataFrame, neighbours: int = 5, min_hours: int = MIN_COMMON_HOURS) -> DataFrame:
     """Each symbol's most positively correlated partners, by ``place``; ties go to the first name.
@@ -109,7 +117,6 @@ def correlation_clusters(panel: DataFrame, threshold: float = 0.7, min_hours: in
     local = _reduce_tiles(
         panel, min_hours, partial(_local_clusters, threshold=threshold), "symbol STRING, root STRING, links BIGINT"
     )
-    local = materialize(local, "links")
     clusters = connected_components(local.select("symbol", "root")).toDF("symbol", "cluster")
     degrees = local.groupBy("symbol").agg(F.sum("links").alias("links"))
     members = degrees.join(clusters, "symbol", "left").withColumn("cluster", F.coalesce("cluster", "symbol"))
@@ -122,7 +129,7 @@ def correlation_clusters(panel: DataFrame, threshold: float = 0.7, min_hours: in
 def _reduce_tiles(
     panel: DataFrame, min_hours: int, reduce: Callable[[list[_Tile]], pa.Table], schema: str
 ) -> DataFrame:
-    """Correlate every two blocks, and every block with itself, once. ``reduce`` sees the result from each side."""
+    """Correlate every two blocks, and every block with itself, once, and store what ``reduce`` makes of each side."""
     week = F.floor(hour_number() / _WEEK_HOURS).alias("week")
     vectors = materialize(return_vectors(panel, week), "vectors")
     symbols, returns = vectors.selectExpr("count(DISTINCT symbol)", "coalesce(sum(size(hour_numbers)), 0)").first()
@@ -144,7 +151,9 @@ def _reduce_tiles(
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     )
     tiles = copies.repartitionById(blocks * (blocks + 1) // 2, F.expr("int(second * (second + 1) DIV 2 + first)"))
-    return tiles.sortWithinPartitions("first", "second", "week").mapInArrow(task, schema)
+    reduced = tiles.sortWithinPartitions("first", "second", "week").mapInArrow(task, schema)
+    with small_batches(panel.sparkSession):
+        return materialize(reduced, "tiles")
 
 
 def _runs(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
@@ -162,14 +171,22 @@ def _runs(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple[li
 
 
 def _correlate(symbols: pa.Array, partners: pa.Array, weeks: Iterable[pa.Table], min_hours: int) -> _Tile:
-    total = _Moments(*(np.zeros((len(symbols), len(partners))) for _ in _Moments._fields))
+    shape = len(symbols), len(partners)
+    correlation, common_hours = np.empty(shape), np.empty(shape, dtype=np.int64)
+    patches = list(product(_spans(len(symbols)), _spans(len(partners))))
+    totals = [_Moments(*(np.zeros_like(correlation[patch]) for _ in _Moments._fields)) for patch in patches]
     for week in weeks:
-        total = total.merged(_moments(_week_matrix(week, symbols), _week_matrix(week, partners)))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = total.spread_xy / np.sqrt(total.spread_x * total.spread_y)
-    qualifies = (total.hours >= min_hours) & (total.spread_x > 0) & (total.spread_y > 0)
+        (x, in_x), (y, in_y) = (_zero_filled(_week_matrix(week, side)) for side in (symbols, partners))
+        for index, (rows, columns) in enumerate(patches):
+            totals[index] = totals[index].merged(_moments(x[rows], in_x[rows], y[columns], in_y[columns]))
+    for patch, total in zip(patches, totals):
+        correlation[patch], common_hours[patch] = total.correlation(min_hours), total.hours
     names = (np.array(side.to_pylist(), dtype=object) for side in (symbols, partners))
-    return _Tile(*names, np.where(qualifies, correlation.clip(-1, 1), np.nan), total.hours.astype(np.int64))
+    return _Tile(*names, correlation, common_hours)
+
+
+def _spans(symbols: int) -> list[slice]:
+    return [slice(start, start + _PATCH_SYMBOLS) for start in range(0, symbols, _PATCH_SYMBOLS)]
 
 
 def _week_matrix(week: pa.Table, symbols: pa.Array) -> np.ndarray:
@@ -182,9 +199,12 @@ def _week_matrix(week: pa.Table, symbols: pa.Array) -> np.ndarray:
     return matrix
 
 
-def _moments(x: np.ndarray, y: np.ndarray) -> _Moments:
-    in_x, in_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y)
-    x, y = np.nan_to_num(x), np.nan_to_num(y)
+def _zero_filled(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The returns with 0 for those that are missing, and a matrix with 1 for those that are there."""
+    return np.nan_to_num(returns), 1.0 - np.isnan(returns)
+
+
+def _moments(x: np.ndarray, in_x: np.ndarray, y: np.ndarray, in_y: np.ndarray) -> _Moments:
     common = in_x @ in_y.T
     sum_x, sum_y = x @ in_y.T, in_x @ y.T
     mean_x, mean_y = sum_x / np.maximum(common, 1), sum_y / np.maximum(common, 1)

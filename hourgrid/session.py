@@ -41,6 +41,7 @@ _TASK_BYTES = {
     "spark.sql.files.openCostInBytes": 256 << 10,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
 }
+_BATCH_BYTES = 1 << 20
 
 _REPLACED_SETTINGS: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
 _SETTINGS_LOCK = threading.Lock()
@@ -83,6 +84,14 @@ def small_tasks(spark: SparkSession, partitions: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For a block, bound the Arrow batches that Python workers receive. A smaller setting of the session is kept."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with setting(spark, key, str(min(_byte_count(spark.conf.get(key)), _BATCH_BYTES))):
+        yield
+
+
 def _byte_count(size: str) -> int:
     """Read a size as Spark's settings write it, such as ``4096``, ``512k`` or ``64MB``."""
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()

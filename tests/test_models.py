@@ -135,6 +135,64 @@ def test_clusters_over_a_long_history_need_little_memory(spark, little_task_memo
     assert found.groupby(["cluster", "cluster_size"]).links.sum().to_dict() == expected
 
 
+def grouped_panel(spark, symbols: int, hours: int, groups: int):
+    """A panel in which symbol number n follows factor n % groups, with a little noise of its own."""
+    cells = spark.range(symbols * hours).selectExpr(f"id DIV {hours} AS number", f"id % {hours} AS hour")
+    return cells.selectExpr(
+        "format_string('S%04d', number) AS symbol",
+        "timestamp_seconds(3600 * hour) AS timestamp",
+        "true AS is_active",
+        f"hash(number % {groups}, hour) / 1e11 + hash(hour, number, 1) / 1e12 AS ret_1h",
+    )
+
+
+def test_clusters_of_many_symbols_need_little_more_memory_than_their_moments(spark, monkeypatch):
+    correlate = correlation._correlate
+
+    def watched(*arguments):
+        tracemalloc.start()
+        try:
+            tile, (_, peak) = correlate(*arguments), tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        # A pair has six moments of eight bytes.
+        if peak >= 2 * 48 * tile.correlation.size:
+            raise MemoryError(f"{peak} bytes for {tile.correlation.size} pairs")
+        return tile
+
+    monkeypatch.setattr(correlation, "_correlate", watched)
+    found = correlation.correlation_clusters(grouped_panel(spark, symbols=2450, hours=200, groups=7), min_hours=200)
+    assert sorted(found.collect()) == [(f"S{number:04d}", f"S{number % 7:04d}", 350, 349) for number in range(2450)]
+
+
+def test_returns_reach_the_correlating_tasks_in_small_batches(spark, monkeypatch):
+    week_matrix, batch_bytes = correlation._week_matrix, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def watched(week, symbols):
+        if (held := week.get_total_buffer_size()) >= 3e6:
+            raise MemoryError(f"a week keeps {held} bytes of batches alive")
+        return week_matrix(week, symbols)
+
+    monkeypatch.setattr(correlation, "_week_matrix", watched)
+    before = spark.conf.get(batch_bytes)
+    found = correlation.correlation_clusters(grouped_panel(spark, symbols=60, hours=12_000, groups=3))
+    assert sorted(found.collect()) == [(f"S{number:04d}", f"S{number % 3:04d}", 20, 19) for number in range(60)]
+    assert spark.conf.get(batch_bytes) == before
+
+
+def test_correlations_are_exact_across_patches(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "_PATCH_SYMBOLS", 4)
+    chance = np.random.default_rng(9)
+    returns = pd.DataFrame(chance.normal(size=(400, 31))).add_prefix("S").assign(constant=0.1)
+    returns = returns.mask(chance.random(returns.shape) < 0.45)
+    found = records(correlation.correlated_neighbours(panel_of(spark, dict(returns)), neighbours=99))
+    pairs = returns.drop(columns="constant").corr(min_periods=100).stack().dropna()
+    expected = {pair: value for pair, value in pairs.items() if pair[0] != pair[1]}
+    assert {(row["symbol"], row["neighbour"]): row["correlation"] for row in found} == approx(expected, abs=1e-12)
+    for row in found:
+        assert row["common_hours"] == len(returns[[row["symbol"], row["neighbour"]]].dropna())
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = np.random.default_rng(4).permutation(100).tolist()
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
